@@ -5,6 +5,10 @@ class TickloomError(Exception):
     """Base class of all failures raised on purpose."""
 
 
+class UsageError(TickloomError):
+    """A command was given options that do not go together."""
+
+
 class EmptyBatchError(TickloomError):
     """A load found no landed fetch of the kind it handles."""
 

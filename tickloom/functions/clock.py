@@ -19,6 +19,8 @@ MILLIS_PER_DAY = 1_000 * SECONDS_PER_DAY
 # Stands in for an unknown load time; it loses against every real one.
 LONG_AGO = datetime(1900, 1, 1)
 
+_EPOCH = datetime(1970, 1, 1)
+
 # 0001-01-01 and 9999-12-31, in days since 1970.
 _FIRST_EPOCH_DAY = -719_162
 _LAST_EPOCH_DAY = 2_932_896
@@ -29,6 +31,11 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def utc_now() -> datetime:
+    """The wall clock, for callers that are given no time."""
+    return as_utc(datetime.now(UTC))
+
+
 def timestamp(moment: datetime) -> Column:
     """A ``timestamp_ntz`` literal."""
     return F.lit(as_utc(moment).isoformat(sep=" ")).cast("timestamp_ntz")
@@ -46,7 +53,12 @@ def hours_between(start: Column, end: Column) -> Column:
 
 def epoch_seconds(moment: Column) -> Column:
     """Whole seconds since 1970."""
-    return (moment - timestamp(datetime(1970, 1, 1))).cast("bigint")
+    return (moment - timestamp(_EPOCH)).cast("bigint")
+
+
+def as_instant(moment: Column) -> Column:
+    """A UTC time as the zoned ``timestamp`` that watermarks insist on."""
+    return F.timestamp_seconds((moment - timestamp(_EPOCH)).cast("decimal(24,6)"))
 
 
 def date_of_epoch(count: Column, per_day: int) -> Column:

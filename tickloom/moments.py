@@ -1,8 +1,7 @@
 """The default clock of the ready-made queries.
 
-No job reads the wall clock: time always enters as an argument, which makes a repeated run give
-the same rows. The ready-made queries fall back on these moments (all UTC); a scheduled job
-passes its own.
+Time enters every job as an argument, which makes a repeated run give the same rows. The ready-made
+queries fall back on these moments (all UTC); a scheduled job passes its own.
 """
 
 from datetime import date, datetime

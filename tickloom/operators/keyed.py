@@ -1,4 +1,4 @@
-"""One row per key: picking it, and merging it into existing rows."""
+"""One row per key: picking it, attaching it to other rows, and merging it into existing ones."""
 
 from __future__ import annotations
 
@@ -22,6 +22,17 @@ def last_per_key(
     return rows.groupBy(*key).agg(*values, *extras).select(*rows.columns, *aggregates)
 
 
+def attach(rows: DataFrame, per_key: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Left-join one row per key to rows whose keys may be hot. Null keys match each other.
+
+    Spark splits a skewed join only if it shuffles both sides for it, which it skips for a side
+    that was just aggregated by the same columns. Joining on the key as one struct keeps that
+    shuffle of the smaller side, and so lets a hot key be spread over many tasks.
+    """
+    packed = per_key.withColumn("_key", F.struct(*key)).drop(*key)
+    return rows.withColumn("_key", F.struct(*key)).join(packed, "_key", "left").drop("_key")
+
+
 def upsert(
     stored: DataFrame,
     incoming: DataFrame,

@@ -15,7 +15,7 @@ def with_previous(
     series: Sequence[str | Column],
     time: str,
     carry: Sequence[str] = (),
-    bucket_seconds: int = 60,
+    bucket_seconds: int = 3_600,
 ) -> DataFrame:
     """Add the struct ``previous``: time and ``carry`` columns of the preceding row of the series.
 

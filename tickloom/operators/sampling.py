@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _LARGEST_DRAW = 2**63 - 1
@@ -37,7 +37,7 @@ def sample_per_stratum(
             ceilings[name] = 2**bit_count - 1
         totals[name] += count
 
-    def of_stratum(values: dict[str, int]):
+    def of_stratum(values: dict[str, int]) -> Column:
         pairs = [F.lit(item) for pair in values.items() for item in pair]
         return F.create_map(*pairs)[F.col(stratum)]
 

@@ -15,77 +15,102 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import as_utc, timestamp
+from tickloom.functions.clock import timestamp
+from tickloom.runtime import small_table
 
-# What a history adds to the tracked columns. ``first_seen_at`` is the run that opened a version
-# and ``superseded_at`` the run that opened the next: it is null for the latest version of a key.
-VERSION_COLUMNS = ("version_no", "first_seen_at", "valid_from", "valid_to", "superseded_at")
+# What a history adds to the tracked columns. ``first_seen_at`` is the run that opened a version.
+# ``is_latest`` marks the last version of each key, be it open or closed.
+VERSION_COLUMNS = (
+    "version_no",
+    "first_seen_at",
+    "valid_from",
+    "valid_to",
+    "is_latest",
+    "version_id",
+)
 
 
-def with_version_id(versions: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add an id that is unique per version and the same in every rebuild."""
-    parts = [F.col(name).cast("string") for name in (*key, "version_no")]
-    return versions.withColumn("version_id", F.md5(F.concat_ws("\x1f", *parts)))
-
-
-def _version(*fields: Column) -> list[Column]:
+def _version_columns(
+    key: Sequence[str],
+    number: Column,
+    run: Column,
+    start: Column,
+    end: Column | None = None,
+    is_latest: Column | bool = True,
+) -> list[Column]:
+    identity = [part.cast("string") for part in (*map(F.col, key), number)]
+    version_id = F.md5(F.concat_ws("\x1f", *identity))
+    fields = (number, run, start, F.lit(end).cast("timestamp_ntz"), F.lit(is_latest), version_id)
     return [field.alias(name) for name, field in zip(VERSION_COLUMNS, fields, strict=True)]
 
 
-def first_versions(current: DataFrame, updated_at: str, run_at: datetime) -> DataFrame:
+def first_versions(
+    current: DataFrame, key: Sequence[str], updated_at: str, run_at: datetime
+) -> DataFrame:
     """The history after its first run: one open version per row."""
-    never = F.lit(None).cast("timestamp_ntz")
-    return current.select(
-        "*", *_version(F.lit(1), timestamp(run_at), F.col(updated_at), never, never)
-    )
+    version = _version_columns(key, F.lit(1), timestamp(run_at), F.col(updated_at))
+    return current.select("*", *version)
 
 
-def apply_run(
-    latest: DataFrame,
+def find_changes(
+    versions: DataFrame,
     current: DataFrame,
     key: Sequence[str],
     updated_at: str,
     run_at: datetime,
     close_missing: bool = True,
 ) -> DataFrame:
-    """Apply one run to the latest version of every key; older versions are not needed.
+    """What one run does to a history: a row for each key that it opens or closes a version of.
 
-    Returns those versions, closed where the run ends them, and the versions it opens. Both
-    inputs hold a key at most once, so the one join has no hot key.
+    ``changed_at`` is when that takes effect. ``opens_no`` is the number of the new version, whose
+    values the row holds, or null if the key is only closed. Of the history just the bookkeeping of
+    the latest versions is shuffled, and both sides hold a key once, so the join has no hot key.
     """
-    values = F.struct(*(name for name in current.columns if name not in key))
-    before = latest.select(*key, values.alias("old"), *VERSION_COLUMNS)
-    pairs = before.join(current.select(*key, values.alias("new")), list(key), "full")
-
-    old, new, run = F.col("old"), F.col("new"), timestamp(run_at)
-    never = F.lit(None).cast("timestamp_ntz")
-    is_open = old.isNotNull() & F.col("valid_to").isNull()
-    opens = new.isNotNull() & (~is_open | (new[updated_at] > old[updated_at]))
-    opens_at = F.greatest(new[updated_at], "valid_from", "valid_to")
-    ends_at = F.coalesce(
-        "valid_to",
-        F.when(opens, opens_at),
-        F.when(new.isNull() & F.lit(close_missing), F.greatest(run, "valid_from")),
+    latest = versions.where("is_latest").select(
+        *key, F.col(updated_at).alias("_was"), "version_no", "valid_from", "valid_to"
     )
-    number = F.col("version_no")
-    carried = _version(
-        number, F.col("first_seen_at"), F.col("valid_from"), ends_at, F.when(opens, run)
+    updated = F.col(updated_at)
+    is_open = F.col("version_no").isNotNull() & F.col("valid_to").isNull()
+    opens = updated.isNotNull() & (~is_open | (updated > F.col("_was")))
+    vanishes = updated.isNull() & is_open & F.lit(close_missing)
+    changed_at = F.greatest(F.coalesce(updated, timestamp(run_at)), "valid_from", "valid_to")
+    return (
+        current.join(latest, list(key), "full")
+        .where(opens | vanishes)
+        .select(
+            *current.columns,
+            changed_at.alias("changed_at"),
+            F.when(opens, F.coalesce(F.col("version_no") + 1, F.lit(1))).alias("opens_no"),
+        )
     )
-    opened = _version(F.coalesce(number + 1, F.lit(1)), run, opens_at, never, never)
-    both = F.array(
-        F.when(old.isNotNull(), F.struct(old.alias("values"), *carried)),
-        F.when(opens, F.struct(new.alias("values"), *opened)),
+
+
+def apply_changes(
+    versions: DataFrame, changes: DataFrame, key: Sequence[str], run_at: datetime
+) -> DataFrame:
+    """The given versions after the result of :func:`find_changes`, with those it opens."""
+    number, changed_at = F.col("opens_no"), F.col("changed_at")
+    carried = (
+        versions.join(changes.select(*key, changed_at, number), list(key), "left")
+        .withColumns(
+            {
+                "valid_to": F.coalesce("valid_to", changed_at),
+                "is_latest": F.col("is_latest") & number.isNull(),
+            }
+        )
+        .select(*versions.columns)
     )
-    return (
-        pairs.select(*key, F.inline(both))
-        .where(number.isNotNull())
-        .select(*key, "values.*", *VERSION_COLUMNS)
-        .select(*current.columns, *VERSION_COLUMNS)
+    opened = (
+        changes.where(number.isNotNull())
+        .select("*", *_version_columns(key, number, timestamp(run_at), changed_at))
+        .drop("changed_at", "opens_no")
     )
+    return carried.unionByName(opened)
 
 
 def run_times(stacked: DataFrame, run_column: str) -> list[datetime]:
@@ -102,27 +127,24 @@ def classify_rows(
     run if that lacks the key. ``valid_from`` is the start of the version that the row belongs to.
     One shuffle by key does it all; a key has at most one row per run.
     """
-    runs = ",".join(str(as_utc(run)) for run in run_times(stacked, run_column))
-    times = F.split(F.lit(runs or None).cast("string"), ",").cast("array<timestamp_ntz>")
-    calendar = (
-        stacked.sparkSession.range(1)
-        .select(F.posexplode(times).alias("_run_no", run_column))
-        .select(run_column, F.get(times, F.col("_run_no") + 1).alias("_next_run"))
+    runs = run_times(stacked, run_column)
+    calendar = small_table(
+        stacked.sparkSession,
+        zip_longest(runs, runs[1:]),
+        f"{run_column} timestamp_ntz, _next_run timestamp_ntz",
     )
 
     by_run = Window.partitionBy(*key).orderBy(run_column)
     so_far = by_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier_in_stay = (
-        Window.partitionBy(*key, "_stay")
-        .orderBy(run_column)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    before = by_run.rowsBetween(Window.unboundedPreceding, -1)
     run, next_run, missed_at = F.col(run_column), F.col("_next_run"), F.col("_missed_at")
     expected_at = F.lag(next_run).over(by_run)
+    # Update times only compete within one unbroken stay of a key.
+    progress = F.struct("_stay", updated_at)
     change = (
         F.when(F.col("_is_first"), "new")
         .when(missed_at.isNotNull(), "returned")
-        .when(F.col(updated_at) > F.max(updated_at).over(earlier_in_stay), "changed")
+        .when(progress > F.max(progress).over(before), "changed")
         .otherwise("unchanged")
     )
     return (
@@ -140,8 +162,7 @@ def classify_rows(
                 "valid_from": F.max(F.greatest(updated_at, missed_at)).over(so_far),
             }
         )
-        .withColumn("change", change)
-        .select(*stacked.columns, "change", "gone_at", "valid_from")
+        .select(*stacked.columns, change.alias("change"), "gone_at", "valid_from")
     )
 
 
@@ -151,22 +172,23 @@ def versions_from_runs(
     """The whole history at once; equal to applying the stacked runs one by one."""
     by_run = Window.partitionBy(*key).orderBy(run_column)
     opens = F.col("change") != "unchanged"
-    gone_at = F.col("gone_at")
+    gone_at, start = F.col("gone_at"), F.col("valid_from")
     # A row that opens nothing matters only if it is the last before its key goes missing.
     events = classify_rows(stacked, key, updated_at, run_column).where(opens | gone_at.isNotNull())
-    next_is_exit = F.lead("change").over(by_run) == "unchanged"
-    ended = events.withColumn(
-        "_gone_at", F.coalesce(gone_at, F.when(next_is_exit, F.lead(gone_at).over(by_run)))
-    ).where(opens)
-    valid_to = F.when(F.col("_gone_at").isNotNull(), F.greatest("_gone_at", "valid_from"))
-    return ended.select(
+    later_exit = F.lead(F.when(~opens, gone_at)).over(by_run)
+    opened = (
+        events.withColumn("gone_at", F.coalesce(gone_at, later_exit))
+        .where(opens)
+        .withColumns(
+            {"_number": F.row_number().over(by_run), "_next_start": F.lead(start).over(by_run)}
+        )
+    )
+    next_start = F.col("_next_start")
+    end = F.when(gone_at.isNull(), next_start).otherwise(F.greatest(gone_at, start))
+    return opened.select(
         *(name for name in stacked.columns if name != run_column),
-        *_version(
-            F.row_number().over(by_run),
-            F.col(run_column),
-            F.col("valid_from"),
-            F.coalesce(valid_to, F.lead("valid_from").over(by_run)),
-            F.lead(run_column).over(by_run),
+        *_version_columns(
+            key, F.col("_number"), F.col(run_column), start, end, is_latest=next_start.isNull()
         ),
     )
 
@@ -192,6 +214,7 @@ def look_up(questions: DataFrame, versions: DataFrame, key: Sequence[str], time:
 
     def span(outcome: str, since: Column, until: Column, version: Column) -> Column:
         return F.struct(
+            F.struct(*key).alias("_key"),
             F.lit(outcome).alias("outcome"),
             since.alias("_since"),
             until.alias("_until"),
@@ -206,11 +229,11 @@ def look_up(questions: DataFrame, versions: DataFrame, key: Sequence[str], time:
     since, until, asked = F.col("_since"), F.col("_until"), F.col(time)
     timeline = (
         versions.withColumn("_next_start", F.lead(start).over(by_version))
-        .select(*(F.col(name).alias(f"_{name}") for name in key), F.inline(spans))
+        .select(F.inline(spans))
         .where(F.col("outcome").isNotNull() & ~since.eqNullSafe(until))
     )
     covers = [
-        *(F.col(name) == F.col(f"_{name}") for name in key),
+        F.struct(*key) == F.col("_key"),
         since.isNull() | (since <= asked),
         until.isNull() | (asked < until),
     ]

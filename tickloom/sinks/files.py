@@ -12,8 +12,7 @@ class Files:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
-        self._jvm = spark._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path_class(folder).getFileSystem(settings)
 
@@ -28,9 +27,7 @@ class Files:
         if not self.exists(subfolder):
             return []
         entries = self._system.listStatus(self._path(subfolder))
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listing = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\n")
-        return sorted(path.rsplit("/", 1)[-1] for path in listing.splitlines())
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))

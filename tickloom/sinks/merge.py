@@ -17,7 +17,11 @@ from tickloom.sinks.table import Table
 
 
 def append_new(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Append one copy of each row whose key the table lacks; returns the appended rows."""
+    """Append one copy of each row whose key the table lacks; returns the appended rows.
+
+    Rows of one key must be copies. So a known key can only be stored within the time span of the
+    incoming rows, and nothing outside of it is read.
+    """
     fresh = rows.dropDuplicates(list(key))
     if table.exists():
         when = F.col(table.dated_by)
@@ -27,8 +31,8 @@ def append_new(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
             .collect()
         )
         if spans:
-            days, firsts, lasts = zip(*spans)
-            known = table.read(days).where(when.between(min(firsts), max(lasts)))
+            days, firsts, lasts = zip(*spans, strict=True)
+            known = table.read(set(days)).where(when.between(min(firsts), max(lasts)))
             fresh = fresh.join(known.select(*key), list(key), "left_anti")
     return table.append(fresh.select(*rows.columns))
 
@@ -42,12 +46,13 @@ def merge(
     tie_break: Column | None = None,
     keep: Sequence[str] = (),
     remember: Sequence[str] = (),
+    notes: dict | None = None,
 ) -> DataFrame:
     """Update or insert rows by key; see :func:`tickloom.operators.keyed.upsert` for the rules.
 
     Among incoming rows of one key the highest ``precedence`` wins, then the highest
-    ``tie_break``, which may use columns that the table does not store. Returns the whole table
-    as stored afterwards, with each row's ``merge_action`` and remembered values.
+    ``tie_break``, which may use columns that an existing table does not store. Returns the whole
+    table as stored afterwards, with each row's ``merge_action`` and remembered values.
     """
     days = table.days_of(rows)
     order = precedence if tie_break is None else F.struct(precedence, tie_break)
@@ -55,7 +60,7 @@ def merge(
     stored = table.read(days) if table.exists() else winners.limit(0)
     merged = upsert(stored, winners, key, precedence, keep=keep, remember=remember)
     annotations = set(merged.columns) - set(stored.columns)
-    written = table.replace_days(merged, days, annotations=annotations)
+    written = table.replace_days(merged, days, notes, annotations)
     touched = table.is_on(days)
     untouched = table.read().where(~touched).withColumn("merge_action", F.lit("kept"))
     return written.where(touched).unionByName(untouched, allowMissingColumns=True)

@@ -7,14 +7,16 @@ lists the folders which now make up the table::
     <table>/data/<write id>/period=2024-12-01/*.parquet
     <table>/versions/00000007.json
 
-A dated table is split by month or by day, and a change rewrites only the periods it touches.
+A dated table is split by day or by month, and a change rewrites only the periods it touches.
 Nothing is ever deleted, so running readers are never disturbed. One job writes a table at a time.
 """
 
 from __future__ import annotations
 
+import calendar
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, timedelta
@@ -24,9 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.errors import MissingTableError, TableConflictError
+from tickloom.runtime import small_table
 from tickloom.sinks.files import Files
 
-GRAINS = ("month", "day")
+GRAINS = ("day", "month")
 
 # Days of a table's date column; None stands for the rows without a date.
 Days = Collection[date | None]
@@ -39,25 +42,35 @@ _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 class _Version:
     number: int
     grain: str
-    schema: dict
+    schema: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
+    appended: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
     def folders_of(self, days: Days) -> list[str]:
         if self.grain == "month":
             days = {day and day.replace(day=1) for day in days}
-        periods = {f"period={day or _UNDATED}" for day in days}
-        return [folder for folder in self.folders if folder.rsplit("/", 1)[-1] in periods]
+        return [folder for folder in self.folders if _period_of(folder) in days]
+
+
+def _version_file(number: int) -> str:
+    return f"versions/{number:08d}.json"
+
+
+def _period_of(folder: str) -> date | None:
+    period = folder.partition("/period=")[2]
+    return None if period in ("", _UNDATED) else date.fromisoformat(period)
 
 
 class Table:
-    """One stored table. ``dated_by`` names the date or timestamp column that splits it.
+    """One stored table, as it was when this object was made or last wrote to it.
 
-    ``grain`` applies when the table is created or replaced; until then it keeps the one it has.
+    ``dated_by`` names the date or timestamp column that splits it. ``grain`` applies when the
+    table is created or replaced; until then it keeps the one it has.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, dated_by: str | None = None, grain: str = "month"
+        self, spark: SparkSession, path: str, dated_by: str | None = None, grain: str = "day"
     ) -> None:
         if grain not in GRAINS:
             raise ValueError(f"grain must be one of {GRAINS}, not {grain!r}")
@@ -66,67 +79,76 @@ class Table:
         self.dated_by = dated_by
         self._grain = grain
         self._files = Files(spark, path)
+        latest = self._latest_number()
+        self._current = self._load(latest) if latest else _Version(0, grain)
 
     @property
     def version(self) -> int:
         """The number of changes published so far."""
-        names = [name for name in self._files.names("versions") if name.endswith(".json")]
-        return int(names[-1].removesuffix(".json")) if names else 0
+        return self._current.number
 
     @property
     def notes(self) -> dict:
         """What writers have recorded together with their changes, such as how far they got."""
-        current = self._current()
-        return current.notes if current else {}
+        return self._current.notes
 
     def exists(self) -> bool:
         return self.version > 0
 
     def read(self, days: Days | None = None) -> DataFrame:
-        """The table as it is now, or only its rows of some days. Later changes do not show."""
-        current = self._require_current()
+        """All rows, or only those of some days. Later changes do not show in the result."""
+        if not self.exists():
+            raise MissingTableError(f"there is no table at {self.path}")
         if days is None:
-            return self._scan(current.folders, current.schema)
-        return self._scan(current.folders_of(days), current.schema).where(self.is_on(days))
+            return self._scan(self._current.folders)
+        return self._scan(self._current.folders_of(days)).where(self.is_on(days))
 
     def appended_since(self, version: int) -> DataFrame:
-        """The rows that an append-only table has gained after the given version."""
-        current = self._require_current()
-        seen = set(self._load(version).folders) if version else set()
-        if not seen.issubset(current.folders):
-            raise TableConflictError(f"{self.path} was rewritten after version {version}")
-        return self._scan([name for name in current.folders if name not in seen], current.schema)
-
-    def days_of(self, rows: DataFrame) -> list[date | None]:
+        """The rows that :meth:`append` has added after the given version."""
+        later = map(self._load, range(version + 1, self.version + 1))
+        return self._scan([folder for change in later for folder in change.appended])
+
+    def days(self) -> set[date | None]:
+        """Every day on which the table may have rows, told from its folder names."""
+        periods = set(map(_period_of, self._current.folders))
+        if self._current.grain == "day":
+            return periods
+        return periods | {
+            month.replace(day=number + 1)
+            for month in periods - {None}
+            for number in range(calendar.monthrange(month.year, month.month)[1])
+        }
+
+    def days_of(self, rows: DataFrame) -> set[date | None]:
         """The days that some rows would touch in this table: at most one value per calendar day."""
-        return [day for (day,) in rows.select(self._day()).distinct().collect()]
+        return {day for (day,) in rows.select(self._day()).distinct().collect()}
 
     def is_on(self, days: Days) -> Column:
         """Whether a row is of one of these days, in a form that lets Parquet skip row groups."""
-        column = F.col(self.dated_by)
-        condition = column.isNull() if None in days else F.lit(False)
-        dated = sorted(day for day in days if day)
-        if not dated:
-            return condition
-        listed = ", ".join(f"DATE'{day}'" for day in dated)
-        within = column.isNotNull() & (column >= str(dated[0]))
-        if dated[-1] < date.max:
-            within &= column < str(dated[-1] + timedelta(days=1))
-        return condition | (within & F.expr(f"CAST(`{self.dated_by}` AS DATE) IN ({listed})"))
-
-    def create_if_absent(self, rows: DataFrame) -> None:
-        """Create the table with these rows, unless it exists."""
-        if not self.exists():
-            self.replace(rows)
+        column = f"`{self.dated_by}`"
+        options = [f"{column} IS NULL" if None in days else "false"]
+        if dated := sorted(day for day in days if day):
+            listed = ", ".join(f"DATE'{day}'" for day in dated)
+            bounds = f"{column} IS NOT NULL AND {column} >= '{dated[0]}'"
+            if dated[-1] < date.max:
+                bounds += f" AND {column} < '{dated[-1] + timedelta(days=1)}'"
+            options.append(f"{bounds} AND CAST({column} AS DATE) IN ({listed})")
+        return F.expr(" OR ".join(options))
 
     def replace(self, rows: DataFrame, notes: dict | None = None) -> DataFrame:
-        """Replace all rows, and the schema with them. Returns the rows as stored."""
-        base = _Version(self.version, self._grain, rows.schema.toNullable().jsonValue())
-        return self._publish(base, rows, notes)
+        """Replace all rows, and the schema and notes with them. Returns the rows as stored."""
+        written = self._write(rows, self._grain)
+        self._publish(
+            grain=self._grain, schema=_stored_form(rows.schema), folders=written, notes=notes or {}
+        )
+        return self._scan(written)
 
-    def append(self, rows: DataFrame, notes: dict | None = None) -> DataFrame:
+    def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, leaving every stored file as it is. Returns the added rows as stored."""
-        return self.replace_days(rows, [], notes)
+        schema = self._schema_for(rows.schema)
+        written = self._write(rows, self._current.grain)
+        self._publish(schema=schema, folders=self._current.folders + written, appended=written)
+        return self._scan(written)
 
     def replace_days(
         self,
@@ -137,89 +159,95 @@ class Table:
     ) -> DataFrame:
         """Drop the stored rows of some days and add ``rows``, creating the table if need be.
 
-        The other days of a touched period are copied over without a shuffle. ``annotations``
-        name columns that describe this change: they are written, but are not part of the table.
+        The other days of a touched month are copied over without a shuffle. ``annotations`` name
+        columns that describe this change: they are written, but are not part of the table.
         Returns everything that was written, annotations included.
         """
-        schema = StructType([column for column in rows.schema if column.name not in annotations])
-        current = self._current() or _Version(0, self._grain, schema.toNullable().jsonValue())
-        self._require_fit(schema, StructType.fromJson(current.schema))
-        touched = set(current.folders_of(days))
-        if touched and any(days) and current.grain == "month":
-            other_days = self._scan(touched, current.schema).where(~self.is_on(days))
+        columns = [column for column in rows.schema if column.name not in annotations]
+        schema = self._schema_for(StructType(columns))
+        touched = set(self._current.folders_of(days))
+        if touched and self._current.grain == "month":
+            other_days = self._scan(touched).where(~self.is_on(days))
             rows = rows.unionByName(other_days, allowMissingColumns=True)
-        kept = [folder for folder in current.folders if folder not in touched]
-        return self._publish(replace(current, folders=kept), rows, notes)
+        written = self._write(rows, self._current.grain)
+        kept = [folder for folder in self._current.folders if folder not in touched]
+        self._publish(schema=schema, folders=kept + written, notes=self.notes | (notes or {}))
+        return self._scan(written, rows.schema)
+
+    def compact(self) -> None:
+        """Rewrite the periods that several appends have scattered over folders; no row changes."""
+        scattered = {day for day in self.days() if len(self._current.folders_of({day})) > 1}
+        if scattered:
+            self.replace_days(self.read(scattered), scattered)
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and stopped writes, for a retention job to expire."""
-        current = self._current()
-        used = set(current.folders) if current else set()
-        unused = []
-        for write in (f"data/{name}" for name in self._files.names("data")):
-            if write not in used:
-                periods = self._periods_in(write) or [write]
-                unused += [f"{self.path}/{folder}" for folder in periods if folder not in used]
-        return unused
+        used = set(self._current.folders)
+        writes = (f"data/{name}" for name in self._files.names("data"))
+        folders = (folder for write in writes for folder in self._periods_in(write) or [write])
+        return [f"{self.path}/{folder}" for folder in folders if folder not in used]
 
     def _day(self) -> Column:
         return F.col(self.dated_by).cast("date")
 
-    def _load(self, number: int) -> _Version:
-        return _Version(**json.loads(self._files.read_text(f"versions/{number:08d}.json")))
+    def _latest_number(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last of any number."""
 
-    def _current(self) -> _Version | None:
-        number = self.version
-        return self._load(number) if number else None
+        def is_free(number: int) -> bool:
+            return not self._files.exists(_version_file(number))
 
-    def _require_current(self) -> _Version:
-        current = self._current()
-        if current is None:
-            raise MissingTableError(f"there is no table at {self.path}")
-        return current
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
 
-    def _require_fit(self, given: StructType, stored: StructType) -> None:
-        given_columns, stored_columns = (
-            {column.simpleString() for column in schema} for schema in (given, stored)
-        )
-        if given_columns != stored_columns:
+    def _load(self, number: int) -> _Version:
+        return _Version(**json.loads(self._files.read_text(_version_file(number))))
+
+    def _publish(self, **changes) -> None:
+        following = replace(self._current, **{"number": self.version + 1, "appended": []} | changes)
+        name = _version_file(following.number)
+        if not self._files.publish_text(name, json.dumps(asdict(following))):
+            raise TableConflictError(f"{self.path} was changed by another job meanwhile")
+        self._current = following
+
+    def _schema_for(self, given: StructType) -> dict:
+        """The table's schema, which the given one must fit; a new table takes it over."""
+        if not self.exists():
+            return _stored_form(given)
+        offered = {column.simpleString() for column in given}
+        needed = {column.simpleString() for column in StructType.fromJson(self._current.schema)}
+        if offered != needed:
             raise TableConflictError(
-                f"rows do not fit {self.path}: missing {sorted(stored_columns - given_columns)}, "
-                f"unexpected {sorted(given_columns - stored_columns)}"
+                f"rows do not fit {self.path}: missing {sorted(needed - offered)}, "
+                f"unexpected {sorted(offered - needed)}"
             )
+        return self._current.schema
 
-    def _scan(self, folders: Iterable[str], schema: dict) -> DataFrame:
+    def _scan(self, folders: Iterable[str], schema: StructType | None = None) -> DataFrame:
+        schema = schema or StructType.fromJson(self._current.schema)
         paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
         if not paths:
-            return self.spark.createDataFrame([], StructType.fromJson(schema)).limit(0)
-        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _periods_in(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in self._files.names(write) if name.startswith("period=")]
+        names = self._files.names(write)
+        return [f"{write}/{name}" for name in names if name.startswith("period=")]
 
     def _write(self, rows: DataFrame, grain: str) -> list[str]:
         write = f"data/{uuid.uuid4().hex}"
         if not self.dated_by:
             rows.write.parquet(f"{self.path}/{write}")
             return [write]
-        if grain == "month":
-            rows = rows.withColumn("period", F.trunc(self._day(), "month"))
-        else:
+        start = self._day() if grain == "day" else F.trunc(self._day(), "month")
+        rows = rows.withColumn("period", start)
+        if grain == "day":
             # Without this, every task would write a sliver of every day. Big days are split.
-            rows = rows.withColumn("period", self._day()).hint("rebalance", "period")
-        ordered = rows.sortWithinPartitions("period", self.dated_by)
-        ordered.write.partitionBy("period").parquet(f"{self.path}/{write}")
+            rows = rows.hint("rebalance", "period")
+        rows.write.partitionBy("period").parquet(f"{self.path}/{write}")
         return self._periods_in(write)
 
-    def _publish(self, base: _Version, rows: DataFrame, notes: dict | None) -> DataFrame:
-        written = self._write(rows, base.grain)
-        following = replace(
-            base,
-            number=base.number + 1,
-            folders=base.folders + written,
-            notes=base.notes | (notes or {}),
-        )
-        name = f"versions/{following.number:08d}.json"
-        if not self._files.publish_text(name, json.dumps(asdict(following))):
-            raise TableConflictError(f"{self.path} was changed by another job meanwhile")
-        return self._scan(written, rows.schema.jsonValue())
+
+def _stored_form(schema: StructType) -> dict:
+    return schema.toNullable().jsonValue()

@@ -36,9 +36,9 @@ LAYOUT: dict[str, dict[str, str | None]] = {
         "published_forecast": "prediction_date",
     },
     "history": {
-        "daily_history": "superseded_at",
-        "intraday_history": "superseded_at",
-        "forecast_history": "superseded_at",
+        "daily_history": "trade_date",
+        "intraday_history": "fetched_at",
+        "forecast_history": "prediction_date",
         "bar_history": "trade_date",
     },
     "quality": {
@@ -55,9 +55,10 @@ LAYOUT: dict[str, dict[str, str | None]] = {
         "snapshot_profile": None,
     },
     "live": {
-        "unique_snapshots": "fetched_at",
-        "unpaired_answers": None,
+        "paired_snapshots": "fetched_at",
+        "waiting_answers": "answered_at",
         "unusable_answers": "answered_at",
+        "unique_snapshots": "fetched_at",
         "latest_snapshots": "snapshot_date",
         "standing_forecasts": "prediction_date",
         "scored_snapshots": "fetched_at",
@@ -66,31 +67,34 @@ LAYOUT: dict[str, dict[str, str | None]] = {
         "four_hour_bars": "slot_start",
         "corrected_bars": "slot_start",
         "pressure_changes": "fetched_at",
-        "pressure_changes_log": "fetched_at",
-        "pressure_changes_month_ends": "month",
+        "pressure_changes_links": "fetched_at",
         "feed_outages": "silent_until",
-        "feed_outages_log": "fetched_at",
-        "feed_outages_month_ends": "month",
+        "feed_outages_links": "fetched_at",
     },
 }
 
+TABLE_NAMES = tuple(name for tables in LAYOUT.values() for name in tables)
+
 
 class Warehouse:
     """The stored tables below one root folder.
 
     ``grain`` is the period by which dated tables are split, and so the least that a merge
-    rewrites. Choose ``day`` once a month of a table runs to many gigabytes.
+    rewrites. Choose ``month`` while a day of a table is too little for a sizeable file.
     """
 
-    def __init__(self, spark: SparkSession, root: str, grain: str = "month") -> None:
+    def __init__(self, spark: SparkSession, root: str, grain: str = "day") -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.grain = grain
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the cluster's shared checkpoint folder."""
-        return cls(spark, scratch_folder(spark))
+        """A new, empty warehouse for a one-off job, in the cluster's shared checkpoint folder.
+
+        Its tables are split by month, which spares their writes the shuffle that groups days.
+        """
+        return cls(spark, scratch_folder(spark), grain="month")
 
     def table(self, name: str) -> Table:
         for layer, tables in LAYOUT.items():
@@ -104,6 +108,16 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def stored_tables(self) -> dict[str, Table]:
+        """The tables that exist, by name."""
+        tables = {name: self.table(name) for name in TABLE_NAMES}
+        return {name: table for name, table in tables.items() if table.exists()}
+
+    def register_views(self) -> None:
+        """Make every stored table, as it is now, available to ``spark.sql`` under its name."""
+        for name, table in self.stored_tables().items():
+            table.read().createOrReplaceTempView(name)
+
     def checkpoint(self, stream: str) -> str:
         """The folder in which a stream records its progress."""
         return f"{self.root}/checkpoints/{stream}"

@@ -7,6 +7,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.runtime import small_table
 from tickloom.sinks.files import Files
 from tickloom.sources.schemas import SCHEMAS
 
@@ -40,7 +41,7 @@ class Inputs:
         """The table, or no rows of its schema if the folder lacks it."""
         if self.has(name):
             return self.read(name)
-        return self.spark.createDataFrame([], SCHEMAS[name]).limit(0)
+        return small_table(self.spark, [], SCHEMAS[name])
 
     def stream(self, name: str) -> DataFrame:
         reader = self.spark.readStream.schema(SCHEMAS[name])
