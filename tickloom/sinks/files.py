@@ -11,13 +11,13 @@ class Files:
     """The files below one folder, addressed by relative name."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._folder = folder
+        self.folder = folder
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path_class(folder).getFileSystem(settings)
 
     def _path(self, name: str):
-        return self._path_class(f"{self._folder}/{name}")
+        return self._path_class(f"{self.folder}/{name}")
 
     def exists(self, name: str) -> bool:
         return self._system.exists(self._path(name))
