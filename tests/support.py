@@ -57,9 +57,9 @@ def _order(row: tuple) -> list:
     return [(value is not None, value) for value in row]
 
 
-def _sorted_rows(table: pa.Table) -> list[dict]:
+def _sorted(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    return table.sort_by([(field.name, "ascending") for field in exact_first]).to_pylist()
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
 def _same(found: object, expected: object) -> bool:
@@ -70,10 +70,13 @@ def _same(found: object, expected: object) -> bool:
 
 def assert_matches_sql(rows: DataFrame, sql: str, folder: Path | str) -> None:
     """Same columns, types and rows; doubles may differ by the order in which they were summed."""
-    found, expected = rows.toArrow(), run_sql(sql, folder)
+    found, expected = _sorted(rows.toArrow()), _sorted(run_sql(sql, folder))
     assert found.schema.names == expected.schema.names
     assert found.schema.types == expected.schema.types
     assert len(found) == len(expected), f"{len(found)} rows, expected {len(expected)}"
-    for row, wanted in zip(_sorted_rows(found), _sorted_rows(expected), strict=True):
-        wrong = {name: value for name, value in row.items() if not _same(value, wanted[name])}
-        assert not wrong, f"found {wrong} in place of {wanted}"
+    for name in found.schema.names:
+        if found[name].equals(expected[name]):
+            continue
+        pairs = zip(found[name].to_pylist(), expected[name].to_pylist(), strict=True)
+        for place, (value, wanted) in enumerate(pairs):
+            assert _same(value, wanted), f"{name}={value} in {expected.slice(place, 1).to_pylist()}"

@@ -34,7 +34,8 @@ QUANTILE_QUERIES = {
 @pytest.mark.parametrize("query", QUANTILE_QUERIES)
 def test_quantiles_lie_within_their_rank_error(spark, folder, query):
     group, value, source, error = QUANTILE_QUERIES[query]
-    listed = f"SELECT {group} AS name, list({value}) AS sample FROM ({statement(source)}) GROUP BY 1"
+    listed = f"""
+        SELECT {group} AS name, list({value}) AS sample FROM ({statement(source)}) GROUP BY 1"""
     exact = {row["name"]: np.array(row["sample"]) for row in run_sql(listed, folder).to_pylist()}
     found = [row.asDict() for row in query(spark, folder).collect()]
     assert sorted(row[group] for row in found) == sorted(exact)
@@ -49,7 +50,8 @@ def test_quantiles_lie_within_their_rank_error(spark, folder, query):
 
 
 def test_quantiles_of_a_group_far_larger_than_its_sketch(spark):
-    rows = spark.range(0, 400_000, numPartitions=8).selectExpr("'all' AS g", "id * 7919 % 400000 AS v")
+    shuffled_ranks = "id * 7919 % 400000 + 1 AS v"
+    rows = spark.range(0, 400_000, numPartitions=8).selectExpr("'all' AS g", shuffled_ranks)
     found = quantiles(rows, ["g"], F.col("v"), (5, 50, 99), accuracy=1_000).first()
     assert (found.p05, found.p50, found.p99) == pytest.approx((20_000, 200_000, 396_000), abs=400)
 

@@ -37,7 +37,8 @@ def snapshot(moment: str, close: float | None) -> dict:
 
 def forecast(spark, bars: list[dict], *snapshots: dict):
     daily = daily_fact(
-        clean_daily(frame(spark, "raw_daily", *bars)), clean_sentiment(frame(spark, "raw_sentiment"))
+        clean_daily(frame(spark, "raw_daily", *bars)),
+        clean_sentiment(frame(spark, "raw_sentiment")),
     )
     return validated_forecast(daily, intraday_fact(frame(spark, "raw_intraday", *snapshots)), BUILT)
 

@@ -84,15 +84,23 @@ def test_zoned_times_are_converted_to_utc():
     assert clock.as_utc(zoned) == at("2025-01-01 01:00")
 
 
+def parsed(spark, texts, column: str) -> dict:
+    answers = small_table(spark, [(200, text) for text in texts], "http_status int, payload string")
+    bodies = payloads.with_json_body(answers, "array<array<string>>")
+    return dict(bodies.select("payload", column).collect())
+
+
 def test_only_wholly_valid_json_counts(spark):
     # Made-up corrupted answers.
     broken = ["", "[[1]", "[[1]] x", "[[1]]]", "[[1]]}", '[[1]],"a":2', "[['a']]", "[[NaN]]", None]
-    expected = dict.fromkeys(broken, False) | dict.fromkeys([" [[1]]\n", "{}", "null", "3"], True)
+    broken += ["[[1]],[[2]]", "[[1]][[2]]", "[[1]]]}", "[[1],]"]
+    expected = dict.fromkeys(broken, "malformed") | dict.fromkeys([" [[1]]\n", "{}", "null", "3"])
+    assert parsed(spark, expected, "fault") == expected
 
-    def is_json(text):
-        return numeric.is_true(payloads.read_json(text, "array<array<string>>")["is_json"])
 
-    assert_maps(spark, is_json, "string", expected)
+def test_the_parts_of_valid_json_that_fit_are_kept(spark):
+    expected = {'[[1,"2"],7,{"a":[3]},[4]]': [["1", "2"], None, None, ["4"]], '{"a":[[1]]}': None}
+    assert parsed(spark, expected, "body") == expected
 
 
 def test_only_finite_decimal_text_is_a_number(spark):
@@ -103,5 +111,6 @@ def test_only_finite_decimal_text_is_a_number(spark):
 
 def test_whole_numbers_are_cut_off_and_stay_exact(spark):
     expected = {"1900000000000.7": 1_900_000_000_000, "-1.9": -1, "1.5e3": 1_500, "1e30": None}
-    expected |= {"9007199254740993": 9_007_199_254_740_993, "99999999999999.999": 99_999_999_999_999}
+    expected |= {"9007199254740993": 9_007_199_254_740_993}
+    expected |= {"99999999999999.999": 99_999_999_999_999}
     assert_maps(spark, payloads.to_whole_number, "string", expected)

@@ -13,7 +13,8 @@ from tickloom.functions.clock import timestamp
 from tickloom.history import replay
 from tickloom.history.store import History
 from tickloom.moments import NIGHTLY_RUNS
-from tickloom.operators.versions import look_up, valid_at, versions_from_runs
+from tickloom.operators.point_in_time import look_up, valid_at
+from tickloom.operators.versions import all_changes, version_faults, versions_of
 from tickloom.runtime import small_table
 from tickloom.sinks.table import Table
 from tickloom.sources.inputs import Inputs
@@ -57,7 +58,7 @@ def tracked_versions(versions) -> list:
 
 @pytest.fixture
 def history(spark, tmp_path) -> History:
-    return History(Table(spark, str(tmp_path / "history"), "day"), ["day"], "updated_at")
+    return History(Table(spark, str(tmp_path / "history")), ["day"], "updated_at")
 
 
 def record(history: History, *runs: int) -> None:
@@ -65,19 +66,30 @@ def record(history: History, *runs: int) -> None:
         history.record(small_table(history.table.spark, rows_of(run), LAYOUT), hour(run))
 
 
-def test_runs_applied_one_by_one_follow_the_rules_and_leave_steady_days_alone(history):
+def test_runs_applied_one_by_one_follow_the_rules_and_rewrite_nothing(history):
     record(history, 10)
-    steady_files = history.table.read({STEADY_DAY}).inputFiles()
+    first_files = set(history.table.read().inputFiles())
     record(history, *STORY)
-    assert tracked_versions(history.table.read()) == VERSIONS
-    assert history.table.read({STEADY_DAY}).inputFiles() == steady_files
+    assert tracked_versions(history.versions()) == VERSIONS
+    assert first_files < set(history.table.read().inputFiles())
+    assert history.table.read().where(F.col("day") == STEADY_DAY).count() == 1
     history.require_sound()
 
 
-def test_stacked_runs_follow_the_same_rules(spark):
-    rows = [(*row, hour(run)) for run in STORY for row in rows_of(run)]
+def changes_of_stacked(spark, *runs: int):
+    rows = [(*row, hour(run)) for run in runs for row in rows_of(run)]
     stacked = small_table(spark, rows, f"{LAYOUT}, run timestamp_ntz")
-    versions = versions_from_runs(stacked, ["day"], "updated_at", "run")
+    return all_changes(stacked, ["day"], "updated_at", "run")
+
+
+def test_a_history_built_in_bulk_can_be_continued_run_by_run(spark, history):
+    history.table.append(changes_of_stacked(spark, 10, 20, 30, 40, 50))
+    record(history, 60, 70, 80)
+    assert tracked_versions(history.versions()) == VERSIONS
+
+
+def test_stacked_runs_follow_the_same_rules(spark):
+    versions = versions_of(changes_of_stacked(spark, *STORY), ["day"])
     assert tracked_versions(versions) == VERSIONS
     assert values(valid_at(versions, hour(25)), "value") == ["reloaded", "steady"]
     assert values(valid_at(versions, hour(99)), "value") == ["steady"]
@@ -90,14 +102,19 @@ def test_a_repeated_or_older_run_is_not_applied(history):
 
 def test_missing_keys_can_be_left_open(history):
     record(History(history.table, ["day"], "updated_at", close_missing=False), 10, 50)
-    assert tracked_versions(history.table.read()) == [(1, "first", hour(5), None)]
+    assert tracked_versions(history.versions()) == [(1, "first", hour(5), None)]
 
 
 def test_two_open_versions_of_a_key_are_found(history):
     record(history, 10, 30)
-    reopened = history.table.read().withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
-    history.table.replace(reopened)
-    with pytest.raises(DataQualityError, match="open_but_superseded"):
+    for end, fault in ((None, "open_but_superseded"), (str(hour(26)), "overlaps_next")):
+        damaged = history.versions().withColumn("valid_to", F.lit(end).cast("timestamp_ntz"))
+        assert values(version_faults(damaged, ["day"]), "fault") == [fault]
+
+
+def test_a_run_that_held_a_key_twice_is_found(spark, history):
+    history.record(small_table(spark, rows_of(10) * 2, LAYOUT), hour(10))
+    with pytest.raises(DataQualityError, match="misnumbered"):
         history.require_sound()
 
 
@@ -107,18 +124,19 @@ def test_lookups_tell_why_there_is_no_version(spark, history):
     expected = [(TRACKED_DAY, hour(number), outcome) for number, outcome in asked.items()]
     expected += [(day("2000-01-01"), hour(5), "unknown_key"), (None, hour(5), "invalid")]
     questions = small_table(spark, [row[:2] for row in expected], "day date, as_of timestamp_ntz")
-    answers = look_up(questions, history.table.read(), ["day"], "as_of")
+    answers = look_up(questions, history.versions(), ["day"], "as_of")
     assert sorted(values(answers, "day", "as_of", "outcome"), key=str) == sorted(expected, key=str)
 
 
 def test_a_replay_resumes_with_the_first_run_not_applied(spark, odd_folder, warehouse, stop_before):
     inputs = Inputs(spark, odd_folder)
-    first = replay.extracted_facts(inputs).where(F.col("extracted_at") == timestamp(NIGHTLY_RUNS[0]))
+    is_first_run = F.col("extracted_at") == timestamp(NIGHTLY_RUNS[0])
+    first = replay.extracted_facts(inputs).where(is_first_run)
     History.of(warehouse, "daily_fact").record(first.drop("extracted_at"), NIGHTLY_RUNS[0])
-    stop_before("daily_history")
+    stop_before("daily_changes")
     with pytest.raises(InterruptedError):
         replay.replay_daily_runs(inputs, warehouse)
     stored = replay.replay_daily_runs(inputs, warehouse)
     assert values(stored) == values(replay.daily_versions(inputs))
     replay.replay_daily_runs(inputs, warehouse)
-    assert warehouse.table("daily_history").version == len(NIGHTLY_RUNS)
+    assert warehouse.table("daily_changes").version == len(NIGHTLY_RUNS)

@@ -22,10 +22,10 @@ MAY_1 = day("2024-05-01")
 MAY_1_SECONDS = 1_714_521_600
 FIRST_LOAD, SECOND_LOAD = at("2024-05-02 01:00"), at("2024-05-03 01:00")
 
+PRICE_LOADS = [loads.load_daily_bars, loads.load_snapshots]
 ALL_LOADS = [
-    loads.load_daily_bars,
+    *PRICE_LOADS,
     loads.load_sentiment,
-    loads.load_snapshots,
     loads.load_daily_backfill,
     loads.load_sentiment_backfill,
     loads.load_snapshot_backfill,
@@ -64,8 +64,13 @@ def test_a_correction_keeps_the_first_load_time_and_a_late_older_fetch_loses(inp
     assert stored == [(101.0, at("2024-05-03"), FIRST_LOAD)]
 
 
-@pytest.mark.parametrize("load", ALL_LOADS)
-def test_a_load_fails_on_an_empty_batch_and_stores_nothing(inputs, warehouse, load):
+@pytest.mark.parametrize("load", [load for load in ALL_LOADS if load not in PRICE_LOADS])
+def test_a_load_that_may_find_nothing_leaves_an_empty_table(inputs, warehouse, load):
+    assert load(inputs, warehouse, FIRST_LOAD).isEmpty()
+
+
+@pytest.mark.parametrize("load", PRICE_LOADS)
+def test_a_price_load_fails_on_an_empty_batch_and_stores_nothing(inputs, warehouse, load):
     land(inputs.folder, "daily_fetches", [])
     with pytest.raises(EmptyBatchError):
         load(inputs, warehouse, FIRST_LOAD)
@@ -143,9 +148,10 @@ def test_bar_files_are_read_by_half_open_range_and_broken_lines_set_aside(
         bar = {"symbol": "A", "Date": date, "Open": 1, "High": 2, "Low": 1, "Close": 2, "Volume": 3}
         return json.dumps(bar | changes)
 
+    incomplete = line("2024-05-03", Low=None)
     months = {
         "2024-04": ["broken, but never opened"],
-        "2024-05": [line("2024-05-01"), line("2024-05-02"), "{broken", line("2024-05-03", Low=None)],
+        "2024-05": [line("2024-05-01"), line("2024-05-02"), "{broken", incomplete],
         "2024-06": [line("2024-06-01"), line("2024-06-02")],
     }
     for month, lines in months.items():

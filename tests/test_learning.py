@@ -13,7 +13,7 @@ from tests.support import at, frame, land, run_sql, values
 from tickloom.errors import MissingTableError, NotConvergedError
 from tickloom.learning import anomalies, jobs, queries, regimes
 from tickloom.learning.linear import fit_least_squares, fit_logistic
-from tickloom.learning.robust_line import fit_huber_lines
+from tickloom.learning.robust_line import fit_huber_line
 from tickloom.models.catalog import DerivedModels
 from tickloom.moments import DAILY_MODEL_CUTOFF, NOON_MODEL_CUTOFF
 from tickloom.runtime import small_table
@@ -52,7 +52,9 @@ def least_squares_outlook(days: pd.DataFrame) -> pd.DataFrame:
 
 
 def test_next_closes_are_those_of_ordinary_least_squares(spark, folder):
-    rows = f"SELECT *, day_return AS feature, mean_return AS recent FROM ({statement('daily_records')})"
+    rows = f"""
+        SELECT *, day_return AS feature, mean_return AS recent
+        FROM ({statement("daily_records")})"""
     expected = least_squares_outlook(with_tomorrow(folder, rows))
     found = in_order(queries.learn_next_day_return(spark, folder), "symbol", "base_date")
     np.testing.assert_allclose(found.predicted_close, expected.close_price * (1 + expected.fitted))
@@ -63,7 +65,8 @@ def test_next_closes_are_those_of_ordinary_least_squares(spark, folder):
 def test_next_ranges_are_as_good_as_least_squares_on_held_out_days(spark, folder):
     rows = f"""
         SELECT *, day_range AS feature,
-               avg(day_range) OVER (PARTITION BY symbol ORDER BY trade_date ROWS 6 PRECEDING) AS recent
+               avg(day_range) OVER (PARTITION BY symbol ORDER BY trade_date ROWS 6 PRECEDING)
+                   AS recent
         FROM ({statement("day_metrics")}) WHERE {SOUND}"""
     expected = least_squares_outlook(with_tomorrow(folder, rows))
     found = in_order(queries.learn_next_day_range(spark, folder), "symbol", "base_date")
@@ -132,11 +135,11 @@ def test_huber_lines_through_few_wild_points(spark):
     upright = [None] * 4 + [1.0, 2.0]
     rows = zip(x, wild, upright, [None] * 6, strict=True)
     points = small_table(spark, rows, "x int, wild double, upright double, none double")
-    fits = fit_huber_lines(points, "x", 0.02)
+    fits = {y: fit_huber_line(points, "x", y, 0.02) for y in points.columns[1:]}
     assert (fits["upright"], fits["none"]) == ((2, None, None), (0, None, None))
     assert_balanced(x, wild, *fits["wild"][1:])
     with pytest.raises(NotConvergedError, match="wild"):
-        fit_huber_lines(points, "x", 0.02, max_passes=2)
+        fit_huber_line(points, "x", "wild", 0.02, max_passes=2)
 
 
 def test_regimes_are_stable_ordered_and_tighter_than_the_quadrants(spark, folder):
@@ -190,7 +193,8 @@ def test_anomalies_are_judged_per_symbol_and_hour(spark):
         snapshot("A", 43, 4, open_price=0.0, trades=0, taker_buy_ratio=None),
         snapshot("NEW", 44, 4, high_price=900.0),
     ]
-    scored = anomalies.score_anomalies(frame(spark, "raw_intraday", *usual, *fresh, *fresh), profile)
+    snapshots = frame(spark, "raw_intraday", *usual, *fresh, *fresh)
+    scored = anomalies.score_anomalies(snapshots, profile)
     verdicts = [row[1:] for row in values(scored, "fetched_at", "is_anomaly", "unusual")]
     normal = (False, "")
     assert verdicts[: len(usual)] == [normal] * len(usual)

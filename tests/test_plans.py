@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_matches_sql, values
 from tickloom.errors import MissingTableError
-from tickloom.history.store import TRACKED
+from tickloom.history.store import TRACKED, History
 from tickloom.moments import BUILD_TIME, LOAD_TIME, REBUILD_TIME
 from tickloom.plans.build import build
 from tickloom.plans.full_run import run_all
@@ -37,13 +37,14 @@ def test_a_refresh_leaves_the_daily_fact_and_its_test_results_alone(spark, odd_i
     assert spark.catalog.getTable("clean_daily").isTemporary
     refresh_forecast(odd_inputs, warehouse, LOAD_TIME, REBUILD_TIME)
     assert [warehouse.table(model).version for model in TRACKED] == [1, 2, 2]
-    assert warehouse.read("model_tests").count() == 22
+    tests_per_run = warehouse.read("model_tests").groupBy("run_at").count()
+    assert values(tests_per_run) == [(BUILD_TIME, 22), (REBUILD_TIME, 10)]
 
 
 def test_a_run_that_is_stopped_at_each_stage_ends_like_an_undisturbed_one(
     odd_inputs, warehouse, stop_before
 ):
-    for table in ("rejected_snapshot", "forecast", "intraday_history"):
+    for table in ("rejected_snapshot", "forecast", "intraday_changes"):
         stop_before(table)
         with pytest.raises(InterruptedError):
             run_all(odd_inputs, warehouse, LOAD_TIME, REBUILD_TIME)
@@ -53,9 +54,9 @@ def test_a_run_that_is_stopped_at_each_stage_ends_like_an_undisturbed_one(
     assert_matches_sql(warehouse.read("forecast"), statement("forecast_after_loads"), folder)
     fetch_ids = values(warehouse.read("raw_intraday").where("fetch_id IS NOT NULL"), "fetch_id")
     assert len(fetch_ids) == len(set(fetch_ids)) > 0
-    for model, (history, key) in TRACKED.items():
+    for model, (_, _, key) in TRACKED.items():
         keys = warehouse.read(model).select(*key).distinct()
-        assert values(warehouse.read(history), *key) == values(keys)
+        assert values(History.of(warehouse, model).versions(), *key) == values(keys)
     results = ("source_tests", "model_tests", "source_freshness")
     assert [warehouse.read(name).count() for name in results] == [11, 22, 3]
 
@@ -72,8 +73,8 @@ def test_the_gate_stores_published_symbols_only_and_quarantines_the_bad_rows(
     for feed in ("daily", "intraday"):
         cleared = {row.symbol for row in verdicts if row[f"{feed}_status"] == "published"}
         assert set(values(warehouse.read(f"published_{feed}_fact"), "symbol")) == cleared != set()
-    forecast_symbols = set(values(warehouse.read("published_forecast"), "symbol"))
-    assert forecast_symbols <= {row.symbol for row in verdicts if row.forecast_status == "published"}
+    cleared = {row.symbol for row in verdicts if row.forecast_status == "published"}
+    assert set(values(warehouse.read("published_forecast"), "symbol")) <= cleared
     assert warehouse.read("bad_daily_rows").count() == sum(row.bad_daily_rows for row in verdicts)
     copies = values(warehouse.read("bad_snapshot_rows"), "copies")
     assert sum(copies) == sum(row.bad_snapshot_rows for row in verdicts)

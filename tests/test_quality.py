@@ -11,6 +11,7 @@ from tickloom.errors import DataQualityError
 from tickloom.quality import rules
 from tickloom.quality.faults import impossible_bars
 from tickloom.quality.freshness import freshness
+from tickloom.quality.results import CheckResults
 from tickloom.runtime import small_table
 from tickloom.sources.schemas import PRICES
 
@@ -56,13 +57,13 @@ def test_all_rules_are_counted_and_then_the_caller_is_told(scores):
         ("value_range", 2),
     ]
     with pytest.raises(DataQualityError, match="4 of the checks"):
-        rules.require_pass(results)
+        CheckResults.of(results).require_pass()
 
 
 def test_an_empty_table_passes_every_rule(scores):
     results = rules.count_failures(scores.limit(0), RULES)
     assert values(results, "status") == ["pass"] * len(RULES)
-    rules.require_pass(results)
+    CheckResults.of(results).require_pass()
 
 
 def test_freshness_limits_must_be_exceeded_and_a_warning_is_no_failure(spark):
@@ -72,7 +73,7 @@ def test_freshness_limits_must_be_exceeded_and_a_warning_is_no_failure(spark):
     graded = freshness(table, (36, 72), [fetched + age for age in ages])
     statuses = [status for _, status in values(graded, "checked_at", "status")]
     assert statuses == ["pass", "warn", "warn", "error"]
-    rules.require_pass(graded.where("status != 'error'"))
+    CheckResults.of(graded.where("status != 'error'")).require_pass()
 
 
 def test_a_table_that_was_never_fetched_is_stale(spark):

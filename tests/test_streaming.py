@@ -77,7 +77,9 @@ def streams(inputs, warehouse) -> Streams:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_neither_order_nor_batches_nor_stops_change_the_result(streams, odd_rows, stop_before, name):
+def test_neither_order_nor_batches_nor_stops_change_the_result(
+    streams, odd_rows, stop_before, name
+):
     job, tables, stops, sinks = JOBS[name]
     folder, random = streams.inputs.folder, Random(5)
     land(folder, "raw_daily", odd_rows["raw_daily"])

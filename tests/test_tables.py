@@ -10,6 +10,7 @@ from tickloom.errors import MissingTableError, TableConflictError
 from tickloom.runtime import scratch_folder, small_table
 from tickloom.sinks.merge import append_new, merge
 from tickloom.sinks.table import GRAINS, Table
+from tickloom.sinks.warehouse import Warehouse
 
 MAY_1, MAY_2, JUNE_1 = at("2024-05-01 10:00"), at("2024-05-02"), at("2024-06-01 23:59:59")
 
@@ -30,12 +31,19 @@ def test_reading_an_absent_table_fails(open_table):
         open_table().read()
 
 
-def test_replacing_a_day_keeps_the_other_days_and_the_files_of_other_periods(open_table, rows):
+def test_rows_belong_to_the_period_of_their_day_or_month(open_table, rows):
+    table, given = open_table(), rows((1, MAY_2, 0), (2, JUNE_1, 0), (3, None, 0))
+    in_may = day("2024-05-02" if table.grain == "day" else "2024-05-01")
+    table.replace(given)
+    assert table.periods_of(given) == table.periods() == {in_may, day("2024-06-01"), None}
+
+
+def test_replacing_a_period_keeps_the_rows_and_the_files_of_the_others(open_table, rows):
     table = open_table()
-    table.replace(rows((1, MAY_1, 0), (2, MAY_2, 0), (3, JUNE_1, 0), (4, None, 0)))
+    table.replace(rows((1, MAY_1, 0), (2, at("2024-04-30"), 0), (3, JUNE_1, 0), (4, None, 0)))
     elsewhere = {day("2024-06-01"), None}
     files = table.read(elsewhere).inputFiles()
-    table.replace_days(rows((5, MAY_1, 0)), {day("2024-05-01")})
+    table.replace_periods(rows((5, MAY_1, 0)), {day("2024-05-01")})
     assert values(open_table().read(), "id") == [2, 3, 4, 5]
     assert values(table.read(elsewhere), "id") == [3, 4]
     assert sorted(table.read(elsewhere).inputFiles()) == sorted(files)
@@ -94,7 +102,7 @@ def test_only_unknown_keys_are_appended(open_table, rows):
 def test_a_merge_lets_the_higher_precedence_win(open_table, rows):
     open_table().replace(rows((1, MAY_1, 5), (2, MAY_1, 5), (3, MAY_2, 5), (4, JUNE_1, 5)))
     incoming = rows((1, MAY_1, 7), (1, MAY_1, 6), (2, MAY_1, 4), (9, MAY_1, 1))
-    merged = merge(open_table(), incoming, ["id"], F.col("value"), remember=["value"])
+    merged = merge(open_table(), incoming, ["id"], ["value"], remember=["value"])
     assert values(merged, "id", "value", "merge_action") == [
         (1, 7, "updated"),
         (2, 5, "kept"),
@@ -106,6 +114,26 @@ def test_a_merge_lets_the_higher_precedence_win(open_table, rows):
     assert values(open_table().read()) == values(merged, "id", "seen", "value")
 
 
+def test_an_undated_table_is_merged_as_a_whole(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path / "things"))
+    merge(table, rows((1, MAY_1, 1), (2, JUNE_1, 1)), ["id"], ["value"])
+    merged = merge(table, rows((2, None, 2)), ["id"], ["value"])
+    assert values(merged) == [(1, MAY_1, 1, "kept"), (2, None, 2, "updated")]
+
+
+def test_the_files_of_an_ordered_table_are_sorted(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path / "things"), "seen", "month", ordered=True)
+    table.replace(rows((3, at("2024-05-09"), 0), (1, MAY_1, 0), (2, MAY_2, 0)).coalesce(1))
+    assert [row.id for row in table.read().collect()] == [1, 2, 3]
+
+
+def test_aligned_tables_take_the_grain_that_the_first_was_created_with(spark, tmp_path, rows):
+    ticks = rows((1, MAY_2, 0)).withColumnRenamed("seen", "received_at")
+    Warehouse(spark, str(tmp_path), "month").table("ticks").append(ticks)
+    tables = Warehouse(spark, str(tmp_path), "day").aligned_tables("ticks", "late_ticks")
+    assert [table.grain for table in tables] == ["month", "month"]
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_checkpoint_folder(spark):
     assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
     assert scratch_folder(spark) != scratch_folder(spark)

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.errors import MissingTableError, UsageError
+from tickloom.errors import UsageError
 from tickloom.history import audits
 from tickloom.ingest import loads
 from tickloom.ingest.nightly import load_nightly
@@ -17,16 +17,15 @@ from tickloom.ingest.rejects import quarantine_fetches
 from tickloom.learning import jobs
 from tickloom.models.catalog import MODELS
 from tickloom.plans import full_run
-from tickloom.plans.build import BuiltModels, build
+from tickloom.plans.build import build, check_models
 from tickloom.plans.gate import publish_sound_symbols
 from tickloom.plans.refresh import refresh_forecast
+from tickloom.plans.tables import AllTables
 from tickloom.quality import suites
-from tickloom.quality.freshness import source_freshness
-from tickloom.quality.rules import require_pass
 from tickloom.reports.catalog import RANGED_REPORTS, REPORTS
 from tickloom.reports.kpis import publish_kpis
 from tickloom.runtime import small_table
-from tickloom.sinks.warehouse import TABLE_NAMES, Warehouse
+from tickloom.sinks.warehouse import Warehouse
 from tickloom.sources.bar_files import read_bar_files
 from tickloom.sources.inputs import Inputs
 from tickloom.streaming import bars, landing, signals, snapshots
@@ -66,7 +65,7 @@ DESCRIBERS = {"regimes": jobs.market_regimes, "anomalies": jobs.snapshot_anomali
 
 @dataclass(frozen=True)
 class Context:
-    """A command's session and options. It reads a table from the warehouse, else from the inputs."""
+    """A command's session and options, and the folders and the time that those name."""
 
     spark: SparkSession
     options: Namespace
@@ -80,26 +79,13 @@ class Context:
         return Warehouse(self.spark, self.options.warehouse, self.options.grain)
 
     @property
-    def models(self) -> BuiltModels:
-        return BuiltModels(self, self.warehouse)
+    def tables(self) -> AllTables:
+        return AllTables(self.inputs, self.warehouse)
 
     @property
     def time(self) -> datetime:
         return self.options.at
 
-    def has(self, name: str) -> bool:
-        return self._is_stored(name) or self.inputs.has(name)
-
-    def read(self, name: str) -> DataFrame:
-        if self._is_stored(name):
-            return self.warehouse.read(name)
-        if not self.inputs.has(name):
-            raise MissingTableError(f"neither the warehouse nor the input folder holds {name}")
-        return self.inputs.read(name)
-
-    def _is_stored(self, name: str) -> bool:
-        return name in TABLE_NAMES and self.warehouse.has(name)
-
 
 def load(context: Context) -> DataFrame:
     """Load a landed feed into its raw table."""
@@ -122,7 +108,7 @@ def read_bars(context: Context) -> DataFrame:
 
 def build_models(context: Context) -> DataFrame:
     """Build and test all models, or the selected ones."""
-    return build(context, context.warehouse, context.time, context.options.select).summary()
+    return build(context.tables, context.warehouse, context.time, context.options.select).summary()
 
 
 def refresh(context: Context) -> DataFrame:
@@ -137,21 +123,20 @@ def run(context: Context) -> DataFrame:
 
 def gate(context: Context) -> DataFrame:
     """Publish the facts and forecasts of the symbols whose inputs are sound."""
-    return publish_sound_symbols(context, context.warehouse, context.time)
+    return publish_sound_symbols(context.tables, context.warehouse, context.time)
 
 
 def check(context: Context) -> DataFrame:
     """Test the sources, the models or freshness, store the results, and fail if any does."""
+    tables, warehouse, time = context.tables, context.warehouse, context.time
     if context.options.subject == "sources":
-        name, results = "source_tests", suites.source_test_results(context)
+        results = full_run.check_sources(tables, warehouse, time)
     elif context.options.subject == "models":
-        models = {model: context.models.read(model) for model in MODELS}
-        name, results = "model_tests", suites.model_test_results(models)
+        results = check_models({name: tables.read(name) for name in MODELS}, warehouse, time)
     else:
-        name, results = "source_freshness", source_freshness(context, context.time)
-    stored = context.warehouse.table(name).replace(results)
-    require_pass(stored)
-    return stored
+        results = full_run.check_freshness(tables, warehouse, time)
+    results.require_pass()
+    return results.frame
 
 
 def failing_rows(context: Context) -> DataFrame:
@@ -159,7 +144,7 @@ def failing_rows(context: Context) -> DataFrame:
     options = context.options
     for rule in (suites.SOURCE_TESTS | suites.MODEL_TESTS)[options.table]:
         if (rule.name, rule.column) == (options.test, options.column):
-            return rule.failing_rows(context.models.read(options.table))
+            return rule.failing_rows(context.tables.read(options.table))
     raise UsageError(f"{options.table} has no test {options.test} on {options.column}")
 
 
@@ -170,12 +155,12 @@ def record(context: Context) -> None:
 
 def as_of(context: Context) -> DataFrame:
     """Show the daily fact as its stored history held it at the given time."""
-    return audits.facts_as_of(context.warehouse.read("daily_history"), context.time)
+    return audits.facts_as_of(context.tables.read("daily_history"), context.time)
 
 
 def kpis(context: Context) -> DataFrame:
     """Replace the dashboard's top panel."""
-    return publish_kpis(context.models, context.warehouse)
+    return publish_kpis(context.tables, context.warehouse)
 
 
 def report(context: Context) -> DataFrame:
@@ -184,12 +169,12 @@ def report(context: Context) -> DataFrame:
     if days is not None and name not in RANGED_REPORTS:
         raise UsageError(f"only {' and '.join(RANGED_REPORTS)} take a range of days")
     function, *tables = REPORTS[name]
-    return function(*map(context.models.read, tables), **({} if days is None else {"days": days}))
+    return function(*map(context.tables.read, tables), **({} if days is None else {"days": days}))
 
 
 def learn(context: Context) -> DataFrame:
     """Train a model and score with it, or score with the stored one."""
-    options, models, warehouse = context.options, context.models, context.warehouse
+    options, models, warehouse = context.options, context.tables, context.warehouse
     if options.name in DESCRIBERS:
         return DESCRIBERS[options.name](models, warehouse, retrain=not options.stored)
     cutoff = options.cutoff or context.time.date()
@@ -201,15 +186,13 @@ def stream(context: Context) -> None:
     options = context.options
     inputs = Inputs(context.spark, options.inputs, options.files_per_batch)
     if options.name == "validation":
-        snapshots.publish_standing_forecasts(context, context.warehouse)
+        snapshots.publish_standing_forecasts(context.tables, context.warehouse)
     STREAMS[options.name](Streams(inputs, context.warehouse, options.every)).awaitTermination()
 
 
 def sql(context: Context) -> DataFrame:
     """Run Spark SQL on the stored tables and the clean views."""
-    context.warehouse.register_views()
-    for name in filter(context.models.has, MODELS):
-        context.models.read(name).createOrReplaceTempView(name)
+    context.tables.register_views()
     return context.spark.sql(context.options.query)
 
 

@@ -16,6 +16,7 @@ from tickloom.quality.suites import MODEL_TESTS, SOURCE_TESTS
 from tickloom.reports.catalog import REPORTS
 from tickloom.runtime import session_builder
 from tickloom.sinks.table import GRAINS
+from tickloom.sources.inputs import Inputs
 
 log = logging.getLogger(__name__)
 
@@ -83,7 +84,7 @@ def _parser() -> ArgumentParser:
     option = add("stream", commands.stream)
     option("name", choices=commands.STREAMS)
     option("--every", help="keep running at this interval, such as '1 minute'")
-    option("--files-per-batch", type=int)
+    option("--files-per-batch", type=int, default=Inputs.files_per_batch)
 
     option = add("sql", commands.sql)
     option("query")

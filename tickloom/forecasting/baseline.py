@@ -26,7 +26,7 @@ def records(daily: DataFrame) -> DataFrame:
 
 
 def trailing_mean(size: int = WINDOW_RECORDS) -> Column:
-    """Over records: the mean return of the ``size`` before this one; null until there are enough."""
+    """The mean return of the ``size`` records before this one; null until there are enough."""
     mean = F.avg("day_return_pct").over(by_date().rowsBetween(-size, -1))
     return F.when(F.row_number().over(by_date()) > size, mean)
 

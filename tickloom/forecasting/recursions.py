@@ -32,7 +32,9 @@ def _advance(
     """
     carried = None
     chunks = (
-        batch.slice(at, _CHUNK_ROWS) for batch in batches for at in range(0, len(batch), _CHUNK_ROWS)
+        batch.slice(at, _CHUNK_ROWS)
+        for batch in batches
+        for at in range(0, len(batch), _CHUNK_ROWS)
     )
     for rows in chunks:
         returns, positions = rows["day_return"].to_numpy(), rows["position"].to_numpy()

@@ -4,7 +4,8 @@ SELECT symbol, prediction_date, count(*)::INTEGER AS forecasts,
        min(predicted) AS lowest_forecast, max(predicted) AS highest_forecast,
        (count(*) FILTER (predicted_direction <> direction_before))::INTEGER AS direction_flips
 FROM (
-    SELECT *, lag(predicted_direction) OVER (PARTITION BY symbol, prediction_date ORDER BY base_date)
+    SELECT *,
+           lag(predicted_direction) OVER (PARTITION BY symbol, prediction_date ORDER BY base_date)
                   AS direction_before
     FROM {unrounded_forecasts}
 )

@@ -12,6 +12,7 @@ from tickloom.functions.clock import timestamp
 from tickloom.functions.market import buy_pressure, direction
 from tickloom.functions.numeric import as_percent, relative_change, round_half_away
 from tickloom.models.intraday import last_of_day, timed_snapshots
+from tickloom.sources.schemas import FORECAST_KEY
 
 # The published name of the baseline, and the two states of a forecast row.
 MODEL_NAME = "rolling_7_record_avg_return_multi_day_forecast"
@@ -55,7 +56,7 @@ def validated_forecast(daily: DataFrame, intraday: DataFrame, build_time: dateti
     base_features = ("fear_greed_value", "fear_greed_label", "intraday_range_pct", "volume")
     return (
         standing_forecasts(daily)
-        .join(actuals, ["symbol", "prediction_date"], "left")
+        .join(actuals, list(FORECAST_KEY), "left")
         .select(
             "symbol",
             "prediction_date",
@@ -86,7 +87,10 @@ def scorable_snapshots(snapshots: DataFrame) -> DataFrame:
     return (
         timed_snapshots(snapshots)
         .selectExpr(
-            "symbol", "fetched_at", "snapshot_date AS prediction_date", "close_price AS actual_close"
+            "symbol",
+            "fetched_at",
+            "snapshot_date AS prediction_date",
+            "close_price AS actual_close",
         )
         .where("prediction_date IS NOT NULL AND actual_close IS NOT NULL")
     )
@@ -94,7 +98,7 @@ def scorable_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def score_snapshots(scorable: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Each of the :func:`scorable_snapshots` against the standing forecast for its day, if any."""
-    return scorable.join(forecasts, ["symbol", "prediction_date"]).select(
+    return scorable.join(forecasts, list(FORECAST_KEY)).select(
         "symbol",
         "fetched_at",
         "prediction_date",

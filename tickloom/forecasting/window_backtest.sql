@@ -1,7 +1,8 @@
 WITH made AS (
     SELECT symbol, trade_date + 1 AS trade_date, window_size,
            close_price * (1 + list_avg(returns_so_far[-window_size - 1:-2])) AS predicted
-    FROM (SELECT *, unnest([3, 7, 14, 30]) AS window_size FROM {daily_records} WHERE record_no >= 31)
+    FROM (SELECT *, unnest([3, 7, 14, 30]) AS window_size FROM {daily_records}
+          WHERE record_no >= 31)
 ), comparable AS (
     SELECT * FROM made QUALIFY min(predicted) OVER (PARTITION BY symbol, trade_date) > 0
 ), errors AS (

@@ -22,7 +22,8 @@ def round_half_away(value: Column, decimals: int) -> Column:
     unit = 10.0**decimals
     size = F.abs(value) * unit
     slack = F.least(size * _HALF_SLACK_RELATIVE + _HALF_SLACK, F.lit(_HALF_SLACK_CEILING))
-    return F.signum(value) * F.rint(size + slack) / unit + 0.0
+    # The second bound matters only for values so large that scaling them overflows.
+    return F.signum(value) * F.least(F.rint(size + slack) / unit, F.abs(value) + 1) + 0.0
 
 
 def relative_change(value: Column, base: Column) -> Column:

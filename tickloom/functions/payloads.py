@@ -4,48 +4,71 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HTTP_OK = 200
 
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unread",
+}
 _DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
-def read_json(text: Column, shape: str) -> Column:
-    """Parse text into ``struct<body: shape, is_json: boolean>``; it never raises.
+def with_json_body(answers: DataFrame, shape: str) -> DataFrame:
+    """Add to rows with ``http_status`` and ``payload`` the parsed ``body``, or the ``fault``.
 
-    Parts that do not fit ``shape`` become null while the rest is kept. ``is_json`` is true only
-    if the whole text is valid JSON. Spark's parser stops after the first value and would accept
-    rubbish behind it, so the text is embedded in an object whose last field must be reached.
+    The fault is ``http`` without a successful status, and ``malformed`` unless the whole payload
+    is valid JSON. Parts of valid JSON that do not fit ``shape`` become null, and the rest is kept.
+    Nothing raises.
     """
-    embedded = F.concat(F.lit('{"body":'), text, F.lit(',"is_json":true}'))
-    return F.try_variant_get(
-        F.try_parse_json(embedded), "$", f"struct<body:{shape},is_json:boolean>"
+    succeeded = F.col("http_status").eqNullSafe(HTTP_OK)
+    # Spark's parsers stop after the first value and would accept rubbish behind it. So the payload
+    # is embedded as what must be the only item of a list, before a field that must be reached.
+    payload = F.when(succeeded, F.col("payload"))
+    embedded = F.concat(F.lit('{"items":['), payload, F.lit('],"end":1}'))
+    fields = f"items:array<{shape}>,end:int"
+    # from_json is several times faster, but gives up at the first part that does not fit.
+    quick = F.from_json(embedded, f"struct<{fields},unread:string>", _STRICT_JSON)
+    tolerant = F.try_variant_get(F.try_parse_json(embedded), "$", f"struct<{fields}>")
+    parsed = F.col("_parsed")
+    is_whole = parsed["end"].isNotNull() & F.size(parsed["items"]).eqNullSafe(1)
+    return (
+        answers.withColumn("_parsed", quick)
+        .withColumn(
+            "_parsed",
+            F.when(parsed["unread"].isNull(), parsed.dropFields("unread")).otherwise(tolerant),
+        )
+        .withColumns(
+            {
+                "body": F.when(is_whole, parsed["items"][0]),
+                "fault": F.when(~succeeded, "http").when(~is_whole, "malformed"),
+            }
+        )
+        .drop("_parsed")
     )
 
 
-def json_body(http_status: Column, text: Column, shape: str) -> Column:
-    """The parsed body of a successful answer with valid JSON, else null."""
-    answer = read_json(F.when(http_status == HTTP_OK, text), shape)
-    return F.get(F.filter(F.array(answer), lambda parsed: parsed["is_json"]), 0)["body"]
-
+def rejection_reason(entries: Column, is_readable: Column) -> Column:
+    """Why an answer from :func:`with_json_body` cannot be used; null if it can.
 
-def answer_fault(http_status: Column, answer: Column, entries: Column) -> Column:
-    """Why an answer parsed by :func:`read_json` offers no list of ``entries``; null if it does."""
-    return (
-        F.when(~http_status.eqNullSafe(HTTP_OK), "http")
-        .when(answer["is_json"].isNull(), "malformed")
-        .when(entries.isNull() | (F.size(entries) == 0), "empty")
-    )
+    That is its fault, else ``empty`` without a list of ``entries``, else ``bad_value``.
+    """
+    is_empty = entries.isNull() | (F.size(entries) == 0)
+    return F.coalesce("fault", F.when(is_empty, "empty").when(~is_readable, "bad_value"))
 
 
 def to_number(text: Column) -> Column:
     """A finite decimal number, else null. A plain cast would let ``NaN`` or ``1d`` through."""
     number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) <= sys.float_info.max), number)
+    return F.when((F.abs(number) <= sys.float_info.max) & text.rlike(_DECIMAL_NUMBER), number)
 
 
 def to_whole_number(text: Column) -> Column:
     """A number with its fraction cut off; null if it is none or does not fit 64 bits."""
-    return F.coalesce(text.try_cast("bigint"), to_number(text).try_cast("bigint"))
+    digits = F.regexp_replace(text, r"(?<=\d)\.\d*$", "")
+    return F.when(digits.rlike(r"^-?\d+$"), digits.try_cast("bigint")).otherwise(
+        to_number(text).try_cast("bigint")
+    )

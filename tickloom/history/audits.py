@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.models.daily import USD_PRICES
-from tickloom.operators.versions import classify_rows, look_up, valid_at
+from tickloom.operators.point_in_time import look_up, valid_at
+from tickloom.operators.versions import classify_rows
 from tickloom.sources.schemas import DAILY_KEY, PRICES
 
 

@@ -17,21 +17,21 @@ from tickloom.sources.schemas import DAILY_KEY, PRICES
 def snapshot_daily_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of the daily fact, stored by applying the extracted runs one after another."""
     versions = replay.replay_daily_runs(Inputs(spark, folder), Warehouse.scratch(spark))
-    return versions.drop("first_seen_at", "is_latest")
+    return versions.drop("first_seen_at")
 
 
 def snapshot_intraday_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every snapshot that a nightly run has seen, closed from the run that found it purged."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
     versions = replay.replay_intraday_runs(inputs, warehouse, NIGHTLY_RUNS)
-    return versions.drop("version_no", "is_latest")
+    return versions.drop("version_no")
 
 
 def snapshot_forecast_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of the forecast over the last nightly builds."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
     versions = replay.replay_forecast_runs(inputs, warehouse, FORECAST_RUNS)
-    return versions.drop("first_seen_at", "is_latest")
+    return versions.drop("first_seen_at")
 
 
 def history_rebuild_by_fetch_time(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tickloom.history.store import History
 from tickloom.models.catalog import DerivedModels
 from tickloom.models.daily import clean_daily, clean_sentiment, daily_fact
 from tickloom.models.intraday import distinct_snapshots, intraday_fact
-from tickloom.operators.versions import run_times, versions_from_runs
+from tickloom.operators.versions import all_changes, run_times, versions_of
 from tickloom.runtime import cached
 from tickloom.sinks.warehouse import Warehouse
 from tickloom.sources.inputs import TableSource
@@ -45,8 +45,8 @@ def extracted_facts(inputs: TableSource) -> DataFrame:
 
 def daily_versions(inputs: TableSource) -> DataFrame:
     """The history that :func:`replay_daily_runs` stores, derived in one pass and not stored."""
-    facts = extracted_facts(inputs)
-    return versions_from_runs(facts, DAILY_KEY, "record_updated_at", "extracted_at")
+    changes = all_changes(extracted_facts(inputs), DAILY_KEY, "record_updated_at", "extracted_at")
+    return versions_of(changes, DAILY_KEY)
 
 
 def replay_daily_runs(inputs: TableSource, warehouse: Warehouse) -> DataFrame:
@@ -62,7 +62,7 @@ def replay_daily_runs(inputs: TableSource, warehouse: Warehouse) -> DataFrame:
     history = History.of(warehouse, "daily_fact")
     history.catch_up(runs, state_at)
     history.require_sound()
-    return history.table.read()
+    return history.versions()
 
 
 def replay_intraday_runs(
@@ -85,7 +85,7 @@ def replay_intraday_runs(
     history = History.of(warehouse, "intraday_fact")
     with cached(lives):
         history.catch_up(runs, state_at)
-    return history.table.read()
+    return history.versions()
 
 
 def replay_forecast_runs(
@@ -98,7 +98,7 @@ def replay_forecast_runs(
 
     history = History.of(warehouse, "forecast")
     history.catch_up(runs, state_at)
-    return history.table.read()
+    return history.versions()
 
 
 def rebuild_bar_history(inputs: TableSource, warehouse: Warehouse) -> DataFrame:
@@ -111,5 +111,5 @@ def rebuild_bar_history(inputs: TableSource, warehouse: Warehouse) -> DataFrame:
     bars = inputs.read("daily_extracts").select(
         "extracted_at", *DAILY_KEY, *PRICES, "volume", updated_at
     )
-    versions = versions_from_runs(bars, DAILY_KEY, "updated_at", "extracted_at")
-    return warehouse.table("bar_history").replace(versions)
+    changes = all_changes(bars, DAILY_KEY, "updated_at", "extracted_at")
+    return warehouse.table("bar_history").replace(versions_of(changes, DAILY_KEY))

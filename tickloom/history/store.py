@@ -1,4 +1,4 @@
-"""Stored history tables, kept up to date run by run."""
+"""Stored histories, kept up to date run by run."""
 
 from __future__ import annotations
 
@@ -6,34 +6,42 @@ import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tickloom.errors import DataQualityError
 from tickloom.functions.clock import as_utc
-from tickloom.operators.versions import apply_changes, find_changes, first_versions, version_faults
-from tickloom.runtime import cached
+from tickloom.operators.versions import first_changes, next_changes, version_faults, versions_of
 from tickloom.sinks.table import Table
 from tickloom.sinks.warehouse import Warehouse
-from tickloom.sources.schemas import DAILY_KEY, SNAPSHOT_KEY
+from tickloom.sources.schemas import DAILY_KEY, FORECAST_KEY, SNAPSHOT_KEY
 
 log = logging.getLogger(__name__)
 
-# Model -> its history table and its key.
+
+class Tracking(NamedTuple):
+    """The table that stores a model's changes, the view that shows its versions, and its key."""
+
+    table: str
+    view: str
+    key: tuple[str, ...]
+
+
 TRACKED = {
-    "daily_fact": ("daily_history", DAILY_KEY),
-    "intraday_fact": ("intraday_history", SNAPSHOT_KEY),
-    "forecast": ("forecast_history", ("symbol", "prediction_date")),
+    "daily_fact": Tracking("daily_changes", "daily_history", DAILY_KEY),
+    "intraday_fact": Tracking("intraday_changes", "intraday_history", SNAPSHOT_KEY),
+    "forecast": Tracking("forecast_changes", "forecast_history", FORECAST_KEY),
 }
 
 
 @dataclass(frozen=True)
 class History:
-    """The versions of one table; :mod:`tickloom.operators.versions` has the rules.
+    """The type-2 history of one table; :mod:`tickloom.operators.versions` has the rules.
 
-    ``table`` must be dated by a key column, so that all versions of a key lie on one day. The
-    time of the last run is published together with its versions. A run is therefore applied
-    wholly or not at all, and never twice.
+    A run appends its changes to ``table`` and rewrites nothing, so a few deletions scattered over
+    years cost a few rows. The run's time is published together with its changes. It is therefore
+    applied wholly or not at all, and never twice.
     """
 
     table: Table
@@ -43,8 +51,11 @@ class History:
 
     @classmethod
     def of(cls, warehouse: Warehouse, model: str) -> History:
-        name, key = TRACKED[model]
-        return cls(warehouse.table(name), key)
+        return cls(warehouse.table(TRACKED[model].table), TRACKED[model].key)
+
+    def versions(self) -> DataFrame:
+        """Every version so far, with ``version_no``, ``valid_from`` and ``valid_to``."""
+        return versions_of(self.table.read(), self.key)
 
     def has_seen(self, run_at: datetime) -> bool:
         """Whether this run, or a later one, has been applied."""
@@ -52,21 +63,17 @@ class History:
         return last_run is not None and as_utc(run_at) <= datetime.fromisoformat(last_run)
 
     def record(self, current: DataFrame, run_at: datetime) -> None:
-        """Apply one run, which holds each key once. Only days with a change are rewritten."""
+        """Apply one run, which holds each key once. The first run creates the history."""
         if self.has_seen(run_at):
             log.info("%s already covers the run of %s", self.table.path, run_at)
             return
-        notes = {"last_run": as_utc(run_at).isoformat()}
-        if not self.table.exists():
-            self.table.replace(first_versions(current, self.key, self.updated_at, run_at), notes)
-            return
-        found = find_changes(
-            self.table.read(), current, self.key, self.updated_at, run_at, self.close_missing
-        )
-        with cached(found) as changes:
-            days = self.table.days_of(changes)
-            versions = apply_changes(self.table.read(days), changes, self.key, run_at)
-            self.table.replace_days(versions, days, notes)
+        if self.table.exists():
+            changes = next_changes(
+                self.table.read(), current, self.key, self.updated_at, run_at, self.close_missing
+            )
+        else:
+            changes = first_changes(current, self.updated_at, run_at)
+        self.table.append(changes, {"last_run": as_utc(run_at).isoformat()})
 
     def catch_up(self, runs: Iterable[datetime], state_at: Callable[[datetime], DataFrame]) -> None:
         """Apply, in time order, those runs that are not applied yet."""
@@ -75,6 +82,6 @@ class History:
                 self.record(state_at(run_at), run_at)
 
     def require_sound(self) -> None:
-        """Raise if a key has overlapping versions or more than one open version."""
-        if fault := version_faults(self.table.read(), self.key).first():
+        """Raise if a key has overlapping versions or was opened twice."""
+        if fault := version_faults(self.versions(), self.key).first():
             raise DataQualityError(f"{self.table.path} is not a sound history: {fault}")

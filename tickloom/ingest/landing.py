@@ -24,11 +24,11 @@ _LOAD_COLUMNS = {
 }
 
 
-def landed(inputs: Inputs, name: str, kind: str) -> DataFrame:
-    """The landed fetches of one kind. None at all means the collector is broken, so that fails."""
-    fetches = inputs.read_or_empty(name).where(F.col("fetch_kind") == kind)
+def require_scheduled(inputs: Inputs, name: str) -> DataFrame:
+    """The scheduled fetches of a price feed. Markets never close, so none at all is a failure."""
+    fetches = inputs.read_or_empty(name).where("fetch_kind = 'scheduled'")
     if fetches.isEmpty():
-        raise EmptyBatchError(f"{inputs.folder} holds no {kind} fetch in {name}")
+        raise EmptyBatchError(f"{inputs.folder} holds no scheduled fetch in {name}")
     return fetches
 
 
@@ -36,8 +36,8 @@ def raw_table(inputs: Inputs, warehouse: Warehouse, name: str) -> Table:
     """A stored raw table. If absent it is created, starting from the input folder's rows if any."""
     table = warehouse.table(name)
     if not table.exists():
-        unknown = [f"CAST(NULL AS {kind}) AS {added}" for added, kind in _LOAD_COLUMNS[name].items()]
-        table.replace(inputs.read_or_empty(name).selectExpr("*", *unknown))
+        unknown = {added: F.lit(None).cast(kind) for added, kind in _LOAD_COLUMNS[name].items()}
+        table.replace(inputs.read_or_empty(name).withColumns(unknown))
     return table
 
 
@@ -51,15 +51,14 @@ def merge_fetched(
     """Merge fetched rows into a raw table, which keeps the time each key was first loaded.
 
     Any fetch beats a row the table started with. Between fetches the later one wins, whichever
-    is loaded first, and within one fetch the earliest list ``position``.
+    is loaded first, then the higher ``fetch_id``, and within one fetch the first list ``position``.
     """
-    precedence = F.struct(F.col("fetch_id").isNotNull(), "fetched_at", "fetch_id")
     return merge(
         table,
         rows.withColumn("inserted_at", timestamp(load_time)),
         key,
-        precedence,
-        tie_break=-F.col("position") if "position" in rows.columns else None,
+        [F.col("fetch_id").isNotNull(), "fetched_at", "fetch_id"],
+        tie_break=[-F.col("position")] if "position" in rows.columns else [],
         keep=["inserted_at"],
         remember=remember,
     )

@@ -1,6 +1,7 @@
 """The scheduled load and the backfill of each feed.
 
-Merging loads return the whole table afterwards, with each row's ``merge_action``.
+``load_time`` becomes the ``inserted_at`` of new rows. Merging loads return the whole table
+afterwards, with each row's ``merge_action``.
 """
 
 from __future__ import annotations
@@ -8,12 +9,11 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.functions.clock import timestamp
-from tickloom.ingest.landing import landed, merge_fetched, raw_table, store_or_reject
+from tickloom.ingest.landing import merge_fetched, raw_table, require_scheduled, store_or_reject
 from tickloom.runtime import cached
-from tickloom.sinks.merge import append_new, merge
+from tickloom.sinks.merge import append_new
 from tickloom.sinks.warehouse import Warehouse
 from tickloom.sources.daily_bars import backfill_bars, scheduled_bars
 from tickloom.sources.inputs import Inputs
@@ -25,7 +25,7 @@ from tickloom.sources.snapshots import backfill_days, scheduled_snapshots
 def merge_daily_fetches(
     fetches: DataFrame, inputs: Inputs, warehouse: Warehouse, load_time: datetime
 ) -> DataFrame:
-    """Merge some scheduled downloads into ``raw_daily``."""
+    """Merge some scheduled downloads into ``raw_daily``; failed ones go to ``rejected_daily``."""
 
     def store(bars: DataFrame) -> DataFrame:
         return merge_fetched(raw_table(inputs, warehouse, "raw_daily"), bars, DAILY_KEY, load_time)
@@ -36,7 +36,7 @@ def merge_daily_fetches(
 def merge_sentiment_fetches(
     fetches: DataFrame, inputs: Inputs, warehouse: Warehouse, load_time: datetime
 ) -> DataFrame:
-    """Merge some scheduled sentiment answers into ``raw_sentiment``."""
+    """Merge some scheduled answers into ``raw_sentiment``; failed ones go to its quarantine."""
 
     def store(readings: DataFrame) -> DataFrame:
         table = raw_table(inputs, warehouse, "raw_sentiment")
@@ -47,54 +47,50 @@ def merge_sentiment_fetches(
 
 
 def load_daily_bars(inputs: Inputs, warehouse: Warehouse, load_time: datetime) -> DataFrame:
-    """Merge the landed scheduled downloads into ``raw_daily``."""
-    fetches = landed(inputs, "daily_fetches", "scheduled")
+    """Merge the landed scheduled downloads into ``raw_daily``. Fails if none has landed."""
+    fetches = require_scheduled(inputs, "daily_fetches")
     return merge_daily_fetches(fetches, inputs, warehouse, load_time)
 
 
 def load_sentiment(inputs: Inputs, warehouse: Warehouse, load_time: datetime) -> DataFrame:
-    """Merge the landed scheduled sentiment answers into ``raw_sentiment``."""
-    fetches = landed(inputs, "sentiment_fetches", "scheduled")
+    """Merge the landed scheduled sentiment answers, if any, into ``raw_sentiment``."""
+    fetches = inputs.read_or_empty("sentiment_fetches")
     return merge_sentiment_fetches(fetches, inputs, warehouse, load_time)
 
 
 def load_snapshots(inputs: Inputs, warehouse: Warehouse, load_time: datetime) -> DataFrame:
-    """Append the landed scheduled snapshots to ``raw_intraday``; returns the rows that are new."""
+    """Append the landed scheduled snapshots to ``raw_intraday``. Fails if none has landed.
+
+    Stored rows never change, and no fetch is appended twice. Returns the rows that are new.
+    """
 
     def store(snapshots: DataFrame) -> DataFrame:
         stamped = snapshots.withColumn("inserted_at", timestamp(load_time))
         return append_new(raw_table(inputs, warehouse, "raw_intraday"), stamped, ["fetch_id"])
 
     parsed = scheduled_snapshots(
-        landed(inputs, "kline_fetches", "scheduled"), inputs.read_or_empty("cap_fetches")
+        require_scheduled(inputs, "kline_fetches"), inputs.read_or_empty("cap_fetches")
     )
     return store_or_reject(parsed, store, warehouse.table("rejected_snapshot"))
 
 
 def load_daily_backfill(inputs: Inputs, warehouse: Warehouse, load_time: datetime) -> DataFrame:
     """Merge long downloads into ``raw_daily``; ``previous_close_price`` shows what they replace."""
-    bars = backfill_bars(landed(inputs, "daily_fetches", "backfill"))
+    bars = backfill_bars(inputs.read_or_empty("daily_fetches"))
     table = raw_table(inputs, warehouse, "raw_daily")
     return merge_fetched(table, bars, DAILY_KEY, load_time, remember=["close_price"])
 
 
 def load_sentiment_backfill(inputs: Inputs, warehouse: Warehouse, load_time: datetime) -> DataFrame:
     """Merge long sentiment answers into ``raw_sentiment``, each item under its own date."""
-    with cached(backfill_readings(landed(inputs, "sentiment_fetches", "backfill"))) as readings:
-        table = raw_table(inputs, warehouse, "raw_sentiment")
-        return merge_fetched(table, readings, ["trade_date"], load_time)
+    readings = backfill_readings(inputs.read_or_empty("sentiment_fetches"))
+    table = raw_table(inputs, warehouse, "raw_sentiment")
+    return merge_fetched(table, readings, ["trade_date"], load_time)
 
 
 def load_snapshot_backfill(inputs: Inputs, warehouse: Warehouse, load_time: datetime) -> DataFrame:
     """Merge long exchange answers into ``closing_snapshots``: one finished day per row."""
-    days = backfill_days(
-        landed(inputs, "kline_fetches", "backfill"), inputs.read_or_empty("cap_fetches")
-    )
+    days = backfill_days(inputs.read_or_empty("kline_fetches"), inputs.read_or_empty("cap_fetches"))
     with cached(days):
-        return merge(
-            warehouse.table("closing_snapshots"),
-            days.withColumn("inserted_at", timestamp(load_time)),
-            ["symbol", "snapshot_date"],
-            F.struct("fetched_at", "fetch_id"),
-            keep=["inserted_at"],
-        )
+        table = warehouse.table("closing_snapshots")
+        return merge_fetched(table, days, ["symbol", "snapshot_date"], load_time)

@@ -23,7 +23,8 @@ def fit_robust_sentiment_line(spark: SparkSession, folder: str) -> DataFrame:
 
 def learn_next_day_return(spark: SparkSession, folder: str) -> DataFrame:
     """Next closes from one linear model of all symbols' returns, beside the baseline's."""
-    return jobs.next_day_return(_models(spark, folder), Warehouse.scratch(spark), DAILY_MODEL_CUTOFF)
+    models = _models(spark, folder)
+    return jobs.next_day_return(models, Warehouse.scratch(spark), DAILY_MODEL_CUTOFF)
 
 
 def learn_next_day_range(spark: SparkSession, folder: str) -> DataFrame:

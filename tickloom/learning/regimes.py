@@ -7,6 +7,7 @@ start, so the iterations are plain aggregations, of which only the four centres
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -22,6 +23,9 @@ from tickloom.sources.schemas import DAILY_KEY
 REGIMES = 4
 FEATURES = ("day_return", "day_range", "fear_greed_value")
 
+# Below this squared distance, a point and a centre differ only by rounding.
+_SAME_PLACE = 1e-18
+
 Point = list[float]
 
 
@@ -34,7 +38,7 @@ class RegimeModel:
     centres: list[Point]
 
     def regime(self) -> Column:
-        return F.expr(_nearest(_standardised(self.means, self.spreads), self.centres))
+        return _nearest(_standardised(self.means, self.spreads), self.centres)
 
     def save(self, table: Table) -> None:
         schema = "means array<double>, spreads array<double>, centres array<array<double>>"
@@ -59,47 +63,52 @@ def regime_days(daily: DataFrame) -> DataFrame:
     )
 
 
-def _standardised(means: Point, spreads: Point) -> list[str]:
+def _standardised(means: Point, spreads: Point) -> list[Column]:
+    """The features in standard deviations from their mean; a constant one is 0."""
     return [
-        f"({name} - {mean!r}D) / {spread!r}D" if spread else "0D"
+        (F.col(name) - mean) / spread if spread else F.lit(0.0)
         for name, mean, spread in zip(FEATURES, means, spreads, strict=True)
     ]
 
 
-def _squared_distance(point: list[str], centre: Point) -> str:
-    gaps = [f"({value} - {middle!r}D)" for value, middle in zip(point, centre, strict=True)]
-    return " + ".join(f"{gap} * {gap}" for gap in gaps)
+def _squared_distances(point: Sequence[Column], centres: list[Point]) -> Column:
+    def to(centre: Point) -> Column:
+        gaps = (value - middle for value, middle in zip(point, centre, strict=True))
+        return sum(gap * gap for gap in gaps)
+
+    return F.array(*map(to, centres)).cast("array<double>")
 
 
-def _nearest(point: list[str], centres: list[Point]) -> str:
-    """SQL for the index of the centre that lies nearest to a point."""
-    if len(centres) < 2:
-        return "int(0)"
-    distances = [_squared_distance(point, centre) for centre in centres]
-    cases = " ".join(f"WHEN {distance} THEN {index}" for index, distance in enumerate(distances))
-    return f"CASE least({', '.join(distances)}) {cases} END"
+def _nearest(point: Sequence[Column], centres: list[Point]) -> Column:
+    """The index of the centre that lies nearest to a point."""
+    distances = _squared_distances(point, centres)
+    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
 
 
-def _clusters(points: DataFrame, grouping: str, previous: str) -> list[Row]:
-    """Centre, size and newcomers of each group, in ascending order of range."""
-    clusters = points.groupBy(F.expr(grouping).alias("cluster")).agg(
-        F.array(*map(F.avg, FEATURES)).alias("centre"),
-        F.count("*").alias("size"),
-        F.count_if(F.expr(f"({grouping}) != ({previous})")).alias("moved"),
+def _clusters(points: DataFrame, grouping: Column, previous: Column) -> list[Row]:
+    """Each group's ``centre``, ``size`` and number of ``newcomers``, from calm to volatile."""
+    clusters = (
+        points.withColumn("cluster", grouping)
+        .groupBy("cluster")
+        .agg(
+            F.array(*map(F.avg, FEATURES)).alias("centre"),
+            F.count("*").alias("size"),
+            F.count_if(F.col("cluster") != previous).alias("newcomers"),
+        )
     )
     by_range = FEATURES.index("day_range")
     return sorted(clusters.collect(), key=lambda row: (row.centre[by_range], row.centre))
 
 
-def _with_spare_centres(points: DataFrame, centres: list[Point]) -> list[Point]:
-    """Make up for empty groups with the points that lie farthest from every centre."""
+def _next_centres(points: DataFrame, clusters: list[Row]) -> list[Point]:
+    """The groups' centres. An empty group gets the point that lies farthest from all others."""
+    centres = [cluster.centre for cluster in clusters]
     while 0 < len(centres) < REGIMES:
-        distances = [F.expr(_squared_distance(list(FEATURES), centre)) for centre in centres]
-        candidate = F.struct(F.array_min(F.array(*distances)), F.array(*FEATURES))
-        distance, point = points.agg(F.max(candidate)).first()[0]
-        if distance < 1e-18:
+        remoteness = F.array_min(_squared_distances([*map(F.col, FEATURES)], centres))
+        distance, point = points.agg(F.max(F.struct(remoteness, F.array(*FEATURES)))).first()[0]
+        if distance < _SAME_PLACE:
             break
-        centres = [*centres, point]
+        centres.append(point)
     return centres
 
 
@@ -107,19 +116,22 @@ def train_regimes(daily: DataFrame, tolerance: float = 0.01, max_passes: int = 2
     """Iterate until a further pass would move no more than ``tolerance`` of the days."""
     days = regime_days(daily)
     means, spreads = days.agg(
-        *(F.array(*(F.zeroifnull(of(name)) for name in FEATURES)) for of in (F.avg, F.stddev_pop))
+        F.array(*(F.zeroifnull(F.avg(name)) for name in FEATURES)),
+        F.array(*(F.zeroifnull(F.stddev_pop(name)) for name in FEATURES)),
     ).first()
-    with cached(days.selectExpr(*_standardised(means, spreads)).toDF(*FEATURES)) as points:
-        grouping, centres = "int(day_return > 0) + 2 * int(fear_greed_value > 0)", None
-        clusters = _clusters(points, grouping, grouping)
+    point = day_return, _, mood = [*map(F.col, FEATURES)]
+    quadrant = (day_return > 0).cast("int") + 2 * (mood > 0).cast("int")
+
+    with cached(days.select(_standardised(means, spreads)).toDF(*FEATURES)) as points:
+        centres = _next_centres(points, _clusters(points, quadrant, quadrant))
+        clusters = _clusters(points, _nearest(point, centres), quadrant)
         for _ in range(max_passes):
-            moved_centres = _with_spare_centres(points, [row.centre for row in clusters])
-            regrouping = _nearest(list(FEATURES), moved_centres)
-            regrouped = _clusters(points, regrouping, grouping)
-            moved, size = (sum(row[name] for row in regrouped) for name in ("moved", "size"))
-            if centres is not None and moved <= tolerance * size:
+            moved = _next_centres(points, clusters)
+            regrouped = _clusters(points, _nearest(point, moved), _nearest(point, centres))
+            newcomers = sum(cluster.newcomers for cluster in regrouped)
+            if newcomers <= tolerance * sum(cluster.size for cluster in regrouped):
                 return RegimeModel(means, spreads, [centres[row.cluster] for row in clusters])
-            grouping, centres, clusters = regrouping, moved_centres, regrouped
+            centres, clusters = moved, regrouped
     raise NotConvergedError(f"the regimes still shift after {max_passes} passes")
 
 

@@ -1,21 +1,22 @@
 """How returns and ranges change with the mood, by lines that crashes and bad prices cannot tilt.
 
 The lines minimise the Huber loss with a fixed threshold; MLlib's Huber regression estimates a
-scale instead. Each pass is one aggregation that yields loss, gradient and curvature of all lines.
+scale instead. Each pass is one aggregation that yields a line's loss, gradient and curvature.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.errors import NotConvergedError
 from tickloom.functions.market import NEUTRAL_SENTIMENT, SENTIMENT_RANGE
-from tickloom.runtime import cached, small_table
+from tickloom.runtime import cached, side_by_side, small_table
 
 HUBER_THRESHOLD = 0.02
 
@@ -28,9 +29,17 @@ _BALANCE = 1e-10
 _SUM_NOISE = 1e-12
 
 
+class Line(NamedTuple):
+    """A fitted line, and the number of points that it was fitted to."""
+
+    points: int
+    intercept: float | None = None
+    slope: float | None = None
+
+
 @dataclass(frozen=True)
 class _Trial:
-    """A line (intercept, slope), and what the points say about it."""
+    """A line as (intercept, slope), and what the points say about it."""
 
     line: np.ndarray
     loss: float
@@ -44,79 +53,68 @@ class _Trial:
         return self.line + np.linalg.lstsq(curvature, self.pull)[0]
 
 
-def _try_lines(
-    points: DataFrame, x: str, lines: Mapping[str, np.ndarray], threshold: float
-) -> dict[str, _Trial]:
-    def sums(y: str, line: np.ndarray) -> str:
-        intercept, slope = line.tolist()
-        error, limit = f"({y} - {intercept!r}D - {slope!r}D * {x})", f"{threshold!r}D"
-        clipped = f"signum({error}) * least(abs({error}), {limit})"
-        inlier = f"double(abs({error}) <= {limit})"
-        outlier = f"(1 - {inlier}) * {limit} / greatest(abs({error}), {limit})"
-        terms = [f"{clipped} * ({error} - {clipped} / 2)", clipped, f"{clipped} * {x}"]
-        for weight in (inlier, outlier):
-            terms += [weight, f"{weight} * {x}", f"{weight} * {x}", f"{weight} * {x} * {x}"]
-        return f"array({', '.join(f'sum({term})' for term in terms)})"
-
-    found = map(np.array, points.selectExpr(*(sums(y, line) for y, line in lines.items())).first())
-    return {
-        y: _Trial(line, totals[0], totals[1:3], *totals[3:].reshape(2, 2, 2))
-        for (y, line), totals in zip(lines.items(), found, strict=True)
-    }
-
-
-def fit_huber_lines(
-    points: DataFrame, x: str, threshold: float, max_passes: int = 200
-) -> dict[str, tuple[int, float | None, float | None]]:
-    """Fit each other column of ``points`` against ``x``: its (points, intercept, slope).
-
-    A column's nulls are left out. Without two distinct ``x`` there is no line.
+def _try_line(points: DataFrame, line: np.ndarray, threshold: float) -> _Trial:
+    x, error, limit = F.col("x"), F.col("error"), F.lit(threshold)
+
+    def moments(weight: Column) -> Column:
+        return F.array(F.sum(weight), F.sum(weight * x))
+
+    def curvature(weight: Column) -> Column:
+        return F.array(moments(weight), moments(weight * x))
+
+    intercept, slope = line.tolist()
+    clipped = F.greatest(F.least(error, limit), -limit)
+    is_outlier = F.abs(error) > limit
+    loss, *sums = (
+        points.withColumn("error", F.col("y") - intercept - slope * x)
+        .agg(
+            F.sum(clipped * (error - clipped / 2)),
+            moments(clipped),
+            curvature((~is_outlier).cast("double")),
+            curvature(F.when(is_outlier, limit / F.abs(error)).otherwise(0.0)),
+        )
+        .first()
+    )
+    return _Trial(line, loss, *map(np.array, sums))
+
+
+def fit_huber_line(
+    rows: DataFrame, x: str, y: str, threshold: float, max_passes: int = 200
+) -> Line:
+    """The line of least Huber loss through the rows that have both values.
+
+    Without two distinct ``x`` there is no line. The steps start cautiously and approach Newton's
+    as long as they lower the loss. Every pass reads ``rows``, so cache them.
     """
-    responses = [name for name in points.columns if name != x]
-    with cached(points):
-        extents = points.selectExpr(
-            *(
-                f"struct(count({y}), min(nvl2({y}, {x}, NULL)), max(nvl2({y}, {x}, NULL)))"
-                for y in responses
-            )
-        ).first()
-        fits, greatest_pull = {}, {}
-        for y, (count, lowest, highest) in zip(responses, extents, strict=True):
-            fits[y] = (count, None, None)
-            if lowest != highest:
-                greatest_pull[y] = count * threshold * np.array([1, max(-lowest, highest)])
-
-        lines = {y: np.zeros(2) for y in greatest_pull}
-        damping = dict.fromkeys(lines, 1.0)
-        best: dict[str, _Trial] = {}
-        for _ in range(max_passes):
-            if not lines:
-                break
-            for y, trial in _try_lines(points, x, lines, threshold).items():
-                if np.all(np.abs(trial.pull) <= _BALANCE * greatest_pull[y]):
-                    fits[y] = (fits[y][0], *lines.pop(y).tolist())
-                    continue
-                if y not in best:
-                    best[y] = trial
-                elif damping[y] == 1 or trial.loss <= best[y].loss * (1 + _SUM_NOISE):
-                    best[y], damping[y] = trial, damping[y] / 32
-                else:
-                    damping[y] = min(1.0, damping[y] * 8)
-                lines[y] = best[y].next_line(damping[y])
-    if lines:
-        raise NotConvergedError(f"no line was found for {list(lines)} in {max_passes} passes")
-    return fits
+    points = rows.select(F.col(x).alias("x"), F.col(y).alias("y")).dropna()
+    count, lowest, highest = points.agg(F.count("*"), F.min("x"), F.max("x")).first()
+    if lowest == highest:
+        return Line(count)
+    balanced = _BALANCE * count * threshold * np.array([1, max(-lowest, highest)])
+
+    best, damping = _try_line(points, np.zeros(2), threshold), 1.0
+    for _ in range(max_passes):
+        trial = _try_line(points, best.next_line(damping), threshold)
+        if np.all(np.abs(trial.pull) <= balanced):
+            return Line(count, *trial.line.tolist())
+        if damping == 1 or trial.loss <= best.loss * (1 + _SUM_NOISE):
+            best, damping = trial, damping / 32
+        else:
+            damping = min(1.0, damping * 8)
+    raise NotConvergedError(f"no line was found for {y} in {max_passes} passes")
 
 
 def sentiment_lines(daily: DataFrame, threshold: float = HUBER_THRESHOLD) -> DataFrame:
     """Per response: its level at a neutral mood, and its change per point of the index."""
-    mood = F.col("fear_greed_value")
-    points = daily.where(mood.between(*SENTIMENT_RANGE)).select(
+    spark, mood = daily.sparkSession, F.col("fear_greed_value")
+    days = daily.where(mood.between(*SENTIMENT_RANGE)).select(
         (mood - NEUTRAL_SENTIMENT).alias("tilt"), *RESPONSES.values()
     )
-    fits = fit_huber_lines(points, "tilt", threshold)
+    with cached(days):
+        fits = (partial(fit_huber_line, days, "tilt", y, threshold) for y in RESPONSES.values())
+        lines = side_by_side(spark, *fits)
     return small_table(
-        daily.sparkSession,
-        [(response, *fits[column]) for response, column in RESPONSES.items()],
+        spark,
+        [(response, *line) for response, line in zip(RESPONSES, lines, strict=True)],
         "response string, points bigint, intercept double, slope double",
     )

@@ -37,9 +37,15 @@ MODELS = {
     "daily_fact": Model(daily_fact, ("clean_daily", "clean_sentiment"), "table", "trade_date"),
     "intraday_fact": Model(intraday_fact, ("raw_intraday",), "table", "snapshot_date"),
     "forecast": Model(
-        validated_forecast, ("daily_fact", "intraday_fact"), "table", "prediction_date", stamped=True
+        validated_forecast,
+        ("daily_fact", "intraday_fact"),
+        "table",
+        "prediction_date",
+        stamped=True,
     ),
 }
+VIEWS = tuple(name for name, model in MODELS.items() if model.materialized == "view")
+STORED_MODELS = tuple(name for name in MODELS if name not in VIEWS)
 
 
 class DerivedModels:

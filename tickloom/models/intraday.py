@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.market import buy_pressure, direction
 from tickloom.functions.numeric import as_percent, relative_change, round_half_away
-from tickloom.operators.keyed import last_per_key
+from tickloom.operators.keyed import drop_copies, last_per_key, top_per_key
 from tickloom.sources.schemas import PRICES, SNAPSHOT_KEY
 
+_DAY_KEY = ("symbol", "snapshot_date")
+
 
 def timed_snapshots(snapshots: DataFrame) -> DataFrame:
     """The snapshots that have a fetch time; the others cannot be placed."""
@@ -34,27 +36,30 @@ def intraday_fact(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _recency(snapshots: DataFrame) -> Column:
-    """Orders snapshots by time. Loaded ones have a ``fetch_id``, which settles equal times."""
+def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
+    """One timed snapshot per symbol and fetch time.
+
+    Rows that share both are copies, unless they were loaded from different fetches. Then the
+    highest ``fetch_id`` wins, and any fetch beats a row that the table started with.
+    """
     if "fetch_id" in snapshots.columns:
-        return F.struct("fetched_at", "fetch_id")
-    return F.col("fetched_at")
+        return top_per_key(timed_snapshots(snapshots), SNAPSHOT_KEY, "fetch_id")
+    return drop_copies(timed_snapshots(snapshots), SNAPSHOT_KEY)
 
 
-def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
-    """One snapshot per symbol and fetch time."""
-    timed = timed_snapshots(snapshots)
+def newest_snapshots(snapshots: DataFrame, per: Sequence[str]) -> DataFrame:
+    """The newest of each group's :func:`distinct_snapshots`, whatever its values."""
     if "fetch_id" in snapshots.columns:
-        return last_per_key(timed, SNAPSHOT_KEY, _recency(snapshots))
-    return timed.dropDuplicates(list(SNAPSHOT_KEY))
+        return top_per_key(timed_snapshots(snapshots), per, "fetched_at", "fetch_id")
+    return last_per_key(timed_snapshots(snapshots), per, "fetched_at")
 
 
-def newest_snapshots(rows: DataFrame, per: Sequence[str], **aggregates: Column) -> DataFrame:
-    """The newest timed snapshot of each group, whatever its values, plus any ``aggregates``."""
-    return last_per_key(timed_snapshots(rows), per, _recency(rows), **aggregates)
+def last_of_day(snapshots: DataFrame) -> DataFrame:
+    """Each symbol's newest snapshot per ``snapshot_date``."""
+    return newest_snapshots(snapshots.where("snapshot_date IS NOT NULL"), _DAY_KEY)
 
 
-def last_of_day(rows: DataFrame, **aggregates: Column) -> DataFrame:
-    """Each symbol's newest snapshot per ``snapshot_date``."""
-    dated = rows.where("snapshot_date IS NOT NULL")
-    return newest_snapshots(dated, ["symbol", "snapshot_date"], **aggregates)
+def counted_last_of_day(snapshots: DataFrame) -> DataFrame:
+    """:func:`last_of_day`, with the number of distinct ``snapshots`` that the day had."""
+    dated = distinct_snapshots(snapshots).where("snapshot_date IS NOT NULL")
+    return last_per_key(dated, _DAY_KEY, "fetched_at", snapshots=F.count("*"))

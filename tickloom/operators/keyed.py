@@ -1,25 +1,55 @@
-"""One row per key: picking it, attaching it to other rows, and merging it into existing ones."""
+"""One row per key: picking it, attaching it to other rows, and merging it into existing ones.
+
+Whatever picks a row here first reduces each task's share of a key to one row, before the shuffle.
+So a key may hold any part of the table.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def drop_copies(rows: DataFrame, key: Sequence[str], **aggregates: Column) -> DataFrame:
+    """One row per key, where the rows of a key are copies, plus any ``aggregates`` over them.
+
+    The maximum of copies is their value. Unlike ``dropDuplicates``, it does not shuffle a flag
+    beside every column.
+    """
+    values = {name: F.max(name) for name in rows.columns if name not in key}
+    return _one_per_key(rows, key, values, aggregates)
+
+
 def last_per_key(
-    rows: DataFrame, key: Sequence[str], order: Column, **aggregates: Column
+    rows: DataFrame, key: Sequence[str], order: str, **aggregates: Column
+) -> DataFrame:
+    """The row that is last in one ``order`` column per key, plus any ``aggregates`` over the key.
+
+    ``order`` must not be null, and rows that tie on it must be copies. Nothing has to be sorted
+    as long as the other columns are numbers or times.
+    """
+    values = {name: F.max_by(name, order) for name in rows.columns if name not in key}
+    return _one_per_key(rows, key, values, aggregates)
+
+
+def _one_per_key(
+    rows: DataFrame, key: Sequence[str], values: dict[str, Column], aggregates: dict[str, Column]
 ) -> DataFrame:
-    """The row with the highest ``order`` per key, plus any ``aggregates`` over the key's rows.
+    columns = [column.alias(name) for name, column in (values | aggregates).items()]
+    if not columns:
+        return rows.distinct()
+    return rows.groupBy(*key).agg(*columns).select(*rows.columns, *aggregates)
+
+
+def top_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
+    """The row with the highest values of several ``order`` columns per key; null is lowest.
 
-    This is an aggregation rather than a ranking window, so every task reduces its share of a hot
-    key to one row before the shuffle, and columns that nobody reads afterwards are never scanned.
-    ``order`` must not be null, and rows that tie on it must be copies.
+    Spark plans a filter on the first rank as a group limit on both sides of the shuffle.
     """
-    values = [F.max_by(name, order).alias(name) for name in rows.columns if name not in key]
-    extras = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return rows.groupBy(*key).agg(*values, *extras).select(*rows.columns, *aggregates)
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*map(F.desc, order)))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def attach(rows: DataFrame, per_key: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -37,7 +67,7 @@ def upsert(
     stored: DataFrame,
     incoming: DataFrame,
     key: Sequence[str],
-    precedence: Column,
+    precedence: Sequence[Column | str],
     *,
     keep: Sequence[str] = (),
     remember: Sequence[str] = (),
@@ -46,11 +76,11 @@ def upsert(
 
     An incoming row replaces the stored one unless that has a higher ``precedence``, so a late or
     replayed row cannot undo a newer one. Columns in ``keep`` hold on to their stored value, even
-    a null. ``merge_action`` says what happened to each row, and each column in ``remember`` is
-    repeated as ``previous_<column>`` with its value from before.
+    a null. ``merge_action`` says whether a row was ``inserted``, ``updated`` or ``kept``, and each
+    column in ``remember`` is repeated as ``previous_<column>`` with its value from before.
     """
-    old = stored.withColumn("_rank", F.struct(precedence.alias("value"))).alias("old")
-    new = incoming.withColumn("_rank", F.struct(precedence.alias("value"))).alias("new")
+    old = stored.withColumn("_rank", F.struct(*precedence)).alias("old")
+    new = incoming.withColumn("_rank", F.struct(*precedence)).alias("new")
     action = (
         F.when(F.col("old._rank").isNull(), "inserted")
         .when(F.col("new._rank") >= F.col("old._rank"), "updated")

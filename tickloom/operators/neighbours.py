@@ -22,25 +22,21 @@ def with_previous(
     It is null for a series' first row. Times must be distinct within a series and not null.
 
     A plain ``lag`` would sort each series in one task, however large. Here series are cut into
-    short time buckets, which are spread over the cluster. Only the first and last row of each
-    bucket meet in a second window, whose size is bounded by the calendar, not by the row count.
+    short time buckets, which are spread over the cluster. Then the first and last row of each
+    bucket move to one common bucket, in which the first rows find their predecessors. Its size is
+    bounded by the calendar, not by the number of rows.
     """
     own = F.struct(time, *carry)
-    bucket = F.floor(epoch_seconds(F.col(time)) / bucket_seconds)
-    in_bucket = Window.partitionBy(*series, bucket).orderBy(time)
-    across_buckets = Window.partitionBy(*series).orderBy(time)
-
-    marked = rows.withColumns(
-        {"previous": F.lag(own).over(in_bucket), "_is_last": F.lead(time).over(in_bucket).isNull()}
-    )
-    is_first = F.col("previous").isNull()
-    firsts = (
-        marked.where(is_first | F.col("_is_last"))
-        .withColumn("_before", F.lag(own).over(across_buckets))
-        .where(is_first)
-        .select(*rows.columns, F.col("_before").alias("previous"))
+    in_bucket = Window.partitionBy(*series, "_bucket").orderBy(time)
+    among_edges = Window.partitionBy(*series, "_inner_bucket").orderBy(time)
+    previous = F.lag(own).over(in_bucket)
+    is_inner = previous.isNotNull() & F.lead(time).over(in_bucket).isNotNull()
+    return (
+        rows.withColumn("_bucket", F.floor(epoch_seconds(F.col(time)) / bucket_seconds))
+        .withColumns({"previous": previous, "_inner_bucket": F.when(is_inner, F.col("_bucket"))})
+        .withColumn("previous", F.coalesce("previous", F.lag(own).over(among_edges)))
+        .drop("_bucket", "_inner_bucket")
     )
-    return marked.where(~is_first).drop("_is_last").unionByName(firsts)
 
 
 def fill_calendar(rows: DataFrame, series: Sequence[str], day: str, filled: str) -> DataFrame:

@@ -8,7 +8,13 @@ A run is a full copy of a table at one time. With ``u`` a row's update time, the
 * a key missing from a run closes at the run's time, never before it began;
 * a returning key opens a version from ``u``, never before its last one ended.
 
-So the versions of a key never overlap. Keys and update times must not be null.
+What a run does is expressed as *changes*: one row for each version that it opens and each key that
+it finds deleted, with the columns ``version_no``, ``run_at``, ``changed_at`` and ``is_deletion``.
+A version lasts until the next change of its key. So changes only ever have to be appended, and
+:func:`versions_of` turns them into the familiar ``valid_from`` and ``valid_to``.
+
+Keys and update times must not be null, and a run holds a key at most once. So a key has at most
+one row per run, which bounds every window here.
 """
 
 from __future__ import annotations
@@ -23,109 +29,64 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import timestamp
 from tickloom.runtime import small_table
 
-# What a history adds to the tracked columns. ``first_seen_at`` is the run that opened a version.
-# ``is_latest`` marks the last version of each key, be it open or closed.
-VERSION_COLUMNS = (
-    "version_no",
-    "first_seen_at",
-    "valid_from",
-    "valid_to",
-    "is_latest",
-    "version_id",
-)
-
 
-def _version_columns(
-    key: Sequence[str],
-    number: Column,
-    run: Column,
-    start: Column,
-    end: Column | None = None,
-    is_latest: Column | bool = True,
-) -> list[Column]:
-    identity = [part.cast("string") for part in (*map(F.col, key), number)]
-    version_id = F.md5(F.concat_ws("\x1f", *identity))
-    fields = (number, run, start, F.lit(end).cast("timestamp_ntz"), F.lit(is_latest), version_id)
-    return [field.alias(name) for name, field in zip(VERSION_COLUMNS, fields, strict=True)]
+def _change(run_at: Column, changed_at: Column, is_deletion: Column | bool) -> list[Column]:
+    return [
+        run_at.alias("run_at"),
+        changed_at.alias("changed_at"),
+        F.lit(is_deletion).alias("is_deletion"),
+    ]
 
 
-def first_versions(
-    current: DataFrame, key: Sequence[str], updated_at: str, run_at: datetime
-) -> DataFrame:
-    """The history after its first run: one open version per row."""
-    version = _version_columns(key, F.lit(1), timestamp(run_at), F.col(updated_at))
-    return current.select("*", *version)
+def first_changes(current: DataFrame, updated_at: str, run_at: datetime) -> DataFrame:
+    """The changes of the very first run: every row opens its key's first version."""
+    change = _change(timestamp(run_at), F.col(updated_at), False)
+    return current.select("*", F.lit(1).alias("version_no"), *change)
 
 
-def find_changes(
-    versions: DataFrame,
+def next_changes(
+    earlier: DataFrame,
     current: DataFrame,
     key: Sequence[str],
     updated_at: str,
     run_at: datetime,
     close_missing: bool = True,
 ) -> DataFrame:
-    """What one run does to a history: a row for each key that it opens or closes a version of.
+    """The changes that one more run adds to the ``earlier`` ones.
 
-    ``changed_at`` is when that takes effect. ``opens_no`` is the number of the new version, whose
-    values the row holds, or null if the key is only closed. Of the history just the bookkeeping of
-    the latest versions is shuffled, and both sides hold a key once, so the join has no hot key.
+    Of those, only the bookkeeping columns are read, never the tracked values.
     """
-    latest = versions.where("is_latest").select(
-        *key, F.col(updated_at).alias("_was"), "version_no", "valid_from", "valid_to"
+    state = earlier.groupBy(*key).agg(
+        F.max("version_no").alias("_last_no"),
+        F.max("changed_at").alias("_last_change"),
+        F.max_by(F.when(~F.col("is_deletion"), F.col(updated_at)), "run_at").alias("_held"),
     )
-    updated = F.col(updated_at)
-    is_open = F.col("version_no").isNotNull() & F.col("valid_to").isNull()
-    opens = updated.isNotNull() & (~is_open | (updated > F.col("_was")))
-    vanishes = updated.isNull() & is_open & F.lit(close_missing)
-    changed_at = F.greatest(F.coalesce(updated, timestamp(run_at)), "valid_from", "valid_to")
+    updated, held, run = F.col(updated_at), F.col("_held"), timestamp(run_at)
+    opens = updated.isNotNull() & (held.isNull() | (updated > held))
+    vanishes = updated.isNull() & held.isNotNull()
     return (
-        current.join(latest, list(key), "full")
+        current.join(state, list(key), "full" if close_missing else "left")
         .where(opens | vanishes)
         .select(
             *current.columns,
-            changed_at.alias("changed_at"),
-            F.when(opens, F.coalesce(F.col("version_no") + 1, F.lit(1))).alias("opens_no"),
+            (F.zeroifnull("_last_no") + opens.cast("int")).alias("version_no"),
+            *_change(run, F.greatest(F.coalesce(updated, run), "_last_change"), vanishes),
         )
     )
 
 
-def apply_changes(
-    versions: DataFrame, changes: DataFrame, key: Sequence[str], run_at: datetime
-) -> DataFrame:
-    """The given versions after the result of :func:`find_changes`, with those it opens."""
-    number, changed_at = F.col("opens_no"), F.col("changed_at")
-    carried = (
-        versions.join(changes.select(*key, changed_at, number), list(key), "left")
-        .withColumns(
-            {
-                "valid_to": F.coalesce("valid_to", changed_at),
-                "is_latest": F.col("is_latest") & number.isNull(),
-            }
-        )
-        .select(*versions.columns)
-    )
-    opened = (
-        changes.where(number.isNotNull())
-        .select("*", *_version_columns(key, number, timestamp(run_at), changed_at))
-        .drop("changed_at", "opens_no")
-    )
-    return carried.unionByName(opened)
-
-
 def run_times(stacked: DataFrame, run_column: str) -> list[datetime]:
-    """The times of the runs in a stack of full copies, in order: one value per run."""
+    """The times of the runs in a stack of full copies, in order: one value per run is collected."""
     return sorted(run for (run,) in stacked.select(run_column).distinct().collect())
 
 
 def classify_rows(
     stacked: DataFrame, key: Sequence[str], updated_at: str, run_column: str
 ) -> DataFrame:
-    """Say what each row of a stack of runs means for the history of its key.
+    """Say what each row of a stack of runs means for the history of its key, in one shuffle.
 
     ``change`` is ``new``, ``returned``, ``changed`` or ``unchanged``. ``gone_at`` is the next
     run if that lacks the key. ``valid_from`` is the start of the version that the row belongs to.
-    One shuffle by key does it all; a key has at most one row per run.
     """
     runs = run_times(stacked, run_column)
     calendar = small_table(
@@ -166,81 +127,40 @@ def classify_rows(
     )
 
 
-def versions_from_runs(
+def all_changes(
     stacked: DataFrame, key: Sequence[str], updated_at: str, run_column: str
 ) -> DataFrame:
-    """The whole history at once; equal to applying the stacked runs one by one."""
-    by_run = Window.partitionBy(*key).orderBy(run_column)
-    opens = F.col("change") != "unchanged"
-    gone_at, start = F.col("gone_at"), F.col("valid_from")
-    # A row that opens nothing matters only if it is the last before its key goes missing.
-    events = classify_rows(stacked, key, updated_at, run_column).where(opens | gone_at.isNotNull())
-    later_exit = F.lead(F.when(~opens, gone_at)).over(by_run)
-    opened = (
-        events.withColumn("gone_at", F.coalesce(gone_at, later_exit))
-        .where(opens)
-        .withColumns(
-            {"_number": F.row_number().over(by_run), "_next_start": F.lead(start).over(by_run)}
+    """The changes of any number of stacked runs at once, as if they were applied one by one."""
+    opens, gone_at = F.col("change") != "unchanged", F.col("gone_at")
+    number = F.count_if(opens).over(Window.partitionBy(*key).orderBy(run_column))
+    opening = F.struct(*_change(F.col(run_column), F.col("valid_from"), False))
+    deletion = F.struct(*_change(gone_at, F.greatest(gone_at, "valid_from"), True))
+    return (
+        classify_rows(stacked, key, updated_at, run_column)
+        .where(opens | gone_at.isNotNull())
+        .withColumn("version_no", number.cast("int"))
+        .select(
+            *(name for name in stacked.columns if name != run_column),
+            "version_no",
+            F.inline(F.array(F.when(opens, opening), deletion)),
         )
-    )
-    next_start = F.col("_next_start")
-    end = F.when(gone_at.isNull(), next_start).otherwise(F.greatest(gone_at, start))
-    return opened.select(
-        *(name for name in stacked.columns if name != run_column),
-        *_version_columns(
-            key, F.col("_number"), F.col(run_column), start, end, is_latest=next_start.isNull()
-        ),
+        .where("run_at IS NOT NULL")
     )
 
 
-def valid_at(versions: DataFrame, moment: datetime) -> DataFrame:
-    """The versions that were valid at one moment: at most one per key."""
-    at = timestamp(moment)
-    still_valid = F.col("valid_to").isNull() | (F.col("valid_to") > at)
-    return versions.where((F.col("valid_from") <= at) & still_valid)
+def versions_of(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per version, with its values from when it opened.
 
-
-def look_up(questions: DataFrame, versions: DataFrame, key: Sequence[str], time: str) -> DataFrame:
-    """Answer each question with the version of its key that was valid at its time.
-
-    ``outcome`` is ``found``, ``not_yet``, ``deleted``, ``unknown_key`` or, for a null key or
-    time, ``invalid``. The versions are first spread into spans that cover all time without
-    overlap. So a question meets exactly one span, nothing has to be regrouped after the join,
-    and Spark is free to split a key that is asked about very often.
+    ``first_seen_at`` is the run that opened it, and ``valid_to`` is null while it is open.
     """
-    by_version = Window.partitionBy(*key).orderBy("version_no")
-    answer = F.struct(*(name for name in versions.columns if name not in key))
-    start, end, never = F.col("valid_from"), F.col("valid_to"), F.lit(None)
-
-    def span(outcome: str, since: Column, until: Column, version: Column) -> Column:
-        return F.struct(
-            F.struct(*key).alias("_key"),
-            F.lit(outcome).alias("outcome"),
-            since.alias("_since"),
-            until.alias("_until"),
-            version.alias("_version"),
-        )
-
-    spans = F.array(
-        F.when(F.col("version_no") == 1, span("not_yet", never, start, never)),
-        span("found", start, end, answer),
-        F.when(end.isNotNull(), span("deleted", end, F.col("_next_start"), never)),
-    )
-    since, until, asked = F.col("_since"), F.col("_until"), F.col(time)
-    timeline = (
-        versions.withColumn("_next_start", F.lead(start).over(by_version))
-        .select(F.inline(spans))
-        .where(F.col("outcome").isNotNull() & ~since.eqNullSafe(until))
-    )
-    covers = [
-        F.struct(*key) == F.col("_key"),
-        since.isNull() | (since <= asked),
-        until.isNull() | (asked < until),
-    ]
-    is_invalid = F.greatest(*(F.col(name).isNull() for name in (*key, time)))
-    outcome = F.when(is_invalid, "invalid").otherwise(F.coalesce("outcome", F.lit("unknown_key")))
-    return questions.join(timeline, covers, "left").select(
-        *questions.columns, outcome.alias("outcome"), "_version.*"
+    next_change = F.lead("changed_at").over(Window.partitionBy(*key).orderBy("run_at"))
+    identity = [F.col(name).cast("string") for name in (*key, "version_no")]
+    return (
+        changes.withColumn("valid_to", next_change)
+        .where("NOT is_deletion")
+        .withColumn("version_id", F.md5(F.concat_ws("\x1f", *identity)))
+        .withColumnsRenamed({"run_at": "first_seen_at", "changed_at": "valid_from"})
+        .drop("is_deletion")
     )
 
 
@@ -250,11 +170,11 @@ def version_faults(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     next_start = F.lead("valid_from").over(by_version)
     end = F.col("valid_to")
     fault = (
-        F.when(end.isNull() & next_start.isNotNull(), "open_but_superseded")
+        F.when(F.col("version_no") != F.row_number().over(by_version), "misnumbered")
+        .when(end.isNull() & next_start.isNotNull(), "open_but_superseded")
         .when(end > next_start, "overlaps_next")
         .when(end < F.col("valid_from"), "ends_before_start")
-        .when(F.col("version_no") != F.row_number().over(by_version), "misnumbered")
     )
     return versions.select(
         *key, "version_no", "valid_from", "valid_to", fault.alias("fault")
-    ).where(F.col("fault").isNotNull())
+    ).where("fault IS NOT NULL")

@@ -11,61 +11,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.errors import MissingTableError
-from tickloom.models.catalog import MODELS, DerivedModels
-from tickloom.quality.rules import report_problems
+from tickloom.models.catalog import MODELS, STORED_MODELS, VIEWS, DerivedModels
+from tickloom.quality.results import CheckResults
 from tickloom.quality.suites import model_test_results
 from tickloom.runtime import side_by_side, stack
 from tickloom.sinks.warehouse import Warehouse
 from tickloom.sources.inputs import TableSource
 
+# The models of one stage do not read each other, so they are built at the same time.
+_STAGES = (VIEWS, ("daily_fact", "intraday_fact"), ("forecast",))
+
 
 @dataclass(frozen=True)
 class Build:
     """The models that a build made, by name, and the results of their tests."""
 
     models: dict[str, DataFrame]
-    test_results: DataFrame
+    tests: CheckResults
 
     def summary(self) -> DataFrame:
         """One row per model: its size, the dates it spans and the number of its failed tests."""
-        failed = self.test_results.groupBy("model").agg(
-            F.count_if(F.col("failures") > 0).alias("failed_tests")
+        return stack(map(self._summary_of, self.models))
+
+    def _summary_of(self, name: str) -> DataFrame:
+        model, rows = MODELS[name], self.models[name]
+        symbols = F.count_distinct("symbol") if "symbol" in rows.columns else F.lit(None)
+        failed = sum(result["model"] == name for result in self.tests.failures())
+        return rows.agg(
+            F.lit(name).alias("model"),
+            F.lit(model.materialized).alias("materialized"),
+            F.count("*").alias("row_count"),
+            symbols.cast("bigint").alias("symbol_count"),
+            F.min(model.date_column).alias("first_date"),
+            F.max(model.date_column).alias("last_date"),
+            F.lit(failed).cast("bigint").alias("failed_tests"),
         )
-        return stack(_extent(name, rows) for name, rows in self.models.items()).join(failed, "model")
-
-
-def _extent(name: str, rows: DataFrame) -> DataFrame:
-    model = MODELS[name]
-    symbols = "count(DISTINCT symbol)" if "symbol" in rows.columns else "CAST(NULL AS bigint)"
-    return rows.selectExpr(
-        f"'{name}' AS model",
-        f"'{model.materialized}' AS materialized",
-        "count(*) AS row_count",
-        f"{symbols} AS symbol_count",
-        f"min({model.date_column}) AS first_date",
-        f"max({model.date_column}) AS last_date",
-    )
-
-
-def _is_stored(name: str) -> bool:
-    return name in MODELS and MODELS[name].materialized == "table"
-
-
-@dataclass(frozen=True)
-class BuiltModels:
-    """The models as last built: stored ones from the warehouse, views over the raw tables."""
-
-    raw: TableSource
-    warehouse: Warehouse
-
-    def _source(self, name: str) -> TableSource:
-        return self.warehouse if _is_stored(name) else DerivedModels(self.raw)
-
-    def has(self, name: str) -> bool:
-        return self._source(name).has(name)
-
-    def read(self, name: str) -> DataFrame:
-        return self._source(name).read(name)
 
 
 def register_view(raw: TableSource, name: str) -> DataFrame:
@@ -75,54 +55,59 @@ def register_view(raw: TableSource, name: str) -> DataFrame:
     return rows
 
 
-def _require_inputs(existing: TableSource, select: Collection[str]) -> None:
+def _kept_in(name: str, raw: TableSource, warehouse: Warehouse) -> TableSource:
+    return warehouse if name in STORED_MODELS else DerivedModels(raw)
+
+
+def _require_inputs(raw: TableSource, warehouse: Warehouse, select: Collection[str]) -> None:
     """Raise unless everything that the selected models read exists or is selected too."""
     if not select or not set(select) <= set(MODELS):
         raise ValueError(f"select one or more of {list(MODELS)}, not {list(select)}")
     for name in select:
         for needed in MODELS[name].inputs:
-            if needed not in select and not existing.has(needed):
+            if needed not in select and not _kept_in(needed, raw, warehouse).has(needed):
                 raise MissingTableError(f"{name} is built from {needed}, which does not exist")
 
 
-def build(
+def materialize(
     raw: TableSource,
     warehouse: Warehouse,
     build_time: datetime,
     select: Collection[str] = tuple(MODELS),
-) -> Build:
-    """Build and test all models, or the selected ones from the stored state of the others.
+) -> dict[str, DataFrame]:
+    """Register or store all models, or the selected ones from the stored state of the others.
 
     Each table is replaced as a whole or not at all, so a stopped build is simply run again.
-    Failed tests are logged and stored in ``model_tests``; they drop no row and stop nothing.
     """
-    existing = BuiltModels(raw, warehouse)
-    _require_inputs(existing, select)
+    _require_inputs(raw, warehouse, select)
     built: dict[str, DataFrame] = {}
 
     def read(name: str) -> DataFrame:
-        return built[name] if name in built else existing.read(name)
+        return built[name] if name in built else _kept_in(name, raw, warehouse).read(name)
 
     def make(name: str) -> DataFrame:
-        if _is_stored(name):
-            return warehouse.table(name).replace(MODELS[name].make(read, build_time))
-        return register_view(raw, name)
-
-    built |= {name: make(name) for name in select if not _is_stored(name)}
-    while waiting := [name for name in select if name not in built]:
-        ready = [name for name in waiting if set(MODELS[name].inputs).isdisjoint(waiting)]
-        stored = side_by_side(warehouse.spark, *(partial(make, name) for name in ready))
-        built.update(zip(ready, stored, strict=True))
-    return Build(built, _test(built, warehouse))
-
-
-def _test(models: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
-    """Store the results of these models' tests, beside the last results of the other models."""
-    table = warehouse.table("model_tests")
-    is_new = F.col("model").isin(*models)
-    results = model_test_results(models)
-    if table.exists():
-        results = results.unionByName(table.read().where(~is_new))
-    stored = table.replace(results).where(is_new)
-    report_problems(stored)
-    return stored
+        if name in VIEWS:
+            return register_view(raw, name)
+        return warehouse.table(name).replace(MODELS[name].make(read, build_time))
+
+    for stage in _STAGES:
+        names = [name for name in stage if name in select]
+        made = side_by_side(warehouse.spark, *(partial(make, name) for name in names))
+        built.update(zip(names, made, strict=True))
+    return built
+
+
+def check_models(models: dict[str, DataFrame], warehouse: Warehouse, at: datetime) -> CheckResults:
+    """Run the tests of these models, and add their results to ``model_tests``."""
+    return CheckResults.of(model_test_results(models)).store(warehouse.table("model_tests"), at)
+
+
+def build(
+    raw: TableSource,
+    warehouse: Warehouse,
+    build_time: datetime,
+    select: Collection[str] = tuple(MODELS),
+) -> Build:
+    """:func:`materialize` the models and test them. A failed test drops and stops nothing."""
+    models = materialize(raw, warehouse, build_time, select)
+    return Build(models, check_models(models, warehouse, build_time))

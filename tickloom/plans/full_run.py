@@ -10,20 +10,18 @@ from collections.abc import Collection
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
-
 from tickloom.errors import EmptyBatchError
 from tickloom.history.store import TRACKED, History
 from tickloom.ingest import loads
 from tickloom.ingest.landing import raw_table
 from tickloom.models.intraday import distinct_snapshots
-from tickloom.plans.build import Build, build
+from tickloom.plans.build import Build, check_models, materialize
 from tickloom.quality.freshness import source_freshness
-from tickloom.quality.rules import report_problems
+from tickloom.quality.results import CheckResults
 from tickloom.quality.suites import source_test_results
 from tickloom.runtime import side_by_side
 from tickloom.sinks.warehouse import Warehouse
-from tickloom.sources.inputs import Inputs
+from tickloom.sources.inputs import Inputs, TableSource
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +48,7 @@ def load_all_feeds(inputs: Inputs, warehouse: Warehouse, load_time: datetime) ->
 def record_histories(
     warehouse: Warehouse, run_at: datetime, models: Collection[str] = tuple(TRACKED)
 ) -> None:
-    """Record the stored facts and forecast, as they are now, in their histories."""
+    """Record the stored facts and forecast in their histories, repeated snapshots once."""
 
     def record(model: str) -> None:
         rows = warehouse.read(model)
@@ -60,24 +58,30 @@ def record_histories(
     side_by_side(warehouse.spark, *(partial(record, model) for model in models))
 
 
+def check_sources(raw: TableSource, warehouse: Warehouse, at: datetime) -> CheckResults:
+    """Run the tests of the raw tables, and add their results to ``source_tests``."""
+    return CheckResults.of(source_test_results(raw)).store(warehouse.table("source_tests"), at)
+
+
+def check_freshness(raw: TableSource, warehouse: Warehouse, at: datetime) -> CheckResults:
+    """Grade the age of the raw tables, and add the grades to ``source_freshness``."""
+    return CheckResults.of(source_freshness(raw, at)).store(warehouse.table("source_freshness"), at)
+
+
 def run_all(
     inputs: Inputs, warehouse: Warehouse, load_time: datetime, build_time: datetime
 ) -> Build:
     """Load, check, build and record. Failed fetches and failed tests are stored, not fatal."""
-
-    def build_and_record() -> Build:
-        built = build(warehouse, warehouse, build_time)
-        record_histories(warehouse, build_time)
-        return built
-
-    def store_checks(name: str, results: DataFrame) -> None:
-        report_problems(warehouse.table(name).replace(results))
-
     load_all_feeds(inputs, warehouse, load_time)
-    built, *_ = side_by_side(
+    models, *_ = side_by_side(
+        warehouse.spark,
+        lambda: materialize(warehouse, warehouse, build_time),
+        lambda: check_sources(warehouse, warehouse, build_time),
+        lambda: check_freshness(warehouse, warehouse, build_time),
+    )
+    tests, _ = side_by_side(
         warehouse.spark,
-        build_and_record,
-        lambda: store_checks("source_tests", source_test_results(warehouse)),
-        lambda: store_checks("source_freshness", source_freshness(warehouse, build_time)),
+        lambda: check_models(models, warehouse, build_time),
+        lambda: record_histories(warehouse, build_time),
     )
-    return built
+    return Build(models, tests)

@@ -6,16 +6,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.models.catalog import STORED_MODELS
 from tickloom.moments import BUILD_TIME, LOAD_TIME, REBUILD_TIME
-from tickloom.plans.build import build, register_view
+from tickloom.plans.build import build, materialize, register_view
 from tickloom.plans.full_run import run_all
 from tickloom.plans.gate import publish_sound_symbols
 from tickloom.plans.refresh import refresh_forecast
 from tickloom.sinks.warehouse import Warehouse
 from tickloom.sources.inputs import Inputs
 
-_TABLES = ("daily_fact", "intraday_fact", "forecast")
-
 
 def clean_daily_view(spark: SparkSession, folder: str) -> DataFrame:
     """The view ``clean_daily``: the stored bars under standard names and types."""
@@ -43,7 +42,7 @@ def build_forecast_validation(
     spark: SparkSession, folder: str, build_time: datetime = BUILD_TIME
 ) -> DataFrame:
     """Store and test both facts and, from them, the forecasts with their observed errors."""
-    built = build(Inputs(spark, folder), Warehouse.scratch(spark), build_time, _TABLES)
+    built = build(Inputs(spark, folder), Warehouse.scratch(spark), build_time, STORED_MODELS)
     return built.models["forecast"]
 
 
@@ -55,7 +54,7 @@ def build_all_models(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_forecast_branch(spark: SparkSession, folder: str) -> DataFrame:
     """After a nightly build, load the landed snapshots and show the forecasts they validate."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
-    build(inputs, warehouse, BUILD_TIME, _TABLES)
+    materialize(inputs, warehouse, BUILD_TIME, STORED_MODELS)
     return refresh_forecast(inputs, warehouse, LOAD_TIME, REBUILD_TIME)
 
 

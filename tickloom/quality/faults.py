@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.market import SENTIMENT_LABELS, SENTIMENT_RANGE, price_faults
 from tickloom.functions.numeric import is_true
 from tickloom.models.intraday import timed_snapshots
+from tickloom.operators.keyed import drop_copies
 from tickloom.quality.rules import accepted_values, value_range
 from tickloom.quality.suites import REQUIRED_IN_SNAPSHOT
 from tickloom.sources.schemas import PRICES, SNAPSHOT_KEY
@@ -44,10 +45,9 @@ def faulty_snapshots(raw_intraday: DataFrame) -> DataFrame:
     Timed snapshots are grouped by their key, so only the columns that are asked for afterwards
     get read and shuffled. Just those without a time are compared in all columns.
     """
-    copies = F.count("*").alias("copies")
-    values = [F.first(name).alias(name) for name in raw_intraday.columns if name not in SNAPSHOT_KEY]
-    timed = timed_snapshots(raw_intraday).groupBy(*SNAPSHOT_KEY).agg(*values, copies)
-    untimed = raw_intraday.where("fetched_at IS NULL").groupBy(*raw_intraday.columns).agg(copies)
+    copies, every_column = F.count("*"), raw_intraday.columns
+    timed = drop_copies(timed_snapshots(raw_intraday), SNAPSHOT_KEY, copies=copies)
+    untimed = drop_copies(raw_intraday.where("fetched_at IS NULL"), every_column, copies=copies)
     missing = [F.when(F.col(name).isNull(), name) for name in REQUIRED_IN_SNAPSHOT]
     return (
         timed.unionByName(untimed)

@@ -23,7 +23,8 @@ outcome (model, test_name, column_name, failures) AS (
     ('daily_fact', 'accepted_values', 'fear_greed_label', (
         SELECT count(*) FROM daily JOIN {faulty_sentiment} USING (trade_date)
         WHERE label_not_accepted)),
-    ('intraday_fact', 'not_null', 'fetched_at', (SELECT count(*) - count(fetched_at) FROM intraday)),
+    ('intraday_fact', 'not_null', 'fetched_at',
+        (SELECT count(*) - count(fetched_at) FROM intraday)),
     ('intraday_fact', 'unique', 'fetched_at', (SELECT count(*) FROM (
         SELECT 1 FROM intraday GROUP BY symbol, fetched_at HAVING count(fetched_at) > 1))),
     ('intraday_fact', 'not_null', 'snapshot_date',
@@ -35,7 +36,8 @@ outcome (model, test_name, column_name, failures) AS (
     ('forecast', 'not_null', 'prediction_date',
         (SELECT count(*) - count(prediction_date) FROM forecast)),
     ('forecast', 'unique', 'prediction_date', (SELECT count(*) FROM (
-        SELECT 1 FROM forecast GROUP BY symbol, prediction_date HAVING count(prediction_date) > 1))),
+        SELECT 1 FROM forecast GROUP BY symbol, prediction_date
+        HAVING count(prediction_date) > 1))),
     ('forecast', 'not_null', 'predicted_close',
         (SELECT count(*) - count(predicted_close) FROM forecast)),
     ('forecast', 'not_null', 'model_name', (SELECT count(*) - count(model_name) FROM forecast)),

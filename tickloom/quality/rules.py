@@ -5,18 +5,14 @@ A test passes when :meth:`failing_rows` is empty. Nulls only ever fail :func:`no
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.errors import DataQualityError
 from tickloom.runtime import stack
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class RowRule:
@@ -99,17 +95,3 @@ def run_suites(
         count_failures(rows, suites[name]).select(F.lit(name).alias(label), "*")
         for name, rows in tables.items()
     )
-
-
-def report_problems(results: DataFrame) -> int:
-    """Log each test or freshness result that did not pass; returns how many are not just warnings."""
-    problems = results.where("status != 'pass'").collect()
-    for problem in problems:
-        log.warning(", ".join(f"{name}={value}" for name, value in problem.asDict().items()))
-    return sum(problem["status"] != "warn" for problem in problems)
-
-
-def require_pass(results: DataFrame) -> None:
-    """Raise if any test failed or any source is stale."""
-    if failed := report_problems(results):
-        raise DataQualityError(f"{failed} of the checks failed")

@@ -22,7 +22,9 @@ def _latest_date(daily: DataFrame) -> Column:
 def price_vs_forecast(daily: DataFrame, forecast: DataFrame, days: int = 90) -> DataFrame:
     """Closes and forecasts side by side, over the last ``days`` days and the days still ahead."""
     shown = F.col("chart_date") > F.date_sub(_latest_date(daily), days)
-    closes = daily.selectExpr("symbol", "trade_date AS chart_date", "close_price_usd AS daily_close")
+    closes = daily.selectExpr(
+        "symbol", "trade_date AS chart_date", "close_price_usd AS daily_close"
+    )
     forecasts = forecast.selectExpr(
         "symbol",
         "prediction_date AS chart_date",
@@ -42,7 +44,7 @@ def recent_price_trend(daily: DataFrame, days: int = 30) -> DataFrame:
         close > 0
     )
     # Of all earlier history, only each symbol's last close is needed, and only that is shuffled.
-    lead_in = last_per_key(priced.where(~shown), ["symbol"], day)
+    lead_in = last_per_key(priced.where(~shown), ["symbol"], "trade_date")
     first_shown = F.first(F.when(shown, close), ignorenulls=True).over(by_date())
     return (
         priced.where(shown)
@@ -64,5 +66,6 @@ def short_vs_long_trend(daily: DataFrame, ranges: Sequence[int] = TREND_DAYS) ->
     columns = []
     for days in ranges:
         recent = F.when(age < days, F.col("day_return_pct"))
-        columns += [F.count(recent).alias(f"days_{days}"), F.avg(recent).alias(f"avg_return_{days}")]
+        columns.append(F.count(recent).alias(f"days_{days}"))
+        columns.append(F.avg(recent).alias(f"avg_return_{days}"))
     return daily.groupBy("symbol").agg(*columns)

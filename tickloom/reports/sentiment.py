@@ -40,7 +40,7 @@ def sentiment_series(daily: DataFrame, sentiment: DataFrame) -> DataFrame:
 def sentiment_correlation(
     daily: DataFrame, sentiment: DataFrame, lags: Sequence[int] = SENTIMENT_LAGS
 ) -> DataFrame:
-    """Per symbol and lag: how the mood of that many days before correlates with return and range."""
+    """Per symbol and lag: how the mood that many days before correlates with return and range."""
     shifted = (
         sentiment.where("fear_greed_value IS NOT NULL")
         .withColumn("lag_days", F.explode(F.lit(list(lags))))

@@ -80,7 +80,7 @@ def daily_bars(ticks: DataFrame) -> DataFrame:
 
 
 def running_day_bars(ticks: DataFrame) -> DataFrame:
-    """The day's bar so far at the end of each four-hour slot, from a symbol's first trade of the day.
+    """The day's bar so far at the end of each four-hour slot, from the day's first trade on.
 
     The ticks are reduced to one bar per slot first, so the running window sees six rows at most.
     """

@@ -10,7 +10,7 @@ from tickloom.operators.neighbours import fill_calendar
 
 
 def unified_closes(raw_daily: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """A series without holes: the bar's close, else the last snapshot's, else the last one known."""
+    """A series without holes: the bar's close, else the last snapshot's, else the last known."""
     is_priced = F.col("close_price") > 0
     from_bars = raw_daily.where(is_priced).selectExpr(
         "symbol", "trade_date AS priced_on", "close_price AS daily_close"

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickloom.models.intraday import distinct_snapshots, last_of_day
+from tickloom.models.intraday import counted_last_of_day
 from tickloom.series import bars, closes, flows
 from tickloom.sources.inputs import Inputs
 
@@ -22,8 +21,7 @@ def resample_cumulative_snapshots(spark: SparkSession, folder: str) -> DataFrame
 
 def latest_snapshot_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Each symbol's last snapshot of each day, and how many different ones the day had."""
-    snapshots = distinct_snapshots(Inputs(spark, folder).read("raw_intraday"))
-    return last_of_day(snapshots, snapshots=F.count("*"))
+    return counted_last_of_day(Inputs(spark, folder).read("raw_intraday"))
 
 
 def snapshot_interval_flows(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH offer AS (
-    SELECT symbol, trade_date AS priced_on, close_price, 'daily' AS origin, fetched_at FROM raw_daily
+    SELECT symbol, trade_date AS priced_on, close_price, 'daily' AS origin, fetched_at
+    FROM raw_daily
     UNION ALL
     SELECT symbol, snapshot_date, close_price, 'snapshot', fetched_at FROM {distinct_snapshots}
 ), priced AS (

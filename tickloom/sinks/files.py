@@ -1,4 +1,7 @@
-"""Small file operations on whatever file system Spark itself reads and writes."""
+"""Small file operations on whatever file system Spark itself reads and writes.
+
+PySpark has no public API for these, so this is the one module that calls Hadoop through the JVM.
+"""
 
 from __future__ import annotations
 
@@ -19,15 +22,20 @@ class Files:
     def _path(self, name: str):
         return self._path_class(f"{self.folder}/{name}")
 
+    def _matches(self, pattern: str):
+        return self._system.globStatus(self._path(pattern)) or []
+
     def exists(self, name: str) -> bool:
         return self._system.exists(self._path(name))
 
-    def names(self, subfolder: str) -> list[str]:
-        """The names of the entries of a subfolder, sorted; none if it does not exist."""
-        if not self.exists(subfolder):
-            return []
-        entries = self._system.listStatus(self._path(subfolder))
-        return sorted(entry.getPath().getName() for entry in entries)
+    def names(self, pattern: str) -> list[str]:
+        """The base names of the entries that match a glob pattern, sorted."""
+        return [entry.getPath().getName() for entry in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of :meth:`names`, without fetching the others from the JVM."""
+        matches = self._matches(pattern)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))

@@ -1,8 +1,8 @@
 """Keyed writes that can be repeated safely.
 
-Both look only at the days that the incoming rows touch, so their cost follows the size of the
-batch rather than of the table. That needs a key that fixes a row's date. Both also read ``rows``
-twice, once for those days and once to write them: cache rows that are costly to make.
+They look only at the periods that the incoming rows touch, so their cost follows the size of the
+batch rather than of the table. That needs a key that fixes a row's date. They also read ``rows``
+twice, once for those periods and once to write them: cache rows that are costly to make.
 """
 
 from __future__ import annotations
@@ -12,55 +12,60 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.keyed import last_per_key, upsert
-from tickloom.sinks.table import Table
+from tickloom.operators.keyed import drop_copies, top_per_key, upsert
+from tickloom.sinks.table import Period, Table
 
 
-def append_new(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Append one copy of each row whose key the table lacks; returns the appended rows.
+def new_rows(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One copy of each row whose key a dated table lacks.
 
     Rows of one key must be copies. So a known key can only be stored within the time span of the
     incoming rows, and nothing outside of it is read.
     """
-    fresh = rows.dropDuplicates(list(key))
-    if table.exists():
-        when = F.col(table.dated_by)
-        spans = (
-            rows.groupBy(when.cast("date"))
-            .agg(F.min(when).cast("string"), F.max(when).cast("string"))
-            .collect()
-        )
-        if spans:
-            days, firsts, lasts = zip(*spans, strict=True)
-            known = table.read(set(days)).where(when.between(min(firsts), max(lasts)))
-            fresh = fresh.join(known.select(*key), list(key), "left_anti")
-    return table.append(fresh.select(*rows.columns))
+    distinct = drop_copies(rows, key)
+    if not table.exists():
+        return distinct
+    time = F.col(table.dated_by)
+    bounds = (F.min(time).cast("string"), F.max(time).cast("string"))
+    spans = rows.groupBy(table.period()).agg(*bounds).collect()
+    if not spans:
+        return distinct
+    periods, firsts, lasts = zip(*spans, strict=True)
+    known = table.read(set(periods)).where(time.between(min(firsts), max(lasts)))
+    return distinct.join(known.select(*key), list(key), "left_anti").select(*rows.columns)
+
+
+def append_new(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Append the :func:`new_rows`, and return them."""
+    return table.append(new_rows(table, rows, key))
 
 
 def merge(
     table: Table,
     rows: DataFrame,
     key: Sequence[str],
-    precedence: Column,
+    precedence: Sequence[Column | str],
     *,
-    tie_break: Column | None = None,
+    tie_break: Sequence[Column] = (),
     keep: Sequence[str] = (),
     remember: Sequence[str] = (),
+    periods: set[Period] | None = None,
     notes: dict | None = None,
 ) -> DataFrame:
     """Update or insert rows by key; see :func:`tickloom.operators.keyed.upsert` for the rules.
 
     Among incoming rows of one key the highest ``precedence`` wins, then the highest
-    ``tie_break``, which may use columns that an existing table does not store. Returns the whole
-    table as stored afterwards, with each row's ``merge_action`` and remembered values.
+    ``tie_break``, which may use columns that an existing table does not store. A caller who knows
+    the ``periods`` that the rows lie in saves a pass over them by saying so.
+
+    Returns the whole table afterwards, with each row's ``merge_action`` and remembered values.
     """
-    days = table.days_of(rows)
-    order = precedence if tie_break is None else F.struct(precedence, tie_break)
-    winners = last_per_key(rows, key, order)
-    stored = table.read(days) if table.exists() else winners.limit(0)
+    if periods is None:
+        periods = table.periods_of(rows)
+    winners = top_per_key(rows, key, *precedence, *tie_break)
+    stored = table.read(periods) if table.exists() else winners.limit(0)
     merged = upsert(stored, winners, key, precedence, keep=keep, remember=remember)
-    annotations = set(merged.columns) - set(stored.columns)
-    written = table.replace_days(merged, days, notes, annotations)
-    touched = table.is_on(days)
-    untouched = table.read().where(~touched).withColumn("merge_action", F.lit("kept"))
-    return written.where(touched).unionByName(untouched, allowMissingColumns=True)
+    audit_columns = set(merged.columns) - set(stored.columns)
+    rewritten = table.replace_periods(merged, periods, notes, audit_columns)
+    untouched = table.read(table.periods() - periods).withColumn("merge_action", F.lit("kept"))
+    return rewritten.unionByName(untouched, allowMissingColumns=True)

@@ -1,25 +1,25 @@
-"""A Parquet table whose changes become visible all at once.
+"""A Parquet table that is never seen half written.
 
-Plain Parquet cannot be updated, and overwriting it leaves nothing readable if the job stops half
-way. So Spark always writes to a new folder, and only then a small JSON file is published that
-lists the folders which now make up the table::
+Overwriting a Parquet folder leaves nothing readable if the job stops half way. So Spark always
+writes to a new folder, and only then a small JSON file is published that lists the folders which
+now make up the table::
 
     <table>/data/<write id>/period=2024-12-01/*.parquet
     <table>/versions/00000007.json
 
-A dated table is split by day or by month, and a change rewrites only the periods it touches.
-Nothing is ever deleted, so running readers are never disturbed. One job writes a table at a time.
+A dated table is partitioned into periods, days or months, and a change rewrites only the periods
+that it touches. Nothing is deleted, so running readers are never disturbed. One job writes a table
+at a time.
 """
 
 from __future__ import annotations
 
-import calendar
 import json
 import uuid
-from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +31,8 @@ from tickloom.sinks.files import Files
 
 GRAINS = ("day", "month")
 
-# Days of a table's date column; None stands for the rows without a date.
-Days = Collection[date | None]
+# A period is named by its first day. None is that of rows without a date, and of undated tables.
+Period = date | None
 
 # Spark's folder name for rows whose partition value is null.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
@@ -47,17 +47,12 @@ class _Version:
     appended: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
-    def folders_of(self, days: Days) -> list[str]:
-        if self.grain == "month":
-            days = {day and day.replace(day=1) for day in days}
-        return [folder for folder in self.folders if _period_of(folder) in days]
-
 
 def _version_file(number: int) -> str:
     return f"versions/{number:08d}.json"
 
 
-def _period_of(folder: str) -> date | None:
+def _period_of(folder: str) -> Period:
     period = folder.partition("/period=")[2]
     return None if period in ("", _UNDATED) else date.fromisoformat(period)
 
@@ -65,164 +60,151 @@ def _period_of(folder: str) -> date | None:
 class Table:
     """One stored table, as it was when this object was made or last wrote to it.
 
-    ``dated_by`` names the date or timestamp column that splits it. ``grain`` applies when the
-    table is created or replaced; until then it keeps the one it has.
+    ``dated_by`` names the date or timestamp column that it is partitioned by. ``grain`` applies
+    when the table is created or replaced; until then it keeps the one it has. The files of an
+    ``ordered`` table are sorted by that column as well.
+
+    Every write returns the rows that it wrote, read back from their files.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, dated_by: str | None = None, grain: str = "day"
+        self,
+        spark: SparkSession,
+        path: str,
+        dated_by: str | None = None,
+        grain: str = "day",
+        ordered: bool = False,
     ) -> None:
         if grain not in GRAINS:
             raise ValueError(f"grain must be one of {GRAINS}, not {grain!r}")
         self.spark = spark
         self.path = path
         self.dated_by = dated_by
-        self._grain = grain
+        self._new_grain = grain
+        self._ordered = ordered
         self._files = Files(spark, path)
-        latest = self._latest_number()
-        self._current = self._load(latest) if latest else _Version(0, grain)
+        latest = self._files.last_name("versions/*.json")
+        self._current = self._load(f"versions/{latest}") if latest else _Version(0, grain)
 
     @property
     def version(self) -> int:
         """The number of changes published so far."""
         return self._current.number
 
+    @property
+    def grain(self) -> str:
+        return self._current.grain
+
     @property
     def notes(self) -> dict:
-        """What writers have recorded together with their changes, such as how far they got."""
+        """What writers have published together with their rows, such as how far they got."""
         return self._current.notes
 
     def exists(self) -> bool:
         return self.version > 0
 
-    def read(self, days: Days | None = None) -> DataFrame:
-        """All rows, or only those of some days. Later changes do not show in the result."""
+    def period(self) -> Column:
+        """The period that a row belongs in."""
+        return self._period(self.grain)
+
+    def periods(self) -> set[Period]:
+        """The periods that hold files."""
+        return set(map(_period_of, self._current.folders))
+
+    def periods_of(self, rows: DataFrame) -> set[Period]:
+        """The periods that some rows belong in: at most one value per calendar day is collected."""
+        if not self.dated_by:
+            return {None}
+        return {period for (period,) in rows.select(self.period()).distinct().collect()}
+
+    def read(self, periods: Collection[Period] | None = None) -> DataFrame:
+        """All rows, or only those of some periods. Later changes do not show in the result."""
         if not self.exists():
             raise MissingTableError(f"there is no table at {self.path}")
-        if days is None:
-            return self._scan(self._current.folders)
-        return self._scan(self._current.folders_of(days)).where(self.is_on(days))
+        return self._scan(self._current.folders if periods is None else self._folders_of(periods))
 
     def appended_since(self, version: int) -> DataFrame:
         """The rows that :meth:`append` has added after the given version."""
-        later = map(self._load, range(version + 1, self.version + 1))
-        return self._scan([folder for change in later for folder in change.appended])
-
-    def days(self) -> set[date | None]:
-        """Every day on which the table may have rows, told from its folder names."""
-        periods = set(map(_period_of, self._current.folders))
-        if self._current.grain == "day":
-            return periods
-        return periods | {
-            month.replace(day=number + 1)
-            for month in periods - {None}
-            for number in range(calendar.monthrange(month.year, month.month)[1])
-        }
-
-    def days_of(self, rows: DataFrame) -> set[date | None]:
-        """The days that some rows would touch in this table: at most one value per calendar day."""
-        return {day for (day,) in rows.select(self._day()).distinct().collect()}
-
-    def is_on(self, days: Days) -> Column:
-        """Whether a row is of one of these days, in a form that lets Parquet skip row groups."""
-        column = f"`{self.dated_by}`"
-        options = [f"{column} IS NULL" if None in days else "false"]
-        if dated := sorted(day for day in days if day):
-            listed = ", ".join(f"DATE'{day}'" for day in dated)
-            bounds = f"{column} IS NOT NULL AND {column} >= '{dated[0]}'"
-            if dated[-1] < date.max:
-                bounds += f" AND {column} < '{dated[-1] + timedelta(days=1)}'"
-            options.append(f"{bounds} AND CAST({column} AS DATE) IN ({listed})")
-        return F.expr(" OR ".join(options))
+        later = (self._load(_version_file(n)) for n in range(version + 1, self.version + 1))
+        return self._scan(folder for change in later for folder in change.appended)
 
     def replace(self, rows: DataFrame, notes: dict | None = None) -> DataFrame:
-        """Replace all rows, and the schema and notes with them. Returns the rows as stored."""
-        written = self._write(rows, self._grain)
-        self._publish(
-            grain=self._grain, schema=_stored_form(rows.schema), folders=written, notes=notes or {}
-        )
+        """Replace all rows, and the schema and notes with them."""
+        schema, grain = rows.schema.toNullable().jsonValue(), self._new_grain
+        written = self._write(rows, grain)
+        self._publish(_Version(self.version + 1, grain, schema, written, notes=notes or {}))
         return self._scan(written)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows, leaving every stored file as it is. Returns the added rows as stored."""
-        schema = self._schema_for(rows.schema)
-        written = self._write(rows, self._current.grain)
-        self._publish(schema=schema, folders=self._current.folders + written, appended=written)
+    def append(self, rows: DataFrame, notes: dict | None = None) -> DataFrame:
+        """Add rows, creating the table if need be. Every stored file stays as it is."""
+        following = self._following(rows.schema, notes)
+        written = self._write(rows, following.grain)
+        self._publish(replace(following, folders=following.folders + written, appended=written))
         return self._scan(written)
 
-    def replace_days(
+    def replace_periods(
         self,
         rows: DataFrame,
-        days: Days,
+        periods: Collection[Period],
         notes: dict | None = None,
-        annotations: Collection[str] = (),
+        audit_columns: Collection[str] = (),
     ) -> DataFrame:
-        """Drop the stored rows of some days and add ``rows``, creating the table if need be.
+        """Drop the stored rows of some periods and add ``rows``, creating the table if need be.
 
-        The other days of a touched month are copied over without a shuffle. ``annotations`` name
-        columns that describe this change: they are written, but are not part of the table.
-        Returns everything that was written, annotations included.
+        ``audit_columns`` describe this one change. They are written and returned, but are not
+        part of the table.
         """
-        columns = [column for column in rows.schema if column.name not in annotations]
-        schema = self._schema_for(StructType(columns))
-        touched = set(self._current.folders_of(days))
-        if touched and self._current.grain == "month":
-            other_days = self._scan(touched).where(~self.is_on(days))
-            rows = rows.unionByName(other_days, allowMissingColumns=True)
-        written = self._write(rows, self._current.grain)
-        kept = [folder for folder in self._current.folders if folder not in touched]
-        self._publish(schema=schema, folders=kept + written, notes=self.notes | (notes or {}))
+        following = self._following(rows.drop(*audit_columns).schema, notes)
+        written = self._write(rows, following.grain)
+        kept = self._folders_of(self.periods() - set(periods))
+        self._publish(replace(following, folders=kept + written))
         return self._scan(written, rows.schema)
 
     def compact(self) -> None:
         """Rewrite the periods that several appends have scattered over folders; no row changes."""
-        scattered = {day for day in self.days() if len(self._current.folders_of({day})) > 1}
-        if scattered:
-            self.replace_days(self.read(scattered), scattered)
+        folder_counts = Counter(map(_period_of, self._current.folders))
+        if scattered := {period for period, count in folder_counts.items() if count > 1}:
+            self.replace_periods(self.read(scattered), scattered)
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and stopped writes, for a retention job to expire."""
         used = set(self._current.folders)
-        writes = (f"data/{name}" for name in self._files.names("data"))
+        writes = (f"data/{name}" for name in self._files.names("data/*"))
         folders = (folder for write in writes for folder in self._periods_in(write) or [write])
         return [f"{self.path}/{folder}" for folder in folders if folder not in used]
 
-    def _day(self) -> Column:
-        return F.col(self.dated_by).cast("date")
-
-    def _latest_number(self) -> int:
-        """Versions are numbered without gaps, so a few probes find the last of any number."""
+    def _period(self, grain: str) -> Column:
+        day = F.col(self.dated_by).cast("date")
+        return day if grain == "day" else F.trunc(day, "month")
 
-        def is_free(number: int) -> bool:
-            return not self._files.exists(_version_file(number))
+    def _folders_of(self, periods: Collection[Period]) -> list[str]:
+        return [folder for folder in self._current.folders if _period_of(folder) in periods]
 
-        beyond = 1
-        while not is_free(beyond):
-            beyond *= 2
-        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
-
-    def _load(self, number: int) -> _Version:
-        return _Version(**json.loads(self._files.read_text(_version_file(number))))
+    def _periods_in(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self._files.names(f"{write}/period=*")]
 
-    def _publish(self, **changes) -> None:
-        following = replace(self._current, **{"number": self.version + 1, "appended": []} | changes)
-        name = _version_file(following.number)
-        if not self._files.publish_text(name, json.dumps(asdict(following))):
-            raise TableConflictError(f"{self.path} was changed by another job meanwhile")
-        self._current = following
+    def _load(self, name: str) -> _Version:
+        return _Version(**json.loads(self._files.read_text(name)))
 
-    def _schema_for(self, given: StructType) -> dict:
-        """The table's schema, which the given one must fit; a new table takes it over."""
-        if not self.exists():
-            return _stored_form(given)
+    def _following(self, given: StructType, notes: dict | None) -> _Version:
+        """The next version, before any folder changes. The given schema must fit the table's."""
+        schema = self._current.schema or given.toNullable().jsonValue()
         offered = {column.simpleString() for column in given}
-        needed = {column.simpleString() for column in StructType.fromJson(self._current.schema)}
+        needed = {column.simpleString() for column in StructType.fromJson(schema)}
         if offered != needed:
             raise TableConflictError(
                 f"rows do not fit {self.path}: missing {sorted(needed - offered)}, "
                 f"unexpected {sorted(offered - needed)}"
             )
-        return self._current.schema
+        notes = self.notes | (notes or {})
+        return replace(
+            self._current, number=self.version + 1, schema=schema, appended=[], notes=notes
+        )
+
+    def _publish(self, version: _Version) -> None:
+        if not self._files.publish_text(_version_file(version.number), json.dumps(asdict(version))):
+            raise TableConflictError(f"{self.path} was changed by another job meanwhile")
+        self._current = version
 
     def _scan(self, folders: Iterable[str], schema: StructType | None = None) -> DataFrame:
         schema = schema or StructType.fromJson(self._current.schema)
@@ -231,23 +213,16 @@ class Table:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _periods_in(self, write: str) -> list[str]:
-        names = self._files.names(write)
-        return [f"{write}/{name}" for name in names if name.startswith("period=")]
-
     def _write(self, rows: DataFrame, grain: str) -> list[str]:
         write = f"data/{uuid.uuid4().hex}"
         if not self.dated_by:
             rows.write.parquet(f"{self.path}/{write}")
             return [write]
-        start = self._day() if grain == "day" else F.trunc(self._day(), "month")
-        rows = rows.withColumn("period", start)
+        rows = rows.withColumn("period", self._period(grain))
         if grain == "day":
             # Without this, every task would write a sliver of every day. Big days are split.
             rows = rows.hint("rebalance", "period")
+        if self._ordered:
+            rows = rows.sortWithinPartitions("period", self.dated_by)
         rows.write.partitionBy("period").parquet(f"{self.path}/{write}")
         return self._periods_in(write)
-
-
-def _stored_form(schema: StructType) -> dict:
-    return schema.toNullable().jsonValue()

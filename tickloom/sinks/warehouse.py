@@ -1,4 +1,4 @@
-"""Where every stored table lives."""
+"""Where every stored table lives, and how it is partitioned."""
 
 from __future__ import annotations
 
@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.runtime import scratch_folder
 from tickloom.sinks.table import Table
 
-# Layer -> table -> the column that dates its rows. Undated tables are always replaced whole.
+# Layer -> table -> the column that it is partitioned by. Tables that are only ever replaced or
+# read as a whole have none. The facts are among them: they are written without a shuffle, so their
+# files keep the raw tables' grouping by date, and Parquet's statistics skip the other dates.
 LAYOUT: dict[str, dict[str, str | None]] = {
     "raw": {
         "raw_daily": "trade_date",
-        "raw_sentiment": "trade_date",
+        "raw_sentiment": None,
         "raw_intraday": "fetched_at",
         "closing_snapshots": "snapshot_date",
     },
@@ -25,20 +27,20 @@ LAYOUT: dict[str, dict[str, str | None]] = {
         "bad_snapshot_rows": None,
     },
     "analytics": {
-        "daily_fact": "trade_date",
-        "intraday_fact": "fetched_at",
+        "daily_fact": None,
+        "intraday_fact": None,
         "forecast": "prediction_date",
         "dashboard_kpis": None,
     },
     "published": {
-        "published_daily_fact": "trade_date",
-        "published_intraday_fact": "fetched_at",
+        "published_daily_fact": None,
+        "published_intraday_fact": None,
         "published_forecast": "prediction_date",
     },
     "history": {
-        "daily_history": "trade_date",
-        "intraday_history": "fetched_at",
-        "forecast_history": "prediction_date",
+        "daily_changes": None,
+        "intraday_changes": None,
+        "forecast_changes": None,
         "bar_history": "trade_date",
     },
     "quality": {
@@ -73,6 +75,9 @@ LAYOUT: dict[str, dict[str, str | None]] = {
     },
 }
 
+# Forecasts are read in the order of their target dates, so their files are sorted by it.
+ORDERED = ("forecast", "published_forecast")
+
 TABLE_NAMES = tuple(name for tables in LAYOUT.values() for name in tables)
 
 
@@ -96,14 +101,20 @@ class Warehouse:
         """
         return cls(spark, scratch_folder(spark), grain="month")
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str, grain: str | None = None) -> Table:
         for layer, tables in LAYOUT.items():
             if name in tables:
-                return Table(self.spark, f"{self.root}/{layer}/{name}", tables[name], self.grain)
+                path = f"{self.root}/{layer}/{name}"
+                return Table(self.spark, path, tables[name], grain or self.grain, name in ORDERED)
         raise KeyError(f"no table is called {name!r}")
 
+    def aligned_tables(self, leader: str, *followers: str) -> list[Table]:
+        """Tables whose periods must correspond: all are created with the grain of the first."""
+        first = self.table(leader)
+        return [first, *(self.table(name, first.grain) for name in followers)]
+
     def has(self, name: str) -> bool:
-        return self.table(name).exists()
+        return name in TABLE_NAMES and self.table(name).exists()
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -113,11 +124,6 @@ class Warehouse:
         tables = {name: self.table(name) for name in TABLE_NAMES}
         return {name: table for name, table in tables.items() if table.exists()}
 
-    def register_views(self) -> None:
-        """Make every stored table, as it is now, available to ``spark.sql`` under its name."""
-        for name, table in self.stored_tables().items():
-            table.read().createOrReplaceTempView(name)
-
     def checkpoint(self, stream: str) -> str:
         """The folder in which a stream records its progress."""
         return f"{self.root}/checkpoints/{stream}"

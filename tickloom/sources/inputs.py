@@ -29,10 +29,10 @@ class Inputs:
 
     spark: SparkSession
     folder: str
-    files_per_batch: int | None = None
+    files_per_batch: int = 1_000
 
     def has(self, name: str) -> bool:
-        return Files(self.spark, self.folder).exists(f"{name}.parquet")
+        return name in SCHEMAS and Files(self.spark, self.folder).exists(f"{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
@@ -44,8 +44,6 @@ class Inputs:
         return small_table(self.spark, [], SCHEMAS[name])
 
     def stream(self, name: str) -> DataFrame:
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
         # A plain path must be a folder; a pattern may also match a single file.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.schema(SCHEMAS[name]).parquet(f"{self.folder}/{{{name}.parquet}}")

@@ -7,6 +7,7 @@ PRICES = ("open_price", "high_price", "low_price", "close_price")
 
 DAILY_KEY = ("symbol", "trade_date")
 SNAPSHOT_KEY = ("symbol", "fetched_at")
+FORECAST_KEY = ("symbol", "prediction_date")
 
 _PRICES = ", ".join(f"{price} double" for price in PRICES)
 _DAILY_BAR = f"""

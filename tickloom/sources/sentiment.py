@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import SECONDS_PER_DAY, date_of_epoch
-from tickloom.functions.payloads import answer_fault, json_body, read_json
+from tickloom.functions.payloads import rejection_reason, with_json_body
 
 # An answer lists its readings newest first. Numbers may be quoted, so all are read as text.
 _ANSWER = "struct<data:array<struct<value:string,value_classification:string,timestamp:string>>>"
@@ -32,19 +32,13 @@ def scheduled_readings(fetches: DataFrame) -> DataFrame:
     been the match, so it spoils the answer. An unusable answer has a ``reason`` and keeps its raw
     ``content``.
     """
-    items = F.col("answer.body.data")
+    items, item, found_at = F.col("body.data"), F.col("item"), F.col("found_at")
     ends_search = F.transform(
-        items, lambda item: _seconds(item).isNull() | (_day(item) == F.col("run_date"))
-    )
-    found_at = F.col("found_at")
-    item = F.col("item")
-    reason = F.coalesce(
-        answer_fault(F.col("http_status"), F.col("answer"), items),
-        F.when(_seconds(item).isNull() | _score(item).isNull(), "bad_value"),
+        items, lambda listed: _seconds(listed).isNull() | (_day(listed) == F.col("run_date"))
     )
+    reason = rejection_reason(items, _seconds(item).isNotNull() & _score(item).isNotNull())
     return (
-        fetches.where(F.col("fetch_kind") == "scheduled")
-        .withColumn("answer", read_json(F.col("payload"), _ANSWER))
+        with_json_body(fetches.where("fetch_kind = 'scheduled'"), _ANSWER)
         .withColumn("found_at", F.array_position(ends_search, True).cast("int"))
         .withColumn("item", F.get(items, F.greatest(found_at - 1, F.lit(0))))
         .select(
@@ -62,11 +56,10 @@ def scheduled_readings(fetches: DataFrame) -> DataFrame:
 
 def backfill_readings(fetches: DataFrame) -> DataFrame:
     """Every readable item of the long answers, each under its own date."""
-    items = json_body(F.col("http_status"), F.col("payload"), _ANSWER)["data"]
     item = F.col("item")
     return (
-        fetches.where(F.col("fetch_kind") == "backfill")
-        .select("fetch_id", "fetched_at", F.posexplode(items).alias("position", "item"))
+        with_json_body(fetches.where("fetch_kind = 'backfill'"), _ANSWER)
+        .select("fetch_id", "fetched_at", F.posexplode_outer("body.data").alias("position", "item"))
         .select(
             "fetch_id",
             _day(item).alias("trade_date"),

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import MILLIS_PER_DAY, date_of_epoch
 from tickloom.functions.numeric import round_half_away
 from tickloom.functions.payloads import (
-    answer_fault,
-    json_body,
-    read_json,
+    rejection_reason,
     to_number,
     to_whole_number,
+    with_json_body,
 )
-from tickloom.operators.keyed import last_per_key
+from tickloom.operators.keyed import drop_copies, last_per_key, top_per_key
 
 # The exchange sends a bar as a positional array: column -> (position, decimals kept).
 # The trade count has no decimals: it must be an integer. Position 0 is the bar's opening time.
@@ -35,12 +34,16 @@ BAR_LAYOUT = {
 RATIO_DECIMALS = 6
 BAR_COLUMNS = (*BAR_LAYOUT, "taker_buy_ratio")
 
+# Numbers may be quoted or not, so all are read as text.
 _BARS = "array<array<string>>"
 _CAPS = "struct<market_caps:array<array<string>>>"
 
 
 def _with_bar_values(rows: DataFrame, bar: Column) -> DataFrame:
-    """Add the typed, rounded columns of a positional bar; unreadable values become null."""
+    """Add the typed, rounded columns of a positional bar; unreadable values become null.
+
+    The taker-buy ratio is taken of the unrounded volumes, and is null without volume.
+    """
     exact, rounded = {}, {}
     for name, (position, decimals) in BAR_LAYOUT.items():
         text = F.get(bar, position)
@@ -64,16 +67,11 @@ def _raw_content() -> Column:
 
 
 def exchange_answers(klines: DataFrame) -> DataFrame:
-    """One row per exchange answer: the running day's bar, or a ``reason`` and raw ``content``."""
-    bars = F.col("answer.body")
-    parsed = klines.withColumn("answer", read_json(F.col("payload"), _BARS))
-    reason = F.coalesce(
-        answer_fault(F.col("http_status"), F.col("answer"), bars),
-        F.when(~_bar_is_sound(), "bad_value"),
-    )
+    """One row per exchange answer: its first bar, or a ``reason`` and its raw ``content``."""
+    bars = F.col("body")
     return (
-        _with_bar_values(parsed, F.get(bars, 0))
-        .withColumn("reason", reason)
+        _with_bar_values(with_json_body(klines, _BARS), F.get(bars, 0))
+        .withColumn("reason", rejection_reason(bars, _bar_is_sound()))
         .select(
             "fetch_id",
             "symbol",
@@ -88,41 +86,34 @@ def exchange_answers(klines: DataFrame) -> DataFrame:
 
 
 def cap_answers(caps: DataFrame) -> DataFrame:
-    """One row per market-cap answer: its newest value, or a ``reason`` and raw ``content``."""
-    entries = F.col("answer.body.market_caps")
+    """One row per market-cap answer: its last value, cut off, or a ``reason`` and ``content``."""
+    entries = F.col("body.market_caps")
     newest = to_whole_number(F.get(F.try_element_at(entries, F.lit(-1)), 1))
-    reason = F.coalesce(
-        answer_fault(F.col("http_status"), F.col("answer"), entries),
-        F.when(F.col("market_cap_usd").isNull(), "bad_value"),
-    )
     return (
-        caps.withColumn("answer", read_json(F.col("payload"), _CAPS))
+        with_json_body(caps, _CAPS)
         .withColumn("market_cap_usd", newest)
-        .withColumn("reason", reason)
-        .select(
-            "fetch_id",
-            "answered_at",
-            F.when(F.col("reason").isNull(), F.col("market_cap_usd")).alias("market_cap_usd"),
-            "reason",
-            _raw_content(),
-        )
+        .withColumn("reason", rejection_reason(entries, F.col("market_cap_usd").isNotNull()))
+        .select("fetch_id", "answered_at", "market_cap_usd", "reason", _raw_content())
     )
 
 
+def _fetches_of_kind(klines: DataFrame, kind: str) -> DataFrame:
+    return drop_copies(klines.where(F.col("fetch_kind") == kind), ["fetch_id"])
+
+
 def scheduled_snapshots(klines: DataFrame, caps: DataFrame) -> DataFrame:
     """One row per scheduled fetch: its bar and market cap, or the ``reason`` it cannot be used.
 
-    Both sides are parsed before the shuffle, so only failed answers carry their text through it,
-    and repeats are folded before the join, so they cannot multiply.
+    A sound bar without a usable market cap fails as ``no_market_cap``. Repeats are dropped in the
+    shuffle that the join needs anyway, so they are neither parsed nor multiplied.
     """
-    bars = exchange_answers(klines.where(F.col("fetch_kind") == "scheduled"))
-    values = cap_answers(caps).select(
+    bars = exchange_answers(_fetches_of_kind(klines, "scheduled"))
+    values = cap_answers(drop_copies(caps, ["fetch_id"])).select(
         "fetch_id", "market_cap_usd", F.col("content").alias("cap_content")
     )
     without_cap = F.col("reason").isNull() & F.col("market_cap_usd").isNull()
     return (
-        bars.dropDuplicates(["fetch_id"])
-        .join(values.dropDuplicates(["fetch_id"]), "fetch_id", "left")
+        bars.join(values, "fetch_id", "left")
         .withColumns(
             {
                 "reason": F.when(without_cap, "no_market_cap").otherwise(F.col("reason")),
@@ -133,47 +124,36 @@ def scheduled_snapshots(klines: DataFrame, caps: DataFrame) -> DataFrame:
     )
 
 
-def _entry_day(entry: Column) -> Column:
-    return date_of_epoch(to_number(F.get(entry, 0)), MILLIS_PER_DAY)
+def _listed_entries(answers: DataFrame, entries: str, *keep: str) -> DataFrame:
+    """One row per ``entry`` of a parsed list, with its ``position`` and the day of its time.
+
+    The outer explode keeps Spark from parsing each answer again just to skip the empty lists.
+    """
+    return answers.select(
+        "fetch_id", *keep, F.posexplode_outer(entries).alias("position", "entry")
+    ).withColumn("snapshot_date", date_of_epoch(to_number(F.get("entry", 0)), MILLIS_PER_DAY))
 
 
 def backfill_days(klines: DataFrame, caps: DataFrame) -> DataFrame:
-    """One end-of-day snapshot per symbol and day out of the long answers; the newest fetch wins.
+    """One end-of-day snapshot per symbol and day out of the long answers.
 
-    The market cap is the last one that the winning fetch reports for that day.
+    Unreadable bars are skipped. The newest fetch wins, and within it the bar listed first. The
+    market cap is the last one that the winning fetch lists for that day, if any.
     """
-    status, payload = F.col("http_status"), F.col("payload")
-    backfills = klines.where(F.col("fetch_kind") == "backfill")
-    listed = backfills.select(
-        "fetch_id",
-        "symbol",
-        "fetched_at",
-        F.posexplode(json_body(status, payload, _BARS)).alias("position", "bar"),
-    )
-    bars = (
-        _with_bar_values(listed, F.col("bar"))
-        .withColumn("snapshot_date", _entry_day(F.col("bar")))
-        .where(_bar_is_sound() & F.col("snapshot_date").isNotNull())
-        .drop("bar")
+    fetches = _fetches_of_kind(klines, "backfill")
+    listed = _listed_entries(with_json_body(fetches, _BARS), "body", "symbol", "fetched_at")
+    bars = _with_bar_values(listed, F.col("entry")).where(
+        _bar_is_sound() & F.col("snapshot_date").isNotNull()
     )
-    winners = last_per_key(
-        bars, ["symbol", "snapshot_date"], F.struct("fetched_at", "fetch_id", -F.col("position"))
-    )
-    cap_entries = (
-        caps.join(backfills.select("fetch_id").distinct(), "fetch_id", "left_semi")
-        .select(
-            "fetch_id",
-            F.posexplode(json_body(status, payload, _CAPS)["market_caps"]).alias("place", "entry"),
-        )
-        .select(
-            "fetch_id",
-            _entry_day(F.col("entry")).alias("snapshot_date"),
-            to_whole_number(F.get("entry", 1)).alias("market_cap_usd"),
-            "place",
-        )
+    winners = top_per_key(
+        bars, ["symbol", "snapshot_date"], "fetched_at", "fetch_id", -F.col("position")
     )
+
     day_key = ["fetch_id", "snapshot_date"]
-    closing_caps = last_per_key(cap_entries, day_key, F.col("place"))
-    return winners.join(closing_caps, day_key, "left").select(
+    their_caps = drop_copies(caps, ["fetch_id"]).join(fetches, "fetch_id", "left_semi")
+    cap_entries = _listed_entries(with_json_body(their_caps, _CAPS), "body.market_caps").select(
+        *day_key, "position", to_whole_number(F.get("entry", 1)).alias("market_cap_usd")
+    )
+    return winners.join(last_per_key(cap_entries, day_key, "position"), day_key, "left").select(
         "symbol", "snapshot_date", "fetch_id", *BAR_COLUMNS, "market_cap_usd", "fetched_at"
     )

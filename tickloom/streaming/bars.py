@@ -2,11 +2,14 @@
 
 A tick is late if it was received more than a grace period after its slot ended. That is a fact
 about the tick, not about the batch it came in, so replays and restarts give the same bars.
+
+Each tick is first logged once in the table ``ticks``. The other tables publish, together with
+their rows, how far into that log they have read. So no stop can make them count a tick twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +18,6 @@ from tickloom.runtime import side_by_side
 from tickloom.series.bars import END_TRADES, as_bars, combine_bars, finish_bars, usable_ticks
 from tickloom.sinks.merge import append_new, merge
 from tickloom.sinks.table import Table
-from tickloom.sinks.warehouse import Warehouse
 from tickloom.streaming.runner import Streams
 
 GRACE_HOURS = 4
@@ -27,62 +29,68 @@ def _slot_bars(ticks: DataFrame) -> DataFrame:
     return as_bars(ticks).withColumn("slot_start", slot_start(F.col("traded_at")))
 
 
-def _unseen_by(table: Table, log: Table) -> tuple[DataFrame, dict]:
-    """The logged ticks that a table has not taken in, and the note that says it has."""
-    return log.appended_since(table.notes.get("ticks_version", 0)), {"ticks_version": log.version}
-
-
-def _fold_into_bars(warehouse: Warehouse, log: Table) -> None:
-    table = warehouse.table("four_hour_bars")
-    ticks, progress = _unseen_by(table, log)
-    bars, days = _slot_bars(ticks.where("NOT is_late")), set()
-    if table.exists():
-        days = table.days_of(bars)
-        bars = bars.unionByName(table.read(days), allowMissingColumns=True)
-    folded = finish_bars(combine_bars(bars, *_SLOT_KEY), *_SLOT_KEY, *END_TRADES)
-    table.replace_days(folded, days, progress)
-
-
-def _correct_bars(warehouse: Warehouse, log: Table) -> None:
-    """Merge anew the slots with late ticks, on the days that got any tick since the last time."""
-    table = warehouse.table("corrected_bars")
-    ticks, progress = _unseen_by(table, log)
-    days = table.days_of(_slot_bars(ticks))
-    late = _slot_bars(warehouse.table("late_ticks").read(days))
-    on_time = warehouse.table("four_hour_bars").read(days)
-    of_late_ticks = {"late_trades": "trades", "late_volume": "volume_base"}
-    corrected = combine_bars(
-        late.unionByName(on_time, allowMissingColumns=True),
+def _unread_ticks(log: Table, reader: Table) -> tuple[DataFrame, dict]:
+    """The logged ticks that a table has not taken in, and the note that will say it has."""
+    unread = log.appended_since(reader.notes.get("ticks_version", 0))
+    return unread, {"ticks_version": log.version}
+
+
+def _fold_into_bars(log: Table, bars: Table) -> None:
+    """Combine the new punctual ticks with the stored bars of the periods that they fall in."""
+    ticks, progress = _unread_ticks(log, bars)
+    parts, periods = _slot_bars(ticks.where("NOT is_late")), set()
+    if bars.exists():
+        periods = bars.periods_of(parts)
+        parts = parts.unionByName(bars.read(periods), allowMissingColumns=True)
+    folded = finish_bars(combine_bars(parts, *_SLOT_KEY), *_SLOT_KEY, *END_TRADES)
+    bars.replace_periods(folded, periods, progress)
+
+
+def _set_late_ticks_aside(log: Table, late: Table) -> None:
+    ticks, progress = _unread_ticks(log, late)
+    late.append(ticks.where("is_late"), progress)
+
+
+def _correct_bars(log: Table, bars: Table, late: Table, corrected: Table) -> None:
+    """Complete the slots that have late ticks, in the periods that got any new tick."""
+
+    def of_late_ticks(total: str) -> Column:
+        return F.sum(F.when(F.col("is_late"), F.col(total)))
+
+    ticks, progress = _unread_ticks(log, corrected)
+    periods = bars.periods_of(_slot_bars(ticks))
+    late_parts = _slot_bars(late.read(periods))
+    punctual = bars.read(periods).join(
+        late_parts.select(*_SLOT_KEY).distinct(), list(_SLOT_KEY), "left_semi"
+    )
+    complete = combine_bars(
+        late_parts.unionByName(punctual, allowMissingColumns=True),
         *_SLOT_KEY,
-        **{name: F.sum(F.when(F.col("is_late"), F.col(of))) for name, of in of_late_ticks.items()},
-    ).where("late_trades > 0")
-    finished = finish_bars(corrected, *_SLOT_KEY, *of_late_ticks)
-    merge(table, finished, _SLOT_KEY, F.col("trades"), notes=progress)
+        late_trades=of_late_ticks("trades"),
+        late_volume=of_late_ticks("volume_base"),
+    )
+    finished = finish_bars(complete, *_SLOT_KEY, "late_trades", "late_volume")
+    merge(corrected, finished, _SLOT_KEY, ["trades"], periods=periods, notes=progress)
 
 
 def build_bars(streams: Streams, corrections: bool = True) -> StreamingQuery:
     """Keep ``four_hour_bars`` of the punctual ticks, and set the others aside in ``late_ticks``.
 
     With ``corrections``, ``corrected_bars`` holds the complete bar of every slot with a late tick.
-    Each tick is first logged once in ``ticks``. The bars note how much of that log they have
-    taken in, so no stop can make them count a tick twice.
     """
-    warehouse = streams.warehouse
 
     def handle(batch: DataFrame) -> None:
-        log = warehouse.table("ticks")
-
-        def log_and_fold() -> None:
-            append_new(log, batch, ["tick_id"])
-            _fold_into_bars(warehouse, log)
-
+        log, bars, late, corrected = streams.warehouse.aligned_tables(
+            "ticks", "four_hour_bars", "late_ticks", "corrected_bars"
+        )
+        append_new(log, batch, ["symbol", "tick_id"])
         side_by_side(
             batch.sparkSession,
-            log_and_fold,
-            lambda: append_new(warehouse.table("late_ticks"), batch.where("is_late"), ["tick_id"]),
+            lambda: _fold_into_bars(log, bars),
+            lambda: _set_late_ticks_aside(log, late),
         )
         if corrections:
-            _correct_bars(warehouse, log)
+            _correct_bars(log, bars, late, corrected)
 
     deadline = slot_start(F.col("traded_at")) + hours(SLOT_HOURS + GRACE_HOURS)
     ticks = usable_ticks(streams.inputs.stream("trade_ticks"))
@@ -97,12 +105,15 @@ def emit_closed_bars(streams: Streams, grace_hours: int = GRACE_HOURS) -> Stream
     newest slots stay open in Spark's state, and a tick for a closed slot is left out, which
     :func:`build_bars` makes good.
     """
-    ticks = (
-        usable_ticks(streams.inputs.stream("trade_ticks"))
-        .withColumn("event_time", as_instant(F.col("traded_at")))
+    ticks = usable_ticks(streams.inputs.stream("trade_ticks"))
+    # Repeats are remembered by slot rather than by trade time, or Spark would also drop the ticks
+    # that are behind the watermark although their slot is still open.
+    distinct = (
+        ticks.withColumn("event_time", as_instant(F.col("traded_at")))
         .withWatermark("event_time", f"{grace_hours} hours")
-        .dropDuplicates(["tick_id", "event_time"])
+        .select(*ticks.columns, F.window("event_time", f"{SLOT_HOURS} hours"))
+        .dropDuplicates(["tick_id", "window"])
     )
-    bars = combine_bars(as_bars(ticks), "symbol", F.window("event_time", f"{SLOT_HOURS} hours"))
+    bars = combine_bars(as_bars(distinct), "symbol", "window")
     start = slot_start(F.col("first_trade.traded_at")).alias("slot_start")
     return streams.to_files("closed_bars", finish_bars(bars, "symbol", start))

@@ -34,7 +34,7 @@ def upsert_daily_bars(streams: Streams, clock: Callable[[], datetime] = utc_now)
 
 
 def _answers(klines: DataFrame, caps: DataFrame) -> DataFrame:
-    """Both answers of a fetch in one layout: the exchange's gives ``bar``, the other the market cap.
+    """Both answers of a fetch in one layout: one gives ``bar``, the other ``market_cap_usd``.
 
     Backfills are listed without being parsed, only so that their market caps need not wait.
     """
@@ -45,16 +45,18 @@ def _answers(klines: DataFrame, caps: DataFrame) -> DataFrame:
     )
     others = klines.where("fetch_kind != 'scheduled'").select("fetch_id", *exchange)
     values = cap_answers(caps).withColumn("service", F.lit("market_cap"))
-    return scheduled.unionByName(others, True).unionByName(values, True)
+    from_exchange = scheduled.unionByName(others, allowMissingColumns=True)
+    return from_exchange.unionByName(values, allowMissingColumns=True)
 
 
 def _pair_up(answers: DataFrame, warehouse: Warehouse) -> None:
     """Store the fetches that these answers complete, and let the others wait for their partner."""
     waiting = warehouse.table("waiting_answers")
-    days = set()
+    periods = set()
     if waiting.exists():
-        days = waiting.days_of(waiting.read().join(answers, "fetch_id", "left_semi"))
-        answers = answers.unionByName(waiting.read(days))
+        answered = answers.select("fetch_id").distinct()
+        periods = waiting.periods_of(waiting.read().join(answered, "fetch_id", "left_semi"))
+        answers = answers.unionByName(waiting.read(periods))
     fetches = answers.groupBy("fetch_id").agg(
         F.min("service").alias("service"),
         F.min("answered_at").alias("answered_at"),
@@ -67,7 +69,7 @@ def _pair_up(answers: DataFrame, warehouse: Warehouse) -> None:
         snapshots = complete.select("fetch_id", "bar.*", "market_cap_usd")
         # In this order a stop in between loses nothing: the replay finds the partners again.
         append_new(warehouse.table("paired_snapshots"), snapshots, ["fetch_id"])
-        waiting.replace_days(fetches.where("NOT has_both").drop("has_both"), days)
+        waiting.replace_periods(fetches.where("NOT has_both").drop("has_both"), periods)
 
 
 def ingest_snapshots(streams: Streams) -> StreamingQuery:
@@ -80,11 +82,12 @@ def ingest_snapshots(streams: Streams) -> StreamingQuery:
     def handle(answers: DataFrame) -> None:
         unusable = answers.where("reason IS NOT NULL").drop("bar", "market_cap_usd")
         rejects = warehouse.table("unusable_answers")
-        side_by_side(
-            answers.sparkSession,
-            lambda: _pair_up(answers.drop("reason", "content"), warehouse),
-            lambda: append_new(rejects, unusable, ["service", "fetch_id"]),
-        )
+        with cached(answers):
+            side_by_side(
+                answers.sparkSession,
+                lambda: _pair_up(answers.drop("reason", "content"), warehouse),
+                lambda: append_new(rejects, unusable, ["service", "fetch_id"]),
+            )
 
     answers = _answers(inputs.stream("kline_fetches"), inputs.stream("cap_fetches"))
     return streams.for_each_batch("ingest_snapshots", answers, handle)

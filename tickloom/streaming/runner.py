@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickloom.runtime import cached
 from tickloom.sinks.warehouse import Warehouse
 from tickloom.sources.inputs import Inputs
 
@@ -28,13 +27,8 @@ class Streams:
     def for_each_batch(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame], object]
     ) -> StreamingQuery:
-        """Pass each batch to ``handle``, which may read it often and must tolerate a replay."""
-
-        def handle_cached(batch: DataFrame, _batch_id: int) -> None:
-            with cached(batch):
-                handle(batch)
-
-        return self._start(name, rows.writeStream.foreachBatch(handle_cached))
+        """Pass each batch to ``handle``. After a stop it gets the unfinished batch again."""
+        return self._start(name, rows.writeStream.foreachBatch(lambda batch, _: handle(batch)))
 
     def to_files(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Append the rows exactly once to a Parquet folder; :meth:`read_files` reads it."""

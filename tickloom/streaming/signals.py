@@ -1,9 +1,9 @@
 """Signals that depend on a symbol's consecutive snapshots, kept right when one arrives late.
 
 A links table holds every snapshot together with its predecessor, and one undated link per symbol
-whose predecessor is the newest snapshot. A batch can only change links from its earliest day on,
-and those links name every snapshot needed to work them out again. So an orderly batch reads and
-rewrites one day, and a late one as many days as it is late.
+whose predecessor is the newest snapshot. A batch can only change links from its earliest period
+on, and those links name every snapshot needed to work them out again. So an orderly batch reads
+and rewrites one period, and a late one as many periods as it is late.
 """
 
 from __future__ import annotations
@@ -20,38 +20,39 @@ from tickloom.functions.market import buy_pressure
 from tickloom.models.intraday import distinct_snapshots, newest_snapshots, timed_snapshots
 from tickloom.operators.neighbours import with_previous
 from tickloom.quality.freshness import FRESHNESS_LIMITS
-from tickloom.sinks.table import Table
+from tickloom.sinks.table import Period, Table
 from tickloom.sources.schemas import SNAPSHOT_KEY
 from tickloom.streaming.runner import Streams
 
 
-def _relink(links: Table, batch: DataFrame) -> set[date]:
-    """Give the batch's snapshots their place in the links; returns the days that were rewritten."""
-    arrived = links.days_of(batch)
-    first_day = min(arrived, default=date.max)
-    days = arrived | {day for day in links.days() if day and day >= first_day}
+def _relink(links: Table, batch: DataFrame) -> set[Period]:
+    """Give the batch's snapshots their place in the links; returns the rewritten dated periods."""
+    arrived = links.periods_of(batch)
+    earliest = min(arrived, default=date.max)
+    periods = arrived | {period for period in links.periods() if period and period >= earliest}
     values = [name for name in batch.columns if name not in SNAPSHOT_KEY]
     points = batch
     if links.exists():
-        earlier = links.read(days | {None}).select("symbol", "previous.*")
-        points = batch.unionByName(earlier)
+        points = batch.unionByName(links.read(periods | {None}).select("symbol", "previous.*"))
     linked = with_previous(distinct_snapshots(points), ["symbol"], "fetched_at", values)
     open_ends = newest_snapshots(points, ["symbol"]).select(
         "symbol", F.struct("fetched_at", *values).alias("previous")
     )
-    relinked = linked.where(F.col("fetched_at").cast("date") >= first_day)
-    links.replace_days(relinked.unionByName(open_ends, allowMissingColumns=True), days | {None})
-    return days
+    links.replace_periods(
+        linked.where(links.period() >= earliest).unionByName(open_ends, allowMissingColumns=True),
+        periods | {None},
+    )
+    return periods
 
 
 def _track_signals(
     streams: Streams, name: str, snapshots: DataFrame, signals_of: Callable[[DataFrame], DataFrame]
 ) -> StreamingQuery:
     def handle(batch: DataFrame) -> None:
-        links = streams.warehouse.table(f"{name}_links")
-        days = _relink(links, batch)
-        signals = signals_of(links.read(days).where("previous IS NOT NULL"))
-        streams.warehouse.table(name).replace_days(signals, days)
+        links, signals = streams.warehouse.aligned_tables(f"{name}_links", name)
+        periods = _relink(links, batch)
+        linked = links.read(periods).where("previous IS NOT NULL")
+        signals.replace_periods(signals_of(linked), periods)
 
     return streams.for_each_batch(name, timed_snapshots(snapshots), handle)
 

@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.forecasting.baseline import standing_forecasts
 from tickloom.forecasting.validation import scorable_snapshots, score_snapshots
+from tickloom.functions.market import buy_pressure
 from tickloom.models.daily import daily_prices
-from tickloom.models.intraday import intraday_fact, timed_snapshots
-from tickloom.sinks.merge import append_new, merge
+from tickloom.models.intraday import intraday_fact, last_of_day, timed_snapshots
+from tickloom.sinks.merge import append_new, merge, new_rows
 from tickloom.sinks.warehouse import Warehouse
 from tickloom.sources.inputs import TableSource
 from tickloom.sources.schemas import SNAPSHOT_KEY
@@ -34,14 +35,16 @@ def dedupe_snapshots(streams: Streams) -> StreamingQuery:
 def track_latest_snapshots(streams: Streams) -> StreamingQuery:
     """Keep each symbol's newest snapshot of every day in ``latest_snapshots``."""
     key = ["symbol", "snapshot_date"]
-    shown = ("fetched_at", "snapshot_hour", "close_price", "taker_buy_ratio", "buy_pressure_level")
-    facts = intraday_fact(streams.inputs.stream("raw_intraday"))
 
     def handle(batch: DataFrame) -> None:
-        merge(streams.warehouse.table("latest_snapshots"), batch, key, F.col("fetched_at"))
+        level = buy_pressure(F.col("taker_buy_ratio"))
+        newest = last_of_day(batch).withColumn("buy_pressure_level", level)
+        merge(streams.warehouse.table("latest_snapshots"), newest, key, ["fetched_at"])
 
-    dated = facts.where("snapshot_date IS NOT NULL").select(*key, *shown)
-    return streams.for_each_batch("track_latest_snapshots", dated, handle)
+    snapshots = streams.inputs.stream("raw_intraday").select(
+        *key, "fetched_at", "snapshot_hour", "close_price", "taker_buy_ratio"
+    )
+    return streams.for_each_batch("track_latest_snapshots", snapshots, handle)
 
 
 def publish_standing_forecasts(raw: TableSource, warehouse: Warehouse) -> None:
@@ -60,14 +63,13 @@ def publish_standing_forecasts(raw: TableSource, warehouse: Warehouse) -> None:
 def validate_forecasts(streams: Streams) -> StreamingQuery:
     """Append each snapshot once to ``scored_snapshots``, with the error of its day's forecast.
 
-    A batch reads only its own days of the published forecasts, and always their newest state.
+    A batch reads only its own periods of the published forecasts, and always their newest state.
     """
-    warehouse = streams.warehouse
 
     def handle(batch: DataFrame) -> None:
-        forecasts = warehouse.table("standing_forecasts")
-        scored = score_snapshots(batch, forecasts.read(forecasts.days_of(batch)))
-        append_new(warehouse.table("scored_snapshots"), scored, SNAPSHOT_KEY)
+        forecasts, scored = map(streams.warehouse.table, ("standing_forecasts", "scored_snapshots"))
+        unscored = new_rows(scored, batch, SNAPSHOT_KEY)
+        scored.append(score_snapshots(unscored, forecasts.read(forecasts.periods_of(batch))))
 
     scorable = scorable_snapshots(streams.inputs.stream("raw_intraday"))
     return streams.for_each_batch("validate_forecasts", scorable, handle)
