@@ -121,10 +121,13 @@ def test_an_undated_table_is_merged_as_a_whole(spark, tmp_path, rows):
     assert values(merged) == [(1, MAY_1, 1, "kept"), (2, None, 2, "updated")]
 
 
-def test_the_files_of_an_ordered_table_are_sorted(spark, tmp_path, rows):
-    table = Table(spark, str(tmp_path / "things"), "seen", "month", ordered=True)
+@pytest.mark.parametrize("dated_by", [None, "seen"])
+def test_a_sorted_table_has_sorted_files_and_is_read_in_order(spark, tmp_path, rows, dated_by):
+    table = Table(spark, str(tmp_path / "things"), dated_by, "month", sorted_by="seen")
     table.replace(rows((3, at("2024-05-09"), 0), (1, MAY_1, 0), (2, MAY_2, 0)).coalesce(1))
     assert [row.id for row in table.read().collect()] == [1, 2, 3]
+    table.append(rows((4, JUNE_1, 0), (0, at("2024-04-01"), 0)))
+    assert [row.id for row in table.read_in_order().collect()] == [0, 1, 2, 3, 4]
 
 
 def test_aligned_tables_take_the_grain_that_the_first_was_created_with(spark, tmp_path, rows):

@@ -74,7 +74,12 @@ def replay_intraday_runs(
         .groupBy(*SNAPSHOT_KEY)
         .agg(F.min("purged_at").alias("purged_at"))
     )
-    lives = distinct_snapshots(inputs.read("raw_intraday")).join(purges, list(SNAPSHOT_KEY), "left")
+    # Kept partitioned and sorted by key, so that no run has to shuffle or sort the snapshots again.
+    lives = (
+        distinct_snapshots(inputs.read("raw_intraday"))
+        .join(purges, list(SNAPSHOT_KEY), "left")
+        .sortWithinPartitions(*SNAPSHOT_KEY)
+    )
     facts = intraday_fact(lives)
 
     def state_at(run_at: datetime) -> DataFrame:

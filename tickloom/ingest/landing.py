@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,12 @@ _LOAD_COLUMNS = {
     "raw_intraday": {"fetch_id": "bigint"},
 }
 
+_QUARANTINES = {
+    "raw_daily": "rejected_daily",
+    "raw_sentiment": "rejected_sentiment",
+    "raw_intraday": "rejected_snapshot",
+}
+
 
 def require_scheduled(inputs: Inputs, name: str) -> DataFrame:
     """The scheduled fetches of a price feed. Markets never close, so none at all is a failure."""
@@ -64,20 +71,20 @@ def merge_fetched(
     )
 
 
-def store_or_reject(
-    parsed: DataFrame, store: Callable[[DataFrame], DataFrame], rejects: Table
-) -> DataFrame:
-    """Pass the usable fetches to ``store`` and keep the others in ``rejects``, parsing them once.
+@contextmanager
+def staged(
+    parsed: DataFrame, inputs: Inputs, warehouse: Warehouse, name: str
+) -> Iterator[tuple[Table, DataFrame]]:
+    """Quarantine the failed fetches, and hand out the raw table and the fetches that can go in.
 
-    Returns what ``store`` returns.
+    The fetches are parsed once, however often the block reads them.
     """
-    identity = [name for name in ("fetch_id", "symbol", "fetched_at") if name in parsed.columns]
+    identity = [key for key in ("fetch_id", "symbol", "fetched_at") if key in parsed.columns]
+    failed = parsed.where("reason IS NOT NULL").select(*identity, "reason", "content")
     with cached(parsed):
-        usable = parsed.where("reason IS NULL").drop("reason", "content")
-        failed = parsed.where("reason IS NOT NULL").select(*identity, "reason", "content")
-        stored, _ = side_by_side(
+        table, _ = side_by_side(
             parsed.sparkSession,
-            lambda: store(usable),
-            lambda: append_new(rejects, failed, ["fetch_id"]),
+            lambda: raw_table(inputs, warehouse, name),
+            lambda: append_new(warehouse.table(_QUARANTINES[name]), failed, ["fetch_id"]),
         )
-    return stored
+        yield table, parsed.where("reason IS NULL").drop("reason", "content")

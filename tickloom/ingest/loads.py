@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tickloom.functions.clock import timestamp
-from tickloom.ingest.landing import merge_fetched, raw_table, require_scheduled, store_or_reject
+from tickloom.ingest.landing import merge_fetched, raw_table, require_scheduled, staged
 from tickloom.runtime import cached
 from tickloom.sinks.merge import append_new
 from tickloom.sinks.warehouse import Warehouse
@@ -26,24 +26,16 @@ def merge_daily_fetches(
     fetches: DataFrame, inputs: Inputs, warehouse: Warehouse, load_time: datetime
 ) -> DataFrame:
     """Merge some scheduled downloads into ``raw_daily``; failed ones go to ``rejected_daily``."""
-
-    def store(bars: DataFrame) -> DataFrame:
-        return merge_fetched(raw_table(inputs, warehouse, "raw_daily"), bars, DAILY_KEY, load_time)
-
-    return store_or_reject(scheduled_bars(fetches), store, warehouse.table("rejected_daily"))
+    with staged(scheduled_bars(fetches), inputs, warehouse, "raw_daily") as (table, bars):
+        return merge_fetched(table, bars, DAILY_KEY, load_time)
 
 
 def merge_sentiment_fetches(
     fetches: DataFrame, inputs: Inputs, warehouse: Warehouse, load_time: datetime
 ) -> DataFrame:
     """Merge some scheduled answers into ``raw_sentiment``; failed ones go to its quarantine."""
-
-    def store(readings: DataFrame) -> DataFrame:
-        table = raw_table(inputs, warehouse, "raw_sentiment")
-        return merge_fetched(table, readings, ["trade_date"], load_time)
-
-    rejects = warehouse.table("rejected_sentiment")
-    return store_or_reject(scheduled_readings(fetches), store, rejects)
+    with staged(scheduled_readings(fetches), inputs, warehouse, "raw_sentiment") as (table, moods):
+        return merge_fetched(table, moods, ["trade_date"], load_time)
 
 
 def load_daily_bars(inputs: Inputs, warehouse: Warehouse, load_time: datetime) -> DataFrame:
@@ -63,15 +55,12 @@ def load_snapshots(inputs: Inputs, warehouse: Warehouse, load_time: datetime) ->
 
     Stored rows never change, and no fetch is appended twice. Returns the rows that are new.
     """
-
-    def store(snapshots: DataFrame) -> DataFrame:
-        stamped = snapshots.withColumn("inserted_at", timestamp(load_time))
-        return append_new(raw_table(inputs, warehouse, "raw_intraday"), stamped, ["fetch_id"])
-
     parsed = scheduled_snapshots(
         require_scheduled(inputs, "kline_fetches"), inputs.read_or_empty("cap_fetches")
     )
-    return store_or_reject(parsed, store, warehouse.table("rejected_snapshot"))
+    with staged(parsed, inputs, warehouse, "raw_intraday") as (table, snapshots):
+        stamped = snapshots.withColumn("inserted_at", timestamp(load_time))
+        return append_new(table, stamped, ["fetch_id"])
 
 
 def load_daily_backfill(inputs: Inputs, warehouse: Warehouse, load_time: datetime) -> DataFrame:

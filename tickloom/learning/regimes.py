@@ -2,7 +2,8 @@
 
 Lloyd's iterations start from the four quadrants of return and mood. That makes the result
 repeatable and never worse than this obvious grouping. MLlib's DataFrame k-means cannot be given a
-start, so the iterations are plain aggregations, of which only the four centres are collected.
+start, so the iterations are plain aggregations, of which only the four centres are collected. The
+long way from the quadrants is covered on a histogram first, which saves most passes over the days.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ FEATURES = ("day_return", "day_range", "fear_greed_value")
 # Below this squared distance, a point and a centre differ only by rounding.
 _SAME_PLACE = 1e-18
 
+# The histogram has cells a quarter of a standard deviation wide, out to four deviations on each
+# side. Its outer cells take all that lies beyond, so it never has more than 33 ** 3 cells.
+_CELL_WIDTH = 0.25
+_OUTERMOST_CELL = 16
+
 Point = list[float]
 
 
@@ -85,30 +92,59 @@ def _nearest(point: Sequence[Column], centres: list[Point]) -> Column:
     return F.array_position(distances, F.array_min(distances)).cast("int") - 1
 
 
-def _clusters(points: DataFrame, grouping: Column, previous: Column) -> list[Row]:
-    """Each group's ``centre``, ``size`` and number of ``newcomers``, from calm to volatile."""
+def _rough_centres(points: DataFrame, max_passes: int) -> list[Point]:
+    """Where the iterations end if the points of a histogram cell stay together."""
+
+    def cell(feature: str) -> Column:
+        number = F.ceil(F.col(feature) / _CELL_WIDTH)
+        return F.greatest(F.least(number, F.lit(_OUTERMOST_CELL)), F.lit(-_OUTERMOST_CELL))
+
+    histogram = points.groupBy(*map(cell, FEATURES)).agg(
+        F.count("*").alias("size"), *(F.avg(name).alias(name) for name in FEATURES)
+    )
+    cells = histogram.select("size", *FEATURES).toArrow()
+    if not cells:
+        return []
+    sizes, places = cells["size"].to_numpy(), np.column_stack([cells[name] for name in FEATURES])
+    day_return, _, mood = places.T
+    groups = (day_return > 0) + 2 * (mood > 0)
+    for _ in range(max_passes):
+        members = [groups == group for group in np.unique(groups)]
+        centres = np.array([np.average(places[own], 0, sizes[own]) for own in members])
+        groups, before = np.square(places[:, None] - centres).sum(axis=2).argmin(axis=1), groups
+        if np.array_equal(groups, before):
+            break
+    return centres.tolist()
+
+
+def _clusters(points: DataFrame, centres: list[Point], previous: list[Point]) -> list[Row]:
+    """The groups around some centres, from calm to volatile.
+
+    Each has its own ``centre``, its ``size``, and the number of ``newcomers`` whose nearest one
+    among the ``previous`` centres had another index.
+    """
+    point = [*map(F.col, FEATURES)]
     clusters = (
-        points.withColumn("cluster", grouping)
+        points.withColumn("cluster", _nearest(point, centres))
         .groupBy("cluster")
         .agg(
             F.array(*map(F.avg, FEATURES)).alias("centre"),
             F.count("*").alias("size"),
-            F.count_if(F.col("cluster") != previous).alias("newcomers"),
+            F.count_if(F.col("cluster") != _nearest(point, previous)).alias("newcomers"),
         )
     )
     by_range = FEATURES.index("day_range")
     return sorted(clusters.collect(), key=lambda row: (row.centre[by_range], row.centre))
 
 
-def _next_centres(points: DataFrame, clusters: list[Row]) -> list[Point]:
-    """The groups' centres. An empty group gets the point that lies farthest from all others."""
-    centres = [cluster.centre for cluster in clusters]
+def _with_spare_centres(points: DataFrame, centres: list[Point]) -> list[Point]:
+    """Make up for empty groups with the points that lie farthest from every centre."""
     while 0 < len(centres) < REGIMES:
         remoteness = F.array_min(_squared_distances([*map(F.col, FEATURES)], centres))
         distance, point = points.agg(F.max(F.struct(remoteness, F.array(*FEATURES)))).first()[0]
         if distance < _SAME_PLACE:
             break
-        centres.append(point)
+        centres = [*centres, point]
     return centres
 
 
@@ -119,19 +155,17 @@ def train_regimes(daily: DataFrame, tolerance: float = 0.01, max_passes: int = 2
         F.array(*(F.zeroifnull(F.avg(name)) for name in FEATURES)),
         F.array(*(F.zeroifnull(F.stddev_pop(name)) for name in FEATURES)),
     ).first()
-    point = day_return, _, mood = [*map(F.col, FEATURES)]
-    quadrant = (day_return > 0).cast("int") + 2 * (mood > 0).cast("int")
-
     with cached(days.select(_standardised(means, spreads)).toDF(*FEATURES)) as points:
-        centres = _next_centres(points, _clusters(points, quadrant, quadrant))
-        clusters = _clusters(points, _nearest(point, centres), quadrant)
+        centres = _with_spare_centres(points, _rough_centres(points, max_passes))
+        clusters = _clusters(points, centres, centres)
         for _ in range(max_passes):
-            moved = _next_centres(points, clusters)
-            regrouped = _clusters(points, _nearest(point, moved), _nearest(point, centres))
-            newcomers = sum(cluster.newcomers for cluster in regrouped)
-            if newcomers <= tolerance * sum(cluster.size for cluster in regrouped):
-                return RegimeModel(means, spreads, [centres[row.cluster] for row in clusters])
-            centres, clusters = moved, regrouped
+            centres = [centres[group.cluster] for group in clusters]
+            moved = _with_spare_centres(points, [group.centre for group in clusters])
+            clusters = _clusters(points, moved, centres)
+            newcomers = sum(group.newcomers for group in clusters)
+            if newcomers <= tolerance * sum(group.size for group in clusters):
+                return RegimeModel(means, spreads, centres)
+            centres = moved
     raise NotConvergedError(f"the regimes still shift after {max_passes} passes")
 
 

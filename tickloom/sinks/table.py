@@ -61,8 +61,8 @@ class Table:
     """One stored table, as it was when this object was made or last wrote to it.
 
     ``dated_by`` names the date or timestamp column that it is partitioned by. ``grain`` applies
-    when the table is created or replaced; until then it keeps the one it has. The files of an
-    ``ordered`` table are sorted by that column as well.
+    when the table is created or replaced; until then it keeps the one it has. ``sorted_by`` names a
+    column that the rows of each file are sorted by.
 
     Every write returns the rows that it wrote, read back from their files.
     """
@@ -73,7 +73,7 @@ class Table:
         path: str,
         dated_by: str | None = None,
         grain: str = "day",
-        ordered: bool = False,
+        sorted_by: str | None = None,
     ) -> None:
         if grain not in GRAINS:
             raise ValueError(f"grain must be one of {GRAINS}, not {grain!r}")
@@ -81,7 +81,7 @@ class Table:
         self.path = path
         self.dated_by = dated_by
         self._new_grain = grain
-        self._ordered = ordered
+        self.sorted_by = sorted_by
         self._files = Files(spark, path)
         latest = self._files.last_name("versions/*.json")
         self._current = self._load(f"versions/{latest}") if latest else _Version(0, grain)
@@ -123,6 +123,10 @@ class Table:
             raise MissingTableError(f"there is no table at {self.path}")
         return self._scan(self._current.folders if periods is None else self._folders_of(periods))
 
+    def read_in_order(self) -> DataFrame:
+        """All rows in the order of ``sorted_by``."""
+        return self.read().orderBy(self.sorted_by)
+
     def appended_since(self, version: int) -> DataFrame:
         """The rows that :meth:`append` has added after the given version."""
         later = (self._load(_version_file(n)) for n in range(version + 1, self.version + 1))
@@ -214,15 +218,14 @@ class Table:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, grain: str) -> list[str]:
-        write = f"data/{uuid.uuid4().hex}"
-        if not self.dated_by:
-            rows.write.parquet(f"{self.path}/{write}")
-            return [write]
-        rows = rows.withColumn("period", self._period(grain))
-        if grain == "day":
-            # Without this, every task would write a sliver of every day. Big days are split.
-            rows = rows.hint("rebalance", "period")
-        if self._ordered:
-            rows = rows.sortWithinPartitions("period", self.dated_by)
-        rows.write.partitionBy("period").parquet(f"{self.path}/{write}")
-        return self._periods_in(write)
+        """Write rows to a new folder; returns it, or the folders of its periods."""
+        write, partitions = f"data/{uuid.uuid4().hex}", []
+        if self.dated_by:
+            rows, partitions = rows.withColumn("period", self._period(grain)), ["period"]
+            if grain == "day":
+                # Without this, every task would write a sliver of every day. Big days are split.
+                rows = rows.hint("rebalance", "period")
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(*partitions, self.sorted_by)
+        rows.write.partitionBy(partitions).parquet(f"{self.path}/{write}")
+        return self._periods_in(write) if self.dated_by else [write]

@@ -29,19 +29,19 @@ LAYOUT: dict[str, dict[str, str | None]] = {
     "analytics": {
         "daily_fact": None,
         "intraday_fact": None,
-        "forecast": "prediction_date",
+        "forecast": None,
         "dashboard_kpis": None,
     },
     "published": {
         "published_daily_fact": None,
         "published_intraday_fact": None,
-        "published_forecast": "prediction_date",
+        "published_forecast": None,
     },
     "history": {
         "daily_changes": None,
         "intraday_changes": None,
         "forecast_changes": None,
-        "bar_history": "trade_date",
+        "bar_history": None,
     },
     "quality": {
         "source_tests": None,
@@ -75,8 +75,8 @@ LAYOUT: dict[str, dict[str, str | None]] = {
     },
 }
 
-# Forecasts are read in the order of their target dates, so their files are sorted by it.
-ORDERED = ("forecast", "published_forecast")
+# Forecasts are read by target date. Sorted files let Parquet skip the pages of other dates.
+SORTED_BY = {"forecast": "prediction_date", "published_forecast": "prediction_date"}
 
 TABLE_NAMES = tuple(name for tables in LAYOUT.values() for name in tables)
 
@@ -104,8 +104,8 @@ class Warehouse:
     def table(self, name: str, grain: str | None = None) -> Table:
         for layer, tables in LAYOUT.items():
             if name in tables:
-                path = f"{self.root}/{layer}/{name}"
-                return Table(self.spark, path, tables[name], grain or self.grain, name in ORDERED)
+                path, dated_by = f"{self.root}/{layer}/{name}", tables[name]
+                return Table(self.spark, path, dated_by, grain or self.grain, SORTED_BY.get(name))
         raise KeyError(f"no table is called {name!r}")
 
     def aligned_tables(self, leader: str, *followers: str) -> list[Table]:

@@ -39,27 +39,44 @@ _BARS = "array<array<string>>"
 _CAPS = "struct<market_caps:array<array<string>>>"
 
 
-def _with_bar_values(rows: DataFrame, bar: Column) -> DataFrame:
-    """Add the typed, rounded columns of a positional bar; unreadable values become null.
+def _day_of(entry: Column) -> Column:
+    """The UTC day of a bar or a market cap, both of which begin with their time."""
+    return date_of_epoch(to_number(F.get(entry, 0)), MILLIS_PER_DAY).alias("day")
 
-    The taker-buy ratio is taken of the unrounded volumes, and is null without volume.
-    """
-    exact, rounded = {}, {}
+
+def _exact_bar(listed: Column) -> Column:
+    values = []
     for name, (position, decimals) in BAR_LAYOUT.items():
-        text = F.get(bar, position)
-        if decimals is None:
-            exact[name] = text.try_cast("bigint")
-        else:
-            exact[name] = to_number(text)
-            rounded[name] = round_half_away(F.col(name), decimals)
-    volume = F.col("volume_base")
-    ratio = F.when(volume > 0, F.try_divide("taker_buy_volume", volume))
-    rounded["taker_buy_ratio"] = round_half_away(ratio, RATIO_DECIMALS)
-    return rows.withColumns(exact).withColumns(rounded)
+        text = F.get(listed, position)
+        values.append((to_number(text) if decimals else text.try_cast("bigint")).alias(name))
+    return F.struct(_day_of(listed), *values)
+
+
+def _rounded_bar(exact: Column) -> Column:
+    values = [
+        (round_half_away(exact[name], decimals) if decimals else exact[name]).alias(name)
+        for name, (_, decimals) in BAR_LAYOUT.items()
+    ]
+    volume = exact["volume_base"]
+    ratio = round_half_away(exact["taker_buy_volume"] / F.when(volume > 0, volume), RATIO_DECIMALS)
+    return F.struct(exact["day"].alias("day"), *values, ratio.alias("taker_buy_ratio"))
 
 
-def _bar_is_sound() -> Column:
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in BAR_LAYOUT))
+def _typed_bars(listed: Column) -> Column:
+    """Positional bars as structs of their ``day`` and rounded values; unreadable ones are null.
+
+    The taker-buy ratio is that of the unrounded volumes, and null if nothing traded. Converting
+    column by column instead would generate a method too long for the JVM to compile.
+    """
+    return F.transform(F.transform(listed, _exact_bar), _rounded_bar)
+
+
+def _is_sound(bar: Column) -> Column:
+    return reduce(operator.and_, (bar[name].isNotNull() for name in BAR_LAYOUT))
+
+
+def _market_cap(entry: Column) -> Column:
+    return to_whole_number(F.get(entry, 1)).alias("market_cap_usd")
 
 
 def _raw_content() -> Column:
@@ -68,17 +85,18 @@ def _raw_content() -> Column:
 
 def exchange_answers(klines: DataFrame) -> DataFrame:
     """One row per exchange answer: its first bar, or a ``reason`` and its raw ``content``."""
-    bars = F.col("body")
+    bars, bar = F.col("body"), F.col("bar")
     return (
-        _with_bar_values(with_json_body(klines, _BARS), F.get(bars, 0))
-        .withColumn("reason", rejection_reason(bars, _bar_is_sound()))
+        with_json_body(klines, _BARS)
+        .withColumn("bar", F.get(_typed_bars(bars), 0))
+        .withColumn("reason", rejection_reason(bars, _is_sound(bar)))
         .select(
             "fetch_id",
             "symbol",
             "fetched_at",
             F.col("fetched_at").cast("date").alias("snapshot_date"),
             F.hour("fetched_at").alias("snapshot_hour"),
-            *BAR_COLUMNS,
+            *(bar[name].alias(name) for name in BAR_COLUMNS),
             "reason",
             _raw_content(),
         )
@@ -88,10 +106,9 @@ def exchange_answers(klines: DataFrame) -> DataFrame:
 def cap_answers(caps: DataFrame) -> DataFrame:
     """One row per market-cap answer: its last value, cut off, or a ``reason`` and ``content``."""
     entries = F.col("body.market_caps")
-    newest = to_whole_number(F.get(F.try_element_at(entries, F.lit(-1)), 1))
     return (
         with_json_body(caps, _CAPS)
-        .withColumn("market_cap_usd", newest)
+        .select("*", _market_cap(F.try_element_at(entries, F.lit(-1))))
         .withColumn("reason", rejection_reason(entries, F.col("market_cap_usd").isNotNull()))
         .select("fetch_id", "answered_at", "market_cap_usd", "reason", _raw_content())
     )
@@ -124,14 +141,16 @@ def scheduled_snapshots(klines: DataFrame, caps: DataFrame) -> DataFrame:
     )
 
 
-def _listed_entries(answers: DataFrame, entries: str, *keep: str) -> DataFrame:
-    """One row per ``entry`` of a parsed list, with its ``position`` and the day of its time.
+def _entries(answers: DataFrame, listed: Column, *keep: str) -> DataFrame:
+    """One row per ``entry`` of each answer's list, with its ``position`` and ``snapshot_date``.
 
     The outer explode keeps Spark from parsing each answer again just to skip the empty lists.
     """
-    return answers.select(
-        "fetch_id", *keep, F.posexplode_outer(entries).alias("position", "entry")
-    ).withColumn("snapshot_date", date_of_epoch(to_number(F.get("entry", 0)), MILLIS_PER_DAY))
+    return (
+        answers.select("fetch_id", *keep, F.posexplode_outer(listed).alias("position", "entry"))
+        .withColumn("snapshot_date", F.col("entry.day"))
+        .where("snapshot_date IS NOT NULL")
+    )
 
 
 def backfill_days(klines: DataFrame, caps: DataFrame) -> DataFrame:
@@ -141,19 +160,23 @@ def backfill_days(klines: DataFrame, caps: DataFrame) -> DataFrame:
     market cap is the last one that the winning fetch lists for that day, if any.
     """
     fetches = _fetches_of_kind(klines, "backfill")
-    listed = _listed_entries(with_json_body(fetches, _BARS), "body", "symbol", "fetched_at")
-    bars = _with_bar_values(listed, F.col("entry")).where(
-        _bar_is_sound() & F.col("snapshot_date").isNotNull()
+    bars = (
+        _entries(with_json_body(fetches, _BARS), _typed_bars(F.col("body")), "symbol", "fetched_at")
+        .where(_is_sound(F.col("entry")))
+        .select("*", "entry.*")
     )
     winners = top_per_key(
         bars, ["symbol", "snapshot_date"], "fetched_at", "fetch_id", -F.col("position")
     )
 
     day_key = ["fetch_id", "snapshot_date"]
-    their_caps = drop_copies(caps, ["fetch_id"]).join(fetches, "fetch_id", "left_semi")
-    cap_entries = _listed_entries(with_json_body(their_caps, _CAPS), "body.market_caps").select(
-        *day_key, "position", to_whole_number(F.get("entry", 1)).alias("market_cap_usd")
+    answers = drop_copies(caps, ["fetch_id"]).join(fetches, "fetch_id", "left_semi")
+    dated_caps = F.transform(
+        "body.market_caps", lambda cap: F.struct(_day_of(cap), _market_cap(cap))
+    )
+    listed_caps = _entries(with_json_body(answers, _CAPS), dated_caps).select(
+        *day_key, "position", "entry.market_cap_usd"
     )
-    return winners.join(last_per_key(cap_entries, day_key, "position"), day_key, "left").select(
+    return winners.join(last_per_key(listed_caps, day_key, "position"), day_key, "left").select(
         "symbol", "snapshot_date", "fetch_id", *BAR_COLUMNS, "market_cap_usd", "fetched_at"
     )

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.clock import utc_now
 from tickloom.ingest.landing import raw_table
 from tickloom.ingest.loads import merge_daily_fetches
-from tickloom.runtime import cached, side_by_side
+from tickloom.runtime import cached
 from tickloom.sinks.merge import append_new
 from tickloom.sinks.warehouse import Warehouse
 from tickloom.sources.snapshots import BAR_COLUMNS, cap_answers, exchange_answers
@@ -81,13 +81,9 @@ def ingest_snapshots(streams: Streams) -> StreamingQuery:
 
     def handle(answers: DataFrame) -> None:
         unusable = answers.where("reason IS NOT NULL").drop("bar", "market_cap_usd")
-        rejects = warehouse.table("unusable_answers")
         with cached(answers):
-            side_by_side(
-                answers.sparkSession,
-                lambda: _pair_up(answers.drop("reason", "content"), warehouse),
-                lambda: append_new(rejects, unusable, ["service", "fetch_id"]),
-            )
+            append_new(warehouse.table("unusable_answers"), unusable, ["service", "fetch_id"])
+            _pair_up(answers.drop("reason", "content"), warehouse)
 
     answers = _answers(inputs.stream("kline_fetches"), inputs.stream("cap_fetches"))
     return streams.for_each_batch("ingest_snapshots", answers, handle)
