@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests.support import at, day, values
@@ -52,6 +54,15 @@ def test_the_run_time_is_taken_as_utc(built):
         ("report daily-gaps --days 3", 1),
         ("failing-rows raw_daily unique volume", 1),
         ("quarantine", 0),
+        ("reliability", 0),
+        ("stalled", 0),
+        ("purge --at 2024-12-01", 0),
+        ("replay bars", 0),
+        ("replay forecast --runs 2025-01-01", 0),
+        ("replay intraday", 1),
+        ("run-changes", 0),
+        ("show daily_history", 0),
+        ("show weekly_fact", 1),
         ("kpis", 0),
         ("compact", 0),
     ],
@@ -85,6 +96,12 @@ def test_failing_rows_can_be_listed(result_of):
     assert set(values(failing, "fear_greed_value")) >= {-1, 101}
 
 
+def test_the_forecast_is_shown_in_date_order(odd_folder, built, capsys):
+    assert call(odd_folder, built.root, "show", "forecast", "--rows", "10000") == 0
+    dates = re.findall(r"^\|[^|]*\|(\d{4}-\d\d-\d\d)", capsys.readouterr().out, re.MULTILINE)
+    assert dates == [str(date) for date in values(built.read("forecast"), "prediction_date")]
+
+
 def test_sql_sees_stored_tables_and_views(result_of):
     unmatched = "SELECT * FROM clean_daily ANTI JOIN daily_history USING (symbol, trade_date)"
     assert result_of("sql", unmatched).isEmpty()

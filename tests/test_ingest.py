@@ -9,7 +9,9 @@ import pytest
 from tests.support import at, day, frame, land, values
 from tickloom.errors import EmptyBatchError
 from tickloom.ingest import loads
+from tickloom.ingest.landing import raw_table
 from tickloom.ingest.nightly import load_nightly
+from tickloom.ingest.purges import purge_snapshots
 from tickloom.ingest.rejects import quarantine_fetches
 from tickloom.sinks.warehouse import Warehouse
 from tickloom.sources.bar_files import read_bar_files
@@ -141,6 +143,28 @@ def test_failed_fetches_are_kept_with_their_raw_content(inputs, warehouse):
     assert warehouse.read("raw_sentiment").isEmpty()
 
 
+def test_a_due_purge_deletes_every_copy_and_leaves_other_periods_alone(inputs, warehouse):
+    def snapshot(symbol: str, moment: str | None) -> dict:
+        return {"symbol": symbol, "fetched_at": moment and at(moment)}
+
+    doomed, reprieved = snapshot("A", "2024-05-01"), snapshot("A", "2024-06-01")
+    others = [snapshot("B", "2024-05-01"), snapshot("C", None)]
+    land(inputs.folder, "raw_intraday", [doomed, doomed, reprieved, *others])
+    requests = [
+        doomed | {"purge_id": 1, "purged_at": FIRST_LOAD},
+        reprieved | {"purge_id": 2, "purged_at": SECOND_LOAD},
+    ]
+    land(inputs.folder, "snapshot_purges", requests)
+    june = {day("2024-06-01")}
+    files = raw_table(inputs, warehouse, "raw_intraday").read(june).inputFiles()
+
+    for outcome in (("deleted", 2), ("not_stored", 0)):
+        receipts = purge_snapshots(inputs, warehouse, FIRST_LOAD)
+        assert values(receipts, "outcome", "rows_deleted") == [outcome, ("pending", 0)]
+        assert values(warehouse.read("raw_intraday"), "symbol") == ["A", "B", "C"]
+    assert warehouse.table("raw_intraday").read(june).inputFiles() == files
+
+
 def test_bar_files_are_read_by_half_open_range_and_broken_lines_set_aside(
     spark, tmp_path, warehouse
 ):

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, land, run_sql, values
+from tests.support import assert_matches_sql, at, frame, land, run_sql, values
 from tickloom.errors import MissingTableError, NotConvergedError
 from tickloom.learning import anomalies, jobs, queries, regimes
 from tickloom.learning.linear import fit_least_squares, fit_logistic
@@ -76,6 +76,26 @@ def test_next_ranges_are_as_good_as_least_squares_on_held_out_days(spark, folder
     assert error <= 1.001 * (expected.fitted - expected.label).abs().mean()
 
 
+def test_intervals_hold_about_nine_held_out_closes_in_ten(spark, sample_folder):
+    found = queries.learn_forecast_intervals(spark, sample_folder).toArrow().to_pandas()
+    found["width"] = (found.upper_close - found.lower_close) / found.predicted_close
+    by_horizon = found.dropna().astype({"covered": float}).groupby("day_ahead")
+    assert by_horizon.covered.mean().between(0.8, 0.97).tolist() == [True] * 5
+    assert by_horizon.width.median().is_monotonic_increasing
+
+
+def test_intervals_belong_to_the_baseline_forecasts_and_their_realised_closes(spark, folder):
+    forecasts = f"""
+        SELECT made.symbol, base_date, day_ahead, predicted AS predicted_close,
+               if(close_price > 0, close_price, NULL) AS actual_close
+        FROM ({statement("unrounded_forecasts")}) AS made
+        LEFT JOIN raw_daily ON raw_daily.symbol = made.symbol AND trade_date = prediction_date
+        WHERE predicted > 0 AND base_date >= '{DAILY_MODEL_CUTOFF}'"""
+    found = queries.learn_forecast_intervals(spark, folder).where("lower_close <= upper_close")
+    shown = found.select("symbol", "base_date", "day_ahead", "predicted_close", "actual_close")
+    assert_matches_sql(shown, forecasts, folder)
+
+
 def test_least_squares_copes_with_constant_and_repeated_features_and_no_rows(spark):
     rows = spark.range(5).selectExpr("id AS x", "id AS twin", "7 AS flat", "1 + 4 * id AS y")
     model = fit_least_squares(rows, ["x", "twin", "flat"], "y")
@@ -207,6 +227,7 @@ def test_anomalies_are_judged_per_symbol_and_hour(spark):
     [
         (jobs.next_day_return, [DAILY_MODEL_CUTOFF]),
         (jobs.next_day_range, [DAILY_MODEL_CUTOFF]),
+        (jobs.forecast_intervals, [DAILY_MODEL_CUTOFF]),
         (jobs.noon_direction, [NOON_MODEL_CUTOFF]),
         (jobs.market_regimes, []),
         (jobs.snapshot_anomalies, []),

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.errors import UsageError
-from tickloom.history import audits
+from tickloom.history import audits, replay
 from tickloom.ingest import loads
 from tickloom.ingest.nightly import load_nightly
-from tickloom.ingest.rejects import quarantine_fetches
+from tickloom.ingest.purges import purge_snapshots
+from tickloom.ingest.rejects import fetch_reliability, quarantine_fetches
 from tickloom.learning import jobs
 from tickloom.models.catalog import MODELS
 from tickloom.plans import full_run
@@ -22,10 +23,11 @@ from tickloom.plans.gate import publish_sound_symbols
 from tickloom.plans.refresh import refresh_forecast
 from tickloom.plans.tables import AllTables
 from tickloom.quality import suites
+from tickloom.quality.freshness import symbol_freshness
 from tickloom.reports.catalog import RANGED_REPORTS, REPORTS
 from tickloom.reports.kpis import publish_kpis
 from tickloom.runtime import small_table
-from tickloom.sinks.warehouse import Warehouse
+from tickloom.sinks.warehouse import SORTED_BY, Warehouse
 from tickloom.sources.bar_files import read_bar_files
 from tickloom.sources.inputs import Inputs
 from tickloom.streaming import bars, landing, signals, snapshots
@@ -54,10 +56,15 @@ STREAMS = {
     "closed-bars": bars.emit_closed_bars,
 }
 
+# Histories whose runs are in the extracts, and histories whose run times must be given.
+EXTRACT_REPLAYS = {"daily": replay.replay_daily_runs, "bars": replay.rebuild_bar_history}
+TIMED_REPLAYS = {"intraday": replay.replay_intraday_runs, "forecast": replay.replay_forecast_runs}
+
 # Models that learn from the days before a cutoff, and models that describe all days.
 PREDICTORS = {
     "next-day-return": jobs.next_day_return,
     "next-day-range": jobs.next_day_range,
+    "forecast-intervals": jobs.forecast_intervals,
     "day-direction": jobs.noon_direction,
 }
 DESCRIBERS = {"regimes": jobs.market_regimes, "anomalies": jobs.snapshot_anomalies}
@@ -100,6 +107,16 @@ def quarantine(context: Context) -> DataFrame:
     return quarantine_fetches(context.inputs, context.warehouse).drop("content")
 
 
+def reliability(context: Context) -> DataFrame:
+    """Show per feed and day how many requests were served at once, after failures, or never."""
+    return fetch_reliability(context.inputs)
+
+
+def purge(context: Context) -> DataFrame:
+    """Delete the snapshots whose purge request is due."""
+    return purge_snapshots(context.inputs, context.warehouse, context.time)
+
+
 def read_bars(context: Context) -> DataFrame:
     """Read a range of days from a folder of JSON bar files."""
     options, unreadable = context.options, context.warehouse.table("unreadable_lines")
@@ -139,6 +156,11 @@ def check(context: Context) -> DataFrame:
     return results.frame
 
 
+def stalled(context: Context) -> DataFrame:
+    """List the symbols whose daily or intraday feed is late or stale."""
+    return symbol_freshness(context.tables, context.time).where("status != 'pass'")
+
+
 def failing_rows(context: Context) -> DataFrame:
     """Show the rows that fail one declared test."""
     options = context.options
@@ -153,6 +175,21 @@ def record(context: Context) -> None:
     full_run.record_histories(context.warehouse, context.time, context.options.select)
 
 
+def replay_runs(context: Context) -> DataFrame:
+    """Bring a history up to date with past runs, or rebuild the bar history from the extracts."""
+    history, runs = context.options.history, context.options.runs
+    if bool(runs) != (history in TIMED_REPLAYS):
+        raise UsageError(f"--runs goes with {' and '.join(TIMED_REPLAYS)}, and only with them")
+    if runs:
+        return TIMED_REPLAYS[history](context.tables, context.warehouse, runs)
+    return EXTRACT_REPLAYS[history](context.tables, context.warehouse)
+
+
+def run_changes(context: Context) -> DataFrame:
+    """Show how many keys each extracted run added, changed, brought back and deleted."""
+    return audits.run_changes(replay.extracted_facts(context.tables))
+
+
 def as_of(context: Context) -> DataFrame:
     """Show the daily fact as its stored history held it at the given time."""
     return audits.facts_as_of(context.tables.read("daily_history"), context.time)
@@ -190,8 +227,16 @@ def stream(context: Context) -> None:
     STREAMS[options.name](Streams(inputs, context.warehouse, options.every)).awaitTermination()
 
 
+def show(context: Context) -> DataFrame:
+    """Show or export one table or view; forecasts come in the order of their target dates."""
+    name = context.options.table
+    if name in SORTED_BY:
+        return context.warehouse.table(name).read_in_order()
+    return context.tables.read(name)
+
+
 def sql(context: Context) -> DataFrame:
-    """Run Spark SQL on the stored tables and the clean views."""
+    """Run Spark SQL on all tables, clean views and histories."""
     context.tables.register_views()
     return context.spark.sql(context.options.query)
 

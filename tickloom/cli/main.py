@@ -33,7 +33,7 @@ def _common_options() -> ArgumentParser:
     option("--at", type=_moment, default=utc_now(), help="the job's time in UTC (default: now)")
     option("--grain", choices=GRAINS, default="day", help="period that new tables are split by")
     option("--output", help="write all result rows to this new Parquet folder, showing none")
-    option("--show", type=int, default=20, metavar="ROWS", help="how many result rows to show")
+    option("--rows", type=int, default=20, help="how many result rows to show")
     return common
 
 
@@ -51,6 +51,8 @@ def _parser() -> ArgumentParser:
     option = add("load", commands.load)
     option("feed", choices=commands.LOADS)
     add("quarantine", commands.quarantine)
+    add("reliability", commands.reliability)
+    add("purge", commands.purge)
     option = add("read-bars", commands.read_bars)
     option("folder")
     option("start", type=date.fromisoformat, help="the first day")
@@ -63,6 +65,7 @@ def _parser() -> ArgumentParser:
 
     option = add("check", commands.check)
     option("subject", choices=("sources", "models", "freshness"))
+    add("stalled", commands.stalled)
     option = add("failing-rows", commands.failing_rows)
     option("table", choices=SOURCE_TESTS | MODEL_TESTS)
     option("test")
@@ -70,6 +73,10 @@ def _parser() -> ArgumentParser:
 
     option = add("record", commands.record)
     option("--select", nargs="+", choices=TRACKED, default=tuple(TRACKED))
+    option = add("replay", commands.replay_runs)
+    option("history", choices=commands.EXTRACT_REPLAYS | commands.TIMED_REPLAYS)
+    option("--runs", nargs="+", type=_moment, metavar="TIME", help="the times of the past runs")
+    add("run-changes", commands.run_changes)
     add("as-of", commands.as_of)
 
     add("kpis", commands.kpis)
@@ -86,6 +93,8 @@ def _parser() -> ArgumentParser:
     option("--every", help="keep running at this interval, such as '1 minute'")
     option("--files-per-batch", type=int, default=Inputs.files_per_batch)
 
+    option = add("show", commands.show)
+    option("table")
     option = add("sql", commands.sql)
     option("query")
     add("compact", commands.compact)
@@ -104,5 +113,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if rows is not None and options.output:
         rows.write.parquet(options.output)
     elif rows is not None:
-        rows.show(options.show, truncate=False)
+        rows.show(options.rows, truncate=False)
     return 0

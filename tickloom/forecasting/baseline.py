@@ -31,6 +31,12 @@ def trailing_mean(size: int = WINDOW_RECORDS) -> Column:
     return F.when(F.row_number().over(by_date()) > size, mean)
 
 
+def close_days_later(days: int) -> Column:
+    """The symbol's close exactly that many calendar days after this row's; null without one."""
+    by_day = Window.partitionBy("symbol").orderBy(F.unix_date("trade_date"))
+    return F.max("close_price_usd").over(by_day.rangeBetween(days, days))
+
+
 def trailing_returns(daily: DataFrame, size: int = WINDOW_RECORDS) -> DataFrame:
     """Every record with its number, and the mean return and first date of its window."""
     number = F.row_number().over(by_date())

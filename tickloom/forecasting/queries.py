@@ -14,40 +14,71 @@ def _daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trailing_mean_return(spark: SparkSession, folder: str) -> DataFrame:
-    """Each daily record with the mean return of the seven before it: the baseline's one input."""
+    """Each daily record with the mean return of the seven before it: the baseline's one input.
+
+    A record is a day with a return, so the window bridges gaps and broken bars. From the eighth
+    record on, ``is_base`` says that a forecast starts from it.
+    """
     return baseline.trailing_returns(_daily(spark, folder))
 
 
 def forecast_all_horizons(spark: SparkSession, folder: str) -> DataFrame:
-    """All five forecasts of every base, including those that a later base has replaced."""
+    """All five forecasts of every base, including those that a later base has replaced.
+
+    ``is_latest`` marks the ones that stand, and that the forecast table holds.
+    """
     return baseline.all_horizons(_daily(spark, folder))
 
 
 def forecast_revision_trail(spark: SparkSession, folder: str) -> DataFrame:
-    """How much the forecast for each date moved before the date came."""
+    """How much the forecast for each date moved before the date came.
+
+    Per symbol and date: its first, last, lowest and highest forecast, and how often the predicted
+    direction flipped from one base to the next.
+    """
     return baseline.revision_trail(_daily(spark, folder))
 
 
 def forecast_horizon_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether the baseline beats "no change" one to five days ahead, per symbol."""
+    """Whether the baseline beats "no change" one to five days ahead, per symbol.
+
+    Forecasts are scored against the daily closes that came, wherever base, forecast and close are
+    all positive.
+    """
     return backtests.horizon_backtest(_daily(spark, folder))
 
 
 def forecast_window_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether 3, 7, 14 or 30 records would have forecast each symbol's next close best."""
+    """Whether 3, 7, 14 or 30 records would have forecast each symbol's next close best.
+
+    All four are scored on the same days. ``is_best`` marks the least error, and of equals the
+    shortest window.
+    """
     return backtests.window_backtest(_daily(spark, folder))
 
 
 def smoothed_return_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Next-day forecasts from an exponentially smoothed return."""
+    """Next-day forecasts from an exponentially smoothed return.
+
+    Each return counts for a quarter, and all before it for the rest. Unlike the baseline, it does
+    not jump when a large return leaves the window.
+    """
     return smoothing.smoothed_forecast(_daily(spark, folder))
 
 
 def fit_smoothing_weight(spark: SparkSession, folder: str) -> DataFrame:
-    """How fast each symbol's smoothed return should forget the past."""
+    """How fast each symbol's smoothed return should forget the past.
+
+    For symbols with at least 30 records: the weight among 0.01, 0.02, ..., 1 whose one-step
+    forecasts have the least squared error, and the return that it expects next.
+    """
     return smoothing.best_smoothing_weights(_daily(spark, folder))
 
 
 def fit_volatility_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Each symbol's expected volatility tomorrow, which says how far to trust its forecast."""
+    """Each symbol's expected volatility tomorrow, which says how far to trust its forecast.
+
+    For symbols with at least 60 records whose price moves: a GARCH(1,1) model, in which ``alpha``
+    is the reaction to the last return and ``beta`` the persistence of the last variance.
+    """
     return smoothing.volatility_models(_daily(spark, folder))

@@ -15,50 +15,82 @@ from tickloom.sources.schemas import DAILY_KEY, PRICES
 
 
 def snapshot_daily_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every version of the daily fact, stored by applying the extracted runs one after another."""
+    """Keep the history of the daily fact by applying the extracted runs one after another.
+
+    Each run sees its own copy of the bars, and the sentiment that was loaded by its time. A reload
+    or late sentiment opens a new version; a key that a run lacks is closed, and may return. Returns
+    every version.
+    """
     versions = replay.replay_daily_runs(Inputs(spark, folder), Warehouse.scratch(spark))
     return versions.drop("first_seen_at")
 
 
 def snapshot_intraday_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every snapshot that a nightly run has seen, closed from the run that found it purged."""
+    """Keep the history of the intraday fact, so that purged snapshots can still be audited.
+
+    Snapshots never change, so each has one version. It is opened by the first nightly run after its
+    load, and closed by the first run after its purge.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
     versions = replay.replay_intraday_runs(inputs, warehouse, NIGHTLY_RUNS)
     return versions.drop("version_no")
 
 
 def snapshot_forecast_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every version of the forecast over the last nightly builds."""
+    """Keep the history of the forecast, rebuilt each night from what was loaded by then.
+
+    A forecast without a snapshot carries the build time, and so gets a new version in every run. A
+    validated one gets a new version only when a later snapshot comes.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
     versions = replay.replay_forecast_runs(inputs, warehouse, FORECAST_RUNS)
     return versions.drop("first_seen_at")
 
 
 def history_rebuild_by_fetch_time(spark: SparkSession, folder: str) -> DataFrame:
-    """Every version of the extracted bars by fetch time, in which price corrections show."""
+    """Rebuild the whole history of the extracted bars in one pass, for any number of runs.
+
+    It is versioned by fetch time rather than load time, so price corrections show in it.
+    """
     return replay.rebuild_bar_history(Inputs(spark, folder), Warehouse.scratch(spark)).select(
         *DAILY_KEY, "version_no", *PRICES, "volume", "updated_at", "valid_from", "valid_to"
     )
 
 
 def history_as_of(spark: SparkSession, folder: str, moment: datetime = AUDIT_TIME) -> DataFrame:
-    """The daily fact as it stood at a past moment."""
+    """The daily fact as it stood at a past moment.
+
+    It reproduces what a report would have shown then. Keys that did not exist yet, or were deleted
+    at that moment, are absent.
+    """
     return audits.facts_as_of(replay.daily_versions(Inputs(spark, folder)), moment)
 
 
 def history_point_in_time_lookups(spark: SparkSession, folder: str) -> DataFrame:
-    """What was held for each audit question's symbol and day at the time it asks about."""
+    """What was held for each audit question's symbol and day at the time it asks about.
+
+    Every question gets one row. Its ``outcome`` is ``found``, ``not_yet``, ``deleted``,
+    ``unknown_key`` or, without a date or a time, ``invalid``.
+    """
     inputs = Inputs(spark, folder)
     return audits.answer_lookups(replay.daily_versions(inputs), inputs.read("history_lookups"))
 
 
 def history_run_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """What each nightly run did to the daily history."""
+    """What each nightly run did to the daily history, to spot a run that lost or reloaded much.
+
+    Per run: its new, changed, unchanged, returned and deleted keys, and the number of open and of
+    all versions afterwards.
+    """
     return audits.run_changes(replay.extracted_facts(Inputs(spark, folder)))
 
 
 def history_missed_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """The bars of the latest run whose corrections never reached the daily history."""
+    """The bars of the latest run whose corrections never reached the daily history.
+
+    A correction keeps its load time, so it opens no version. Returns the held and the current close
+    and volume, and how many of the five values differ.
+    """
     inputs = Inputs(spark, folder)
     extracts = inputs.read("daily_extracts")
     latest = extracts.where(F.col("extracted_at") == extracts.agg(F.max("extracted_at")).scalar())

@@ -9,60 +9,108 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.ingest import loads
 from tickloom.ingest.nightly import load_nightly
-from tickloom.ingest.rejects import quarantine_fetches
-from tickloom.moments import LOAD_TIME
+from tickloom.ingest.purges import purge_snapshots
+from tickloom.ingest.rejects import fetch_reliability, quarantine_fetches
+from tickloom.moments import BUILD_TIME, LOAD_TIME
 from tickloom.sinks.warehouse import Warehouse
 from tickloom.sources.inputs import Inputs
 
 Load = Callable[[Inputs, Warehouse, datetime], DataFrame]
 
 
-def _run(load: Load, spark: SparkSession, folder: str) -> DataFrame:
-    return load(Inputs(spark, folder), Warehouse.scratch(spark), LOAD_TIME)
+def _run(load: Load, spark: SparkSession, folder: str, time: datetime) -> DataFrame:
+    return load(Inputs(spark, folder), Warehouse.scratch(spark), time)
 
 
-def ingest_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily table after merging the scheduled downloads, and what happened to each row."""
-    return _run(loads.load_daily_bars, spark, folder).drop("fetch_id")
+def ingest_daily_bars(spark: SparkSession, folder: str, at: datetime = LOAD_TIME) -> DataFrame:
+    """Merge the scheduled downloads into the daily table, so that a retry corrects its day.
 
+    A download yields its first complete bar, rounded to cents and filed under the requested day.
+    The latest fetch of a symbol and day wins; a stored row keeps its ``inserted_at``. Returns the
+    whole table, with ``merge_action`` saying whether a row was inserted, updated or kept.
+    """
+    return _run(loads.load_daily_bars, spark, folder, at).drop("fetch_id")
 
-def ingest_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """The sentiment table after merging the scheduled answers, and what happened to each row."""
-    return _run(loads.load_sentiment, spark, folder).drop("fetch_id")
 
+def ingest_sentiment(spark: SparkSession, folder: str, at: datetime = LOAD_TIME) -> DataFrame:
+    """Merge the scheduled answers of the mood index into the sentiment table.
 
-def ingest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """The snapshots that the scheduled exchange and market-cap answers add to the stored ones."""
-    added = _run(loads.load_snapshots, spark, folder)
+    An answer yields its reading of the requested day or, marked ``is_fallback``, its newest one.
+    The latest usable fetch of a day wins. Returns the whole table with each ``merge_action``.
+    """
+    return _run(loads.load_sentiment, spark, folder, at).drop("fetch_id")
+
+
+def ingest_snapshots(spark: SparkSession, folder: str, at: datetime = LOAD_TIME) -> DataFrame:
+    """Append a typed snapshot for each scheduled poll of the exchange, and return the new rows.
+
+    A poll counts only if both its bar and its market cap can be read. A retry is a snapshot of its
+    own, but a redelivered answer is not.
+    """
+    added = _run(loads.load_snapshots, spark, folder, at)
     return added.select("fetch_id", *(name for name in added.columns if name != "fetch_id"))
 
 
-def ingest_daily_then_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """Per requested date: how the nightly chain of bars and then sentiment went."""
-    return _run(load_nightly, spark, folder)
+def ingest_daily_then_sentiment(
+    spark: SparkSession, folder: str, at: datetime = LOAD_TIME
+) -> DataFrame:
+    """Run the nightly chain: bars first, then sentiment for the dates on which any bar came.
+
+    Returns for each requested date how many symbols were loaded and how many failed, whether its
+    sentiment was ``loaded``, ``failed``, ``missing`` or ``not_triggered``, and the stored score.
+    """
+    return _run(load_nightly, spark, folder, at)
 
 
-def backfill_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """The bars that long downloads add or correct, each with the close that was stored before."""
+def backfill_daily_bars(spark: SparkSession, folder: str, at: datetime = LOAD_TIME) -> DataFrame:
+    """Fill or correct past days of the daily table from long downloads.
+
+    Every complete bar within its download's requested range goes in under its own date. Returns
+    the rows that were inserted or updated, each with the close that was stored before.
+    """
     return (
-        _run(loads.load_daily_backfill, spark, folder)
+        _run(loads.load_daily_backfill, spark, folder, at)
         .where("merge_action != 'kept'")
         .withColumnRenamed("previous_close_price", "previous_close")
         .drop("fetch_id")
     )
 
 
-def backfill_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """The sentiment table after merging the long answers, and what happened to each row."""
-    return _run(loads.load_sentiment_backfill, spark, folder).drop("is_fallback", "fetch_id")
+def backfill_sentiment(spark: SparkSession, folder: str, at: datetime = LOAD_TIME) -> DataFrame:
+    """Fill or correct past days of the sentiment table from long answers.
+
+    Every readable item goes in under its own date. Returns the whole table with each
+    ``merge_action``.
+    """
+    return _run(loads.load_sentiment_backfill, spark, folder, at).drop("is_fallback", "fetch_id")
+
 
+def backfill_snapshots(spark: SparkSession, folder: str, at: datetime = LOAD_TIME) -> DataFrame:
+    """Store one end-of-day snapshot per symbol and past day, for the time before polling began.
 
-def backfill_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """One end-of-day snapshot per symbol and past day, out of the long exchange answers."""
-    stored = _run(loads.load_snapshot_backfill, spark, folder)
+    A day without a readable market cap is kept, with a null in its place.
+    """
+    stored = _run(loads.load_snapshot_backfill, spark, folder, at)
     return stored.drop("fetched_at", "inserted_at", "merge_action")
 
 
 def ingest_rejected_fetches(spark: SparkSession, folder: str) -> DataFrame:
-    """Every scheduled fetch that cannot be loaded, why, and whether a retry made up for it."""
+    """Quarantine every scheduled fetch that no load can use, together with its raw content.
+
+    ``reason`` is ``http``, ``malformed``, ``empty``, ``bad_value`` or ``no_market_cap``, and
+    ``recovered`` says whether a later attempt at the same request succeeded.
+    """
     return quarantine_fetches(Inputs(spark, folder), Warehouse.scratch(spark)).drop("content")
+
+
+def report_fetch_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed and day: how many requests were served at once, after failures, or never.
+
+    It shows which service is flaky, and whether the collectors' retries are enough.
+    """
+    return fetch_reliability(Inputs(spark, folder))
+
+
+def apply_snapshot_purges(spark: SparkSession, folder: str, at: datetime = BUILD_TIME) -> DataFrame:
+    """Delete the snapshots whose purge is due from the stored table, with a receipt per request."""
+    return _run(purge_snapshots, spark, folder, at)

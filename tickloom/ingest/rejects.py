@@ -1,4 +1,4 @@
-"""One list of the scheduled fetches that no load can use, for whoever looks after the feeds."""
+"""How the scheduled fetches of all feeds fared, for whoever looks after the collectors."""
 
 from __future__ import annotations
 
@@ -18,6 +18,9 @@ from tickloom.sources.snapshots import scheduled_snapshots
 # Fetches that agree in these columns are attempts at the same thing.
 _REQUEST = ("feed", "symbol", "asked_for")
 
+# How often each feed's collector tries a failed request again before it gives up.
+RETRIES = {"daily": 2, "sentiment": 3, "snapshot": 2}
+
 
 def _attempts(inputs: Inputs) -> DataFrame:
     """The scheduled fetches of all feeds in one layout."""
@@ -29,6 +32,7 @@ def _attempts(inputs: Inputs) -> DataFrame:
             symbol.alias("symbol"),
             "fetched_at",
             asked_for.alias("asked_for"),
+            F.lit(RETRIES[feed]).alias("retries_allowed"),
             "reason",
             "content",
         )
@@ -68,3 +72,29 @@ def quarantine_fetches(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
             "content",
         )
         return warehouse.table("rejected_fetches").replace(rejected)
+
+
+def fetch_reliability(inputs: Inputs) -> DataFrame:
+    """Per feed and requested day: its requests, the attempts at them, and how the requests ended.
+
+    Each is ``flawless``, ``served_despite_failures`` or ``unserved``. Of the last kind, those that
+    are ``out_of_retries`` will not be tried again and need a backfill.
+    """
+    tries, failures = F.col("tries"), F.col("failures")
+    is_unserved = failures == tries
+    return (
+        _attempts(inputs)
+        .select(*_REQUEST, "retries_allowed", "fetch_id", "reason")
+        .distinct()
+        .groupBy(*_REQUEST, "retries_allowed")
+        .agg(F.count("*").alias("tries"), F.count("reason").alias("failures"))
+        .groupBy("feed", F.col("asked_for").cast("date").alias("request_date"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.sum(tries).alias("attempts"),
+            F.count_if(failures == 0).alias("flawless"),
+            F.count_if((failures > 0) & ~is_unserved).alias("served_despite_failures"),
+            F.count_if(is_unserved).alias("unserved"),
+            F.count_if(is_unserved & (tries > F.col("retries_allowed"))).alias("out_of_retries"),
+        )
+    )

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tickloom.learning import anomalies, day_direction, next_day, regimes
+from tickloom.learning import anomalies, day_direction, intervals, next_day, regimes
 from tickloom.learning.linear import LinearModel
 from tickloom.sinks.warehouse import Warehouse
 from tickloom.sources.inputs import TableSource
@@ -35,6 +35,16 @@ def next_day_range(
     return next_day.predict_ranges(daily, LinearModel.load(table), cutoff)
 
 
+def forecast_intervals(
+    models: TableSource, warehouse: Warehouse, cutoff: date, retrain: bool = True
+) -> DataFrame:
+    """The baseline's forecasts with their likely range, from ``cutoff`` on."""
+    daily, table = models.read("daily_fact"), warehouse.table("interval_calibration")
+    if retrain:
+        table.replace(intervals.calibrate_intervals(daily, cutoff))
+    return intervals.predict_intervals(daily, table.read(), cutoff)
+
+
 def noon_direction(
     models: TableSource, warehouse: Warehouse, cutoff: date, retrain: bool = True
 ) -> DataFrame:

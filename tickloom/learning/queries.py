@@ -17,31 +17,63 @@ def _models(spark: SparkSession, folder: str) -> DerivedModels:
 
 
 def fit_robust_sentiment_line(spark: SparkSession, folder: str) -> DataFrame:
-    """How much return and range change per point of the mood index, outliers notwithstanding."""
+    """How much return and range change per point of the mood index, outliers notwithstanding.
+
+    The intercept is their level at a neutral mood of 50. Misses beyond 2% count linearly rather
+    than squared.
+    """
     return sentiment_lines(_models(spark, folder).read("daily_fact"))
 
 
 def learn_next_day_return(spark: SparkSession, folder: str) -> DataFrame:
-    """Next closes from one linear model of all symbols' returns, beside the baseline's."""
+    """Next closes from one linear model of all symbols' returns, beside the baseline's.
+
+    Ordinary least squares on the day's return, the mean of the seven before it and the mood. It is
+    trained before the cutoff and scored from then on, next to the close that came.
+    """
     models = _models(spark, folder)
     return jobs.next_day_return(models, Warehouse.scratch(spark), DAILY_MODEL_CUTOFF)
 
 
 def learn_next_day_range(spark: SparkSession, folder: str) -> DataFrame:
-    """How wide tomorrow's price range is expected to be: the risk that the forecast ignores."""
+    """How wide tomorrow's price range is expected to be: the risk that the forecast ignores.
+
+    A line in the day's range, its mean over the last seven sound bars, and the mood.
+    """
     return jobs.next_day_range(_models(spark, folder), Warehouse.scratch(spark), DAILY_MODEL_CUTOFF)
 
 
+def learn_forecast_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each baseline forecast with the range that should hold the close nine times in ten.
+
+    The range is learned from the misses before the cutoff, and widens with the horizon and with
+    the symbol's recent moves. ``covered`` says whether the close that came lay in it.
+    """
+    models = _models(spark, folder)
+    return jobs.forecast_intervals(models, Warehouse.scratch(spark), DAILY_MODEL_CUTOFF)
+
+
 def learn_day_direction(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each day is to close up, as seen at noon."""
+    """How likely each day is to close up, as seen at noon.
+
+    A logistic model on the morning's move and taker buying, from the day's first noon snapshot.
+    """
     return jobs.noon_direction(_models(spark, folder), Warehouse.scratch(spark), NOON_MODEL_CUTOFF)
 
 
 def learn_market_regimes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each symbol's days sorted into four regimes, numbered from calm to volatile."""
+    """Each symbol's days sorted into four regimes, numbered from calm to volatile.
+
+    The days are clustered by their standardised return, range and mood. Impossible bars and days
+    without a valid mood are left out.
+    """
     return jobs.market_regimes(_models(spark, folder), Warehouse.scratch(spark))
 
 
 def learn_snapshot_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Every snapshot scored against what is usual for its symbol and hour, outliers flagged."""
+    """Every snapshot scored against what is usual for its symbol and hour, outliers flagged.
+
+    Volatility, trade size and buy pressure each get a robust z-score, and one beyond 4 makes an
+    anomaly. An hour with fewer than ten snapshots has no profile, and null scores.
+    """
     return jobs.snapshot_anomalies(_models(spark, folder), Warehouse.scratch(spark))

@@ -28,10 +28,10 @@ FEATURES = ("day_return", "day_range", "fear_greed_value")
 # Below this squared distance, a point and a centre differ only by rounding.
 _SAME_PLACE = 1e-18
 
-# The histogram has cells a quarter of a standard deviation wide, out to four deviations on each
-# side. Its outer cells take all that lies beyond, so it never has more than 33 ** 3 cells.
-_CELL_WIDTH = 0.25
-_OUTERMOST_CELL = 16
+# The histogram has cells half a standard deviation wide, out to four deviations on each side.
+# Its outer cells take all that lies beyond, so it never has more than 17 ** 3 cells.
+_CELL_WIDTH = 0.5
+_OUTERMOST_CELL = 8
 
 Point = list[float]
 

@@ -9,9 +9,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tickloom.forecasting.validation import validated_forecast
+from tickloom.functions.clock import utc_now
 from tickloom.models.daily import clean_daily, clean_sentiment, daily_fact
 from tickloom.models.intraday import intraday_fact
-from tickloom.moments import BUILD_TIME
 from tickloom.sources.inputs import TableSource
 
 
@@ -54,9 +54,9 @@ class DerivedModels:
     It hands out tables by name as a warehouse does, so a report can read from either.
     """
 
-    def __init__(self, raw: TableSource, build_time: datetime = BUILD_TIME) -> None:
+    def __init__(self, raw: TableSource, build_time: datetime | None = None) -> None:
         self._raw = raw
-        self._build_time = build_time
+        self._build_time = build_time or utc_now()
         self._plans: dict[str, DataFrame] = {}
 
     def has(self, name: str) -> bool:

@@ -89,6 +89,7 @@ def classify_rows(
     run if that lacks the key. ``valid_from`` is the start of the version that the row belongs to.
     """
     runs = run_times(stacked, run_column)
+    # One row per run, so it is small enough to broadcast whatever the size of the runs.
     calendar = small_table(
         stacked.sparkSession,
         zip_longest(runs, runs[1:]),
@@ -109,7 +110,7 @@ def classify_rows(
         .otherwise("unchanged")
     )
     return (
-        stacked.join(calendar, run_column)
+        stacked.join(F.broadcast(calendar), run_column)
         .withColumns(
             {
                 "_is_first": expected_at.isNull(),

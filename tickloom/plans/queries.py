@@ -17,53 +17,91 @@ from tickloom.sources.inputs import Inputs
 
 
 def clean_daily_view(spark: SparkSession, folder: str) -> DataFrame:
-    """The view ``clean_daily``: the stored bars under standard names and types."""
+    """Register the view ``clean_daily``, which shields the models from the raw names and types.
+
+    It stores nothing, and drops or repairs no bar.
+    """
     return register_view(Inputs(spark, folder), "clean_daily")
 
 
 def clean_sentiment_view(spark: SparkSession, folder: str) -> DataFrame:
-    """The view ``clean_sentiment``: the stored mood index under standard names and types."""
+    """Register the view ``clean_sentiment``: the mood index under standard names and types.
+
+    It stores nothing, and leaves odd scores and labels for the tests to find.
+    """
     return register_view(Inputs(spark, folder), "clean_sentiment")
 
 
-def build_daily_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Store and test the daily fact: every bar with its sentiment, return, range and lineage."""
-    built = build(Inputs(spark, folder), Warehouse.scratch(spark), BUILD_TIME, ["daily_fact"])
+def build_daily_fact(spark: SparkSession, folder: str, at: datetime = BUILD_TIME) -> DataFrame:
+    """Store and test the daily fact: every bar with its day's sentiment, return and range.
+
+    The return is relative to the open and the range to the low; both are unrounded fractions.
+    ``record_updated_at`` is the later load time of bar and sentiment, which the history goes by.
+    """
+    built = build(Inputs(spark, folder), Warehouse.scratch(spark), at, ["daily_fact"])
     return built.models["daily_fact"]
 
 
-def build_intraday_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Store and test the intraday fact: every snapshot with its move and its buy pressure."""
-    built = build(Inputs(spark, folder), Warehouse.scratch(spark), BUILD_TIME, ["intraday_fact"])
+def build_intraday_fact(spark: SparkSession, folder: str, at: datetime = BUILD_TIME) -> DataFrame:
+    """Store and test the intraday fact: every timed snapshot with its move and its buy pressure.
+
+    Return and volatility are percentages of the day's open. Repeated snapshots stay repeated, so
+    that the uniqueness test can report them.
+    """
+    built = build(Inputs(spark, folder), Warehouse.scratch(spark), at, ["intraday_fact"])
     return built.models["intraday_fact"]
 
 
 def build_forecast_validation(
-    spark: SparkSession, folder: str, build_time: datetime = BUILD_TIME
+    spark: SparkSession, folder: str, at: datetime = BUILD_TIME
 ) -> DataFrame:
-    """Store and test both facts and, from them, the forecasts with their observed errors."""
-    built = build(Inputs(spark, folder), Warehouse.scratch(spark), build_time, STORED_MODELS)
+    """Store and test both facts and, from them, the forecasts with their observed errors.
+
+    A close is compounded for one to five days by the mean return of the seven records before it.
+    Each date keeps the forecast of the latest base that reaches it, and is validated against its
+    last snapshot if it has one.
+    """
+    built = build(Inputs(spark, folder), Warehouse.scratch(spark), at, STORED_MODELS)
     return built.models["forecast"]
 
 
-def build_all_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Build and test all five models, and summarise each."""
-    return build(Inputs(spark, folder), Warehouse.scratch(spark), BUILD_TIME).summary()
+def build_all_models(spark: SparkSession, folder: str, at: datetime = BUILD_TIME) -> DataFrame:
+    """Build the two views and the three tables in dependency order, and test them.
+
+    Returns each model's number of rows and symbols, its dates, and how many of its tests failed.
+    """
+    return build(Inputs(spark, folder), Warehouse.scratch(spark), at).summary()
 
 
-def refresh_forecast_branch(spark: SparkSession, folder: str) -> DataFrame:
-    """After a nightly build, load the landed snapshots and show the forecasts they validate."""
+def refresh_forecast_branch(
+    spark: SparkSession, folder: str, load_time: datetime = LOAD_TIME, at: datetime = REBUILD_TIME
+) -> DataFrame:
+    """After a nightly build, load the landed snapshots and rebuild only the models that read them.
+
+    Returns the forecasts that are now held against another snapshot, with their former status.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
     materialize(inputs, warehouse, BUILD_TIME, STORED_MODELS)
-    return refresh_forecast(inputs, warehouse, LOAD_TIME, REBUILD_TIME)
+    return refresh_forecast(inputs, warehouse, load_time, at)
+
 
+def run_landing_to_forecast(
+    spark: SparkSession, folder: str, load_time: datetime = LOAD_TIME, at: datetime = REBUILD_TIME
+) -> DataFrame:
+    """Run the whole night: the three loads, all checks, all models and their histories.
 
-def run_landing_to_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Run everything from the landed answers to the histories, and return the forecast table."""
-    built = run_all(Inputs(spark, folder), Warehouse.scratch(spark), LOAD_TIME, REBUILD_TIME)
+    Failed fetches and failed tests are stored and stop nothing. Returns the forecast table.
+    """
+    built = run_all(Inputs(spark, folder), Warehouse.scratch(spark), load_time, at)
     return built.models["forecast"]
 
 
-def quality_gate_by_symbol(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the tables of the symbols whose inputs are sound, and say which those are."""
-    return publish_sound_symbols(Inputs(spark, folder), Warehouse.scratch(spark), BUILD_TIME)
+def quality_gate_by_symbol(
+    spark: SparkSession, folder: str, at: datetime = BUILD_TIME
+) -> DataFrame:
+    """Publish the facts and forecasts of the symbols whose inputs are sound, and no others.
+
+    Returns each symbol's number of bad rows, which go to quarantine, and whether each of its
+    tables is ``published``, ``blocked`` or ``absent``.
+    """
+    return publish_sound_symbols(Inputs(spark, folder), Warehouse.scratch(spark), at)

@@ -11,62 +11,100 @@ from tickloom.sources.inputs import Inputs
 
 
 def run_source_tests(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each declared test fails on the raw tables."""
+    """How often each declared test fails on the raw tables.
+
+    The tests ask for required values, unique keys and accepted labels. Every test gets a row, also
+    when it passes; :class:`~tickloom.quality.results.CheckResults` turns failures into an error.
+    """
     return suites.source_test_results(Inputs(spark, folder))
 
 
 def run_model_tests(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each declared test would fail on the models, without storing any of them."""
+    """How often each declared test would fail on the models, without storing any of them.
+
+    Besides keys, required values and labels, they check that the prices of a bar fit together and
+    that the mood lies between 0 and 100.
+    """
     models = DerivedModels(Inputs(spark, folder))
     return suites.model_test_results({name: models.read(name) for name in MODELS})
 
 
 def check_source_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each raw table is fresh, late or stale at each of the default check times."""
+    """Whether each raw table is fresh, late or stale at each of the default check times.
+
+    The daily feeds warn after 36 hours without a fetch and fail after 72; the snapshots after 12
+    and 24.
+    """
     return freshness.source_freshness(Inputs(spark, folder), *FRESHNESS_CHECKS)
 
 
 def check_symbol_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each symbol's daily and intraday feeds are fresh, late or stale."""
+    """Whether each symbol's daily and intraday feeds are fresh, late or stale.
+
+    The limits are those of the whole table, in which one stalled symbol would go unnoticed.
+    """
     return freshness.symbol_freshness(Inputs(spark, folder), FRESHNESS_CHECKS[0])
 
 
 def check_price_consistency(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily bars with impossible prices, and the rules they break."""
+    """The daily bars with impossible prices, and the rules they break.
+
+    No price may be zero or less, above the high or below the low. A missing price breaks no rule.
+    """
     bars = faults.impossible_bars(Inputs(spark, folder).read("raw_daily"))
     return bars.drop("volume", "fetched_at", "inserted_at")
 
 
 def check_sentiment_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """The sentiment days with a score or label that the index cannot have published."""
+    """The sentiment days with a score or label that the index cannot have published.
+
+    Scores run from 0 to 100, and labels must match one of the five exactly. Nulls pass.
+    """
     days = faults.faulty_sentiment(Inputs(spark, folder).read("raw_sentiment"))
     return days.drop("fetched_at", "inserted_at")
 
 
 def check_snapshot_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored snapshots that are repeated or lack a required value."""
+    """The stored snapshots that are repeated or lack a required value.
+
+    Equal rows are listed once, with their number of ``copies`` and their ``missing_columns``.
+    """
     return faults.faulty_snapshots(Inputs(spark, folder).read("raw_intraday")).select(
         "symbol", *suites.REQUIRED_IN_SNAPSHOT, "copies", "duplicate_key", "missing_columns"
     )
 
 
 def find_daily_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The date ranges that a backfill would have to fetch to make each daily series whole."""
+    """The date ranges that a backfill would have to fetch to make each daily series whole.
+
+    Markets trade every day. A gap runs from its first absent day up to, but not including, the next
+    present one.
+    """
     return completeness.daily_gaps(Inputs(spark, folder).read("raw_daily"))
 
 
 def check_snapshot_schedule(spark: SparkSession, folder: str) -> DataFrame:
-    """Per symbol and day: the four-hour slots filled and missed, and the surplus snapshots."""
+    """Per symbol and day: the four-hour slots filled and missed, and the surplus snapshots.
+
+    Days without any snapshot are listed too, from the symbol's first snapshot to its last.
+    """
     return completeness.snapshot_schedule(Inputs(spark, folder).read("raw_intraday"))
 
 
 def reconcile_daily_with_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether the exchange's last price of each day agrees with that day's stored bar."""
+    """Whether the exchange's last price of each day agrees with that day's stored bar.
+
+    The two come from different services. ``status`` is ``consistent`` if the price lies within the
+    bar's range, else ``outside_range``, ``incomplete`` or ``no_daily_bar``.
+    """
     inputs = Inputs(spark, folder)
     return completeness.reconcile_sources(inputs.read("raw_daily"), inputs.read("raw_intraday"))
 
 
 def approx_feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """About how many symbols each feed covered per day and week, to spot a feed thinning out."""
+    """About how many symbols each feed covered per day and week, to spot a feed thinning out.
+
+    The week ends on the row's day. Symbol counts are sketched to about 1%; the row count is exact.
+    """
     read = Inputs(spark, folder).read
     return completeness.feed_coverage(read("raw_daily"), read("raw_intraday"), read("trade_ticks"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from tickloom.forecasting import backtests, baseline, smoothing
 from tickloom.history import audits
 from tickloom.learning import robust_line
+from tickloom.models import intraday
 from tickloom.quality import completeness, faults
 from tickloom.reports import accuracy, order_flow, prices, sentiment
 from tickloom.series import bars, closes, flows
@@ -22,9 +23,11 @@ REPORTS = {
     "sentiment-scatter": (sentiment.scatter_points, "daily_fact"),
     "sentiment-lines": (robust_line.sentiment_lines, "daily_fact"),
     "returns-by-sentiment": (sentiment.returns_by_sentiment, "daily_fact"),
+    "returns-after-sentiment": (sentiment.returns_after_sentiment, "daily_fact"),
     "return-quantiles": (sentiment.return_quantiles_by_sentiment, "daily_fact"),
     "pressure-by-hour": (order_flow.pressure_by_hour, "raw_intraday"),
     "pressure-transitions": (flows.pressure_transitions, "raw_intraday"),
+    "latest-snapshots": (intraday.counted_last_of_day, "raw_intraday"),
     "interval-flows": (flows.interval_flows, "raw_intraday"),
     "trade-sizes": (order_flow.trade_size_quantiles, "trade_ticks"),
     "daily-bars": (bars.daily_bars, "trade_ticks"),

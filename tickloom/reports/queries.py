@@ -20,77 +20,144 @@ def _prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the top panel: latest price, mood, mean return and forecast error of each symbol."""
+    """Store the top panel: latest price, mood, mean return and forecast error of each symbol.
+
+    The mood is market-wide, so it is the same on every row. Errors and the hit rate are taken over
+    the symbol's validated forecasts.
+    """
     return kpis.publish_kpis(DerivedModels(Inputs(spark, folder)), Warehouse.scratch(spark))
 
 
 def report_price_vs_forecast(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
-    """The chart of closes against forecasts."""
+    """The chart of closes against forecasts.
+
+    It shows the last ``days`` days and the days still ahead. The forecasts are made from the whole
+    history, whatever the range.
+    """
     return prices.price_vs_forecast(_prices(spark, folder), _model(spark, folder, "forecast"), days)
 
 
 def report_recent_price_trend(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
-    """The chart of recent closes and their momentum."""
+    """The chart of recent closes and their momentum.
+
+    Each positive close of the last ``days`` days comes with its change from the close before it and
+    from the first close shown.
+    """
     return prices.recent_price_trend(_prices(spark, folder), days)
 
 
 def report_short_vs_long_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Each symbol's mean return over the last week, month and quarter."""
+    """Each symbol's mean return over the last week, month and quarter.
+
+    Side by side they show whether a trend is turning. Symbols without recent returns are listed
+    with nulls.
+    """
     return prices.short_vs_long_trend(_prices(spark, folder))
 
 
 def report_error_over_time(spark: SparkSession, folder: str) -> DataFrame:
-    """The chart of forecast error and volatility by date."""
+    """The chart of forecast error and volatility by date.
+
+    Over all symbols: the signed mean error, which shows bias, the mean and largest absolute error,
+    and how often the direction was right.
+    """
     return accuracy.error_over_time(_model(spark, folder, "forecast"))
 
 
 def report_error_by_volatility(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether the forecast gets worse on volatile days."""
+    """Whether the forecast gets worse on volatile days.
+
+    Validated forecasts are grouped by the volatility of their target date: under 2%, 2 to 5%, 5 to
+    10%, from 10% on, and unknown.
+    """
     return accuracy.error_by_volatility(_model(spark, folder, "forecast"))
 
 
 def report_error_by_sentiment_and_pressure(spark: SparkSession, folder: str) -> DataFrame:
-    """Under which mood and buy pressure the forecast can be trusted."""
+    """Under which mood and buy pressure the forecast can be trusted.
+
+    The mood is that of the day the forecast was made, and the pressure that of the day it is for.
+    """
     return accuracy.error_by_sentiment_and_pressure(_model(spark, folder, "forecast"))
 
 
 def approx_forecast_error_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Typical and worst forecast errors per horizon, which a few wild forecasts cannot distort."""
+    """Typical and worst forecast errors per horizon, which a few wild forecasts cannot distort.
+
+    The median and the 90% and 99% quantiles of the absolute error, off by at most 0.01% of the
+    ranks.
+    """
     return accuracy.error_quantiles(_model(spark, folder, "forecast"))
 
 
 def report_sentiment_series(spark: SparkSession, folder: str) -> DataFrame:
-    """The chart of the mood index beside the whole market's return and range."""
+    """The chart of the mood index beside the whole market's return and range.
+
+    Every day of the index is shown as it is stored, also one without bars. All symbols weigh the
+    same.
+    """
     moods = _model(spark, folder, "clean_sentiment")
     return sentiment.sentiment_series(_prices(spark, folder), moods)
 
 
 def report_sentiment_return_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether the mood goes with, or runs ahead of, each symbol's returns and ranges."""
+    """Whether the mood goes with, or runs ahead of, each symbol's returns and ranges.
+
+    Pearson correlations with the mood of 0, 1 and 7 days before. They are null with fewer than
+    three pairs or a constant side.
+    """
     moods = _model(spark, folder, "clean_sentiment")
     return sentiment.sentiment_correlation(_prices(spark, folder), moods)
 
 
 def report_returns_by_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """The mean and spread of returns under each mood label."""
+    """The mean and spread of returns under each mood label.
+
+    Missing and unaccepted labels count as ``Unknown``. A label seen on fewer than 30 dates is
+    flagged as a small sample, however many symbols traded on them.
+    """
     return sentiment.returns_by_sentiment(_model(spark, folder, "daily_fact"))
 
 
+def report_returns_after_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether extreme greed is followed by a correction, or extreme fear by a rebound.
+
+    Per mood label: the mean change of the close over the next 1, 3 and 7 days, and how often it
+    fell. Labels that were seen on fewer than 30 dates are flagged.
+    """
+    return sentiment.returns_after_sentiment(_model(spark, folder, "daily_fact"))
+
+
 def approx_return_quantiles_by_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """The distribution of returns under each mood label, tails included."""
+    """The distribution of returns under each mood label, tails included.
+
+    The 5%, 25%, 50%, 75% and 95% quantiles, off by at most 0.01% of the ranks.
+    """
     return sentiment.return_quantiles_by_sentiment(_model(spark, folder, "daily_fact"))
 
 
 def sample_sentiment_return_points(spark: SparkSession, folder: str) -> DataFrame:
-    """The points of the scatter chart of mood against return, with what each stands for."""
+    """The points of the scatter chart of mood against return, with what each stands for.
+
+    Up to 500 points are drawn per label, so rare moods stay visible. The same rows always give the
+    same sample.
+    """
     return sentiment.scatter_points(_model(spark, folder, "daily_fact"))
 
 
 def report_pressure_by_hour(spark: SparkSession, folder: str) -> DataFrame:
-    """How buying, volatility and trade size build up through each symbol's day."""
+    """How buying, volatility and trade size build up through each symbol's day.
+
+    Per hour: their means, and the shares of snapshots with strong buying, strong selling and a
+    rising price.
+    """
     return order_flow.pressure_by_hour(Inputs(spark, folder).read("raw_intraday"))
 
 
 def approx_trade_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Each symbol's median and large trades, which its average trade size hides."""
+    """Each symbol's median and large trades, which its average trade size hides.
+
+    A size is price times quantity. Count and mean are exact; the quantiles are off by at most 0.1%
+    of the ranks.
+    """
     return order_flow.trade_size_quantiles(Inputs(spark, folder).read("trade_ticks"))

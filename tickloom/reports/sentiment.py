@@ -7,14 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.forecasting.baseline import records
+from tickloom.forecasting.baseline import close_days_later, records
 from tickloom.functions.market import SENTIMENT_LABELS, sentiment_group
-from tickloom.functions.numeric import correlation, share
+from tickloom.functions.numeric import correlation, relative_change, share
 from tickloom.operators.sampling import sample_per_stratum
 from tickloom.operators.sketches import quantiles
 from tickloom.sources.schemas import DAILY_KEY
 
 SENTIMENT_LAGS = (0, 1, 7)
+FOLLOW_UP_DAYS = (1, 3, 7)
 MIN_PAIRS = 3
 SCATTER_POINTS = 500
 
@@ -81,6 +82,31 @@ def returns_by_sentiment(daily: DataFrame) -> DataFrame:
     )
 
 
+def returns_after_sentiment(daily: DataFrame, spans: Sequence[int] = FOLLOW_UP_DAYS) -> DataFrame:
+    """Per label and span of days: how closes changed from a day with that label to the span's end.
+
+    Only days with a positive close at both ends count.
+    """
+    close, later = F.col("close_price_usd"), F.col("later_close")
+    outcomes = [
+        F.struct(F.lit(days).alias("days_later"), close_days_later(days).alias("later_close"))
+        for days in spans
+    ]
+    return (
+        daily.withColumn("outcomes", F.array(*outcomes))
+        .select("trade_date", "fear_greed_label", close, F.inline("outcomes"))
+        .where((close > 0) & (later > 0))
+        .groupBy(sentiment_group(F.col("fear_greed_label")).alias("sentiment_label"), "days_later")
+        .agg(
+            F.count("*").alias("bars"),
+            F.count_distinct("trade_date").alias("dates"),
+            F.avg(relative_change(later, close)).alias("avg_change"),
+            share(later < close).alias("down_share"),
+        )
+        .withColumn("small_sample", F.col("dates") < MIN_DATES)
+    )
+
+
 def return_quantiles_by_sentiment(daily: DataFrame) -> DataFrame:
     """Per label: estimates of the quartiles and both tails of daily returns."""
     percents = (5, 25, 50, 75, 95)

@@ -10,31 +10,55 @@ from tickloom.sources.inputs import Inputs
 
 
 def resample_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily bars with order flow, built from the trade ticks."""
+    """Daily bars with order flow, built from the trade ticks.
+
+    Ticks need a positive price and quantity, and count once however often they were delivered.
+    Trades of the same instant are ordered by their id.
+    """
     return bars.daily_bars(Inputs(spark, folder).read("trade_ticks"))
 
 
 def resample_cumulative_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """What a poll of the exchange would have shown every four hours, built from the trade ticks."""
+    """What a poll of the exchange would have shown every four hours, built from the trade ticks.
+
+    Each row is the day's bar from midnight up to, but not including, ``as_of``. A slot without
+    trades repeats the bar before it.
+    """
     return bars.running_day_bars(Inputs(spark, folder).read("trade_ticks"))
 
 
 def latest_snapshot_per_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Each symbol's last snapshot of each day, and how many different ones the day had."""
+    """Each symbol's last snapshot of each day, and how many different ones the day had.
+
+    It is the best view of how a day ended before its official bar arrives. Nothing is filled in
+    from earlier snapshots.
+    """
     return counted_last_of_day(Inputs(spark, folder).read("raw_intraday"))
 
 
 def snapshot_interval_flows(spark: SparkSession, folder: str) -> DataFrame:
-    """The snapshots' running totals turned back into what was traded in each interval."""
+    """The snapshots' running totals turned back into what was traded in each interval.
+
+    An interval starts at the symbol's previous snapshot of the same day, or at midnight.
+    ``volume_fell`` marks totals that went down, which points at a faulty answer.
+    """
     return flows.interval_flows(Inputs(spark, folder).read("raw_intraday"))
 
 
 def buy_pressure_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    """How lasting each buy-pressure level is within a day, per symbol."""
+    """How lasting each buy-pressure level is within a day, per symbol.
+
+    Counts how often each level is followed by each level, itself included, and gives that as a
+    share of all steps from the first level.
+    """
     return flows.pressure_transitions(Inputs(spark, folder).read("raw_intraday"))
 
 
 def unified_close_series(spark: SparkSession, folder: str) -> DataFrame:
-    """The one price to quote for each symbol and day, and where it comes from."""
+    """The one price to quote for each symbol and day, and where it comes from.
+
+    That is the daily bar's close, else the day's last priced snapshot, else the last price known.
+    So the series has no holes between a symbol's first and last priced day.
+    """
     inputs = Inputs(spark, folder)
     return closes.unified_closes(inputs.read("raw_daily"), inputs.read("raw_intraday"))

@@ -53,6 +53,7 @@ LAYOUT: dict[str, dict[str, str | None]] = {
         "next_day_return_model": None,
         "next_day_range_model": None,
         "day_direction_model": None,
+        "interval_calibration": None,
         "regime_model": None,
         "snapshot_profile": None,
     },

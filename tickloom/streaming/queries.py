@@ -17,42 +17,61 @@ def _streams(spark: SparkSession, folder: str) -> Streams:
 
 
 def stream_ingest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed snapshots, each stored once as soon as both of its answers have landed."""
+    """Typed snapshots, each stored once as soon as both of its answers have landed.
+
+    The answers may come in either order, far apart, and more than once. Unusable ones are set aside
+    and do not stop the stream.
+    """
     streams = _streams(spark, folder)
     landing.ingest_snapshots(streams).awaitTermination()
     return streams.warehouse.read("paired_snapshots")
 
 
 def stream_upsert_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily table with every download merged as it lands; a late older one undoes nothing."""
+    """The daily table with every download merged as it lands; a late older one undoes nothing.
+
+    The rules are those of the batch load, so both end with the same table.
+    """
     streams = _streams(spark, folder)
     landing.upsert_daily_bars(streams, lambda: LOAD_TIME).awaitTermination()
     return streams.warehouse.read("raw_daily").drop("fetch_id")
 
 
 def stream_dedupe_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """The snapshots without their redeliveries, however long after the original those come."""
+    """The snapshots without their redeliveries, however long after the original those come.
+
+    Only an equal symbol and fetch time is a repeat; a retry in the same hour is kept.
+    """
     streams = _streams(spark, folder)
     snapshots.dedupe_snapshots(streams).awaitTermination()
     return streams.warehouse.read("unique_snapshots")
 
 
 def stream_intraday_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The intraday fact, extended as snapshots arrive rather than rebuilt."""
+    """The intraday fact, extended as snapshots arrive rather than rebuilt.
+
+    It applies the batch model unchanged, so repeated input stays repeated and nothing is too late.
+    """
     streams = _streams(spark, folder)
     snapshots.enrich_snapshots(streams).awaitTermination()
     return streams.read_files("intraday_fact")
 
 
 def stream_latest_snapshot_per_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Each symbol's newest snapshot of every day, in whatever order they arrive."""
+    """Each symbol's newest snapshot of every day, in whatever order they arrive.
+
+    It gives a dashboard the current price and buy pressure without waiting for a build.
+    """
     streams = _streams(spark, folder)
     snapshots.track_latest_snapshots(streams).awaitTermination()
     return streams.warehouse.read("latest_snapshots")
 
 
 def stream_forecast_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Every snapshot scored against its day's forecast, to watch the error form during the day."""
+    """Every snapshot scored against its day's forecast, to watch the error form during the day.
+
+    The errors and directions are those of the forecast table, which keeps only the day's last.
+    """
     streams = _streams(spark, folder)
     snapshots.publish_standing_forecasts(streams.inputs, streams.warehouse)
     snapshots.validate_forecasts(streams).awaitTermination()
@@ -60,21 +79,33 @@ def stream_forecast_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_pressure_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """A signal for each change of a symbol's buy-pressure level."""
+    """A signal for each change of a symbol's buy-pressure level.
+
+    Snapshots are compared in the order of their fetch times. A late one takes its place in that
+    order, which may add, alter or withdraw signals.
+    """
     streams = _streams(spark, folder)
     signals.track_pressure_changes(streams).awaitTermination()
     return streams.warehouse.read("pressure_changes")
 
 
 def stream_feed_outages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every silence of a symbol's snapshot feed that outlasted the freshness limits."""
+    """Every silence of a symbol's snapshot feed that outlasted the freshness limits.
+
+    More than 12 hours between two snapshots is a warning, and more than 24 an error. A late
+    snapshot shortens, splits or withdraws the silence that it falls into.
+    """
     streams = _streams(spark, folder)
     signals.track_feed_outages(streams).awaitTermination()
     return streams.warehouse.read("feed_outages")
 
 
 def stream_four_hour_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Four-hour bars of the ticks that were received in time."""
+    """Four-hour bars of the ticks that were received in time.
+
+    A tick is in time until four hours after the end of the slot in which it was traded. Later ones
+    go to ``late_ticks``.
+    """
     streams = _streams(spark, folder)
     bars.build_bars(streams, corrections=False).awaitTermination()
     return streams.warehouse.read("four_hour_bars").select(
@@ -83,7 +114,10 @@ def stream_four_hour_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_late_tick_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """The complete bar of every slot that got a late tick, and how much came late."""
+    """The complete bar of every slot that got a late tick, and how much came late.
+
+    Consumers of the punctual bars can replace a bar with its corrected one.
+    """
     streams = _streams(spark, folder)
     bars.build_bars(streams).awaitTermination()
     return streams.warehouse.read("corrected_bars").select(
@@ -92,7 +126,11 @@ def stream_late_tick_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_closed_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """The four-hour bars that the watermark has passed, each emitted once and never revised."""
+    """The four-hour bars that the watermark has passed, each emitted once and never revised.
+
+    The newest slots are still open and so are absent. Unlike the other streams, this one depends on
+    the order of arrival: it leaves out a tick whose bar has been emitted.
+    """
     streams = _streams(spark, folder)
     bars.emit_closed_bars(streams).awaitTermination()
     return streams.read_files("closed_bars")
