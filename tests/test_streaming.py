@@ -136,6 +136,31 @@ def test_late_snapshots_split_and_withdraw_an_outage_without_touching_earlier_da
     assert files_of_first_day() == files
 
 
+def test_late_snapshots_alter_distant_signals_without_touching_the_days_between(
+    spark, inputs, tmp_path
+):
+    warehouse = Warehouse(spark, str(tmp_path / "by_day"), grain="day")
+
+    def deliver(*ratios: tuple[str, int, float]) -> None:
+        rows = [
+            {"symbol": symbol, "fetched_at": at(f"2024-05-{number:02}"), "taker_buy_ratio": ratio}
+            for symbol, number, ratio in ratios
+        ]
+        land(inputs.folder, "raw_intraday", rows)
+        signals.track_pressure_changes(Streams(inputs, warehouse)).awaitTermination()
+        stored = warehouse.read("pressure_changes")
+        assert_matches_sql(stored, statement("pressure_changes"), inputs.folder)
+
+    def files_between() -> list[str]:
+        return warehouse.table("pressure_changes_links").read({day("2024-05-10")}).inputFiles()
+
+    deliver(("A", 2, 0.1), ("A", 20, 0.1), ("A", 25, 0.9), ("B", 4, 0.1), ("C", 10, 0.1))
+    files = files_between()
+    deliver(("A", 3, 0.9), ("A", 30, 0.9))
+    deliver(("A", 1, 0.9), ("A", 4, 0.5), ("A", 5, 0.1), ("B", 3, 0.9), ("A", 22, 0.9))
+    assert files_between() == files
+
+
 def tick(tick_id: int, traded: str, received: str | None = None) -> dict:
     times = {
         "traded_at": at(f"2024-03-10 {traded}"),

@@ -71,6 +71,8 @@ class History:
             changes = next_changes(
                 self.table.read(), current, self.key, self.updated_at, run_at, self.close_missing
             )
+            # Few rows change, so each task of the join would otherwise write a tiny file.
+            changes = changes.hint("rebalance")
         else:
             changes = first_changes(current, self.updated_at, run_at)
         self.table.append(changes, {"last_run": as_utc(run_at).isoformat()})

@@ -165,8 +165,8 @@ class Table:
         return self._scan(written, rows.schema)
 
     def compact(self) -> None:
-        """Rewrite the periods that several appends have scattered over folders; no row changes."""
-        folder_counts = Counter(map(_period_of, self._current.folders))
+        """Rewrite the days or months that appends have scattered over folders; no row changes."""
+        folder_counts = Counter(filter(None, map(_period_of, self._current.folders)))
         if scattered := {period for period, count in folder_counts.items() if count > 1}:
             self.replace_periods(self.read(scattered), scattered)
 

@@ -7,7 +7,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.runtime import cached
 from tickloom.sinks.table import Table
 
 # The keys of a landed line -> (column, type).
@@ -27,7 +26,8 @@ def read_bar_files(
 ) -> DataFrame:
     """The complete bars dated ``start <= day < end``; folders of other months are not opened.
 
-    Lines that cannot be read replace the content of ``unreadable``, with the file they are from.
+    Lines that cannot be read replace the content of ``unreadable``, each with the ``file`` that it
+    is from and whatever values could be made out.
     """
     fields = ", ".join(f"{key} {kind}" for key, (_, kind) in LINE_LAYOUT.items())
     last_day = end - timedelta(days=1)
@@ -38,9 +38,7 @@ def read_bar_files(
         .where(F.col("month").between(f"{start:%Y-%m}", f"{last_day:%Y-%m}"))
         .withColumn("file", F.col("_metadata.file_path"))
     )
-    # Spark only reports the broken lines of a scan that also parses the other fields.
-    with cached(lines):
-        unreadable.replace(lines.where(F.col("line").isNotNull()).select("file", "line"))
+    unreadable.replace(lines.where(F.col("line").isNotNull()))
     return (
         lines.where(F.col("line").isNull() & F.col("Date").between(start, last_day))
         .select(*(F.col(key).alias(column) for key, (column, _) in LINE_LAYOUT.items()))

@@ -1,9 +1,9 @@
 """Signals that depend on a symbol's consecutive snapshots, kept right when one arrives late.
 
 A links table holds every snapshot together with its predecessor, and one undated link per symbol
-whose predecessor is the newest snapshot. A batch can only change links from its earliest period
-on, and those links name every snapshot needed to work them out again. So an orderly batch reads
-and rewrites one period, and a late one as many periods as it is late.
+whose predecessor is the newest snapshot. A new snapshot changes only the link that follows it, and
+that link names its predecessor. So an orderly batch rewrites one period, and a late snapshot its
+own period and that of its successor, however late it is.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,29 +20,45 @@ from tickloom.functions.market import buy_pressure
 from tickloom.models.intraday import distinct_snapshots, newest_snapshots, timed_snapshots
 from tickloom.operators.neighbours import with_previous
 from tickloom.quality.freshness import FRESHNESS_LIMITS
+from tickloom.runtime import stack
 from tickloom.sinks.table import Period, Table
 from tickloom.sources.schemas import SNAPSHOT_KEY
 from tickloom.streaming.runner import Streams
 
 
-def _relink(links: Table, batch: DataFrame) -> set[Period]:
-    """Give the batch's snapshots their place in the links; returns the rewritten dated periods."""
+def _affected_periods(links: Table, batch: DataFrame) -> set[Period]:
+    """The periods of the batch, and after each the next one in which the same symbol has links."""
     arrived = links.periods_of(batch)
     earliest = min(arrived, default=date.max)
-    periods = arrived | {period for period in links.periods() if period and period >= earliest}
+    later = {period for period in links.periods() - arrived if period and period > earliest}
+    if not later:
+        return arrived
+    before = F.lag("period").over(Window.partitionBy("symbol").orderBy("period"))
+    successors = (
+        batch.unionByName(links.read(later).drop("previous"))
+        .groupBy("symbol", links.period().alias("period"))
+        .agg(F.min("fetched_at").alias("fetched_at"))
+        .withColumn("follows_an_arrival", before.isin(arrived))
+        .where("follows_an_arrival")
+    )
+    return arrived | links.periods_of(successors)
+
+
+def _relink(links: Table, batch: DataFrame, periods: set[Period]) -> None:
+    """Work out the links of some periods anew, with the batch's snapshots in their places."""
     values = [name for name in batch.columns if name not in SNAPSHOT_KEY]
-    points = batch
+    snapshots = batch
     if links.exists():
-        points = batch.unionByName(links.read(periods | {None}).select("symbol", "previous.*"))
-    linked = with_previous(distinct_snapshots(points), ["symbol"], "fetched_at", values)
-    open_ends = newest_snapshots(points, ["symbol"]).select(
+        stored = links.read(periods | {None})
+        snapshots = stack([batch, stored.drop("previous"), stored.select("symbol", "previous.*")])
+    linked = with_previous(distinct_snapshots(snapshots), ["symbol"], "fetched_at", values)
+    open_ends = newest_snapshots(snapshots, ["symbol"]).select(
         "symbol", F.struct("fetched_at", *values).alias("previous")
     )
     links.replace_periods(
-        linked.where(links.period() >= earliest).unionByName(open_ends, allowMissingColumns=True),
+        linked.where(links.period().isin(periods)).unionByName(open_ends, allowMissingColumns=True),
         periods | {None},
     )
-    return periods
 
 
 def _track_signals(
@@ -50,7 +66,8 @@ def _track_signals(
 ) -> StreamingQuery:
     def handle(batch: DataFrame) -> None:
         links, signals = streams.warehouse.aligned_tables(f"{name}_links", name)
-        periods = _relink(links, batch)
+        periods = _affected_periods(links, batch)
+        _relink(links, batch, periods)
         linked = links.read(periods).where("previous IS NOT NULL")
         signals.replace_periods(signals_of(linked), periods)
 
