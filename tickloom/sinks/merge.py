@@ -19,19 +19,19 @@ from tickloom.sinks.table import Period, Table
 def new_rows(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One copy of each row whose key a dated table lacks.
 
-    Rows of one key must be copies. So a known key can only be stored within the time span of the
-    incoming rows, and nothing outside of it is read.
+    Rows of one key must be copies, and must have a time. So in each period a known key can only
+    be stored within the time span of the incoming rows, and nothing outside of it is read.
     """
     distinct = drop_copies(rows, key)
     if not table.exists():
         return distinct
-    time = F.col(table.dated_by)
+    time = table.dated_by
     bounds = (F.min(time).cast("string"), F.max(time).cast("string"))
     spans = rows.groupBy(table.period()).agg(*bounds).collect()
     if not spans:
         return distinct
-    periods, firsts, lasts = zip(*spans, strict=True)
-    known = table.read(set(periods)).where(time.between(min(firsts), max(lasts)))
+    in_a_span = " OR ".join(f"`{time}` BETWEEN '{first}' AND '{last}'" for _, first, last in spans)
+    known = table.read({period for period, _, _ in spans}).where(in_a_span)
     return distinct.join(known.select(*key), list(key), "left_anti").select(*rows.columns)
 
 
