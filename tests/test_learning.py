@@ -190,7 +190,7 @@ def test_regimes_of_a_constant_mood_of_equal_days_and_of_no_days(spark, odd_fold
         assert set(values(assigned, "regime")) == expected
 
 
-def test_anomalies_are_judged_per_symbol_and_hour(spark):
+def test_anomalies_are_judged_per_symbol_and_hour_and_new_symbols_by_the_market(spark):
     def snapshot(symbol: str, number: int, hour: int, **changes) -> dict:
         wobble = 1 + number % 5 / 20
         return {
@@ -212,6 +212,9 @@ def test_anomalies_are_judged_per_symbol_and_hour(spark):
         snapshot("A", 42, 4, trades=1, taker_buy_ratio=0.99),
         snapshot("A", 43, 4, open_price=0.0, trades=0, taker_buy_ratio=None),
         snapshot("NEW", 44, 4, high_price=900.0),
+        snapshot("UNSEEN", 45, 4, taker_buy_ratio=0.01),
+        snapshot("UNSEEN", 46, 4),
+        snapshot("A", 47, 9, high_price=900.0),
     ]
     snapshots = frame(spark, "raw_intraday", *usual, *fresh, *fresh)
     scored = anomalies.score_anomalies(snapshots, profile)
@@ -219,7 +222,21 @@ def test_anomalies_are_judged_per_symbol_and_hour(spark):
     normal = (False, "")
     assert verdicts[: len(usual)] == [normal] * len(usual)
     flagged = [(True, "volatility"), (True, "trade_size,buy_pressure")]
-    assert verdicts[len(usual) :] == [normal, *flagged, normal, normal]
+    by_market = [(True, "volatility"), (True, "buy_pressure"), normal]
+    assert verdicts[len(usual) :] == [normal, *flagged, normal, *by_market, normal]
+
+
+def test_a_symbol_with_a_long_history_is_judged_by_its_own_habits(spark):
+    def snapshot(symbol: str, number: int, ratio: float) -> dict:
+        moment = at("2023-01-01") + timedelta(days=number)
+        return {"symbol": symbol, "fetched_at": moment, "taker_buy_ratio": ratio + number % 5 / 100}
+
+    habits = {"A": 0.5, "B": 0.5, "C": 0.5, "D": 0.5, "BOUGHT": 0.9}
+    past = [snapshot(symbol, n, ratio) for symbol, ratio in habits.items() for n in range(200)]
+    profile = anomalies.learn_profile(frame(spark, "raw_intraday", *past))
+    fresh = frame(spark, "raw_intraday", snapshot("A", 302, 0.9), snapshot("BOUGHT", 302, 0.9))
+    scored = anomalies.score_anomalies(fresh, profile)
+    assert values(scored, "symbol", "is_anomaly") == [("A", True), ("BOUGHT", False)]
 
 
 @pytest.mark.parametrize(

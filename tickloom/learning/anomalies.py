@@ -1,11 +1,15 @@
 """Flagging snapshots that are unusual for their symbol at that time of day.
 
 A snapshot's figures build up from midnight, so what is usual depends on the hour. It is described
-by medians and quartiles, which the anomalies being looked for do not shift.
+by medians and quartiles, which the anomalies being looked for do not shift. Most symbols are too
+young for those to be reliable. So a symbol's own profile is blended with the whole market's for
+that hour, and takes over as its snapshots accumulate.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +17,31 @@ from tickloom.functions.numeric import is_true
 from tickloom.models.intraday import distinct_snapshots, intraday_fact
 from tickloom.sources.schemas import SNAPSHOT_KEY
 
-MIN_SNAPSHOTS = 10
 ANOMALY_SCORE = 4.0
 
-# Measure -> (its column in the intraday fact, the scale on which it is about normal, the least
-# spread assumed on that scale, so that a symbol that never varies is not flagged for a trifle).
+# The market's profile weighs as much as this many of a symbol's own snapshots.
+MARKET_WEIGHT = 10
+
+
+class Measure(NamedTuple):
+    """A column of the intraday fact, and SQL for the scale on which it is about normal.
+
+    ``least_spread`` on that scale keeps a symbol that never varies from being flagged for a trifle.
+    """
+
+    column: str
+    scaled: str
+    least_spread: float
+
+
 MEASURES = {
-    "volatility": ("volatility_pct", "asinh(10 * volatility_pct)", 0.1),
-    "trade_size": ("avg_trade_size", "asinh(avg_trade_size)", 0.1),
-    "buy_pressure": ("taker_buy_ratio", "taker_buy_ratio", 0.01),
+    "volatility": Measure("volatility_pct", "asinh(volatility_pct)", 0.25),
+    "trade_size": Measure("avg_trade_size", "asinh(avg_trade_size)", 0.1),
+    "buy_pressure": Measure("taker_buy_ratio", "taker_buy_ratio", 0.01),
 }
 
 _PROFILE_KEY = ["symbol", "fetch_hour"]
+_COLUMNS = [measure.column for measure in MEASURES.values()]
 
 # The quartiles of a normal distribution lie this many standard deviations apart.
 _QUARTILE_SPAN = 1.349
@@ -32,57 +49,67 @@ _QUARTILE_ACCURACY = 200
 
 
 def _measured(snapshots: DataFrame) -> DataFrame:
-    columns = [column for column, _, _ in MEASURES.values()]
     facts = intraday_fact(distinct_snapshots(snapshots))
-    return facts.select(*SNAPSHOT_KEY, F.hour("fetched_at").alias("fetch_hour"), *columns)
+    return facts.select(*SNAPSHOT_KEY, F.hour("fetched_at").alias("fetch_hour"), *_COLUMNS)
 
 
-def learn_profile(snapshots: DataFrame, min_snapshots: int = MIN_SNAPSHOTS) -> DataFrame:
-    """Per symbol and hour with enough snapshots: the ``centre`` and ``spread`` of each measure."""
+def learn_profile(snapshots: DataFrame) -> DataFrame:
+    """Per symbol and hour: the ``count``, ``centre`` and ``spread`` of each measure.
 
-    def usual(scaled: Column, least_spread: float) -> Column:
-        count = F.count(scaled)
+    The rows without a symbol describe the whole market.
+    """
+
+    def usual(scaled: Column) -> Column:
         quartiles = F.percentile_approx(scaled, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
-        spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN, F.lit(least_spread))
-        # The quartiles of a few values often lie too close, which would raise false alarms.
-        cautious = spread * (1 + F.try_divide(F.lit(2), F.sqrt(count)))
-        described = F.struct(quartiles[1].alias("centre"), cautious.alias("spread"))
-        return F.when(count >= min_snapshots, described)
-
-    descriptions = [
-        usual(F.expr(scaled), least_spread).alias(name)
-        for name, (_, scaled, least_spread) in MEASURES.items()
-    ]
+        return F.struct(
+            F.count(scaled).alias("count"),
+            quartiles[1].alias("centre"),
+            ((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN).alias("spread"),
+        )
+
     return (
         _measured(snapshots)
-        .groupBy(*_PROFILE_KEY)
-        .agg(F.count("*").alias("snapshots"), *descriptions)
-        .where(F.col("snapshots") >= min_snapshots)
+        .groupingSets([_PROFILE_KEY, ["fetch_hour"]], *_PROFILE_KEY)
+        .agg(*(usual(F.expr(measure.scaled)).alias(name) for name, measure in MEASURES.items()))
     )
 
 
+def _score(name: str) -> Column:
+    """How many spreads a measure lies above its centre, in the blend of both profiles."""
+    measure, own, market = MEASURES[name], F.col(f"own.{name}"), F.col(f"market.{name}")
+    own_share = own["count"] / (own["count"] + MARKET_WEIGHT)
+
+    def blended(field: str) -> Column:
+        return market[field] + F.zeroifnull(own_share * (own[field] - market[field]))
+
+    spread = F.greatest(blended("spread"), F.lit(measure.least_spread))
+    return (F.expr(measure.scaled) - blended("centre")) / spread
+
+
 def score_anomalies(
     snapshots: DataFrame, profile: DataFrame, threshold: float = ANOMALY_SCORE
 ) -> DataFrame:
-    """Every snapshot with how many spreads each measure lies from usual; null without a profile.
+    """Every distinct snapshot with a signed score for each measure that it has.
 
     ``anomaly_score`` is the largest of them in size, and ``unusual`` names the measures beyond
-    the threshold.
+    the threshold. An hour in which no symbol was ever polled has null scores.
     """
-    scores = {
-        f"{name}_score": (F.expr(scaled) - F.col(f"{name}.centre")) / F.col(f"{name}.spread")
-        for name, (_, scaled, _) in MEASURES.items()
-    }
+    described = F.struct(*MEASURES)
+    own = profile.where("symbol IS NOT NULL").select(*_PROFILE_KEY, described.alias("own"))
+    market = profile.where("symbol IS NULL").select("fetch_hour", described.alias("market"))
+    scores = {f"{name}_score": _score(name) for name in MEASURES}
     largest = F.greatest(*map(F.abs, scores))
     unusual = [F.when(F.abs(f"{name}_score") > threshold, name) for name in MEASURES]
     return (
         _measured(snapshots)
-        .join(profile, _PROFILE_KEY, "left")
+        .join(own, _PROFILE_KEY, "left")
+        # The market has one row per hour of the day.
+        .join(F.broadcast(market), "fetch_hour", "left")
         .withColumns(scores)
         .select(
             *SNAPSHOT_KEY,
             "fetch_hour",
-            *(column for column, _, _ in MEASURES.values()),
+            *_COLUMNS,
             *scores,
             largest.alias("anomaly_score"),
             is_true(largest > threshold).alias("is_anomaly"),

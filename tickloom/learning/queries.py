@@ -74,6 +74,6 @@ def learn_snapshot_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Every snapshot scored against what is usual for its symbol and hour, outliers flagged.
 
     Volatility, trade size and buy pressure each get a robust z-score, and one beyond 4 makes an
-    anomaly. An hour with fewer than ten snapshots has no profile, and null scores.
+    anomaly. A symbol with little history is judged mostly by what is usual in the whole market.
     """
     return jobs.snapshot_anomalies(_models(spark, folder), Warehouse.scratch(spark))
