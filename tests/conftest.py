@@ -14,6 +14,9 @@ from tickloom.sinks.files import Files
 from tickloom.sinks.warehouse import Warehouse
 from tickloom.sources.inputs import Inputs
 
+# The jobs are tiny, so the JVM's optimising compiler would cost more time than it gains.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
@@ -24,6 +27,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
         .getOrCreate()

@@ -51,6 +51,7 @@ def test_the_run_time_is_taken_as_utc(built):
         ("learn next-day-range --cutoff 2024-12-01", 0),
         ("learn regimes --stored", 1),
         ("stream validation --files-per-batch 1", 0),
+        ("publish-forecasts", 0),
         ("report daily-gaps --days 3", 1),
         ("failing-rows raw_daily unique volume", 1),
         ("quarantine", 0),

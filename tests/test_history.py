@@ -61,15 +61,16 @@ def history(spark, tmp_path) -> History:
     return History(Table(spark, str(tmp_path / "history")), ["day"], "updated_at")
 
 
-def record(history: History, *runs: int) -> None:
+def record(history: History, *runs: int, by_day: str | None = None) -> None:
     for run in runs:
-        history.record(small_table(history.table.spark, rows_of(run), LAYOUT), hour(run))
+        history.record(small_table(history.table.spark, rows_of(run), LAYOUT), hour(run), by_day)
 
 
-def test_runs_applied_one_by_one_follow_the_rules_and_rewrite_nothing(history):
+@pytest.mark.parametrize("by_day", [None, "day"])
+def test_runs_applied_one_by_one_follow_the_rules_and_rewrite_nothing(history, by_day):
     record(history, 10)
     first_files = set(history.table.read().inputFiles())
-    record(history, *STORY)
+    record(history, *STORY, by_day=by_day)
     assert tracked_versions(history.versions()) == VERSIONS
     assert first_files < set(history.table.read().inputFiles())
     assert history.table.read().where(F.col("day") == STEADY_DAY).count() == 1

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 
 from tests.support import assert_matches_sql, values
 from tickloom.errors import MissingTableError
 from tickloom.history.store import TRACKED, History
+from tickloom.ingest.purges import purge_snapshots
 from tickloom.moments import BUILD_TIME, LOAD_TIME, REBUILD_TIME
-from tickloom.plans.build import build
-from tickloom.plans.full_run import run_all
+from tickloom.plans.build import build, materialize
+from tickloom.plans.full_run import record_histories, run_all
 from tickloom.plans.gate import publish_sound_symbols
 from tickloom.plans.refresh import refresh_forecast
 from tickloom.sources.inputs import Inputs
@@ -54,13 +57,35 @@ def test_a_run_that_is_stopped_at_each_stage_ends_like_an_undisturbed_one(
     assert_matches_sql(warehouse.read("forecast"), statement("forecast_after_loads"), folder)
     fetch_ids = values(warehouse.read("raw_intraday").where("fetch_id IS NOT NULL"), "fetch_id")
     assert len(fetch_ids) == len(set(fetch_ids)) > 0
-    for model, (_, _, key) in TRACKED.items():
-        keys = warehouse.read(model).select(*key).distinct()
-        assert values(History.of(warehouse, model).versions(), *key) == values(keys)
+    for model, tracking in TRACKED.items():
+        keys = warehouse.read(model).select(*tracking.key).distinct()
+        assert values(History.of(warehouse, model).versions(), *tracking.key) == values(keys)
     results = ("source_tests", "model_tests", "source_freshness")
     assert [warehouse.read(name).count() for name in results] == [11, 22, 3]
 
 
+def test_a_second_night_closes_purged_snapshots_and_renews_only_unvalidated_forecasts(
+    odd_inputs, warehouse
+):
+    next_night = REBUILD_TIME + timedelta(days=1)
+    materialize(odd_inputs, warehouse, REBUILD_TIME)
+    record_histories(warehouse, REBUILD_TIME)
+    materialize(odd_inputs, warehouse, next_night, ["forecast"])
+    receipts = purge_snapshots(odd_inputs, warehouse, next_night)
+    materialize(warehouse, warehouse, next_night, ["intraday_fact"])
+    record_histories(warehouse, next_night)
+
+    def closed(model: str) -> list:
+        versions = History.of(warehouse, model).versions()
+        return values(versions.where("valid_to IS NOT NULL"), *TRACKED[model].key)
+
+    purged = receipts.where("outcome = 'deleted'").select("symbol", "fetched_at").distinct()
+    unvalidated = warehouse.read("forecast").where("actual_fetched_at IS NULL")
+    assert closed("daily_fact") == []
+    assert closed("intraday_fact") == values(purged) != []
+    assert closed("forecast") == values(unvalidated, "symbol", "prediction_date") != []
+
+
 def test_a_run_without_any_input_builds_empty_tables(inputs, warehouse):
     summary = run_all(inputs, warehouse, LOAD_TIME, REBUILD_TIME).summary()
     assert set(values(summary, "row_count", "first_date", "failed_tests")) == {(0, None, 0)}

@@ -80,6 +80,12 @@ def test_rows_of_another_layout_are_refused(open_table, rows):
         open_table().append(rows().withColumn("value", F.lit("text")))
 
 
+def test_an_added_column_is_null_in_the_earlier_rows(open_table, rows):
+    open_table().append(rows((1, MAY_1, 0)))
+    open_table().append(rows((2, MAY_1, 0)).withColumn("remark", F.lit("new")))
+    assert values(open_table().read(), "id", "remark") == [(1, None), (2, "new")]
+
+
 def test_appends_can_be_followed_across_a_compaction(open_table, rows):
     for number in range(5):
         assert open_table().version == number

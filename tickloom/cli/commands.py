@@ -218,12 +218,17 @@ def learn(context: Context) -> DataFrame:
     return PREDICTORS[options.name](models, warehouse, cutoff, retrain=not options.stored)
 
 
+def publish_forecasts(context: Context) -> None:
+    """Renew the forecasts that the validation stream scores against, also while it runs."""
+    snapshots.publish_standing_forecasts(context.tables, context.warehouse)
+
+
 def stream(context: Context) -> None:
     """Run a stream over the landed files, once or for good."""
     options = context.options
     inputs = Inputs(context.spark, options.inputs, options.files_per_batch)
-    if options.name == "validation":
-        snapshots.publish_standing_forecasts(context.tables, context.warehouse)
+    if options.name == "validation" and not context.warehouse.has("standing_forecasts"):
+        publish_forecasts(context)
     STREAMS[options.name](Streams(inputs, context.warehouse, options.every)).awaitTermination()
 
 

@@ -88,6 +88,7 @@ def _parser() -> ArgumentParser:
     option("--cutoff", type=date.fromisoformat, help="train before this day, score from it on")
     option("--stored", action="store_true", help="score with the stored model")
 
+    add("publish-forecasts", commands.publish_forecasts)
     option = add("stream", commands.stream)
     option("name", choices=commands.STREAMS)
     option("--every", help="keep running at this interval, such as '1 minute'")

@@ -5,10 +5,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.errors import DataQualityError
 from tickloom.functions.clock import as_utc
@@ -21,16 +22,21 @@ log = logging.getLogger(__name__)
 
 
 class Tracking(NamedTuple):
-    """The table that stores a model's changes, the view that shows its versions, and its key."""
+    """The table that stores a model's changes, the view that shows its versions, and its key.
+
+    ``by_day`` is passed to :meth:`History.record`. The forecast has none, because every row
+    without a snapshot changes with every build.
+    """
 
     table: str
     view: str
     key: tuple[str, ...]
+    by_day: str | None = None
 
 
 TRACKED = {
-    "daily_fact": Tracking("daily_changes", "daily_history", DAILY_KEY),
-    "intraday_fact": Tracking("intraday_changes", "intraday_history", SNAPSHOT_KEY),
+    "daily_fact": Tracking("daily_changes", "daily_history", DAILY_KEY, "trade_date"),
+    "intraday_fact": Tracking("intraday_changes", "intraday_history", SNAPSHOT_KEY, "fetched_at"),
     "forecast": Tracking("forecast_changes", "forecast_history", FORECAST_KEY),
 }
 
@@ -62,17 +68,18 @@ class History:
         last_run = self.table.notes.get("last_run")
         return last_run is not None and as_utc(run_at) <= datetime.fromisoformat(last_run)
 
-    def record(self, current: DataFrame, run_at: datetime) -> None:
-        """Apply one run, which holds each key once. The first run creates the history."""
+    def record(self, current: DataFrame, run_at: datetime, by_day: str | None = None) -> None:
+        """Apply one run, which holds each key once. The first run creates the history.
+
+        ``by_day`` may name a date or time column of the key. A first pass over just the keys and
+        update times then finds the days that change, and only their values are read and shuffled.
+        That pays for a stored table of which few days change.
+        """
         if self.has_seen(run_at):
             log.info("%s already covers the run of %s", self.table.path, run_at)
             return
         if self.table.exists():
-            changes = next_changes(
-                self.table.read(), current, self.key, self.updated_at, run_at, self.close_missing
-            )
-            # Few rows change, so each task of the join would otherwise write a tiny file.
-            changes = changes.hint("rebalance")
+            changes = self._changes(current, run_at, by_day)
         else:
             changes = first_changes(current, self.updated_at, run_at)
         self.table.append(changes, {"last_run": as_utc(run_at).isoformat()})
@@ -87,3 +94,17 @@ class History:
         """Raise if a key has overlapping versions or was opened twice."""
         if fault := version_faults(self.versions(), self.key).first():
             raise DataQualityError(f"{self.table.path} is not a sound history: {fault}")
+
+    def _changes(self, current: DataFrame, run_at: datetime, by_day: str | None) -> DataFrame:
+        def among(keys: Column) -> DataFrame:
+            earlier, now = self.table.read().where(keys), current.where(keys)
+            return next_changes(earlier, now, self.key, self.updated_at, run_at, self.close_missing)
+
+        changes = among(F.lit(True))
+        if by_day:
+            day = F.col(by_day).cast("date")
+            days = [changed for (changed,) in changes.select(day).distinct().collect()]
+            # The bound adds nothing to the list, but it is what Parquet can skip files by.
+            changes = among(day.isin(days) & (F.col(by_day) >= min(days, default=date.max)))
+        # Few rows change, so each task of the join would otherwise write a tiny file.
+        return changes.hint("rebalance")

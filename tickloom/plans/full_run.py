@@ -53,7 +53,7 @@ def record_histories(
     def record(model: str) -> None:
         rows = warehouse.read(model)
         current = distinct_snapshots(rows) if model == "intraday_fact" else rows
-        History.of(warehouse, model).record(current, run_at)
+        History.of(warehouse, model).record(current, run_at, TRACKED[model].by_day)
 
     side_by_side(warehouse.spark, *(partial(record, model) for model in models))
 

@@ -191,18 +191,22 @@ class Table:
         return _Version(**json.loads(self._files.read_text(name)))
 
     def _following(self, given: StructType, notes: dict | None) -> _Version:
-        """The next version, before any folder changes. The given schema must fit the table's."""
-        schema = self._current.schema or given.toNullable().jsonValue()
+        """The next version, before any folder changes.
+
+        The given schema must hold all columns of the table. It may add some, which the rows that
+        are already stored then read as null.
+        """
+        stored = StructType.fromJson(self._current.schema) if self.exists() else StructType()
         offered = {column.simpleString() for column in given}
-        needed = {column.simpleString() for column in StructType.fromJson(schema)}
-        if offered != needed:
-            raise TableConflictError(
-                f"rows do not fit {self.path}: missing {sorted(needed - offered)}, "
-                f"unexpected {sorted(offered - needed)}"
-            )
-        notes = self.notes | (notes or {})
+        if missing := {column.simpleString() for column in stored} - offered:
+            raise TableConflictError(f"rows for {self.path} lack {sorted(missing)}")
+        added = [column for column in given.toNullable() if column.name not in stored.names]
         return replace(
-            self._current, number=self.version + 1, schema=schema, appended=[], notes=notes
+            self._current,
+            number=self.version + 1,
+            schema=StructType([*stored, *added]).jsonValue(),
+            appended=[],
+            notes=self.notes | (notes or {}),
         )
 
     def _publish(self, version: _Version) -> None:
