@@ -21,15 +21,15 @@ def _status(bad_rows: Column) -> Column:
 
 def _verdicts(raw: TableSource, bad_bars: DataFrame, bad_snapshots: DataFrame) -> DataFrame:
     """Per symbol: its bad rows in both price feeds, and which of its tables may be published."""
-    # Every row adds 0 to its feed's count and every bad row more, so null means "no rows at all".
+    # A symbol's sum is null for a feed in which it has no row, and 0 if it has only good ones.
     tallies = stack(
-        rows.selectExpr("symbol", f"{bars} AS bars", f"{snapshots} AS snapshots")
-        for rows, bars, snapshots in (
-            (raw.read("raw_daily"), "0", "NULL"),
-            (bad_bars, "1", "NULL"),
-            (raw.read("raw_intraday"), "NULL", "0"),
-            (bad_snapshots, "NULL", "copies"),
-        )
+        [
+            raw.read("raw_daily").selectExpr("symbol", "0 AS bars"),
+            bad_bars.selectExpr("symbol", "1 AS bars"),
+            raw.read("raw_intraday").selectExpr("symbol", "0 AS snapshots"),
+            bad_snapshots.selectExpr("symbol", "copies AS snapshots"),
+        ],
+        fill_missing=True,
     )
     bars, snapshots = F.sum("bars"), F.sum("snapshots")
     return tallies.groupBy("symbol").agg(

@@ -30,8 +30,7 @@ def daily_gaps(raw_daily: DataFrame) -> DataFrame:
 
 def snapshot_schedule(snapshots: DataFrame) -> DataFrame:
     """Per symbol and day, from its first snapshot to its last: how well the schedule was kept."""
-    hour = F.hour("fetched_at")
-    on_schedule = hour.isin(*SCHEDULED_HOURS)
+    on_schedule = F.hour("fetched_at").isin(*SCHEDULED_HOURS)
     # A day's filled hours are kept as the bits of one number, which is cheap to aggregate.
     hour_bit = F.when(on_schedule, F.expr("shiftleft(1, hour(fetched_at))")).otherwise(0)
     totals = {

@@ -62,9 +62,9 @@ def small_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def stack(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more DataFrames with the same columns."""
-    return reduce(DataFrame.unionByName, parts)
+def stack(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of one or more DataFrames. ``fill_missing`` makes null what one of them lacks."""
+    return reduce(lambda rows, more: rows.unionByName(more, fill_missing), parts)
 
 
 @contextmanager

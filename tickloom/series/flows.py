@@ -11,6 +11,9 @@ from tickloom.models.intraday import distinct_snapshots
 from tickloom.operators.neighbours import with_previous
 from tickloom.sources.schemas import SNAPSHOT_KEY
 
+# A series here spans only a day, so its buckets can be short enough to split even a burst of polls.
+_BUCKET_SECONDS = 60
+
 
 def _fetch_date() -> Column:
     return F.col("fetched_at").cast("date")
@@ -18,7 +21,7 @@ def _fetch_date() -> Column:
 
 def _with_previous_of_day(snapshots: DataFrame, *columns: str) -> DataFrame:
     rows = distinct_snapshots(snapshots).select(*SNAPSHOT_KEY, *columns)
-    return with_previous(rows, ["symbol", _fetch_date()], "fetched_at", columns)
+    return with_previous(rows, ["symbol", _fetch_date()], "fetched_at", columns, _BUCKET_SECONDS)
 
 
 def interval_flows(snapshots: DataFrame) -> DataFrame:
@@ -27,12 +30,12 @@ def interval_flows(snapshots: DataFrame) -> DataFrame:
     A snapshot's totals run from midnight, so they should never fall; ``volume_fell`` marks those
     that do.
     """
+    previous = F.col("previous")
+    is_first = previous.isNull()
 
     def gain(total: str) -> Column:
         return F.col(total) - F.when(is_first, 0).otherwise(previous[total])
 
-    previous = F.col("previous")
-    is_first = previous.isNull()
     volume, taker_volume = gain("volume_base"), gain("taker_buy_volume")
     start = F.coalesce(previous["fetched_at"], _fetch_date().cast("timestamp_ntz"))
     start_price = F.when(is_first, F.col("open_price")).otherwise(previous["close_price"])

@@ -37,6 +37,9 @@ Period = date | None
 # Spark's folder name for rows whose partition value is null.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
+# Every task writes a file per period. Beyond this many, it is worth a shuffle to gather them.
+_FEW_PERIODS = 12
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -135,7 +138,7 @@ class Table:
     def replace(self, rows: DataFrame, notes: dict | None = None) -> DataFrame:
         """Replace all rows, and the schema and notes with them."""
         schema, grain = rows.schema.toNullable().jsonValue(), self._new_grain
-        written = self._write(rows, grain)
+        written = self._write(rows, grain, gather=grain == "day")
         self._publish(_Version(self.version + 1, grain, schema, written, notes=notes or {}))
         return self._scan(written)
 
@@ -159,7 +162,7 @@ class Table:
         part of the table.
         """
         following = self._following(rows.drop(*audit_columns).schema, notes)
-        written = self._write(rows, following.grain)
+        written = self._write(rows, following.grain, gather=len(periods) > _FEW_PERIODS)
         kept = self._folders_of(self.periods() - set(periods))
         self._publish(replace(following, folders=kept + written))
         return self._scan(written, rows.schema)
@@ -167,8 +170,9 @@ class Table:
     def compact(self) -> None:
         """Rewrite the days or months that appends have scattered over folders; no row changes."""
         folder_counts = Counter(filter(None, map(_period_of, self._current.folders)))
-        if scattered := {period for period, count in folder_counts.items() if count > 1}:
-            self.replace_periods(self.read(scattered), scattered)
+        for period, count in folder_counts.items():
+            if count > 1:
+                self.replace_periods(self.read({period}).hint("rebalance"), {period})
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and stopped writes, for a retention job to expire."""
@@ -221,13 +225,15 @@ class Table:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, grain: str) -> list[str]:
-        """Write rows to a new folder; returns it, or the folders of its periods."""
+    def _write(self, rows: DataFrame, grain: str, gather: bool = False) -> list[str]:
+        """Write rows to a new folder; returns it, or the folders of its periods.
+
+        ``gather`` first brings the rows of a period together, in as many tasks as its size needs.
+        """
         write, partitions = f"data/{uuid.uuid4().hex}", []
         if self.dated_by:
             rows, partitions = rows.withColumn("period", self._period(grain)), ["period"]
-            if grain == "day":
-                # Without this, every task would write a sliver of every day. Big days are split.
+            if gather:
                 rows = rows.hint("rebalance", "period")
         if self.sorted_by:
             rows = rows.sortWithinPartitions(*partitions, self.sorted_by)

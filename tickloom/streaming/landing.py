@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.clock import utc_now
 from tickloom.ingest.landing import raw_table
 from tickloom.ingest.loads import merge_daily_fetches
-from tickloom.runtime import cached
+from tickloom.runtime import cached, stack
 from tickloom.sinks.merge import append_new
 from tickloom.sinks.warehouse import Warehouse
 from tickloom.sources.snapshots import BAR_COLUMNS, cap_answers, exchange_answers
@@ -45,8 +45,7 @@ def _answers(klines: DataFrame, caps: DataFrame) -> DataFrame:
     )
     others = klines.where("fetch_kind != 'scheduled'").select("fetch_id", *exchange)
     values = cap_answers(caps).withColumn("service", F.lit("market_cap"))
-    from_exchange = scheduled.unionByName(others, allowMissingColumns=True)
-    return from_exchange.unionByName(values, allowMissingColumns=True)
+    return stack([scheduled, others, values], fill_missing=True)
 
 
 def _pair_up(answers: DataFrame, warehouse: Warehouse) -> None:
