@@ -7,10 +7,11 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, day, values
+from tests.support import at, day, land, values
 from tickloom.errors import DataQualityError
 from tickloom.functions.clock import timestamp
 from tickloom.history import replay
+from tickloom.history.audits import missed_validations
 from tickloom.history.store import History
 from tickloom.moments import NIGHTLY_RUNS
 from tickloom.operators.point_in_time import look_up, valid_at
@@ -129,6 +130,21 @@ def test_lookups_tell_why_there_is_no_version(spark, history):
     assert sorted(values(answers, "day", "as_of", "outcome"), key=str) == sorted(expected, key=str)
 
 
+def test_a_snapshot_that_is_loaded_a_night_late_is_reported_as_missed(inputs, warehouse):
+    flat = {"symbol": "A", "open_price": 1.0, "close_price": 1.0}
+    bars = [flat | {"trade_date": day(f"2024-05-{number}")} for number in range(24, 32)]
+    loaded = {hour(20): hour(30), hour(44): hour(44)}
+    snapshots = [
+        flat | {"fetched_at": fetched, "snapshot_date": fetched.date(), "inserted_at": inserted}
+        for fetched, inserted in loaded.items()
+    ]
+    for table, rows in (("raw_daily", bars), ("raw_sentiment", []), ("raw_intraday", snapshots)):
+        land(inputs.folder, table, rows)
+    versions = replay.replay_forecast_runs(inputs, warehouse, [hour(25), hour(49)])
+    missed = missed_validations(versions, replay.forecast_at(inputs, hour(49)))
+    assert values(missed, "actual_fetched_at", "history_status") == [(hour(20), "forecast_only")]
+
+
 def test_a_replay_resumes_with_the_first_run_not_applied(spark, odd_folder, warehouse, stop_before):
     inputs = Inputs(spark, odd_folder)
     is_first_run = F.col("extracted_at") == timestamp(NIGHTLY_RUNS[0])

@@ -82,6 +82,34 @@ def validated_forecast(daily: DataFrame, intraday: DataFrame, build_time: dateti
     )
 
 
+def changed_actuals(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The forecasts that are held against another snapshot or price than before."""
+    actual = F.struct("actual_fetched_at", "actual_realtime_close")
+    previous = before.select(
+        "symbol",
+        "prediction_date",
+        F.col("validation_status").alias("previous_status"),
+        actual.alias("previous_actual"),
+    )
+    return (
+        after.join(previous, list(FORECAST_KEY), "left")
+        .where(~actual.eqNullSafe(F.col("previous_actual")))
+        .select(
+            "symbol",
+            "prediction_date",
+            "day_ahead",
+            "predicted_close",
+            "previous_status",
+            "validation_status",
+            "actual_realtime_close",
+            "actual_fetched_at",
+            "error_usd",
+            "error_pct",
+            "direction_match",
+        )
+    )
+
+
 def scorable_snapshots(snapshots: DataFrame) -> DataFrame:
     """The snapshots with a time, a date and a price, under the names that scoring uses."""
     return (

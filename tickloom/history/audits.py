@@ -1,4 +1,4 @@
-"""Questions that are put to the history of the daily fact."""
+"""Questions that are put to the histories."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.forecasting.validation import changed_actuals
 from tickloom.models.daily import USD_PRICES
 from tickloom.operators.point_in_time import look_up, valid_at
 from tickloom.operators.versions import classify_rows
@@ -85,3 +86,13 @@ def missed_corrections(versions: DataFrame, bars: DataFrame) -> DataFrame:
         )
         .where("fields_changed > 0")
     )
+
+
+def missed_validations(versions: DataFrame, forecast: DataFrame) -> DataFrame:
+    """The forecasts that are held against another snapshot than their open version shows.
+
+    A forecast without a snapshot is versioned by its build time. A snapshot that was fetched
+    before that build, but loaded after it, then looks older and opens no version.
+    """
+    changed = changed_actuals(versions.where("valid_to IS NULL"), forecast)
+    return changed.withColumnRenamed("previous_status", "history_status")

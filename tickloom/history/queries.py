@@ -95,3 +95,14 @@ def history_missed_corrections(spark: SparkSession, folder: str) -> DataFrame:
     extracts = inputs.read("daily_extracts")
     latest = extracts.where(F.col("extracted_at") == extracts.agg(F.max("extracted_at")).scalar())
     return audits.missed_corrections(replay.daily_versions(inputs), latest)
+
+
+def history_missed_validations(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecasts of the latest build whose snapshot never reached the forecast history.
+
+    That happens when a snapshot is loaded a night late. Accuracy figures that are taken from the
+    history lack these rows.
+    """
+    inputs = Inputs(spark, folder)
+    versions = replay.replay_forecast_runs(inputs, Warehouse.scratch(spark), FORECAST_RUNS)
+    return audits.missed_validations(versions, replay.forecast_at(inputs, FORECAST_RUNS[-1]))

@@ -93,16 +93,17 @@ def replay_intraday_runs(
     return history.versions()
 
 
+def forecast_at(raw: TableSource, run_at: datetime) -> DataFrame:
+    """The forecast table as a build at that time made it, from what was loaded by then."""
+    return DerivedModels(LoadedBy(raw, run_at), build_time=run_at).read("forecast")
+
+
 def replay_forecast_runs(
     raw: TableSource, warehouse: Warehouse, runs: Sequence[datetime]
 ) -> DataFrame:
-    """Apply runs to the forecast history. Each builds the forecast from what was loaded by then."""
-
-    def state_at(run_at: datetime) -> DataFrame:
-        return DerivedModels(LoadedBy(raw, run_at), build_time=run_at).read("forecast")
-
+    """Apply runs to the forecast history, building the forecast anew before each."""
     history = History.of(warehouse, "forecast")
-    history.catch_up(runs, state_at)
+    history.catch_up(runs, lambda run_at: forecast_at(raw, run_at))
     return history.versions()
 
 

@@ -5,43 +5,15 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.errors import MissingTableError
+from tickloom.forecasting.validation import changed_actuals
 from tickloom.ingest.loads import load_snapshots
 from tickloom.plans.build import build
 from tickloom.sinks.warehouse import Warehouse
 from tickloom.sources.inputs import Inputs
 
 
-def changed_actuals(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The forecasts that are held against another snapshot or price than before."""
-    actual = F.struct("actual_fetched_at", "actual_realtime_close")
-    previous = before.select(
-        "symbol",
-        "prediction_date",
-        F.col("validation_status").alias("previous_status"),
-        actual.alias("previous_actual"),
-    )
-    return (
-        after.join(previous, ["symbol", "prediction_date"], "left")
-        .where(~actual.eqNullSafe(F.col("previous_actual")))
-        .select(
-            "symbol",
-            "prediction_date",
-            "day_ahead",
-            "predicted_close",
-            "previous_status",
-            "validation_status",
-            "actual_realtime_close",
-            "actual_fetched_at",
-            "error_usd",
-            "error_pct",
-            "direction_match",
-        )
-    )
-
-
 def refresh_forecast(
     inputs: Inputs, warehouse: Warehouse, load_time: datetime, build_time: datetime
 ) -> DataFrame:

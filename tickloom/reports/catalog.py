@@ -50,6 +50,7 @@ REPORTS = {
     "feed-coverage": (completeness.feed_coverage, "raw_daily", "raw_intraday", "trade_ticks"),
     "history-lookups": (audits.answer_lookups, "daily_history", "history_lookups"),
     "missed-corrections": (audits.missed_corrections, "daily_history", "raw_daily"),
+    "missed-validations": (audits.missed_validations, "forecast_history", "forecast"),
 }
 
 # These also take the number of ``days`` to show.
