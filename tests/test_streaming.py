@@ -182,6 +182,8 @@ def test_a_tick_that_misses_its_closed_bar_is_set_aside_and_corrects_it(streams)
 
     shown = ("slot_start", "open_price", "close_price", "trades")
     assert values(streams.read_files("closed_bars"), *shown) == [(at("2024-03-10"), 1.0, 3.0, 2)]
+    # RocksDB, unlike the store on the heap, saves its state as archives.
+    assert any(Path(streams.warehouse.checkpoint("closed_bars"), "state").rglob("*.zip"))
     assert values(streams.warehouse.read("late_ticks"), "tick_id") == [5]
     corrected = streams.warehouse.read("corrected_bars")
     assert values(corrected, *shown) == [(at("2024-03-10"), 5.0, 3.0, 3)]

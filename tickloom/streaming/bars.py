@@ -18,7 +18,7 @@ from tickloom.runtime import side_by_side
 from tickloom.series.bars import END_TRADES, as_bars, combine_bars, finish_bars, usable_ticks
 from tickloom.sinks.merge import append_new, merge
 from tickloom.sinks.table import Table
-from tickloom.streaming.runner import Streams
+from tickloom.streaming.runner import Streams, state_defaults
 
 GRACE_HOURS = 4
 
@@ -116,4 +116,5 @@ def emit_closed_bars(streams: Streams, grace_hours: int = GRACE_HOURS) -> Stream
     )
     bars = combine_bars(as_bars(distinct), "symbol", "window")
     start = slot_start(F.col("first_trade.traded_at")).alias("slot_start")
-    return streams.to_files("closed_bars", finish_bars(bars, "symbol", start))
+    with state_defaults(ticks.sparkSession):
+        return streams.to_files("closed_bars", finish_bars(bars, "symbol", start))
