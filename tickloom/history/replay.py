@@ -88,7 +88,7 @@ def replay_intraday_runs(
         return facts.where(visible).drop("purged_at")
 
     history = History.of(warehouse, "intraday_fact")
-    with cached(lives):
+    with cached(lives, keep_partitioning=True):
         history.catch_up(runs, state_at)
     return history.versions()
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
@@ -65,9 +65,28 @@ def stack(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in memory or on disk for a block of work; lost blocks are recomputed."""
-    rows.persist()
+def default_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
+    """Apply, for a block of work, those of the settings that the session leaves open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+@contextmanager
+def cached(rows: DataFrame, keep_partitioning: bool = False) -> Iterator[DataFrame]:
+    """Keep rows in memory or on disk for a block of work; lost blocks are recomputed.
+
+    Spark may merge their small shuffle partitions, which would each become a file, unless later
+    joins are to reuse the partitioning.
+    """
+    may_merge = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": not keep_partitioning}
+    with default_settings(rows.sparkSession, may_merge):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import SLOT_HOURS, as_instant, hours, slot_start
-from tickloom.runtime import side_by_side
+from tickloom.runtime import default_settings, side_by_side
 from tickloom.series.bars import END_TRADES, as_bars, combine_bars, finish_bars, usable_ticks
 from tickloom.sinks.merge import append_new, merge
 from tickloom.sinks.table import Table
-from tickloom.streaming.runner import Streams, state_defaults
+from tickloom.streaming.runner import Streams, state_settings
 
 GRACE_HOURS = 4
 
@@ -116,5 +116,5 @@ def emit_closed_bars(streams: Streams, grace_hours: int = GRACE_HOURS) -> Stream
     )
     bars = combine_bars(as_bars(distinct), "symbol", "window")
     start = slot_start(F.col("first_trade.traded_at")).alias("slot_start")
-    with state_defaults(ticks.sparkSession):
+    with default_settings(ticks.sparkSession, state_settings(ticks.sparkSession)):
         return streams.to_files("closed_bars", finish_bars(bars, "symbol", start))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,25 +14,15 @@ from tickloom.sources.inputs import Inputs
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-@contextmanager
-def state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for stateful streams that start in this block, where the session has made none.
+def state_settings(spark: SparkSession) -> dict:
+    """Settings that keep a stream's state on disk rather than on the heap, in a partition per core.
 
-    Their state lies on disk rather than on the heap, in one partition per core: Spark cannot merge
-    the partitions of state as it does those of a shuffle.
+    Spark cannot merge the partitions of state as it does those of a shuffle.
     """
-    defaults = {
+    return {
         "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
         "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
     }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 @dataclass(frozen=True)
