@@ -15,7 +15,7 @@ from tickloom.forecasting import queries as forecasting
 from tickloom.functions.clock import timestamp
 from tickloom.history import queries as history
 from tickloom.models.catalog import DerivedModels
-from tickloom.operators.keyed import attach, drop_copies, last_per_key, top_per_key
+from tickloom.operators.keyed import attach, drop_copies, last_per_key, split_join, top_per_key
 from tickloom.operators.neighbours import with_previous
 from tickloom.operators.point_in_time import look_up
 from tickloom.quality import queries as quality
@@ -137,3 +137,14 @@ def test_spark_can_split_the_hot_key_of_attached_totals_and_of_lookups(skewed):
     for joined in (attach(skewed, totals, ["key"]), look_up(skewed, versions, ["key"], "time")):
         assert len(joined.collect()) == ROWS
         assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_split_join_equals_a_plain_one_and_leaves_copies_where_they_are(spark, skewed, how):
+    copies = skewed.selectExpr("IF(key > 500, NULL, key) AS key")
+    partners = spark.range(0, 1_000, 2).selectExpr("id AS key", "-id AS partner")
+    joined = split_join(copies, partners, ["key"], how)
+    assert values(joined) == values(copies.join(partners, "key", how))
+    per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    assert max(values(per_task, "count")) < ROWS / 3 / 3

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import timestamp
 from tickloom.ingest.landing import raw_table
-from tickloom.operators.keyed import attach
+from tickloom.operators.keyed import attach, split_join
 from tickloom.sinks.warehouse import Warehouse
 from tickloom.sources.inputs import Inputs
 from tickloom.sources.schemas import SNAPSHOT_KEY
@@ -33,8 +33,7 @@ def purge_snapshots(inputs: Inputs, warehouse: Warehouse, now: datetime) -> Data
 
     periods = table.periods_of(due)
     stored = table.read(periods)
-    marked = attach(stored, due.withColumn("is_purged", F.lit(True)), key)
-    table.replace_periods(marked.where("is_purged IS NULL").drop("is_purged"), periods)
+    table.replace_periods(split_join(stored, due, key, "left_anti"), periods)
 
     deleted = stored.groupBy(key).agg(F.count("*").alias("copies")).join(due, key)
     copies = F.when(is_due, F.col("copies"))

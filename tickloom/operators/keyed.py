@@ -11,6 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A key is hot from this many rows on. Beyond the hundred hottest, none has 1% of all rows.
+HOT_ROWS = 10_000
+MOST_HOT_KEYS = 100
+
 
 def drop_copies(rows: DataFrame, key: Sequence[str], **aggregates: Column) -> DataFrame:
     """One row per key, where the rows of a key are copies, plus any ``aggregates`` over them.
@@ -63,6 +67,24 @@ def attach(rows: DataFrame, per_key: DataFrame, key: Sequence[str]) -> DataFrame
     return rows.withColumn("_key", F.struct(*key)).join(packed, "_key", "left").drop("_key")
 
 
+def split_join(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """An inner, left, semi or anti join with one row per key, in which hot keys are not shuffled.
+
+    A first pass counts the keys. The rows of the most frequent ones meet their few partners by
+    broadcast, and all others are joined as usual. Use it where rows may be copies of each other:
+    those shrink so much in a shuffle that Spark overlooks their skew. It reads ``rows`` three
+    times, so they should come straight from files.
+    """
+    key_hash = F.xxhash64(*key)
+    frequent = rows.groupBy(key_hash).count().where(F.col("count") >= HOT_ROWS)
+    hot = [value for value, _ in frequent.orderBy(F.desc("count")).take(MOST_HOT_KEYS)]
+    if not hot:
+        return rows.join(per_key, list(key), how)
+    is_hot = key_hash.isin(hot)
+    in_place = rows.where(is_hot).join(F.broadcast(per_key.where(is_hot)), list(key), how)
+    return rows.where(~is_hot).join(per_key, list(key), how).unionByName(in_place)
+
+
 def upsert(
     stored: DataFrame,
     incoming: DataFrame,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.forecasting.validation import validated_forecast
 from tickloom.models.catalog import DerivedModels
+from tickloom.operators.keyed import split_join
 from tickloom.quality.faults import faulty_bars, faulty_snapshots
 from tickloom.runtime import side_by_side, stack
 from tickloom.sinks.warehouse import Warehouse
@@ -60,19 +61,20 @@ def publish_sound_symbols(
     )
     verdicts = store("symbol_gate", _verdicts(raw, *bad_rows))
 
-    def cleared(rows: DataFrame, status: str) -> DataFrame:
-        return rows.join(verdicts.where(F.col(status) == "published"), "symbol", "left_semi")
+    def cleared(status: str) -> DataFrame:
+        return verdicts.where(F.col(status) == "published").select("symbol")
 
-    daily, intraday = side_by_side(
-        spark,
-        lambda: store("published_daily_fact", cleared(models.read("daily_fact"), "daily_status")),
-        lambda: store(
-            "published_intraday_fact", cleared(models.read("intraday_fact"), "intraday_status")
-        ),
-    )
-    forecast = store(
-        "published_forecast",
-        validated_forecast(cleared(daily, "forecast_status"), intraday, build_time),
-    )
+    def publish_daily() -> DataFrame:
+        fact = models.read("daily_fact").join(cleared("daily_status"), "symbol", "left_semi")
+        return store("published_daily_fact", fact)
+
+    def publish_intraday() -> DataFrame:
+        symbols = cleared("intraday_status")
+        fact = split_join(models.read("intraday_fact"), symbols, ["symbol"], "left_semi")
+        return store("published_intraday_fact", fact)
+
+    daily, intraday = side_by_side(spark, publish_daily, publish_intraday)
+    forecastable = daily.join(cleared("forecast_status"), "symbol", "left_semi")
+    forecast = store("published_forecast", validated_forecast(forecastable, intraday, build_time))
     counts = forecast.groupBy("symbol").agg(F.count("*").alias("forecast_rows"))
     return verdicts.join(counts, "symbol", "left").fillna(0, ["forecast_rows"])
