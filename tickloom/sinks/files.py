@@ -44,12 +44,17 @@ class Files:
         finally:
             stream.close()
 
+    def rename(self, name: str, new_name: str) -> bool:
+        """Give a file another name; false if that name is taken."""
+        source, target = self._path(name), self._path(new_name)
+        return not self.exists(new_name) and self._system.rename(source, target)
+
     def publish_text(self, name: str, text: str) -> bool:
         """Make a new file appear with all its content at once; false if the name is taken."""
-        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.exists(name) and self._system.rename(draft, self._path(name))
+        return self.rename(draft, name)
