@@ -9,21 +9,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tickloom.llm.frames import carried, column
+from tickloom.llm.frames import carried
 
 # Small enough for the arrays made from one chunk to stay in the processor's cache.
 CHUNK_BYTES = 1 << 18
 
 
-def text_of(name: str) -> Column:
-    """A text column as every operator reads it: null is empty, broken UTF-8 becomes U+FFFD."""
-    return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
-
-
 def chunk_bounds(values: pa.Array, size: int) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``size`` bytes or list items. A value is never split."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
@@ -67,12 +61,13 @@ def map_values(
     compute: Callable[[pa.Array], Sequence],
     outputs: str,
     keep: Sequence[str],
-    chunk_size: int = CHUNK_BYTES,
+    chunk_size: int | None = CHUNK_BYTES,
 ) -> DataFrame:
     """One row per input row: the ``keep`` columns, then those that ``compute`` makes of a value.
 
     ``compute`` gets a chunk of values and returns one array or list per field of the DDL string
-    ``outputs``. An output replaces a kept column of its name; other columns are not read.
+    ``outputs``. An output replaces a kept column of its name; other columns are not read. Without
+    a ``chunk_size``, Spark's batches are passed as they come.
     """
     added = StructType.fromDDL(outputs)
     kept = carried(keep, added.names)
@@ -81,7 +76,8 @@ def map_values(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end in chunk_bounds(batch.columns[-1], chunk_size):
+            whole = [(0, len(batch))]
+            for first, end in chunk_bounds(batch.columns[-1], chunk_size) if chunk_size else whole:
                 *others, values = batch[first:end].columns
                 made = [pa.array(*typed) for typed in zip(compute(values), types, strict=True)]
                 yield pa.record_batch([*others, *made], names)

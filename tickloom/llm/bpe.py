@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import binary_array, bytes_of, list_array, map_values, text_of
-from tickloom.llm.frames import column
+from tickloom.llm.batches import binary_array, bytes_of, list_array, map_values
+from tickloom.llm.frames import column, text_of
 from tickloom.llm.vocabulary import END, NO_RANK, Vocabulary, without_overlaps
 
 _MERGED_AWAY = -1

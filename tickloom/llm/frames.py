@@ -17,6 +17,11 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def text_of(name: str) -> Column:
+    """A text column as every operator reads it: null is empty, broken UTF-8 becomes U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
+
+
 def carried(keep: Sequence[str], outputs: Sequence[str]) -> list[Column]:
     """The columns to keep, without those that an output of the same name replaces."""
     replaced = {name.lower() for name in outputs}
@@ -52,10 +57,10 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.orderBy(draw).limit(size)
 
 
-def salted(rows: DataFrame, spread_by: str) -> DataFrame:
+def salted(rows: DataFrame, *spread_by: str) -> DataFrame:
     """Add a ``salt`` with enough values to spread one group over half the shuffle partitions."""
     salts = max(2, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2)
-    return rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    return rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
 
 
 def group_leaders(rows: DataFrame, key: Sequence[str], rank: Column | str) -> DataFrame:

@@ -1,13 +1,24 @@
-"""Ready-made corpus jobs: each applies one operator to a whole table of an input folder."""
+"""Ready-made corpus jobs: each applies one operator to a whole table of a corpus folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import bpe, simhash
+from tickloom.llm import bpe, pii_patterns, secret_scan, toxicity, warc
+from tickloom.llm.decontamination import find_overlaps
+from tickloom.llm.embedding_dedup import embedding_groups
+from tickloom.llm.license_templates import BASE_PHRASES
+from tickloom.llm.licenses import scan_licenses
+from tickloom.llm.pii import find_pii, train_tagger
+from tickloom.llm.pii_examples import invented_examples, sample_passages
+from tickloom.llm.secret_samples import labelled_samples
+from tickloom.llm.simhash import simhash_groups
+from tickloom.llm.spans import span_report
 from tickloom.llm.token_counts import count_tokens
 from tickloom.llm.vocabulary import load_vocabulary
+from tickloom.moments import BUILD_TIME
+from tickloom.runtime import scratch_folder
 
 CONTEXT_TOKENS = 512
 
@@ -17,6 +28,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the third whose labels are kept back to judge the classifier."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The classifier fitted to the folder's labelled documents that are not held out."""
+    labels = read_table(spark, folder, "labels").where(~is_held_out())
+    return toxicity.train_toxicity(read_table(spark, folder, "documents"), labels)
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each passage of a document that repeats a benchmark item, up to two words in thirteen."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return find_overlaps(docs, benchmark)
+
+
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text that they decode to."""
     vocabulary = load_vocabulary()
@@ -31,13 +59,72 @@ def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select(*columns, F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was kept from the fit."""
+    model = toxicity_model(spark, folder)
+    scored = toxicity.score_toxicity(read_table(spark, folder, "documents"), model)
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data, with counts of the kinds that have a fixed form."""
+    docs = read_table(spark, folder, "documents")
+    found = find_pii(docs, train_tagger(invented_examples(sample_passages(docs))))
+    return found.select("doc_id", *span_report(F.col("spans"), pii_patterns.PATTERN_KINDS))
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a context of 512 tokens."""
     counts = count_tokens(read_table(spark, folder, "documents"), load_vocabulary())
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names or quotes; ``score`` is the best template coverage.
+
+    The ``base`` columns and the word places describe the three plainest phrases alone.
+    """
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(spans["label"])), ",")
+
+    base = F.filter("spans", lambda span: span["template"] < len(BASE_PHRASES))
+    return scan_licenses(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max("spans.coverage"), F.lit(0.0)).alias("score"),
+    )
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds credentials, with counts of the kinds that have a fixed form."""
+    docs = read_table(spark, folder, "documents")
+    model = secret_scan.train_randomness_model(labelled_samples(docs))
+    found = secret_scan.find_secrets(docs, model)
+    return found.select("doc_id", *span_report(F.col("spans"), secret_scan.PATTERN_KINDS))
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links within its label at a cosine of 0.98, its group, and whether it stays."""
+    return embedding_groups(read_table(spark, folder, "embeddings"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages in a scratch folder, and report each record as it is read back."""
+    archives = scratch_folder(spark)
+    warc.write_archives(warc.page_captures(read_table(spark, folder, "pages"), BUILD_TIME), archives)
+    records = warc.resolve_revisits(warc.read_archives(spark, archives, payloads=False))
+    refers_to = F.col("original.page_id").alias("refers_to")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", refers_to)
+
+
 def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash in hex, and the smallest id that steps of two bits lead to."""
-    groups = simhash.simhash_groups(read_table(spark, folder, "documents"))
+    groups = simhash_groups(read_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))

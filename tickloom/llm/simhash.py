@@ -18,9 +18,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import map_values, text_of
+from tickloom.llm.batches import map_values
 from tickloom.llm.components import EDGES, spanning_edges, with_component
-from tickloom.llm.frames import broadcast_if_small, column, group_leaders, salted, staged
+from tickloom.llm.frames import broadcast_if_small, column, group_leaders, salted, staged, text_of
 from tickloom.llm.gray_index import GrayIndex, gray_rank, gray_rank_column
 
 SHINGLE_WORDS = 3

@@ -14,7 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tickloom.llm.batches import bytes_of, map_values, offsets_of, text_of
+from tickloom.llm.batches import bytes_of, map_values, offsets_of
+from tickloom.llm.frames import text_of
 from tickloom.llm.vocabulary import NO_RANK, Vocabulary, without_overlaps
 
 _STALE = -1
