@@ -32,7 +32,7 @@ _WORD_PLACES = (-3, -2, -1, 0, 1, 2)
 _SHAPE_PLACES = ((0,), (-1, 0), (0, 1), (-2, 0, 2))
 _REACH = 3
 
-_EXAMPLES_PER_STEP = 50
+_EXAMPLES_PER_STEP = 40
 
 
 class PiiTagger:
@@ -92,8 +92,10 @@ class PiiTagger:
         mentions = mentions[words.hashes[mentions].argsort(kind="stable")]
         earlier, later = mentions[:-1], mentions[1:]
         same = (words.hashes[earlier] == words.hashes[later]) & (rows[earlier] == rows[later])
+        # Close mentions share their context already, and so short a loop would count it again.
+        skips = same & (later - earlier > _REACH)
         firsts = np.flatnonzero(np.diff(rows, prepend=-1))
-        return TokenGraph(features + self._first_numbers, firsts, earlier[same], later[same])
+        return TokenGraph(features + self._first_numbers, firsts, earlier[skips], later[skips])
 
     def _shapes(self, words: Words) -> np.ndarray:
         contents = self._contents.take(words.codes, mode="clip")

@@ -7,6 +7,7 @@ capitalised words recur in the same neutral phrases, where only a skip edge can
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 from collections.abc import Sequence
@@ -43,7 +44,10 @@ _INTRODUCTIONS = (
 )
 _DECOYS = ("the city of {thing}", "the {thing} project", "{thing} Inc.", "a trip to {thing}")
 
-# Phrases that give other personal data, and numbers that are not personal.
+# How often such a word comes back without any introduction.
+_REPEATS = (0, 0, 0, 1, 1, 2, 3, 6)
+
+# Phrases that give other personal data, and numbers and headings that are not personal.
 _DETAILS = (
     "lives at {address}",
     "Address: {address}",
@@ -70,6 +74,7 @@ _FIGURES = (
     "order number {figure}",
     "{figure}",
     "{figure}",
+    "{heading}",
 )
 
 # Forms of the invented values: # is a digit, @ a capital letter and * a capitalised word.
@@ -81,6 +86,7 @@ _FORMS = {
     "local_phone": ("###-###-####", "(###) ###-####", "0### #######", "###.###.####"),
     "date": _DATES,
     "figure": ("#", "##", "###", "####", "#.#", "#.##.#", "##-##", "#########", "#" * 16),
+    "heading": ("* * *", "* * * * *", "* * * * * * * * *"),
 }
 
 
@@ -93,8 +99,8 @@ class Example(NamedTuple):
 
 def sample_passages(
     docs: DataFrame,
-    count: int = 2_000,
-    length: int = 400,
+    count: int = 1_000,
+    length: int = 600,
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -106,7 +112,7 @@ def sample_passages(
     return sorted(row.text for row in bounded_sample(passages, "draw", count).collect())
 
 
-def invented_examples(passages: Sequence[str], count: int = 3_000, seed: int = 0) -> list[Example]:
+def invented_examples(passages: Sequence[str], count: int = 2_000, seed: int = 0) -> list[Example]:
     """Examples made by writing invented people and numbers between the words of the passages."""
     dice = random.Random(seed)
     return [_example(dice.choice(passages or [""]), dice) for _ in range(count)]
@@ -115,16 +121,18 @@ def invented_examples(passages: Sequence[str], count: int = 3_000, seed: int = 0
 def _example(passage: str, dice: random.Random) -> Example:
     phrases = dice.sample(_DETAILS, dice.randrange(3)) + dice.sample(_FIGURES, dice.randrange(3))
     if dice.random() < 0.6:
-        phrases += [dice.choice(_INTRODUCTIONS), *["{surname}"] * dice.randrange(3)]
+        phrases += [dice.choice(_INTRODUCTIONS), *["{surname}"] * dice.choice(_REPEATS)]
     if dice.random() < 0.8:
-        phrases += [dice.choice([*_DECOYS, "{thing}"]), *["{thing}"] * dice.randrange(3)]
+        phrases += [dice.choice([*_DECOYS, "{thing}"]), *["{thing}"] * dice.choice(_REPEATS)]
     surname = _invent("*", dice)
     words = {"surname": surname, "full_name": _invent("* ", dice) + surname}
     words["thing"] = _invent(dice.choice(["*", "*", "* *"]), dice)
 
     parts = [[word] for word in passage.split(" ")]
-    for phrase in phrases:
-        parts.insert(dice.randrange(len(parts) + 1), re.split(r"\{(\w+)\}", phrase))
+    dice.shuffle(phrases)
+    stride = len(parts) // max(len(phrases), 1) + 1
+    for place, phrase in zip(itertools.count(dice.randrange(stride), stride), phrases):
+        parts.insert(place, re.split(r"\{(\w+)\}", phrase))
     text, spans = "", []
     for literal, *rest in parts:
         text += literal

@@ -58,7 +58,7 @@ class SkipChainCrf:
     def fit(
         self,
         batches: Sequence[tuple[TokenGraph, np.ndarray]],
-        epochs: int = 8,
+        epochs: int = 6,
         step: float = 0.3,
         penalty: float = 0.002,
     ) -> None:

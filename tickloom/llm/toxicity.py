@@ -1,6 +1,6 @@
 """A toxicity classifier on character n-grams scaled by naive Bayes log-count ratios.
 
-A feature is the presence of an n-gram, times the log of how much more often toxic texts hold it
+A feature is the damped count of an n-gram, times the log of how much more often toxic texts hold it
 than clean ones. Logistic regression on those values keeps the naive Bayes estimate where examples
 are few and overrules it where they are many (Wang and Manning, 2012). Character n-grams need no
 word list, so inflected and misspelled abuse in any language scores like the examples.
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -30,55 +31,61 @@ THRESHOLD = 0.7
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
-# An n-gram's hash and the row that holds it share one 64-bit value, so one sort removes repeats.
+# An n-gram's hash and the row that holds it share one 64-bit value, so one sort counts repeats.
 _ROW_BITS = 20
 _SIEVE_BITS = 20
 
+# Beyond about this many characters, a count weighs less by the root of the text's length.
+_SHORT_TEXT = 1_000
+
 
 @dataclass(frozen=True)
 class Training:
     """How a model is fitted.
 
     At most ``max_examples`` labelled texts of each class are used, chosen by the hash of their id.
-    An n-gram becomes a feature if the G-test of its link with the label reaches ``min_evidence``;
-    the ``max_features`` strongest are kept. Without that test, the many n-grams that are frequent
-    in toxic examples by chance would add up in long, clean texts.
+    An n-gram becomes a feature if the G-test of its link with the label reaches ``min_evidence``,
+    by default that of p = 0.001; the ``max_features`` strongest are kept. Without that test, the
+    many n-grams that are frequent in toxic examples by chance would add up in long, clean texts.
+    Both classes weigh the same in the regression, whose squared coefficients cost ``penalty``.
     """
 
-    ngram_sizes: tuple[int, ...] = (3, 4, 5)
+    ngram_sizes: tuple[int, ...] = (4, 6, 8)
     max_examples: int = 10_000
     max_features: int = 100_000
-    min_evidence: float = 15.0
-    penalty: float = 1.0
+    min_evidence: float = 10.83
+    penalty: float = 10.0
 
 
 class Ngrams:
-    """The character n-grams of texts, in lower case and with all but letters and digits blank."""
+    """The character n-grams of words, in lower case and with a blank on either side."""
 
     def __init__(self, sizes: Sequence[int]) -> None:
+        if min(sizes) < 3:
+            raise ValueError("an n-gram needs at least three characters")
         self._sizes = sizes
         self._alphabet = Alphabet(lambda c: JOINS if c.isalnum() else GAP, lambda c: c.lower()[0])
 
-    def present(
+    def counts(
         self, texts: pa.Array, sieve: np.ndarray | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each distinct pair of n-gram hash and row, sorted; a ``sieve`` admits only some hashes."""
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each n-gram's hash, row and count there, sorted; a ``sieve`` admits only some hashes."""
         padded = [f" {text} " for text in texts.to_pylist()]
         codes = self._alphabet.fold(code_points("".join(padded))).astype(np.uint64)
-        origins, found = offsets_of(list(map(len, padded))), []
-        row_at = np.repeat(np.arange(len(padded), dtype=np.uint32), np.diff(origins))
-        hashes = np.full(len(codes) + 1, _STEP)
+        row_at = np.repeat(np.arange(len(padded), dtype=np.uint32), list(map(len, padded)))
+        word_at = np.cumsum(codes == 0, dtype=np.int32)
+        hashes, found = np.full(len(codes) + 1, _STEP), []
         for size in range(1, max(self._sizes) + 1):
             hashes = hashes[:-1]
             hashes ^= codes[size - 1 :]
             hashes *= _STEP
             if size in self._sizes:
                 places = np.arange(len(hashes)) if sieve is None else _admitted(sieve, hashes)
-                places = places[row_at[places] == row_at[places + size - 1]]
+                places = places[word_at[places] == word_at[places + size - 2]]
                 found.append(hashes[places] >> _ROW_BITS << _ROW_BITS | row_at[places])
-        pairs = np.sort(np.concatenate(found))
-        pairs = pairs[np.diff(pairs, prepend=~pairs[:1]) != 0]
-        return (pairs >> _ROW_BITS).view(np.int64), (pairs % (1 << _ROW_BITS)).view(np.int64)
+        pairs, counts = np.unique(np.concatenate(found), return_counts=True)
+        hashes, rows = np.divmod(pairs, 1 << _ROW_BITS)
+        return hashes.view(np.int64), rows.view(np.int64), counts
 
 
 class Features:
@@ -87,14 +94,15 @@ class Features:
     def __init__(self, ngrams: Ngrams, hashes: np.ndarray) -> None:
         self._ngrams, self._hashes = ngrams, hashes
         self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        self._sieve[hashes >> 64 - _ROW_BITS - _SIEVE_BITS] = True
+        self._sieve[hashes >> (64 - _ROW_BITS - _SIEVE_BITS)] = True
 
-    def present(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each distinct pair of feature number and row, sorted."""
-        hashes, rows = self._ngrams.present(texts, self._sieve)
+    def values(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number, row and damped count of each feature that occurs, sorted."""
+        hashes, rows, counts = self._ngrams.counts(texts, self._sieve)
         numbers = self._hashes.searchsorted(hashes)
         chosen = self._hashes.take(numbers, mode="clip") == hashes
-        return numbers[chosen], rows[chosen]
+        rows, damping = rows[chosen], np.sqrt(1 + pc.utf8_length(texts).to_numpy() / _SHORT_TEXT)
+        return numbers[chosen], rows, np.log1p(counts[chosen] / damping[rows])
 
 
 @dataclass(frozen=True)
@@ -106,11 +114,11 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """How likely each text is to be toxic."""
+        """For each text, from 0 to 1, how much it is like the toxic examples."""
         margins = [np.empty(0)]
         for chunk in chunks(texts):
-            numbers, rows = self.features.present(chunk)
-            margins.append(self.bias + np.bincount(rows, self.weights[numbers], len(chunk)))
+            numbers, rows, values = self.features.values(chunk)
+            margins.append(self.bias + np.bincount(rows, values * self.weights[numbers], len(chunk)))
         return np.exp(-np.logaddexp(0, -np.concatenate(margins)))
 
 
@@ -139,7 +147,10 @@ def train_toxicity(
     regression = LogisticRegression(
         regParam=training.penalty / (toxic + clean), standardization=False, maxIter=40, tol=1e-4
     )
-    fitted = regression.fit(_scaled_vectors(examples, features, ratios))
+    class_size = F.when(F.col("label") == 1, toxic).otherwise(clean)
+    vectors = _scaled_vectors(examples, features, ratios)
+    weighted = vectors.withColumn("weight", (toxic + clean) / (2 * class_size))
+    fitted = regression.setWeightCol("weight").fit(weighted)
     return ToxicityModel(features, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
@@ -171,7 +182,7 @@ def drop_toxic(
 
 
 def _admitted(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(sieve.take((hashes >> 64 - _SIEVE_BITS).view(np.int64)))
+    return np.flatnonzero(sieve.take((hashes >> (64 - _SIEVE_BITS)).view(np.int64)))
 
 
 def _examples(
@@ -194,7 +205,7 @@ def _log_count_ratios(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end in chunk_bounds(batch["text"], 1 << _ROW_BITS):
-                hashes, rows = ngrams.present(batch["text"][first:end])
+                hashes, rows, _ = ngrams.counts(batch["text"][first:end])
                 starts = np.flatnonzero(np.diff(hashes, prepend=-1))
                 in_toxic = np.add.reduceat(batch["label"].to_numpy()[first + rows], starts)
                 in_clean = np.diff(starts, append=len(hashes)) - in_toxic
@@ -226,14 +237,15 @@ def _scaled_vectors(examples: DataFrame, features: Features, ratios: np.ndarray)
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end in chunk_bounds(batch["text"], 1 << _ROW_BITS):
-                numbers, rows = features.present(batch["text"][first:end])
-                numbers, count = numbers[rows.argsort(kind="stable")], end - first
+                numbers, rows, values = features.values(batch["text"][first:end])
+                by_row, count = rows.argsort(kind="stable"), end - first
+                numbers, values = numbers[by_row], (values * ratios[numbers])[by_row]
                 offsets = offsets_of(np.bincount(rows, minlength=count))
                 sparse = [
                     np.zeros(count, np.int8),
                     np.full(count, len(ratios), np.int32),
                     list_array(numbers.astype(np.int32), offsets).cast(vector_fields[2].type),
-                    list_array(ratios[numbers], offsets).cast(vector_fields[3].type),
+                    list_array(values, offsets).cast(vector_fields[3].type),
                 ]
                 vector = pa.StructArray.from_arrays(sparse, fields=vector_fields)
                 yield pa.record_batch({"label": batch["label"][first:end], "features": vector})
