@@ -69,7 +69,9 @@ def train_randomness_model(samples: DataFrame, smoothing: float = 0.5) -> Random
         total = totals[is_random, step // _STATES]
         return (counts[is_random, step] + smoothing) / (total + smoothing * _STATES)
 
-    ratios = (math.log(chance(True, step) / chance(False, step)) for step in range(_STATES**2))
+    ratios = [math.log(chance(True, step) / chance(False, step)) for step in range(_STATES**2)]
+    # A repeated character is no sign of randomness, or rules like "-----" would add up to a key.
+    ratios[:: _STATES + 1] = [min(ratio, 0) for ratio in ratios[:: _STATES + 1]]
     return RandomnessModel(tuple(ratios))
 
 
