@@ -86,9 +86,11 @@ _FORMS = {
     "local_phone": ("###-###-####", "(###) ###-####", "0### #######", "###.###.####"),
     "date": _DATES,
     "figure": ("#", "##", "###", "####", "#.#", "#.##.#", "##-##", "#########", "#" * 16),
-    "heading": ("* * *", "* * * * *", "* * * * * * * * *"),
 }
 
+# Small words of the phrases. They are also strewn about, so that they mean nothing by themselves.
+_FUNCTION_WORDS = ("a", "am", "at", "is", "it", "my", "of", "on", "the", "to")
+
 
 class Example(NamedTuple):
     """A text with all its personal data marked."""
@@ -127,8 +129,12 @@ def _example(passage: str, dice: random.Random) -> Example:
     surname = _invent("*", dice)
     words = {"surname": surname, "full_name": _invent("* ", dice) + surname}
     words["thing"] = _invent(dice.choice(["*", "*", "* *"]), dice)
+    ordinary = passage.split(" ")
+    words["heading"] = " ".join(dice.choices(ordinary, k=dice.randint(3, 20))).title()
 
-    parts = [[word] for word in passage.split(" ")]
+    parts = [[word] for word in ordinary]
+    for word in _FUNCTION_WORDS:
+        parts.insert(dice.randrange(len(parts) + 1), [word])
     dice.shuffle(phrases)
     stride = len(parts) // max(len(phrases), 1) + 1
     for place, phrase in zip(itertools.count(dice.randrange(stride), stride), phrases):

@@ -59,7 +59,7 @@ class SkipChainCrf:
         self,
         batches: Sequence[tuple[TokenGraph, np.ndarray]],
         epochs: int = 6,
-        step: float = 0.3,
+        step: float = 0.5,
         penalty: float = 0.002,
     ) -> None:
         """Raise the likelihood of graphs with their true labels, by AdaGrad."""
