@@ -85,6 +85,12 @@ def test_links_across_many_gray_ranges_connect_what_all_pairs_would(spark):
     assert smallest_reachable(nodes, links) == smallest_reachable(nodes, near)
 
 
+def test_a_range_without_points_of_its_own_links_nothing(spark):
+    codes = [2**62 + (n << 55) for n in (0, 3, 60, 63)]
+    points = small_table(spark, enumerate(codes), "node bigint, fingerprint bigint")
+    assert values(simhash.hamming_links(points, 2)) == [(1, 0), (3, 2)]
+
+
 def test_simhash_groups_equal_brute_force(spark, tmp_path):
     dice = Random(2)
     texts = ["", " \t\x0b", "One", "oNE", "two words", "É a\xa0b c", "é a\xa0b c", "a b c d", "a a a a"]

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from itertools import groupby, islice, pairwise, repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,11 +67,11 @@ def simhash_groups(
     """Per input row: its integer id as ``doc_id``, its ``fingerprint`` and ``component_id``.
 
     Fingerprints link if they differ in at most ``max_distance`` bits, and a component is named by
-    its smallest id. Null and empty texts link like any other. Rows with the same id are one
-    document, and a row without an id links with nothing and has no component. No other column of
-    ``docs`` is read.
+    its smallest id. Null and empty texts link like any other. An id must name one text, and a
+    repeated row gets the same result again. A row without an id links with nothing and has no
+    component. No other column of ``docs`` is read.
     """
-    named = docs.select(column(id_col).cast("bigint").alias("doc_id"), column(text_col).alias("text"))
+    named = docs.select(column(id_col).cast("bigint"), column(text_col)).toDF("doc_id", "text")
     prints = salted(staged(fingerprints(named, shingle_words)), "doc_id")
     groups = staged(group_leaders(prints.dropna(subset="doc_id"), ["fingerprint"], "doc_id"))
     points = groups.where("once").select(F.col("leader").alias("node"), "fingerprint")
@@ -127,24 +128,10 @@ def hamming_links(points: DataFrame, max_distance: int, range_points: int = 1 <<
             sent = batch.take(point[goes]).append_column("range", pa.array(target[goes], "int32"))
             yield sent.append_column("visits", pa.array((home != target)[goes]))
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, visits), run in groupby(_runs(batches), _run_key):
-            if not visits:
-                residents = pa.Table.from_batches(run)
-                residents = residents.take(gray_rank(_codes(residents)).argsort())
-                index, nodes = GrayIndex.of_codes(_codes(residents)), residents["node"].to_numpy()
-                run = [residents]
-            for probes in run:
-                for first in range(0, len(probes), _PROBES_AT_ONCE):
-                    block = probes.slice(first, _PROBES_AT_ONCE)
-                    probe, found = index.search(_codes(block), max_distance)
-                    if len(edges := spanning_edges(block["node"].to_numpy()[probe], nodes[found])):
-                        yield edges
-
     schema = "node bigint, fingerprint bigint, range int, visits boolean"
     routed = points.select("node", "fingerprint").mapInArrow(route, schema)
-    gathered = routed.repartitionById(len(first_ranks), "range")
-    return gathered.sortWithinPartitions("range", "visits").mapInArrow(join, EDGES)
+    gathered = routed.repartitionById(len(first_ranks), "range").sortWithinPartitions("visits")
+    return gathered.mapInArrow(lambda batches: _join_range(batches, max_distance), EDGES)
 
 
 def _simhash(text: bytes, shingle_words: int) -> bytes:
@@ -170,13 +157,21 @@ def _codes(points: pa.Table | pa.RecordBatch) -> np.ndarray:
     return points["fingerprint"].to_numpy().view(np.uint64)
 
 
-def _run_key(run: pa.RecordBatch) -> tuple[int, bool]:
-    return run["range"][0].as_py(), run["visits"][0].as_py()
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted batches, cut so that each holds the residents or the visitors of a single range."""
+def _join_range(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+    """Index the residents of one range, which come first, and probe with them and its visitors."""
+    held = []
     for batch in batches:
-        keys = 2 * batch["range"].to_numpy() + batch["visits"].to_numpy(zero_copy_only=False)
-        firsts = np.flatnonzero(np.diff(keys, prepend=-1)).tolist()
-        yield from (batch[first:end] for first, end in pairwise([*firsts, len(batch)]))
+        held.append(batch)
+        if batch["visits"].true_count:
+            break
+    if not held or held[0]["visits"][0].as_py():
+        return
+    residents = pa.Table.from_batches(held).filter(~pc.field("visits"))
+    residents = residents.take(gray_rank(_codes(residents)).argsort())
+    index, nodes = GrayIndex.of_codes(_codes(residents)), residents["node"].to_numpy()
+    for batch in chain(held, batches):
+        for first in range(0, len(batch), _PROBES_AT_ONCE):
+            probes = batch.slice(first, _PROBES_AT_ONCE)
+            probe, found = index.search(_codes(probes), max_distance)
+            if len(edges := spanning_edges(probes["node"].to_numpy()[probe], nodes[found])):
+                yield edges
