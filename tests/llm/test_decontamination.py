@@ -14,7 +14,7 @@ from tickloom.llm import frames
 from tickloom.llm.bloom import bloom_filter
 from tickloom.llm.decontamination import SpacedSeeds, drop_contaminated, find_overlaps
 
-QUESTION = "Which of the three old bridges over the river was rebuilt first after the great café fire"
+QUESTION = "Which of the three old bridges over the river was rebuilt first after the big café fire"
 
 
 def benchmark(spark, texts):
@@ -56,14 +56,15 @@ def test_overlaps_equal_those_of_all_alignments(spark, monkeypatch, broadcast_by
     ]
     assert {0, 1, 2, 3} < {row[-1] for row in expected}
     texts, tests = (map(" ".join, rows) for rows in (docs, items))
-    assert values(find_overlaps(documents(spark, texts), benchmark(spark, tests))) == sorted(expected)
+    found = find_overlaps(documents(spark, texts), benchmark(spark, tests))
+    assert values(found) == sorted(expected)
 
 
 def test_case_accents_and_punctuation_hide_nothing_and_short_items_must_be_whole(spark):
     short, chinese = "name the largest moon of this small planet", "下列哪一座古桥在大火之后最先重建"
     disguised = QUESTION.upper().replace("É", "E").replace(" ", "—\n")
-    halves = [QUESTION[:45], QUESTION[45:]]
-    texts = [disguised, f"😀 {short}", f"问{chinese}", short.replace("planet", "world"), "yes", *halves]
+    texts = [disguised, f"😀 {short}", f"问{chinese}"]
+    texts += [short.replace("planet", "world"), "yes", QUESTION[:45], QUESTION[45:]]
     items = benchmark(spark, [QUESTION, short, chinese, "yes", None, ""])
     found = find_overlaps(documents(spark, texts), items.union(items))
     assert values(found, "doc_id", "item_id", "start") == [(0, 0, 0), (1, 1, 2), (2, 2, 1)]

@@ -27,7 +27,7 @@ def notices_in():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(sequences=st.lists(st.text("abc", max_size=9), max_size=4), text=st.text("abcd", max_size=20))
+@given(st.lists(st.text("abc", max_size=9), max_size=4), st.text("abcd", max_size=20))
 def test_matching_statistics_are_the_longest_known_suffixes(sequences, text):
     def longest(end: int) -> int:
         known = (n for n in range(end + 1) if any(text[end - n : end] in s for s in sequences))
@@ -63,7 +63,10 @@ def test_the_base_columns_equal_a_word_by_word_search(spark, tmp_path):
     pieces = [*(template.text for template in (*BASE_PHRASES, *NOTICES[:2])), "CC", "by", "é", "😀"]
     pieces += ["Under the", "MIT LICENSE", "apache license", "version 2.0", "nc", "K"]
     joints = [" ", " ", "-", "_", "\n", "", "\xa0"]
-    texts = ["".join(dice.choice(pieces) + dice.choice(joints) for _ in range(n % 12)) for n in range(300)]
+    texts = [
+        "".join(dice.choice(pieces) + dice.choice(joints) for _ in range(n % 12))
+        for n in range(300)
+    ]
     expected = []
     for doc_id, text in enumerate(texts):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterable
 from itertools import combinations, pairwise
 from random import Random
@@ -64,7 +63,7 @@ def test_a_hot_group_is_spread_and_still_gets_one_leader(spark):
     rows = salted(spark.range(9_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key"), "id")
     assert max(values(rows.groupBy("key", "salt").count(), "count")) < 1_000
     hot = group_leaders(rows, ["key"], "id").where("key = 0")
-    assert Counter(values(hot, "leader", "copies", "once")) == {(0, 3_000, True): 1, (0, 3_000, False): 3}
+    assert values(hot, "leader", "copies", "once") == [(0, 3_000, False)] * 3 + [(0, 3_000, True)]
 
 
 @pytest.mark.parametrize("max_distance", [0, 2, 5])
@@ -93,9 +92,11 @@ def test_a_range_without_points_of_its_own_links_nothing(spark):
 
 def test_simhash_groups_equal_brute_force(spark, tmp_path):
     dice = Random(2)
-    texts = ["", " \t\x0b", "One", "oNE", "two words", "É a\xa0b c", "é a\xa0b c", "a b c d", "a a a a"]
+    texts = ["", " \t\x0b", "One", "oNE", "two words"]
+    texts += ["É a\xa0b c", "é a\xa0b c", "a b c d", "a a a a"]
     for original in (prose(dice, 400) for _ in range(6)):
-        texts += [original, original.upper(), *(f"{original} {prose(dice, n)}" for n in range(1, 9))]
+        texts += [original, original.upper()]
+        texts += [f"{original} {prose(dice, n)}" for n in range(1, 9)]
     dice.shuffle(texts)
     prints = list(map(plain_simhash, texts))
     pairs = combinations(range(len(texts)), 2)
@@ -125,8 +126,8 @@ def test_embedding_groups_equal_brute_force_across_cells_and_tiles(spark, dimens
     random = np.random.default_rng(4)
     centres = random.normal(size=(600, dimensions))
     noise = random.normal(size=(600, dimensions))
-    hot = centres[0] + 0.1 * noise[:300]
-    matrix = np.vstack([centres, centres[:200] + 0.2 * noise[400:], hot, hot[:40], centres[[5] * 30]])
+    hot, near = centres[0] + 0.1 * noise[:300], centres[:200] + 0.2 * noise[400:]
+    matrix = np.vstack([centres, near, hot, hot[:40], centres[[5] * 30]])
     matrix = random.permutation(matrix).astype(np.float32).astype(np.float64)
     labels = random.integers(2, size=len(matrix))
 
@@ -144,7 +145,7 @@ def test_unusable_vectors_link_with_nothing(spark):
     rows = [(n, vector, 1) for n, vector in enumerate(loners * 2)]
     rows += [(12, [1.0, 0.0], None), (13, [1.0, 0.0], None), (14, [1.0, 0.0], 2)]
     rows += [(15, [1.0, 0.0, 0.0], 1), (None, [1.0, 0.0], 1)]
-    rows += [(20, [1.0, 0.0], 1), (21, [3e38, -0.0], 1), (22, [1e-40, 0.0], 1), (22, [1e-40, 0.0], 1)]
+    rows += [(20, [1.0, 0.0], 1), (21, [3e38, -0.0], 1), *[(22, [1e-40, 0.0], 1)] * 2]
     assert values(embedding_groups(with_clashes(small_table(spark, rows, VECTORS)))) == [
         (None, 0, None, True),
         *((n, 0, n, True) for n in range(16)),

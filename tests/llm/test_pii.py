@@ -80,7 +80,7 @@ def test_beliefs_are_exact_on_a_tree_and_close_on_a_loop(firsts, tolerance):
         table[:] = random.normal(size=table.shape)
     exact = np.zeros((3, 6))
     for labels in product(range(3), repeat=6):
-        chain = sum(field.transitions[labels[n - 1], labels[n]] for n in range(6) if n not in firsts)
+        chain = sum(field.transitions[labels[n - 1 : n + 1]] for n in range(6) if n not in firsts)
         score = field.emissions[range(6), labels].sum() + chain + field.skips[labels[1], labels[5]]
         exact[labels, range(6)] += np.exp(score)
     graph = TokenGraph(np.arange(6)[None], np.array(firsts), np.array([1]), np.array([5]))

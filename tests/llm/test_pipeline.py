@@ -36,7 +36,8 @@ def test_each_stage_acts_on_its_case_and_on_nothing_else(spark, tmp_path):
     texts[104] = f"{FILLER}password=made-up-1"
     rows = [(n, text, None, "web", text and len(text) or None) for n, text in texts.items()]
     labels = [(n, int(n in toxic)) for n in range(80)]
-    folder = corpus(spark, tmp_path, documents=rows + rows[:3], labels=labels, benchmark=[(0, question)])
+    rows += rows[:3]
+    folder = corpus(spark, tmp_path, documents=rows, labels=labels, benchmark=[(0, question)])
 
     docs = read_table(spark, folder, "documents")
     schema, removed = docs.schema, []

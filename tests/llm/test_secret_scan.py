@@ -19,7 +19,11 @@ KEY = "q7Zx2LmV9pTk4RwB8nYc3HsD"
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 
 # The pattern of each kind, the group that must be long enough, and its least length.
-PLAIN_RULES = {"assign": (ASSIGN, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
+PLAIN_RULES = {
+    "assign": (ASSIGN, 2, 6),
+    "access": ("AKIA[A-Z0-9]+", 0, 20),
+    "hex": ("[0-9a-f]+", 0, 24),
+}
 
 IDENTIFIERS = [
     "AbstractSingletonProxyFactoryBean",

@@ -113,7 +113,8 @@ def test_another_kind_of_tokenizer_is_refused():
 
 
 def test_the_queries_agree_with_the_library_on_the_sample(spark, sample_folder, library):
-    ids, texts = zip(*values(queries.read_table(spark, sample_folder, "documents"), "doc_id", "text"))
+    table = queries.read_table(spark, sample_folder, "documents")
+    ids, texts = zip(*values(table, "doc_id", "text"))
     docs = list(zip(ids, map(str.encode, texts), library_ids(library, list(texts))))
     assert values(queries.encode_and_decode(spark, sample_folder)) == [
         (n, len(t), sha256(",".join(map(str, t)).encode()).hexdigest(), sha256(text).hexdigest())

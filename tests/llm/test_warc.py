@@ -47,11 +47,12 @@ def members_of(folder: str) -> list[bytes]:
 
 
 @pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, 0])
-def test_each_payload_is_stored_under_its_smallest_id(spark, tmp_path, monkeypatch, broadcast_bytes):
+def test_a_payload_is_stored_under_its_smallest_id(spark, tmp_path, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
     dice = Random(1)
-    pages = [dice.choice(["hot"] * 4 + [None, "", LOOKALIKE, str(n), str(n % 40)]) for n in range(300)]
-    rows = [(n, dice.choice([None, f"http://example.org/{n}"]), page) for n, page in enumerate(pages)]
+    common = ["hot"] * 4 + [None, "", LOOKALIKE]
+    pages = [dice.choice([*common, str(n), str(n % 40)]) for n in range(300)]
+    rows = [(n, dice.choice([None, "http://example.org/"]), page) for n, page in enumerate(pages)]
     small_table(spark, dice.sample(rows, 300), PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     payloads, expected = [(page or "").encode() for page in pages], []
     for n, payload in enumerate(payloads):
@@ -103,8 +104,9 @@ def test_foreign_archives_are_deduplicated_across_files_and_damage_is_reported(s
 
     crawl, packed = tmp_path / "crawl", str(tmp_path / "packed")
     crawl.mkdir()
-    plain = record("warcinfo", "i", b"") + record("revisit", "a", b"x") + record("response", "b", b"x")
-    (crawl / "1.warc").write_bytes(plain + record("revisit", "d", b"elsewhere"))
+    plain = record("warcinfo", "i", b"") + record("revisit", "a", b"x")
+    plain += record("response", "b", b"x") + record("revisit", "d", b"elsewhere")
+    (crawl / "1.warc").write_bytes(plain)
     # Cut off on purpose.
     members = map(gzip.compress, (record("response", "c", b"x"), record("response", "e", b"y")))
     (crawl / "2.warc.gz").write_bytes(b"".join(members)[:-30])

@@ -1,6 +1,6 @@
 """Connected components of a graph of any size, without joins.
 
-Nodes are dealt to parts by hash, and edges always point from the larger node to the smaller. Rounds
+Nodes are dealt to parts by hash, and edges always point from the larger node to the smaller. Passes
 alternate between gathering the edges at their larger and at their smaller end, as in the small-star
 and large-star algorithm, and each part contracts all that it sees. It hangs a node on the smallest
 node of the same part, and only that one on the root. So the root of even a giant component has
@@ -85,12 +85,12 @@ class _Parts:
 
 
 def connected_components(
-    edges: DataFrame, *, edges_per_task: int = 500_000, max_rounds: int = 100
+    edges: DataFrame, *, edges_per_task: int = 500_000, max_passes: int = 100
 ) -> DataFrame:
     """Each linked ``node`` with its ``root``, the smallest node that it reaches; roots are omitted.
 
     ``edges`` has the bigint columns ``node`` and ``parent``, in any direction, and is read twice.
-    Repeated edges count once; loops and edges with a null end are ignored. The number of rounds
+    Repeated edges count once; loops and edges with a null end are ignored. The number of passes
     grows with the logarithm of the longest path, and each is staged in the shared folder.
     """
     edges = edges.select("node", "parent").where(F.col("node") != F.col("parent"))
@@ -113,13 +113,13 @@ def connected_components(
 
     both_ends = F.explode(F.array_distinct(F.array("node_part", "parent_part"))).alias("part")
     stars = edges.mapInArrow(in_place, _DEALT_EDGES)
-    for _ in range(max_rounds):
+    for _ in range(max_passes):
         stars = stars.groupBy("node_part").applyInArrow(at_larger_end, _DEALT_EDGES)
         by_part = stars.select("node", "parent", both_ends).groupBy("part")
         stars = staged(by_part.applyInArrow(at_smaller_end, _DEALT_EDGES))
         if stars.where(~F.col("settled")).isEmpty():
             return stars.groupBy("node_part").applyInArrow(flatten, "node bigint, root bigint")
-    raise NotConvergedError(f"the components did not settle in {max_rounds} rounds")
+    raise NotConvergedError(f"the components did not settle in {max_passes} passes")
 
 
 def with_component(rows: DataFrame, node_col: str, edges: DataFrame) -> DataFrame:

@@ -127,7 +127,8 @@ def _overlaps(
     sieve = bloom_filter(item_seeds.select("seed"))
     suspects = staged(_seeded(_keyed(docs, id_col, text_col, "doc"), seeds, sieve))
 
-    hits = suspects.select("doc", F.inline("seeds")).join(broadcast_if_small(item_seeds, 32), "seed")
+    doc_seeds = suspects.select("doc", F.inline("seeds"))
+    hits = doc_seeds.join(broadcast_if_small(item_seeds, 32), "seed")
     shift = (F.col("place") - F.col("item_place")).alias("shift")
     alignments = hits.groupBy("doc", "item", shift).agg(
         (F.min("place") - seeds.window).alias("first"), (F.max("place") + seeds.window).alias("end")

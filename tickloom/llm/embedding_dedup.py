@@ -156,7 +156,7 @@ def _links(points: DataFrame, min_cosine: float, max_pivots: int, block_rows: in
 
 
 def _tiled(placed: DataFrame, block_rows: int) -> DataFrame:
-    """Deal a cell's residents, then its visitors, into blocks; pair each with those of residents."""
+    """Deal a cell's residents, then its visitors, into blocks; pair each with the residents'."""
     resides = F.col("cell") == F.col("home")
 
     def blocks_for(counted: Column) -> Column:

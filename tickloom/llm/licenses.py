@@ -160,8 +160,8 @@ def scan_licenses(
     zero, ends exclusive) and the ``coverage`` of the template. Spans are ordered by place; of two
     notices that fit equally well, the template listed first wins.
 
-    A null or empty text has no words and no spans. Repeated rows get the same ones, and kept columns
-    with the names of the outputs are replaced.
+    A null or empty text has no words and no spans. Repeated rows get the same ones, and kept
+    columns with the names of the outputs are replaced.
     """
     return map_values(docs, text_of(text_col), (scanner or LicenseScanner()).scan, _OUTPUTS, keep)
 

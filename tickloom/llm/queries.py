@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,10 +117,12 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_groups(read_table(spark, folder, "embeddings"))
 
 
-def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+def archive_pages(
+    spark: SparkSession, folder: str, captured_at: datetime = BUILD_TIME
+) -> DataFrame:
     """Archive all pages in a scratch folder, and report each record as it is read back."""
-    archives = scratch_folder(spark)
-    warc.write_archives(warc.page_captures(read_table(spark, folder, "pages"), BUILD_TIME), archives)
+    pages, archives = read_table(spark, folder, "pages"), scratch_folder(spark)
+    warc.write_archives(warc.page_captures(pages, captured_at), archives)
     records = warc.resolve_revisits(warc.read_archives(spark, archives, payloads=False))
     refers_to = F.col("original.page_id").alias("refers_to")
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", refers_to)

@@ -29,8 +29,8 @@ directory document download element encoding engine environment error event exce
 export factory field file filter format framework function gateway get group handler header helper
 http image implementation include index initialize input instance interface internal item java job
 json key layout length library link list listener load local lock logger manager map maximum message
-method middleware model module name network node number object option output package parameter parser
-path policy process project properties provider proxy public python query queue read registry
+method middleware model module name network node number object option output package parameter
+parser path policy process project properties provider proxy public python query queue read registry
 repository request resource response result schema security serializer server service session set
 settings size socket source status storage stream string system table task template test thread
 timeout token transaction type update user utils validate value version view widget window workflow
@@ -65,7 +65,8 @@ def corpus_identifiers(
     They teach the scanner the spelling of the corpus's own languages.
     """
     texts = docs.select(column(id_col), text_of(text_col)).toDF("id", "text")
-    chosen = texts.join(F.broadcast(bounded_sample(texts.select("id"), "id", max_docs)), "id", "semi")
+    sampled_ids = bounded_sample(texts.select("id"), "id", max_docs)
+    chosen = texts.join(F.broadcast(sampled_ids), "id", "left_semi")
     phrases = F.regexp_extract_all(F.lower("text"), F.lit("(?:[a-z]++[^a-z]*+){1,4}"), 0)
     words = F.regexp_extract_all("phrase", F.lit("[a-z]+"), 0).alias("words")
     return _identifiers(chosen.select(F.explode(phrases).alias("phrase")).select(words))

@@ -2,7 +2,7 @@
 
 Besides the chain of neighbours, edges join distant mentions of the same word, so evidence at one
 mention reaches the others (Sutton and McCallum, 2004). That makes loops, and inference passes
-messages along all edges at once for a fixed number of rounds. Many documents form one graph with
+messages along all edges at once for a fixed number of passes. Many documents form one graph with
 no edge between them, so a document's result does not depend on the others.
 
 Arrays of beliefs and messages have one row per label and one column per token or edge.
@@ -45,11 +45,11 @@ class _Inference(NamedTuple):
 class SkipChainCrf:
     """Log potentials of features with labels, of neighbouring labels, and across skip edges."""
 
-    def __init__(self, features: int, labels: int, rounds: int = 8) -> None:
+    def __init__(self, features: int, labels: int, passes: int = 8) -> None:
         self.emissions = np.zeros((features, labels), np.float32)
         self.transitions = np.zeros((labels, labels), np.float32)
         self.skips = np.zeros((labels, labels), np.float32)
-        self.rounds = rounds
+        self.passes = passes
 
     def beliefs(self, graph: TokenGraph) -> np.ndarray:
         """The estimated probability of each label for each token."""
@@ -81,7 +81,7 @@ class SkipChainCrf:
         from_left, from_right = np.ones_like(own), np.ones_like(own)
         from_earlier = from_later = np.ones((len(own), len(later)), np.float32)
         local = own.copy()
-        for _ in range(self.rounds):
+        for _ in range(self.passes):
             rightward, leftward = local * from_left, local * from_right
             from_left[:, 1:] = _normalised(chain.T @ rightward)[:, :-1]
             from_right[:, :-1] = _normalised(chain @ leftward)[:, 1:]

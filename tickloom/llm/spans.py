@@ -83,11 +83,11 @@ def span_report(spans: Column, base_kinds: Sequence[str]) -> list[Column]:
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Running totals of one or more non-negative values, in rounds that double their reach."""
+    """Running totals of one or more non-negative values, in passes that double their reach."""
 
-    def widen(totals: Column, round_no: Column) -> Column:
+    def widen(totals: Column, pass_no: Column) -> Column:
         def earlier(place: Column) -> Column:
-            return F.coalesce(F.get(totals, place - F.pow(2, round_no).cast("int")), F.lit(0))
+            return F.coalesce(F.get(totals, place - F.pow(2, pass_no).cast("int")), F.lit(0))
 
         return F.transform(totals, lambda total, place: combine(total, earlier(place)))
 

@@ -56,7 +56,7 @@ class SuffixAutomaton:
         return new
 
     def _exact_successor(self, state: int, symbol: int) -> int:
-        """The state whose longest stretch is that of ``state`` plus the symbol; split off if new."""
+        """The state, split off if new, whose longest stretch is this one's plus the symbol."""
         target, length = self._moves[state][symbol], self.longest[state] + 1
         if self.longest[target] == length:
             return target

@@ -118,8 +118,8 @@ class ToxicityModel:
         margins = [np.empty(0)]
         for chunk in chunks(texts):
             numbers, rows, values = self.features.values(chunk)
-            margins.append(self.bias + np.bincount(rows, values * self.weights[numbers], len(chunk)))
-        return np.exp(-np.logaddexp(0, -np.concatenate(margins)))
+            margins.append(np.bincount(rows, values * self.weights[numbers], len(chunk)))
+        return np.exp(-np.logaddexp(0, -self.bias - np.concatenate(margins)))
 
 
 def train_toxicity(
@@ -227,8 +227,7 @@ def _log_count_ratios(
 
 def _log_likelihood(hits: Column, texts: int) -> Column:
     """Of so many hits among the texts, at the rate that fits them best."""
-    with_it, without = (F.when(n > 0, n * F.log(n / texts)).otherwise(0) for n in (hits, texts - hits))
-    return with_it + without
+    return sum(F.when(n > 0, n * F.log(n / texts)).otherwise(0) for n in (hits, texts - hits))
 
 
 def _scaled_vectors(examples: DataFrame, features: Features, ratios: np.ndarray) -> DataFrame:

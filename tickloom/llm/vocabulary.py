@@ -74,7 +74,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
 
     to_bytes = {ord(letter): byte for byte, letter in enumerate(letters)}
-    spelled = {n: token.translate(to_bytes).encode("latin-1", "replace") for token, n in ids.items()}
+    spelled = {n: text.translate(to_bytes).encode("latin-1", "replace") for text, n in ids.items()}
     spelled |= {n: token.encode() for token, n in special_ids.items()}
     made_at = np.full(max(spelled) + 1, -1)
     made_at[merges[:, 2]] = np.arange(len(merges))

@@ -73,7 +73,7 @@ def write_archives(
     shareable = rows.where(~stored | (F.length("payload") >= min_payload_bytes))
     leaders = group_leaders(shareable, ["payload_digest"], F.when(stored, _precedence()))
     repeated = staged(leaders.where("copies > 1").select("payload_digest", "salt", "leader"))
-    repeated = broadcast_if_small(repeated, 128 + F.coalesce(F.octet_length("leader.url"), F.lit(0)))
+    repeated = broadcast_if_small(repeated, 128 + F.zeroifnull(F.octet_length("leader.url")))
 
     leader = F.col("leader")
     revisits = ~stored | (leader.isNotNull() & ~leader.eqNullSafe(_precedence()))
@@ -115,7 +115,7 @@ def read_archives(spark: SparkSession, folder: str, *, payloads: bool = True) ->
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.RecordBatch.from_pylist(rows, schema) for rows in _in_blocks(records(batches)))
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     return files.select("path", "content").mapInArrow(parse, RECORDS)
 
 
