@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -28,6 +29,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def session_builder(app_name: str = "tickloom") -> SparkSession.Builder:
     """A session builder with the recommended settings; master and sizing are left to the caller."""
@@ -66,15 +69,19 @@ def stack(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
-    """Apply, for a block of work, those of the settings that the session leaves open."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    """Apply, for a short block of work, those of the settings that the session leaves open.
+
+    All threads share the session's settings, so only one such block runs at a time.
+    """
+    with _SETTINGS_LOCK:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 @contextmanager

@@ -22,20 +22,13 @@ class Files:
     def _path(self, name: str):
         return self._path_class(f"{self.folder}/{name}")
 
-    def _matches(self, pattern: str):
-        return self._system.globStatus(self._path(pattern)) or []
-
     def exists(self, name: str) -> bool:
         return self._system.exists(self._path(name))
 
     def names(self, pattern: str) -> list[str]:
         """The base names of the entries that match a glob pattern, sorted."""
-        return [entry.getPath().getName() for entry in self._matches(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The last of :meth:`names`, without fetching the others from the JVM."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        matches = self._system.globStatus(self._path(pattern)) or []
+        return [entry.getPath().getName() for entry in matches]
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))

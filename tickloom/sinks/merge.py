@@ -40,6 +40,15 @@ def append_new(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return table.append(new_rows(table, rows, key))
 
 
+def unread_rows(log: Table, reader: Table) -> tuple[DataFrame, dict]:
+    """What was appended to a log since a table last took from it, and the note that says it has.
+
+    A reader that publishes the note together with its rows takes each logged row exactly once.
+    """
+    name = f"{log.path.rpartition('/')[2]}_version"
+    return log.appended_since(reader.notes.get(name, 0)), {name: log.version}
+
+
 def merge(
     table: Table,
     rows: DataFrame,

@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
@@ -86,8 +87,8 @@ class Table:
         self._new_grain = grain
         self.sorted_by = sorted_by
         self._files = Files(spark, path)
-        latest = self._files.last_name("versions/*.json")
-        self._current = self._load(f"versions/{latest}") if latest else _Version(0, grain)
+        latest = self._latest_number()
+        self._current = self._load(_version_file(latest)) if latest else _Version(0, grain)
 
     @property
     def version(self) -> int:
@@ -167,12 +168,18 @@ class Table:
         self._publish(replace(following, folders=kept + written))
         return self._scan(written, rows.schema)
 
-    def compact(self) -> None:
-        """Rewrite the days or months that appends have scattered over folders; no row changes."""
+    def compact(
+        self, most_folders: int = 1, fold: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Rewrite the days or months that appends have scattered over more than so many folders.
+
+        No row changes, unless a ``fold`` is given to combine the rows of each such period.
+        """
         folder_counts = Counter(filter(None, map(_period_of, self._current.folders)))
         for period, count in folder_counts.items():
-            if count > 1:
-                self.replace_periods(self.read({period}).hint("rebalance"), {period})
+            if count > most_folders:
+                rows = self.read({period})
+                self.replace_periods(fold(rows) if fold else rows.hint("rebalance"), {period})
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and stopped writes, for a retention job to expire."""
@@ -181,6 +188,17 @@ class Table:
         folders = (folder for write in writes for folder in self._periods_in(write) or [write])
         return [f"{self.path}/{folder}" for folder in folders if folder not in used]
 
+    def _latest_number(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last of millions."""
+
+        def is_free(number: int) -> bool:
+            return not self._files.exists(_version_file(number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, free // 2 + 1, key=is_free) - 1
+
     def _period(self, grain: str) -> Column:
         day = F.col(self.dated_by).cast("date")
         return day if grain == "day" else F.trunc(day, "month")

@@ -16,6 +16,7 @@ LAYOUT: dict[str, dict[str, str | None]] = {
         "raw_sentiment": None,
         "raw_intraday": "fetched_at",
         "closing_snapshots": "snapshot_date",
+        "purge_receipts": "fetched_at",
     },
     "quarantine": {
         "rejected_daily": "fetched_at",
@@ -30,7 +31,10 @@ LAYOUT: dict[str, dict[str, str | None]] = {
         "daily_fact": None,
         "intraday_fact": None,
         "forecast": None,
+        "previous_forecast": None,
+        "restated_forecasts": None,
         "dashboard_kpis": None,
+        "dashboard_ranges": None,
     },
     "published": {
         "published_daily_fact": None,
@@ -38,9 +42,9 @@ LAYOUT: dict[str, dict[str, str | None]] = {
         "published_forecast": None,
     },
     "history": {
-        "daily_changes": None,
-        "intraday_changes": None,
-        "forecast_changes": None,
+        "daily_changes": "run_at",
+        "intraday_changes": "run_at",
+        "forecast_changes": "run_at",
         "bar_history": None,
     },
     "quality": {
@@ -58,17 +62,20 @@ LAYOUT: dict[str, dict[str, str | None]] = {
         "snapshot_profile": None,
     },
     "live": {
-        "paired_snapshots": "fetched_at",
+        "answers": "answered_at",
         "waiting_answers": "answered_at",
         "unusable_answers": "answered_at",
         "unique_snapshots": "fetched_at",
         "latest_snapshots": "snapshot_date",
         "standing_forecasts": "prediction_date",
+        "unrounded_forecast": "prediction_date",
         "scored_snapshots": "fetched_at",
         "ticks": "received_at",
         "late_ticks": "traded_at",
-        "four_hour_bars": "slot_start",
-        "corrected_bars": "slot_start",
+        "missed_ticks": "traded_at",
+        "bar_parts": "slot_start",
+        "bar_corrections": "slot_start",
+        "closed_bars": "slot_start",
         "pressure_changes": "fetched_at",
         "pressure_changes_links": "fetched_at",
         "feed_outages": "silent_until",
@@ -76,8 +83,12 @@ LAYOUT: dict[str, dict[str, str | None]] = {
     },
 }
 
-# Forecasts are read by target date. Sorted files let Parquet skip the pages of other dates.
-SORTED_BY = {"forecast": "prediction_date", "published_forecast": "prediction_date"}
+# Tables that are looked into by one column. Sorted files let Parquet skip the other pages.
+SORTED_BY = {
+    "forecast": "prediction_date",
+    "published_forecast": "prediction_date",
+    "waiting_answers": "fetch_id",
+}
 
 TABLE_NAMES = tuple(name for tables in LAYOUT.values() for name in tables)
 
@@ -102,10 +113,11 @@ class Warehouse:
         """
         return cls(spark, scratch_folder(spark), grain="month")
 
-    def table(self, name: str, grain: str | None = None) -> Table:
+    def table(self, name: str, grain: str | None = None, dated_by: str | None = None) -> Table:
+        """One table. ``dated_by`` is for a writer that renews an undated one period by period."""
         for layer, tables in LAYOUT.items():
             if name in tables:
-                path, dated_by = f"{self.root}/{layer}/{name}", tables[name]
+                path, dated_by = f"{self.root}/{layer}/{name}", tables[name] or dated_by
                 return Table(self.spark, path, dated_by, grain or self.grain, SORTED_BY.get(name))
         raise KeyError(f"no table is called {name!r}")
 
