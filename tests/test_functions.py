@@ -94,6 +94,8 @@ def test_only_wholly_valid_json_counts(spark):
     # Made-up corrupted answers.
     broken = ["", "[[1]", "[[1]] x", "[[1]]]", "[[1]]}", '[[1]],"a":2', "[['a']]", "[[NaN]]", None]
     broken += ["[[1]],[[2]]", "[[1]][[2]]", "[[1]]]}", "[[1],]"]
+    broken += ['[[1]]],"x":[1', '[[1]]],"x":[[[1]]', '[[1]]]},"sealed":{"x":[[[1]]', "[7,{1:2}]"]
+    broken += ["[7,01]", "[7,1.]", '[7,"\\q"]', '[[1],7]],"x":[1']
     expected = dict.fromkeys(broken, "malformed") | dict.fromkeys([" [[1]]\n", "{}", "null", "3"])
     assert parsed(spark, expected, "fault") == expected
 

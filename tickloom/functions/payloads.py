@@ -14,6 +14,10 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unread",
 }
+# A JSON string, or a JSON number that does not stand where a key belongs.
+_STRING_OR_NUMBER = (
+    r'"((?:[^"\\]++|\\.)*+)"|(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)'
+)
 _DECIMAL_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
@@ -22,32 +26,38 @@ def with_json_body(answers: DataFrame, shape: str) -> DataFrame:
 
     The fault is ``http`` without a successful status, and ``malformed`` unless the whole payload
     is valid JSON. Parts of valid JSON that do not fit ``shape`` become null, and the rest is kept.
-    Nothing raises.
+    A number that is read as text keeps its fraction, so ``31.0`` is never taken for ``31``. Nothing
+    raises.
     """
     succeeded = F.col("http_status").eqNullSafe(HTTP_OK)
     # Spark's parsers stop after the first value and would accept rubbish behind it. So the payload
-    # is embedded as what must be the only item of a list, before a field that must be reached.
-    payload = F.when(succeeded, F.col("payload"))
-    embedded = F.concat(F.lit('{"items":['), payload, F.lit('],"end":1}'))
-    fields = f"items:array<{shape}>,end:int"
+    # is embedded as what must be the only item of a list, in an object that must have exactly two
+    # keys. Both hold the payload's digest, so no payload can close that object or open another.
+    seal, parsed = F.col("_seal"), F.col("_parsed")
+    pieces = ('{"sealed":{"', seal, '":[', F.col("payload"), '],"', seal, '.":null}}')
+    embedded = F.concat(*map(F.lit, pieces))
+    fields = f"sealed:map<string,array<{shape}>>"
     # from_json is several times faster, but gives up at the first part that does not fit.
     quick = F.from_json(embedded, f"struct<{fields},unread:string>", _STRICT_JSON)
-    tolerant = F.try_variant_get(F.try_parse_json(embedded), "$", f"struct<{fields}>")
-    parsed = F.col("_parsed")
-    is_whole = parsed["end"].isNotNull() & F.size(parsed["items"]).eqNullSafe(1)
+    numbers_quoted = F.regexp_replace(embedded, _STRING_OR_NUMBER, '"$1$2"')
+    tolerant = F.try_variant_get(F.try_parse_json(numbers_quoted), "$", f"struct<{fields}>")
+    items = F.try_element_at(parsed["sealed"], seal)
+    is_sealed = F.map_keys(parsed["sealed"]).eqNullSafe(F.array(seal, F.concat(seal, F.lit("."))))
+    is_whole = is_sealed & F.size(items).eqNullSafe(1)
     return (
-        answers.withColumn("_parsed", quick)
+        answers.withColumn("_seal", F.when(succeeded, F.md5("payload")))
+        .withColumn("_parsed", quick)
         .withColumn(
             "_parsed",
             F.when(parsed["unread"].isNull(), parsed.dropFields("unread")).otherwise(tolerant),
         )
         .withColumns(
             {
-                "body": F.when(is_whole, parsed["items"][0]),
+                "body": F.when(is_whole, items[0]),
                 "fault": F.when(~succeeded, "http").when(~is_whole, "malformed"),
             }
         )
-        .drop("_parsed")
+        .drop("_seal", "_parsed")
     )
 
 

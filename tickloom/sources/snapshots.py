@@ -121,11 +121,11 @@ def _fetches_of_kind(klines: DataFrame, kind: str) -> DataFrame:
 def scheduled_snapshots(klines: DataFrame, caps: DataFrame) -> DataFrame:
     """One row per scheduled fetch: its bar and market cap, or the ``reason`` it cannot be used.
 
-    A sound bar without a usable market cap fails as ``no_market_cap``. Repeats are dropped in the
-    shuffle that the join needs anyway, so they are neither parsed nor multiplied.
+    A sound bar without a usable market cap fails as ``no_market_cap``. Answers are parsed where
+    they are read, and repeats are dropped in the shuffle of typed rows that the join needs anyway.
     """
-    bars = exchange_answers(_fetches_of_kind(klines, "scheduled"))
-    values = cap_answers(drop_copies(caps, ["fetch_id"])).select(
+    bars = drop_copies(exchange_answers(klines.where("fetch_kind = 'scheduled'")), ["fetch_id"])
+    values = drop_copies(cap_answers(caps), ["fetch_id"]).select(
         "fetch_id", "market_cap_usd", F.col("content").alias("cap_content")
     )
     without_cap = F.col("reason").isNull() & F.col("market_cap_usd").isNull()
