@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from itertools import product
 
 import pytest
 
@@ -12,17 +13,19 @@ from tickloom.ingest import loads
 from tickloom.ingest.landing import raw_table
 from tickloom.ingest.nightly import load_nightly
 from tickloom.ingest.purges import purge_snapshots
-from tickloom.ingest.rejects import quarantine_fetches
+from tickloom.ingest.rejects import fetch_reliability, quarantine_fetches
 from tickloom.sinks.warehouse import Warehouse
 from tickloom.sources.bar_files import read_bar_files
 from tickloom.sources.inputs import Inputs
 from tickloom.sources.schemas import PRICES
 from tickloom.sources.sentiment import scheduled_readings
-from tickloom.sources.snapshots import scheduled_snapshots
+from tickloom.sources.snapshots import exchange_answers, scheduled_snapshots
 
 MAY_1 = day("2024-05-01")
 MAY_1_SECONDS = 1_714_521_600
 FIRST_LOAD, SECOND_LOAD = at("2024-05-02 01:00"), at("2024-05-03 01:00")
+SOUND_BAR = '[[0,"1","2","0.5","1.5","10",0,"15",3,"4","6"]]'
+SOUND_CAP = '{"market_caps":[[0,1]]}'
 
 PRICE_LOADS = [loads.load_daily_bars, loads.load_snapshots]
 ALL_LOADS = [
@@ -30,7 +33,7 @@ ALL_LOADS = [
     loads.load_sentiment,
     loads.load_daily_backfill,
     loads.load_sentiment_backfill,
-    loads.load_snapshot_backfill,
+    loads.load_finished_days,
 ]
 
 
@@ -143,7 +146,9 @@ def test_failed_fetches_are_kept_with_their_raw_content(inputs, warehouse):
     assert warehouse.read("raw_sentiment").isEmpty()
 
 
-def test_a_due_purge_deletes_every_copy_and_leaves_other_periods_alone(inputs, warehouse):
+def test_a_due_purge_deletes_every_copy_once_and_leaves_other_periods_alone(
+    inputs, warehouse, stop_before
+):
     def snapshot(symbol: str, moment: str | None) -> dict:
         return {"symbol": symbol, "fetched_at": moment and at(moment)}
 
@@ -158,11 +163,67 @@ def test_a_due_purge_deletes_every_copy_and_leaves_other_periods_alone(inputs, w
     june = {day("2024-06-01")}
     files = raw_table(inputs, warehouse, "raw_intraday").read(june).inputFiles()
 
-    for outcome in (("deleted", 2), ("not_stored", 0)):
+    stop_before("raw_intraday")
+    with pytest.raises(InterruptedError):
+        purge_snapshots(inputs, warehouse, FIRST_LOAD)
+    for _ in range(2):
         receipts = purge_snapshots(inputs, warehouse, FIRST_LOAD)
-        assert values(receipts, "outcome", "rows_deleted") == [outcome, ("pending", 0)]
+        assert values(receipts, "outcome", "rows_deleted") == [("deleted", 2), ("pending", 0)]
         assert values(warehouse.read("raw_intraday"), "symbol") == ["A", "B", "C"]
+        assert warehouse.table("purge_receipts").version == 1
+        assert warehouse.table("raw_intraday").version == 2
     assert warehouse.table("raw_intraday").read(june).inputFiles() == files
+    assert values(purge_snapshots(inputs, warehouse, SECOND_LOAD), "rows_deleted") == [1, 2]
+
+
+def test_a_purged_snapshot_is_not_loaded_again(inputs, warehouse):
+    polls = [fetch(1, payload=SOUND_BAR), fetch(2, payload=SOUND_BAR, symbol="B")]
+    land(inputs.folder, "kline_fetches", polls)
+    land(inputs.folder, "cap_fetches", [fetch(n, payload=SOUND_CAP) for n in (1, 2)])
+    land(inputs.folder, "snapshot_purges", [polls[0] | {"purge_id": 1, "purged_at": FIRST_LOAD}])
+    loads.load_snapshots(inputs, warehouse, FIRST_LOAD)
+    purge_snapshots(inputs, warehouse, FIRST_LOAD)
+    assert loads.load_snapshots(inputs, warehouse, SECOND_LOAD).isEmpty()
+    assert values(warehouse.read("raw_intraday"), "symbol") == ["B"]
+
+
+def test_a_number_is_judged_the_same_whatever_its_neighbours(spark):
+    reasons = {"31": None, '"31"': None, "31.0": "bad_value", '"31.0"': "bad_value"}
+    cases = list(enumerate(product(reasons, ["", ",7"])))
+    expected = [(n, reasons[number]) for n, (number, _) in cases]
+    mood = '{"data":[{"timestamp":1714521600,"value":%s}%s]}'
+    bar = '[[0,"1","2","1","1","10",0,"15",%s,"4","6"]%s]'
+    for parse, table, form in (
+        (scheduled_readings, "sentiment_fetches", mood),
+        (exchange_answers, "kline_fetches", bar),
+    ):
+        answers = frame(spark, table, *(fetch(n, payload=form % case) for n, case in cases))
+        assert values(parse(answers), "fetch_id", "reason") == expected
+
+
+def test_requests_are_classed_by_the_order_of_their_attempts(inputs, warehouse):
+    outcomes = {1: "+", 2: "+-", 3: "-+-", 4: "--", 5: "---"}
+    attempts = [
+        fetch(
+            10 * number + turn,
+            run_date=day(f"2024-05-0{number}"),
+            fetched_at=at(f"2024-05-09 00:0{turn}"),
+            bars=bars(1.0) if outcome == "+" else [],
+        )
+        for number, signs in outcomes.items()
+        for turn, outcome in enumerate(signs)
+    ]
+    land(inputs.folder, "daily_fetches", attempts * 2)
+    assert [row[2:] for row in values(fetch_reliability(inputs))] == [
+        (1, 1, 1, 0, 0, 0),
+        (1, 2, 1, 0, 0, 0),
+        (1, 3, 0, 1, 0, 0),
+        (1, 2, 0, 0, 1, 0),
+        (1, 3, 0, 0, 1, 1),
+    ]
+    rejected = quarantine_fetches(inputs, warehouse)
+    assert values(rejected, "fetch_id") == [21, 30, 32, 40, 41, 50, 51, 52]
+    assert values(rejected.where("recovered"), "fetch_id") == [30]
 
 
 def test_bar_files_are_read_by_half_open_range_and_broken_lines_set_aside(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 
@@ -21,8 +21,9 @@ from tickloom.sources.inputs import Inputs
 _LOAD_COLUMNS = {
     "raw_daily": {"fetch_id": "bigint"},
     "raw_sentiment": {"is_fallback": "boolean", "fetch_id": "bigint"},
-    "raw_intraday": {"fetch_id": "bigint"},
+    "raw_intraday": {"fetch_id": "bigint", "is_backfill": "boolean"},
 }
+RAW_TABLES = tuple(_LOAD_COLUMNS)
 
 _QUARANTINES = {
     "raw_daily": "rejected_daily",
@@ -39,12 +40,17 @@ def require_scheduled(inputs: Inputs, name: str) -> DataFrame:
     return fetches
 
 
-def raw_table(inputs: Inputs, warehouse: Warehouse, name: str) -> Table:
-    """A stored raw table. If absent it is created, starting from the input folder's rows if any."""
+def raw_table(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    name: str,
+    choose: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Table:
+    """A stored raw table. If absent it is created from the input folder's rows, or a choice."""
     table = warehouse.table(name)
     if not table.exists():
         unknown = {added: F.lit(None).cast(kind) for added, kind in _LOAD_COLUMNS[name].items()}
-        table.replace(inputs.read_or_empty(name).withColumns(unknown))
+        table.replace(choose(inputs.read_or_empty(name)).withColumns(unknown))
     return table
 
 

@@ -9,15 +9,17 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions.clock import timestamp
 from tickloom.ingest.landing import merge_fetched, raw_table, require_scheduled, staged
+from tickloom.ingest.purges import without_purged
 from tickloom.runtime import cached
 from tickloom.sinks.merge import append_new
 from tickloom.sinks.warehouse import Warehouse
 from tickloom.sources.daily_bars import backfill_bars, scheduled_bars
 from tickloom.sources.inputs import Inputs
-from tickloom.sources.schemas import DAILY_KEY
+from tickloom.sources.schemas import DAILY_KEY, SNAPSHOT_KEY
 from tickloom.sources.sentiment import backfill_readings, scheduled_readings
 from tickloom.sources.snapshots import backfill_days, scheduled_snapshots
 
@@ -50,17 +52,25 @@ def load_sentiment(inputs: Inputs, warehouse: Warehouse, load_time: datetime) ->
     return merge_sentiment_fetches(fetches, inputs, warehouse, load_time)
 
 
+def storable_snapshots(
+    snapshots: DataFrame, warehouse: Warehouse, load_time: datetime, is_backfill: bool = False
+) -> DataFrame:
+    """The parsed snapshots that have not been purged, as rows of ``raw_intraday``."""
+    stamps = {"inserted_at": timestamp(load_time), "is_backfill": F.lit(is_backfill)}
+    return without_purged(snapshots, warehouse).withColumns(stamps)
+
+
 def load_snapshots(inputs: Inputs, warehouse: Warehouse, load_time: datetime) -> DataFrame:
     """Append the landed scheduled snapshots to ``raw_intraday``. Fails if none has landed.
 
-    Stored rows never change, and no fetch is appended twice. Returns the rows that are new.
+    Stored rows never change, no fetch is appended twice, and a purged snapshot does not come back.
+    Returns the rows that are new.
     """
     parsed = scheduled_snapshots(
         require_scheduled(inputs, "kline_fetches"), inputs.read_or_empty("cap_fetches")
     )
     with staged(parsed, inputs, warehouse, "raw_intraday") as (table, snapshots):
-        stamped = snapshots.withColumn("inserted_at", timestamp(load_time))
-        return append_new(table, stamped, ["fetch_id"])
+        return append_new(table, storable_snapshots(snapshots, warehouse, load_time), ["fetch_id"])
 
 
 def load_daily_backfill(inputs: Inputs, warehouse: Warehouse, load_time: datetime) -> DataFrame:
@@ -83,3 +93,18 @@ def load_snapshot_backfill(inputs: Inputs, warehouse: Warehouse, load_time: date
     with cached(days):
         table = warehouse.table("closing_snapshots")
         return merge_fetched(table, days, ["symbol", "snapshot_date"], load_time)
+
+
+def load_finished_days(inputs: Inputs, warehouse: Warehouse, load_time: datetime) -> DataFrame:
+    """Run the snapshot backfill, and append its days to ``raw_intraday``, where models see them.
+
+    A finished day is filed under its last second, so it outranks that day's polls. One that is
+    stored already is left as it is. Returns the rows that are new.
+    """
+    days = load_snapshot_backfill(inputs, warehouse, load_time).where("merge_action != 'kept'")
+    last_second = F.expr("CAST(snapshot_date AS timestamp_ntz) + make_dt_interval(0, 23, 59, 59)")
+    timed = days.drop("merge_action").withColumns(
+        {"fetched_at": last_second, "snapshot_hour": F.hour(last_second)}
+    )
+    finished = storable_snapshots(timed, warehouse, load_time, is_backfill=True)
+    return append_new(raw_table(inputs, warehouse, "raw_intraday"), finished, SNAPSHOT_KEY)

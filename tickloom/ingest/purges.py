@@ -1,8 +1,9 @@
 """Carrying out requests to delete snapshots.
 
-A purged snapshot leaves the intraday fact with the next build, and its history then closes its
-version. Its fetch can be loaded again as long as it lies in the landing folder, so purge after the
-loads. The files of earlier table versions keep it until they are expired.
+Each request gets one stored receipt, before anything is deleted. Loads and streams leave out the
+snapshots that have a receipt, so a purge is final although its fetch still lies in the landing
+folder. A purged snapshot leaves the intraday fact with the next build, and its history then closes
+its version. The files of earlier table versions keep it until they are expired.
 """
 
 from __future__ import annotations
@@ -15,29 +16,60 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import timestamp
 from tickloom.ingest.landing import raw_table
 from tickloom.operators.keyed import attach, split_join
+from tickloom.sinks.merge import unread_rows
+from tickloom.sinks.table import Table
 from tickloom.sinks.warehouse import Warehouse
 from tickloom.sources.inputs import Inputs
 from tickloom.sources.schemas import SNAPSHOT_KEY
 
+_KEY = list(SNAPSHOT_KEY)
+
 
 def purge_snapshots(inputs: Inputs, warehouse: Warehouse, now: datetime) -> DataFrame:
-    """Delete from ``raw_intraday`` every copy of the snapshots whose purge is due.
+    """Delete from ``raw_intraday`` every copy of the snapshots whose purge has become due.
 
-    Only the periods that the requests name are rewritten. Returns each request with its
-    ``outcome``, which is ``deleted``, ``not_stored`` or ``pending``, and the ``rows_deleted``.
+    Only the periods that lose a row are rewritten, and a retry writes nothing. Returns all
+    receipts, whose ``outcome`` is ``deleted`` or ``not_stored``, with their ``rows_deleted``, and
+    the requests that are still ``pending``.
     """
-    table, key = raw_table(inputs, warehouse, "raw_intraday"), list(SNAPSHOT_KEY)
+    table = raw_table(inputs, warehouse, "raw_intraday")
+    receipts = warehouse.table("purge_receipts")
     requests = inputs.read_or_empty("snapshot_purges")
+    if receipts.exists():
+        requests = requests.join(receipts.read(), "purge_id", "left_anti")
     is_due = F.col("purged_at") <= timestamp(now)
-    due = requests.where(is_due).select(key).distinct()
+    _write_receipts(requests.where(is_due), table, receipts)
+    _carry_out(receipts, table)
+    pending = requests.where(~is_due).selectExpr("*", "'pending' AS outcome", "0L AS rows_deleted")
+    return receipts.read().unionByName(pending)
+
+
+def without_purged(snapshots: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The snapshots that no receipt names. Only the receipts of their periods are read."""
+    receipts = warehouse.table("purge_receipts")
+    if not receipts.exists():
+        return snapshots
+    purged = receipts.read(receipts.periods_of(snapshots)).select(_KEY).distinct()
+    return snapshots.join(purged, _KEY, "left_anti").select(*snapshots.columns)
 
+
+def _write_receipts(due: DataFrame, table: Table, receipts: Table) -> None:
     periods = table.periods_of(due)
-    stored = table.read(periods)
-    table.replace_periods(split_join(stored, due, key, "left_anti"), periods)
-
-    deleted = stored.groupBy(key).agg(F.count("*").alias("copies")).join(due, key)
-    copies = F.when(is_due, F.col("copies"))
-    outcome = F.when(~is_due, "pending").when(copies > 0, "deleted").otherwise("not_stored")
-    return attach(requests, deleted, key).select(
-        *requests.columns, outcome.alias("outcome"), F.zeroifnull(copies).alias("rows_deleted")
-    )
+    if receipts.exists() and not periods:
+        return
+    stored = table.read(periods).groupBy(_KEY).agg(F.count("*").alias("copies"))
+    found = attach(due, stored.join(due.select(_KEY).distinct(), _KEY), _KEY)
+    outcome = F.when(F.col("copies") > 0, "deleted").otherwise("not_stored").alias("outcome")
+    deleted = F.zeroifnull("copies").alias("rows_deleted")
+    receipts.append(found.select(*due.columns, outcome, deleted))
+
+
+def _carry_out(receipts: Table, table: Table) -> None:
+    """Delete what the receipts promise, also those of a run that stopped before it could."""
+    unread, progress = unread_rows(receipts, table)
+    if progress.items() <= table.notes.items():
+        return
+    doomed = unread.where("rows_deleted > 0").select(_KEY).distinct()
+    periods = table.periods_of(doomed)
+    kept = split_join(table.read(periods), doomed, _KEY, "left_anti")
+    table.replace_periods(kept, periods, progress)

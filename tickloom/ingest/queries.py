@@ -47,7 +47,7 @@ def ingest_snapshots(spark: SparkSession, folder: str, at: datetime = LOAD_TIME)
     A poll counts only if both its bar and its market cap can be read. A retry is a snapshot of its
     own, but a redelivered answer is not.
     """
-    added = _run(loads.load_snapshots, spark, folder, at)
+    added = _run(loads.load_snapshots, spark, folder, at).drop("is_backfill")
     return added.select("fetch_id", *(name for name in added.columns if name != "fetch_id"))
 
 
@@ -112,5 +112,8 @@ def report_fetch_reliability(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_snapshot_purges(spark: SparkSession, folder: str, at: datetime = BUILD_TIME) -> DataFrame:
-    """Delete the snapshots whose purge is due from the stored table, with a receipt per request."""
+    """Delete the snapshots whose purge is due from the stored table, with a receipt per request.
+
+    The receipts are stored, and keep later loads from bringing those snapshots back.
+    """
     return _run(purge_snapshots, spark, folder, at)

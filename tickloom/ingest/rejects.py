@@ -77,23 +77,28 @@ def quarantine_fetches(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
 def fetch_reliability(inputs: Inputs) -> DataFrame:
     """Per feed and requested day: its requests, the attempts at them, and how the requests ended.
 
-    Each is ``flawless``, ``served_despite_failures`` or ``unserved``. Of the last kind, those that
-    are ``out_of_retries`` will not be tried again and need a backfill.
+    A request is ``served_at_once`` if its first attempt, by time and then id, succeeded, whatever
+    came later. Otherwise it is ``served_after_failures`` or ``unserved``. Of the last kind, those
+    that are ``out_of_retries`` will not be tried again and need a backfill.
     """
-    tries, failures = F.col("tries"), F.col("failures")
-    is_unserved = failures == tries
+    tries, first_try, first_success = map(F.col, ("tries", "first_try", "first_success"))
+    turn, is_unserved = F.struct("fetched_at", "fetch_id"), first_success.isNull()
     return (
         _attempts(inputs)
-        .select(*_REQUEST, "retries_allowed", "fetch_id", "reason")
+        .select(*_REQUEST, "retries_allowed", "fetched_at", "fetch_id", "reason")
         .distinct()
         .groupBy(*_REQUEST, "retries_allowed")
-        .agg(F.count("*").alias("tries"), F.count("reason").alias("failures"))
+        .agg(
+            F.count("*").alias("tries"),
+            F.min(turn).alias("first_try"),
+            F.min(F.when(F.isnull("reason"), turn)).alias("first_success"),
+        )
         .groupBy("feed", F.col("asked_for").cast("date").alias("request_date"))
         .agg(
             F.count("*").alias("requests"),
             F.sum(tries).alias("attempts"),
-            F.count_if(failures == 0).alias("flawless"),
-            F.count_if((failures > 0) & ~is_unserved).alias("served_despite_failures"),
+            F.count_if(first_success == first_try).alias("served_at_once"),
+            F.count_if(first_success > first_try).alias("served_after_failures"),
             F.count_if(is_unserved).alias("unserved"),
             F.count_if(is_unserved & (tries > F.col("retries_allowed"))).alias("out_of_retries"),
         )
