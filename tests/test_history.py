@@ -59,7 +59,7 @@ def tracked_versions(versions) -> list:
 
 @pytest.fixture
 def history(spark, tmp_path) -> History:
-    return History(Table(spark, str(tmp_path / "history")), ["day"], "updated_at")
+    return History(Table(spark, str(tmp_path / "history"), "run_at"), ["day"], "updated_at")
 
 
 def record(history: History, *runs: int, by_day: str | None = None) -> None:
@@ -68,16 +68,32 @@ def record(history: History, *runs: int, by_day: str | None = None) -> None:
 
 
 @pytest.mark.parametrize("by_day", [None, "day"])
-def test_runs_applied_one_by_one_follow_the_rules_and_rewrite_nothing(history, by_day):
+def test_runs_applied_one_by_one_follow_the_rules_and_rewrite_no_change(history, by_day):
     record(history, 10)
-    first_files = set(history.table.read().inputFiles())
+    first_files = set(history.table.read({hour(10).date()}).inputFiles())
     record(history, *STORY, by_day=by_day)
     assert tracked_versions(history.versions()) == VERSIONS
     assert first_files < set(history.table.read().inputFiles())
-    assert history.table.read().where(F.col("day") == STEADY_DAY).count() == 1
+    assert history.changes().where(F.col("day") == STEADY_DAY).count() == 1
     history.require_sound()
 
 
+def test_the_twentieth_run_reads_no_more_history_than_the_second(spark, history, monkeypatch):
+    read, scans = history.table.read, []
+
+    def watched_read(*periods):
+        scans.append(read(*periods))
+        return scans[-1]
+
+    monkeypatch.setattr(history.table, "read", watched_read)
+    for run in range(1, 21):
+        rows = [(key, hour(run), "renewed") for key in (TRACKED_DAY, STEADY_DAY)]
+        history.record(small_table(spark, rows, LAYOUT), hour(run))
+    assert len(scans) == 19
+    assert scans[0].count() == scans[-1].count() == 2
+    assert history.versions().count() == 40
+
+
 def changes_of_stacked(spark, *runs: int):
     rows = [(*row, hour(run)) for run in runs for row in rows_of(run)]
     stacked = small_table(spark, rows, f"{LAYOUT}, run timestamp_ntz")

@@ -29,6 +29,38 @@ def facts_as_of(versions: DataFrame, moment: datetime) -> DataFrame:
     )
 
 
+def market_as_of(forecasts: DataFrame, snapshots: DataFrame, moment: datetime) -> DataFrame:
+    """Per symbol and day: its forecast and its snapshots, as their histories held them at a moment.
+
+    Nothing is recomputed, so a forecast may name an actual that had been purged by then.
+    """
+    forecast = valid_at(forecasts, moment).select(
+        "symbol",
+        F.col("prediction_date").alias("market_date"),
+        "version_no",
+        "base_date",
+        "predicted_close",
+        "actual_realtime_close",
+        "actual_fetched_at",
+        "error_pct",
+        "validation_status",
+        "valid_from",
+        "valid_to",
+    )
+    days = (
+        valid_at(snapshots, moment)
+        .where("snapshot_date IS NOT NULL")
+        .groupBy("symbol", F.col("snapshot_date").alias("market_date"))
+        .agg(
+            F.count("*").alias("snapshots"),
+            F.max("fetched_at").alias("last_fetched_at"),
+            F.max_by("close_price", "fetched_at").alias("last_close"),
+            F.max_by("buy_pressure_level", "fetched_at").alias("last_buy_pressure_level"),
+        )
+    )
+    return forecast.join(days, ["symbol", "market_date"], "full").fillna(0, ["snapshots"])
+
+
 def answer_lookups(versions: DataFrame, lookups: DataFrame) -> DataFrame:
     """For each audit question: the version held at its ``as_of``, or why there was none."""
     answers = versions.select(

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.history import audits, replay
-from tickloom.moments import AUDIT_TIME, FORECAST_RUNS, NIGHTLY_RUNS
+from tickloom.moments import AUDIT_TIME, FORECAST_RUNS, MARKET_AUDIT_TIME, NIGHTLY_RUNS
+from tickloom.operators.point_in_time import valid_at
+from tickloom.runtime import side_by_side
 from tickloom.sinks.warehouse import Warehouse
 from tickloom.sources.inputs import Inputs
 from tickloom.sources.schemas import DAILY_KEY, PRICES
@@ -66,6 +68,26 @@ def history_as_of(spark: SparkSession, folder: str, moment: datetime = AUDIT_TIM
     return audits.facts_as_of(replay.daily_versions(Inputs(spark, folder)), moment)
 
 
+def history_market_as_of(
+    spark: SparkSession, folder: str, moment: datetime = MARKET_AUDIT_TIME, only: str | None = None
+) -> DataFrame:
+    """Each symbol's forecast and snapshots per day, as the two histories held them at a moment.
+
+    With ``only`` set to ``daily_fact``, ``intraday_fact`` or ``forecast``, it returns instead the
+    versions of that one history which were valid then.
+    """
+    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
+    replays = {
+        "daily_fact": lambda: replay.replay_daily_runs(inputs, warehouse),
+        "intraday_fact": lambda: replay.replay_intraday_runs(inputs, warehouse, NIGHTLY_RUNS),
+        "forecast": lambda: replay.replay_forecast_runs(inputs, warehouse, FORECAST_RUNS),
+    }
+    if only:
+        return valid_at(replays[only](), moment)
+    forecasts, snapshots = side_by_side(spark, replays["forecast"], replays["intraday_fact"])
+    return audits.market_as_of(forecasts, snapshots, moment)
+
+
 def history_point_in_time_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """What was held for each audit question's symbol and day at the time it asks about.
 

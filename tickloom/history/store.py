@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickloom.errors import DataQualityError
 from tickloom.functions.clock import as_utc
-from tickloom.operators.versions import first_changes, next_changes, version_faults, versions_of
+from tickloom.operators.versions import first_run, next_run, state_of, version_faults, versions_of
 from tickloom.sinks.table import Table
 from tickloom.sinks.warehouse import Warehouse
 from tickloom.sources.schemas import DAILY_KEY, FORECAST_KEY, SNAPSHOT_KEY
@@ -45,9 +45,9 @@ TRACKED = {
 class History:
     """The type-2 history of one table; :mod:`tickloom.operators.versions` has the rules.
 
-    A run appends its changes to ``table`` and rewrites nothing, so a few deletions scattered over
-    years cost a few rows. The run's time is published together with its changes. It is therefore
-    applied wholly or not at all, and never twice.
+    ``table`` is dated by ``run_at``, and its undated rows are the state: one narrow row per key. A
+    run reads only that state, so it costs the same after any number of runs. It publishes its
+    changes, the new state and its time in one write, and so is applied wholly and only once.
     """
 
     table: Table
@@ -55,13 +55,21 @@ class History:
     updated_at: str = "record_updated_at"
     close_missing: bool = True
 
+    def __post_init__(self) -> None:
+        if self.table.dated_by != "run_at":
+            raise ValueError("the table of a history must be dated by run_at")
+
     @classmethod
     def of(cls, warehouse: Warehouse, model: str) -> History:
         return cls(warehouse.table(TRACKED[model].table), TRACKED[model].key)
 
+    def changes(self) -> DataFrame:
+        """What all runs so far have changed."""
+        return self.table.read().where("run_at IS NOT NULL")
+
     def versions(self) -> DataFrame:
         """Every version so far, with ``version_no``, ``valid_from`` and ``valid_to``."""
-        return versions_of(self.table.read(), self.key)
+        return versions_of(self.changes(), self.key)
 
     def has_seen(self, run_at: datetime) -> bool:
         """Whether this run, or a later one, has been applied."""
@@ -79,10 +87,11 @@ class History:
             log.info("%s already covers the run of %s", self.table.path, run_at)
             return
         if self.table.exists():
-            changes = self._changes(current, run_at, by_day)
+            rows = self._next_run(current, run_at, by_day)
         else:
-            changes = first_changes(current, self.updated_at, run_at)
-        self.table.append(changes, {"last_run": as_utc(run_at).isoformat()})
+            rows = first_run(current, self.key, self.updated_at, run_at)
+        notes = {"last_run": as_utc(run_at).isoformat(), "has_state": True}
+        self.table.replace_periods(rows, {None}, notes)
 
     def catch_up(self, runs: Iterable[datetime], state_at: Callable[[datetime], DataFrame]) -> None:
         """Apply, in time order, those runs that are not applied yet."""
@@ -95,16 +104,28 @@ class History:
         if fault := version_faults(self.versions(), self.key).first():
             raise DataQualityError(f"{self.table.path} is not a sound history: {fault}")
 
-    def _changes(self, current: DataFrame, run_at: datetime, by_day: str | None) -> DataFrame:
+    def _state(self) -> DataFrame:
+        """A table that holds changes alone, such as those of a bulk build, first gets its state."""
+        if not self.table.notes.get("has_state"):
+            changes = self.changes()
+            state = state_of(changes, self.key, self.updated_at)
+            notes = self.table.notes | {"has_state": True}
+            self.table.replace(changes.unionByName(state, allowMissingColumns=True), notes)
+        return self.table.read({None})
+
+    def _next_run(self, current: DataFrame, run_at: datetime, by_day: str | None) -> DataFrame:
+        state = self._state()
+
         def among(keys: Column) -> DataFrame:
-            earlier, now = self.table.read().where(keys), current.where(keys)
-            return next_changes(earlier, now, self.key, self.updated_at, run_at, self.close_missing)
-
-        changes = among(F.lit(True))
-        if by_day:
-            day = F.col(by_day).cast("date")
-            days = [changed for (changed,) in changes.select(day).distinct().collect()]
-            # The bound adds nothing to the list, but it is what Parquet can skip files by.
-            changes = among(day.isin(days) & (F.col(by_day) >= min(days, default=date.max)))
-        # Few rows change, so each task of the join would otherwise write a tiny file.
-        return changes.hint("rebalance")
+            held, now = state.where(keys), current.where(keys)
+            rows = next_run(held, now, self.key, self.updated_at, run_at, self.close_missing)
+            # Few keys change, so each task of the join would otherwise write a tiny file.
+            return rows.hint("rebalance", "run_at")
+
+        if not by_day:
+            return among(F.lit(True))
+        day, changes = F.col(by_day).cast("date"), among(F.lit(True)).where("run_at IS NOT NULL")
+        days = [changed for (changed,) in changes.select(day).distinct().collect()]
+        # The bound adds nothing to the list, but it is what Parquet can skip files by.
+        touched = day.isin(days) & (F.col(by_day) >= min(days, default=date.max))
+        return among(touched).unionByName(state.where(~touched), allowMissingColumns=True)

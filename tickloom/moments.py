@@ -27,6 +27,7 @@ NIGHTLY_RUNS = (
 )
 FORECAST_RUNS = NIGHTLY_RUNS[-3:]
 AUDIT_TIME = datetime(2024, 12, 29, 12)
+MARKET_AUDIT_TIME = datetime(2024, 12, 31, 1)
 
 # Models train on what is dated before these days and score the rest.
 DAILY_MODEL_CUTOFF = date(2024, 12, 1)

@@ -13,6 +13,8 @@ it finds deleted, with the columns ``version_no``, ``run_at``, ``changed_at`` an
 A version lasts until the next change of its key. So changes only ever have to be appended, and
 :func:`versions_of` turns them into the familiar ``valid_from`` and ``valid_to``.
 
+A run needs only the *state* of each key: its last change, without values, with a null ``run_at``.
+
 Keys and update times must not be null, and a run holds a key at most once. So a key has at most
 one row per run, which bounds every window here.
 """
@@ -27,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import timestamp
+from tickloom.operators.keyed import last_per_key
 from tickloom.runtime import small_table
 
 
@@ -38,41 +41,56 @@ def _change(run_at: Column, changed_at: Column, is_deletion: Column | bool) -> l
     ]
 
 
-def first_changes(current: DataFrame, updated_at: str, run_at: datetime) -> DataFrame:
-    """The changes of the very first run: every row opens its key's first version."""
+def state_of(changes: DataFrame, key: Sequence[str], updated_at: str) -> DataFrame:
+    """The state of each key after all these changes."""
+    narrow = changes.select(*key, updated_at, "version_no", "run_at", "changed_at", "is_deletion")
+    last_changes = last_per_key(narrow, key, "run_at")
+    return last_changes.withColumn("run_at", F.lit(None).cast("timestamp_ntz"))
+
+
+def first_run(
+    current: DataFrame, key: Sequence[str], updated_at: str, run_at: datetime
+) -> DataFrame:
+    """The changes and the state of the very first run: every row opens its key's first version."""
     change = _change(timestamp(run_at), F.col(updated_at), False)
-    return current.select("*", F.lit(1).alias("version_no"), *change)
+    opened = current.select("*", F.lit(1).alias("version_no"), *change)
+    return _changes_and_state(opened, set(current.columns) - {*key, updated_at})
 
 
-def next_changes(
-    earlier: DataFrame,
+def next_run(
+    state: DataFrame,
     current: DataFrame,
     key: Sequence[str],
     updated_at: str,
     run_at: datetime,
     close_missing: bool = True,
 ) -> DataFrame:
-    """The changes that one more run adds to the ``earlier`` ones.
-
-    Of those, only the bookkeeping columns are read, never the tracked values.
-    """
-    state = earlier.groupBy(*key).agg(
-        F.max("version_no").alias("_last_no"),
-        F.max("changed_at").alias("_last_change"),
-        F.max_by(F.when(~F.col("is_deletion"), F.col(updated_at)), "run_at").alias("_held"),
+    """The changes that one more run makes, and the state of every key afterwards, in one join."""
+    before = state.select(
+        *key,
+        F.col("version_no").alias("_last_no"),
+        F.col("changed_at").alias("_last_change"),
+        F.when(~F.col("is_deletion"), F.col(updated_at)).alias("_held"),
     )
     updated, held, run = F.col(updated_at), F.col("_held"), timestamp(run_at)
     opens = updated.isNotNull() & (held.isNull() | (updated > held))
-    vanishes = updated.isNull() & held.isNotNull()
-    return (
-        current.join(state, list(key), "full" if close_missing else "left")
-        .where(opens | vanishes)
-        .select(
-            *current.columns,
-            (F.zeroifnull("_last_no") + opens.cast("int")).alias("version_no"),
-            *_change(run, F.greatest(F.coalesce(updated, run), "_last_change"), vanishes),
-        )
+    vanishes = updated.isNull() & held.isNotNull() & F.lit(close_missing)
+    changes = opens | vanishes
+    now_held = F.when(changes, updated).otherwise(held)
+    changed_at = F.greatest(F.when(changes, F.coalesce(updated, run)), "_last_change")
+    after = current.join(before, list(key), "full").select(
+        *(now_held.alias(name) if name == updated_at else name for name in current.columns),
+        (F.zeroifnull("_last_no") + opens.cast("int")).alias("version_no"),
+        *_change(F.when(changes, run), changed_at, now_held.isNull()),
     )
+    return _changes_and_state(after, set(current.columns) - {*key, updated_at})
+
+
+def _changes_and_state(keys: DataFrame, values: set[str]) -> DataFrame:
+    """A state row for each key, and beside it the whole row of each key that has a ``run_at``."""
+    run = F.col("run_at")
+    rows = keys.withColumn("run_at", F.explode(F.array_distinct(F.array(run, F.lit(None)))))
+    return rows.withColumns({name: F.when(run.isNotNull(), F.col(name)) for name in values})
 
 
 def run_times(stacked: DataFrame, run_column: str) -> list[datetime]:
