@@ -20,6 +20,7 @@ from tickloom.operators.neighbours import with_previous
 from tickloom.operators.point_in_time import look_up
 from tickloom.quality import queries as quality
 from tickloom.reports import queries as reports
+from tickloom.series import bars
 from tickloom.series import queries as series
 from tickloom.sources.inputs import Inputs
 from tickloom.sources.snapshots import backfill_days, scheduled_snapshots
@@ -39,6 +40,7 @@ SHUFFLES = {
     reports.report_sentiment_return_correlation: 1,
     reports.report_short_vs_long_trend: 1,
     reports.approx_trade_size_quantiles: 2,
+    series.resample_cumulative_snapshots: 2,
     series.resample_daily_bars: 2,
     series.snapshot_interval_flows: 3,
 }
@@ -110,6 +112,24 @@ def test_each_answer_is_parsed_once(spark, sample_folder, parse):
     assert plan.count("from_json(") == 2
 
 
+def test_ticks_are_shuffled_once_to_about_a_row_per_bar_and_a_busy_symbol_is_split(spark, skewed):
+    ticks = skewed.selectExpr(
+        "value AS tick_id",
+        "CAST(key AS string) AS symbol",
+        "time AS traded_at",
+        "1d AS price",
+        "1d AS quantity",
+        "true AS taker_is_buyer",
+    )
+    flood = ticks.where("symbol = '1'").limit(1).selectExpr("*", "explode(sequence(0, 30000)) n")
+    parts = bars.partial_bars(ticks.union(flood.drop("n")), day=F.col("traded_at").cast("date"))
+    sizes = values(parts, "symbol", "trades")
+    assert sum(trades for _, trades in sizes) == ROWS
+    assert len(sizes) < 1_010
+    assert max(trades for _, trades in sizes) < ROWS / 3 / 2
+    assert shuffles_in(bars.partial_bars(ticks)) == 1
+
+
 def test_picking_a_row_per_key_reduces_before_the_shuffle(skewed):
     def before_shuffle(rows: DataFrame) -> str:
         return plan_of(rows).partition("Exchange")[2]

@@ -1,23 +1,29 @@
 """Bars out of trade ticks.
 
 A tick is treated as a bar of one trade, and bars combine into longer bars in any order. So a busy
-symbol is reduced in every task before the shuffle, and a stream can fold new ticks into stored
-bars without reading the old ticks again.
+symbol can be spread over many tasks, and a stream can add new ticks to stored bars without reading
+the old ticks again.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import SLOTS_PER_DAY, day_start_ms, slot_boundary, slot_number
-from tickloom.sources.schemas import PRICES
+from tickloom.operators.keyed import HOT_ROWS, MOST_HOT_KEYS
+from tickloom.sources.schemas import DAILY_KEY, PRICES
 
 TOTALS = ("volume_base", "volume_quote", "trades", "taker_buy_volume", "taker_buy_quote")
 
 # A bar's first and last trade, as (time, id, price). They are needed only to combine bars.
 END_TRADES = ("first_trade", "last_trade")
 
+# The share of the ticks from which busy symbols are told. It affects the plan, never a bar.
+_SAMPLED_SHARE = 0.01
+
 
 def usable_ticks(ticks: DataFrame) -> DataFrame:
     """The ticks with a price and a quantity above zero."""
@@ -68,15 +74,43 @@ def finish_bars(bars: DataFrame, *keep: Column | str) -> DataFrame:
     return bars.withColumns(ends).select(*keep, *PRICES, *TOTALS, ratio.alias("taker_buy_ratio"))
 
 
-def _dated_bars(ticks: DataFrame) -> DataFrame:
-    trades = distinct_ticks(ticks, "traded_at", "price", "quantity", "taker_is_buyer")
-    return as_bars(trades).withColumn("trade_date", F.col("traded_at").cast("date"))
+def _spread(ticks: DataFrame) -> DataFrame:
+    """Add a ``salt`` that deals a busy symbol's ticks to its share of the tasks, and is else zero.
+
+    Copies of a tick get the same salt. A symbol that is flooded with them is first rid of them.
+    """
+    copies = ticks.sample(_SAMPLED_SHARE, seed=0).groupBy("symbol", "tick_id").count()
+    sizes = copies.groupBy("symbol").agg(
+        (F.sum("count") / _SAMPLED_SHARE).alias("ticks"),
+        (F.max("count") / _SAMPLED_SHARE).alias("copies"),
+    )
+    busy = sizes.where(F.col("ticks") >= HOT_ROWS).orderBy(F.desc("ticks")).take(MOST_HOT_KEYS)
+    if flooded := [row.symbol for row in busy if row.copies >= HOT_ROWS]:
+        is_flooded = F.col("symbol").isin(flooded)
+        ticks = ticks.where(~is_flooded).union(ticks.where(is_flooded).distinct())
+    tasks = int(ticks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_task = max(sum(row.ticks for row in busy) / tasks, HOT_ROWS / 2)
+    salts = F.when(F.lit(False), 1)
+    for row in busy:
+        salts = salts.when(F.col("symbol") == row.symbol, math.ceil(row.ticks / per_task))
+    return ticks.withColumn("salt", F.pmod(F.xxhash64("tick_id"), salts.otherwise(1)))
+
+
+def partial_bars(ticks: DataFrame, **periods: Column) -> DataFrame:
+    """A bar per symbol and period, or a few for a busy symbol, from one shuffle of the ticks.
+
+    That shuffle brings together both the copies of a tick and the ticks of a bar.
+    """
+    trades = ticks.select("tick_id", "symbol", "traded_at", "price", "quantity", "taker_is_buyer")
+    group = ("symbol", *periods, "salt")
+    gathered = usable_ticks(_spread(trades)).withColumns(periods).repartition(*group)
+    return combine_bars(as_bars(gathered.distinct()), *group)
 
 
 def daily_bars(ticks: DataFrame) -> DataFrame:
     """One finished bar per symbol and UTC day on which it traded."""
-    key = ("symbol", "trade_date")
-    return finish_bars(combine_bars(_dated_bars(ticks), *key), *key)
+    parts = partial_bars(ticks, trade_date=F.col("traded_at").cast("date"))
+    return finish_bars(combine_bars(parts, *DAILY_KEY), *DAILY_KEY)
 
 
 def running_day_bars(ticks: DataFrame) -> DataFrame:
@@ -85,12 +119,12 @@ def running_day_bars(ticks: DataFrame) -> DataFrame:
     The ticks are reduced to one bar per slot first, so the running window sees six rows at most.
     """
     slot = F.col("slot")
-    by_slot = Window.partitionBy("symbol", "trade_date").orderBy(slot)
+    by_slot = Window.partitionBy(*DAILY_KEY).orderBy(slot)
     running = {name: column.over(by_slot) for name, column in _combined().items()}
     next_traded = F.lead(slot, default=SLOTS_PER_DAY).over(by_slot)
-    slots = combine_bars(
-        _dated_bars(ticks), "symbol", "trade_date", slot_number(F.col("traded_at")).alias("slot")
-    )
+    traded = F.col("traded_at")
+    parts = partial_bars(ticks, trade_date=traded.cast("date"), slot=slot_number(traded))
+    slots = combine_bars(parts.repartition(*DAILY_KEY), *DAILY_KEY, "slot")
     marks = slots.withColumns(running | {"next_traded": next_traded}).withColumn(
         "mark", F.explode(F.sequence(slot + 1, "next_traded"))
     )
