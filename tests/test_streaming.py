@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 from random import Random
@@ -10,13 +11,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_sql, at, day, land, run_sql, values
-from tickloom.moments import LOAD_TIME
+from tickloom.ingest.loads import load_snapshots
+from tickloom.moments import LOAD_TIME, REBUILD_TIME
+from tickloom.plans.build import materialize
+from tickloom.plans.tables import AllTables
 from tickloom.sinks.warehouse import Warehouse
 from tickloom.statements import statement
-from tickloom.streaming import bars, landing, signals, snapshots
+from tickloom.streaming import bars, closing, forecast, landing, signals, snapshots
 from tickloom.streaming.runner import Streams
 
 SNAPSHOTS = ["raw_intraday"]
+ANSWERS = ["kline_fetches", "cap_fetches"]
 
 # The job, the tables it streams, the tables at whose writes it is stopped, and sink -> statement.
 JOBS = {
@@ -28,9 +33,9 @@ JOBS = {
     ),
     "pairing": (
         landing.ingest_snapshots,
-        ["kline_fetches", "cap_fetches"],
+        ANSWERS,
         ["waiting_answers", "unusable_answers"],
-        {"paired_snapshots": "paired_snapshots"},
+        {"raw_intraday": "paired_snapshots"},
     ),
     "dedupe": (
         snapshots.dedupe_snapshots,
@@ -65,7 +70,7 @@ JOBS = {
     "bars": (
         bars.build_bars,
         ["trade_ticks"],
-        ["four_hour_bars", "corrected_bars"],
+        ["bar_parts", "bar_corrections"],
         {"four_hour_bars": "four_hour_bars", "corrected_bars": "corrected_bars"},
     ),
 }
@@ -98,7 +103,58 @@ def test_neither_order_nor_batches_nor_stops_change_the_result(
 
     for sink, stated in sinks.items():
         columns = run_sql(statement(stated), folder).column_names
-        assert_matches_sql(streams.warehouse.read(sink).select(*columns), statement(stated), folder)
+        stored = AllTables(streams.inputs, streams.warehouse).read(sink)
+        assert_matches_sql(stored.select(*columns), statement(stated), folder)
+
+
+def test_streamed_snapshots_are_those_of_the_batch_load_and_redeliveries_do_not_wait(
+    streams, odd_rows
+):
+    inputs, warehouse = streams.inputs, streams.warehouse
+    land(inputs.folder, "raw_intraday", odd_rows["raw_intraday"])
+
+    def waiting_after_delivery() -> tuple:
+        for table in ANSWERS:
+            land(inputs.folder, table, odd_rows[table])
+            landing.ingest_snapshots(streams, lambda: LOAD_TIME).awaitTermination()
+        return warehouse.table("waiting_answers").version, values(warehouse.read("waiting_answers"))
+
+    assert waiting_after_delivery() == waiting_after_delivery()
+    batch = Warehouse.scratch(inputs.spark)
+    load_snapshots(inputs, batch, LOAD_TIME)
+    assert values(warehouse.read("raw_intraday")) == values(batch.read("raw_intraday"))
+
+
+def test_the_forecast_follows_answers_in_any_order_across_stops_and_builds(
+    streams, odd_rows, stop_before
+):
+    folder, warehouse = streams.inputs.folder, streams.warehouse
+    for table in ("raw_daily", "raw_sentiment", "raw_intraday"):
+        land(folder, table, odd_rows[table])
+    materialize(streams.inputs, warehouse, REBUILD_TIME, ["daily_fact"])
+    follow = partial(forecast.follow_snapshots, streams, lambda: REBUILD_TIME)
+    shuffled = {table: Random(5).sample(odd_rows[table], len(odd_rows[table])) for table in ANSWERS}
+
+    def deliver(third: int) -> None:
+        for table, rows in shuffled.items():
+            land(folder, table, rows[third::3])
+
+    deliver(0)
+    follow().awaitTermination()
+    deliver(1)
+    stop_before("intraday_fact")
+    with pytest.raises(StreamingQueryException, match="stopped while writing intraday_fact"):
+        follow().awaitTermination()
+    follow().awaitTermination()
+    assert warehouse.read("intraday_fact").count() == warehouse.read("raw_intraday").count()
+    materialize(warehouse, warehouse, REBUILD_TIME, ["forecast"])
+    deliver(2)
+    follow().awaitTermination()
+
+    stated = f"FROM ({statement('followed_forecast')}) SELECT * EXCLUDE(actual_fetch_id, snapshots)"
+    assert_matches_sql(warehouse.read("forecast"), stated, folder)
+    assert warehouse.table("daily_fact").version == 1
+    assert values(warehouse.read("model_tests"), "test_name", "status") == [("unique", "pass")]
 
 
 def test_the_fact_stream_adds_no_copy_when_a_batch_is_replayed(streams, odd_rows):
@@ -169,21 +225,53 @@ def tick(tick_id: int, traded: str, received: str | None = None) -> dict:
     return times | {"tick_id": tick_id, "symbol": "A", "price": float(tick_id), "quantity": 1.0}
 
 
-def test_a_tick_that_misses_its_closed_bar_is_set_aside_and_corrects_it(streams):
+def test_every_tick_is_in_a_closed_bar_or_an_open_one_or_is_stored_as_left_out(streams):
     deliveries = [
-        [tick(1, "02:30"), tick(2, "07:00")],
+        [tick(1, "02:30"), tick(2, "07:00", "08:00"), tick(7, "23:00", "07:00")],
         [tick(1, "02:30"), tick(3, "03:00", "08:00"), tick(4, "09:00")],
-        [tick(5, "01:00", "09:30")],
+        [tick(5, "01:00", "09:30"), tick(6, "03:30")],
     ]
+    emitted = []
     for ticks in deliveries:
         land(streams.inputs.folder, "trade_ticks", ticks)
-        bars.emit_closed_bars(streams).awaitTermination()
-    bars.build_bars(streams).awaitTermination()
-
-    shown = ("slot_start", "open_price", "close_price", "trades")
-    assert values(streams.read_files("closed_bars"), *shown) == [(at("2024-03-10"), 1.0, 3.0, 2)]
-    # RocksDB, unlike the store on the heap, saves its state as archives.
-    assert any(Path(streams.warehouse.checkpoint("closed_bars"), "state").rglob("*.zip"))
-    assert values(streams.warehouse.read("late_ticks"), "tick_id") == [5]
-    corrected = streams.warehouse.read("corrected_bars")
-    assert values(corrected, *shown) == [(at("2024-03-10"), 5.0, 3.0, 3)]
+        emitted.append(closing.emit_closed_bars(streams, at("2024-03-11")).count())
+    assert emitted == [0, 1, 0]
+
+    read, shown = streams.warehouse.read, ("slot_start", "open_price", "close_price", "trades")
+    assert values(read("closed_bars"), *shown) == [(at("2024-03-10"), 1.0, 3.0, 2)]
+    assert values(closing.open_bars(streams.warehouse), "open_price") == [2.0, 4.0, 7.0]
+    assert values(read("late_ticks"), "tick_id") == [5]
+    assert values(read("missed_ticks"), "tick_id") == [6]
+
+
+def test_a_receive_time_in_the_future_closes_no_slot_early(streams):
+    land(streams.inputs.folder, "trade_ticks", [tick(1, "02:30"), tick(2, "03:00", "23:00")])
+    assert closing.emit_closed_bars(streams, at("2024-03-10 08:00")).isEmpty()
+    assert values(closing.emit_closed_bars(streams, at("2024-03-10 08:01")), "trades") == [1]
+
+
+def test_closed_bars_are_the_same_from_files_by_symbol_in_many_batches(inputs, warehouse, odd_rows):
+    ticks = sorted(odd_rows["trade_ticks"], key=lambda row: row["symbol"])
+    size = len(ticks) // 4 + 1
+    for first in range(0, len(ticks), size):
+        land(inputs.folder, "trade_ticks", ticks[first : first + size])
+    closing.emit_closed_bars(Streams(replace(inputs, files_per_batch=1), warehouse), LOAD_TIME)
+    assert warehouse.table("ticks").version == 4
+    assert_matches_sql(warehouse.read("closed_bars"), statement("closed_bars"), inputs.folder)
+
+
+def test_a_batch_rewrites_no_bar_until_its_period_is_folded(streams, monkeypatch):
+    monkeypatch.setattr(bars, "_MOST_PARTS", 2)
+
+    def files_after(*ticks: dict) -> set[str]:
+        land(streams.inputs.folder, "trade_ticks", ticks)
+        bars.build_bars(streams).awaitTermination()
+        tables = map(streams.warehouse.read, ("bar_parts", "bar_corrections"))
+        return {file for table in tables for file in table.inputFiles()}
+
+    first = files_after(tick(1, "02:30"), tick(2, "01:00", "09:00"), tick(3, "09:00"))
+    assert first < files_after(tick(4, "03:00"))
+    assert first.isdisjoint(files_after(tick(5, "03:30")))
+    shown = ("open_price", "close_price", "trades")
+    assert values(streams.warehouse.read("bar_parts"), *shown) == [(1.0, 5.0, 3), (3.0, 3.0, 1)]
+    assert values(bars.corrected_bars(streams.warehouse), *shown) == [(2.0, 5.0, 4)]

@@ -10,7 +10,9 @@ SELECT made.symbol, prediction_date, day_ahead, base_date,
        round(try_cast(100 * (close_price - predicted) / predicted AS DECIMAL(38, 12)), 4)::DOUBLE
            AS error_pct,
        predicted_direction,
-       ['down', 'neutral', 'up'][2 + sign(close_price - made.base_close)] AS actual_direction,
+       CASE WHEN close_price > made.base_close THEN 'up'
+            WHEN close_price < made.base_close THEN 'down'
+            WHEN close_price = made.base_close THEN 'neutral' END AS actual_direction,
        actual_direction = predicted_direction AS direction_match,
        round((100 * mean_return)::DECIMAL(38, 12), 4)::DOUBLE AS avg_return_7d_pct,
        fng_value AS base_fear_greed_value, fng_label AS base_fear_greed_label,

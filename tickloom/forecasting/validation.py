@@ -19,6 +19,16 @@ MODEL_NAME = "rolling_7_record_avg_return_multi_day_forecast"
 VALIDATED = "validated_with_realtime"
 FORECAST_ONLY = "forecast_only"
 
+# What a restatement shows of a forecast, before and after.
+RESTATED = (
+    "base_date",
+    "predicted_close",
+    "predicted_direction",
+    "error_pct",
+    "base_fear_greed_value",
+    "base_fear_greed_label",
+)
+
 
 def _in_cents(name: str) -> Column:
     return round_half_away(F.col(name), 2).alias(name)
@@ -43,6 +53,11 @@ def validated_forecast(daily: DataFrame, intraday: DataFrame, build_time: dateti
     That snapshot is of a day still running, so the "actual" is the last price seen, not the
     official close.
     """
+    return with_actuals(standing_forecasts(daily), intraday, build_time)
+
+
+def with_actuals(standing: DataFrame, intraday: DataFrame, build_time: datetime) -> DataFrame:
+    """The rows of :func:`validated_forecast` for some unrounded standing forecasts."""
     actuals = last_of_day(intraday).selectExpr(
         "symbol",
         "snapshot_date AS prediction_date",
@@ -54,31 +69,27 @@ def validated_forecast(daily: DataFrame, intraday: DataFrame, build_time: dateti
     )
     actual, built_at = F.col("actual_realtime_close"), timestamp(build_time)
     base_features = ("fear_greed_value", "fear_greed_label", "intraday_range_pct", "volume")
-    return (
-        standing_forecasts(daily)
-        .join(actuals, list(FORECAST_KEY), "left")
-        .select(
-            "symbol",
-            "prediction_date",
-            "day_ahead",
-            "base_date",
-            *map(_in_cents, ("base_close", "predicted_close", "actual_realtime_close")),
-            "actual_fetched_at",
-            "actual_snapshot_hour",
-            *_verdict(actual),
-            as_percent(F.col("mean_return")).alias("avg_return_7d_pct"),
-            *(F.col(name).alias(f"base_{name}") for name in base_features),
-            "realtime_volatility_pct",
-            # Derived again because carrying text would make Spark sort to find the last snapshot.
-            F.when(
-                F.col("actual_fetched_at").isNotNull(), buy_pressure(F.col("taker_buy_ratio"))
-            ).alias("buy_pressure_level"),
-            "taker_buy_ratio",
-            F.when(actual.isNull(), FORECAST_ONLY).otherwise(VALIDATED).alias("validation_status"),
-            F.lit(MODEL_NAME).alias("model_name"),
-            built_at.alias("model_created_at"),
-            F.coalesce("actual_fetched_at", built_at).alias("record_updated_at"),
-        )
+    return standing.join(actuals, list(FORECAST_KEY), "left").select(
+        "symbol",
+        "prediction_date",
+        "day_ahead",
+        "base_date",
+        *map(_in_cents, ("base_close", "predicted_close", "actual_realtime_close")),
+        "actual_fetched_at",
+        "actual_snapshot_hour",
+        *_verdict(actual),
+        as_percent(F.col("mean_return")).alias("avg_return_7d_pct"),
+        *(F.col(name).alias(f"base_{name}") for name in base_features),
+        "realtime_volatility_pct",
+        # Derived again because carrying text would make Spark sort to find the last snapshot.
+        F.when(
+            F.col("actual_fetched_at").isNotNull(), buy_pressure(F.col("taker_buy_ratio"))
+        ).alias("buy_pressure_level"),
+        "taker_buy_ratio",
+        F.when(actual.isNull(), FORECAST_ONLY).otherwise(VALIDATED).alias("validation_status"),
+        F.lit(MODEL_NAME).alias("model_name"),
+        built_at.alias("model_created_at"),
+        F.coalesce("actual_fetched_at", built_at).alias("record_updated_at"),
     )
 
 
@@ -110,6 +121,33 @@ def changed_actuals(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The forecasts that differ, with their old and new values and the first reason that applies.
+
+    ``change_kind`` is ``added``, ``removed``, ``rebased`` for another base date, ``repriced`` for
+    another close or direction, or ``sentiment`` for another mood on the base date.
+    """
+    previous = before.select(*FORECAST_KEY, *(F.col(n).alias(f"previous_{n}") for n in RESTATED))
+
+    def differs(*names: str) -> Column:
+        old = F.struct(*(F.col(f"previous_{name}").alias(name) for name in names))
+        return ~old.eqNullSafe(F.struct(*names))
+
+    kind = (
+        F.when(F.isnull("previous_base_date"), "added")
+        .when(F.isnull("base_date"), "removed")
+        .when(differs("base_date"), "rebased")
+        .when(differs("predicted_close", "predicted_direction"), "repriced")
+        .when(differs("base_fear_greed_value", "base_fear_greed_label"), "sentiment")
+    )
+    pairs = (shown for name in RESTATED for shown in (f"previous_{name}", name))
+    return (
+        after.join(previous, list(FORECAST_KEY), "full")
+        .select(*FORECAST_KEY, kind.alias("change_kind"), *pairs)
+        .where("change_kind IS NOT NULL")
+    )
+
+
 def scorable_snapshots(snapshots: DataFrame) -> DataFrame:
     """The snapshots with a time, a date and a price, under the names that scoring uses."""
     return (

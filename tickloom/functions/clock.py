@@ -56,11 +56,6 @@ def epoch_seconds(moment: Column) -> Column:
     return (moment - timestamp(_EPOCH)).cast("bigint")
 
 
-def as_instant(moment: Column) -> Column:
-    """A UTC time as the zoned ``timestamp`` that watermarks insist on."""
-    return F.timestamp_seconds((moment - timestamp(_EPOCH)).cast("decimal(24,6)"))
-
-
 def date_of_epoch(count: Column, per_day: int) -> Column:
     """The UTC date of an epoch time with ``per_day`` units a day; null beyond years 1 to 9999."""
     day = F.floor(count / per_day)

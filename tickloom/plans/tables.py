@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,8 +13,21 @@ from tickloom.models.catalog import VIEWS, DerivedModels
 from tickloom.sinks.warehouse import TABLE_NAMES, Warehouse
 from tickloom.sources.inputs import Inputs
 from tickloom.sources.schemas import SCHEMAS
+from tickloom.streaming.bars import corrected_bars, four_hour_bars
+from tickloom.streaming.closing import open_bars
 
-_HISTORY_VIEWS = {tracking.view: model for model, tracking in TRACKED.items()}
+
+def _versions(model: str, warehouse: Warehouse) -> DataFrame:
+    return History.of(warehouse, model).versions()
+
+
+# Views of tables that are only appended to: the table that each needs, and how it is read.
+_FOLDED_VIEWS = {
+    **{kept.view: (kept.table, partial(_versions, model)) for model, kept in TRACKED.items()},
+    "four_hour_bars": ("bar_parts", four_hour_bars),
+    "open_bars": ("bar_parts", open_bars),
+    "corrected_bars": ("bar_corrections", corrected_bars),
+}
 
 
 @dataclass(frozen=True)
@@ -26,15 +40,15 @@ class AllTables:
     def has(self, name: str) -> bool:
         if name in VIEWS:
             return DerivedModels(self).has(name)
-        if name in _HISTORY_VIEWS:
-            return self._history(name).table.exists()
+        if name in _FOLDED_VIEWS:
+            return self.warehouse.has(_FOLDED_VIEWS[name][0])
         return self.warehouse.has(name) or self.inputs.has(name)
 
     def read(self, name: str) -> DataFrame:
         if name in VIEWS:
             return DerivedModels(self).read(name)
-        if name in _HISTORY_VIEWS:
-            return self._history(name).versions()
+        if name in _FOLDED_VIEWS:
+            return _FOLDED_VIEWS[name][1](self.warehouse)
         for source in (self.warehouse, self.inputs):
             if source.has(name):
                 return source.read(name)
@@ -42,12 +56,9 @@ class AllTables:
 
     def names(self) -> list[str]:
         """The names of all tables and views that can be read."""
-        return sorted(filter(self.has, {*TABLE_NAMES, *SCHEMAS, *VIEWS, *_HISTORY_VIEWS}))
+        return sorted(filter(self.has, {*TABLE_NAMES, *SCHEMAS, *VIEWS, *_FOLDED_VIEWS}))
 
     def register_views(self) -> None:
         """Make all of them, as they are now, available to ``spark.sql`` under their names."""
         for name in self.names():
             self.read(name).createOrReplaceTempView(name)
-
-    def _history(self, view: str) -> History:
-        return History.of(self.warehouse, _HISTORY_VIEWS[view])

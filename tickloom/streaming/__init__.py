@@ -1,7 +1,7 @@
 """Structured Streaming jobs over landed files.
 
 Feeds deliver days late and repeat themselves at any time, so a watermark would lose rows and
-state without one would grow for ever. The exact jobs here keep no state in the stream. They look
-up what they need in the days of the stored tables that a batch touches, and write in a way that
+state without one would grow for ever. The jobs here keep no state in the stream. They look up
+what they need in the days of the stored tables that a batch touches, and write in a way that
 makes a replayed batch change nothing.
 """

@@ -5,92 +5,53 @@ about the tick, not about the batch it came in, so replays and restarts give the
 
 Each tick is first logged once in the table ``ticks``. The other tables publish, together with
 their rows, how far into that log they have read. So no stop can make them count a tick twice.
+
+A batch only appends: the partial bars of its own ticks. They are combined when they are read, and
+for good once a period has collected many.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import SLOT_HOURS, as_instant, hours, slot_start
-from tickloom.runtime import default_settings, side_by_side
+from tickloom.functions.clock import SLOT_HOURS, hours, slot_start, timestamp
+from tickloom.operators.keyed import last_per_key
+from tickloom.runtime import side_by_side
 from tickloom.series.bars import END_TRADES, as_bars, combine_bars, finish_bars, usable_ticks
-from tickloom.sinks.merge import append_new, merge
-from tickloom.sinks.table import Table
-from tickloom.streaming.runner import Streams, state_settings
+from tickloom.sinks.merge import append_new, unread_rows
+from tickloom.sinks.table import Period, Table
+from tickloom.sinks.warehouse import Warehouse
+from tickloom.streaming.runner import Streams
 
 GRACE_HOURS = 4
+SLOT_KEY = ("symbol", "slot_start")
 
-_SLOT_KEY = ("symbol", "slot_start")
-
-
-def _slot_bars(ticks: DataFrame) -> DataFrame:
-    return as_bars(ticks).withColumn("slot_start", slot_start(F.col("traded_at")))
-
-
-def _unread_ticks(log: Table, reader: Table) -> tuple[DataFrame, dict]:
-    """The logged ticks that a table has not taken in, and the note that will say it has."""
-    unread = log.appended_since(reader.notes.get("ticks_version", 0))
-    return unread, {"ticks_version": log.version}
-
-
-def _fold_into_bars(log: Table, bars: Table) -> None:
-    """Combine the new punctual ticks with the stored bars of the periods that they fall in."""
-    ticks, progress = _unread_ticks(log, bars)
-    parts, periods = _slot_bars(ticks.where("NOT is_late")), set()
-    if bars.exists():
-        periods = bars.periods_of(parts)
-        parts = parts.unionByName(bars.read(periods), allowMissingColumns=True)
-    folded = finish_bars(combine_bars(parts, *_SLOT_KEY), *_SLOT_KEY, *END_TRADES)
-    bars.replace_periods(folded, periods, progress)
-
-
-def _set_late_ticks_aside(log: Table, late: Table) -> None:
-    ticks, progress = _unread_ticks(log, late)
-    late.append(ticks.where("is_late"), progress)
-
-
-def _correct_bars(log: Table, bars: Table, late: Table, corrected: Table) -> None:
-    """Complete the slots that have late ticks, in the periods that got any new tick."""
-
-    def of_late_ticks(total: str) -> Column:
-        return F.sum(F.when(F.col("is_late"), F.col(total)))
-
-    ticks, progress = _unread_ticks(log, corrected)
-    periods = bars.periods_of(_slot_bars(ticks))
-    late_parts = _slot_bars(late.read(periods))
-    punctual = bars.read(periods).join(
-        late_parts.select(*_SLOT_KEY).distinct(), list(_SLOT_KEY), "left_semi"
-    )
-    complete = combine_bars(
-        late_parts.unionByName(punctual, allowMissingColumns=True),
-        *_SLOT_KEY,
-        late_trades=of_late_ticks("trades"),
-        late_volume=of_late_ticks("volume_base"),
-    )
-    finished = finish_bars(complete, *_SLOT_KEY, "late_trades", "late_volume")
-    merge(corrected, finished, _SLOT_KEY, ["trades"], periods=periods, notes=progress)
+# A period is combined once this many batches have appended to it.
+_MOST_PARTS = 100
 
 
 def build_bars(streams: Streams, corrections: bool = True) -> StreamingQuery:
-    """Keep ``four_hour_bars`` of the punctual ticks, and set the others aside in ``late_ticks``.
+    """Keep the :func:`four_hour_bars` of the punctual ticks, and the others in ``late_ticks``.
 
-    With ``corrections``, ``corrected_bars`` holds the complete bar of every slot with a late tick.
+    With ``corrections``, the :func:`corrected_bars` are kept as well.
     """
 
     def handle(batch: DataFrame) -> None:
-        log, bars, late, corrected = streams.warehouse.aligned_tables(
-            "ticks", "four_hour_bars", "late_ticks", "corrected_bars"
+        log, parts, late, corrected = streams.warehouse.aligned_tables(
+            "ticks", "bar_parts", "late_ticks", "bar_corrections"
         )
         append_new(log, batch, ["symbol", "tick_id"])
         side_by_side(
             batch.sparkSession,
-            lambda: _fold_into_bars(log, bars),
+            lambda: _append_parts(log, parts),
             lambda: _set_late_ticks_aside(log, late),
         )
         if corrections:
-            _correct_bars(log, bars, late, corrected)
+            _correct_bars(log, parts, late, corrected)
 
     deadline = slot_start(F.col("traded_at")) + hours(SLOT_HOURS + GRACE_HOURS)
     ticks = usable_ticks(streams.inputs.stream("trade_ticks"))
@@ -98,23 +59,61 @@ def build_bars(streams: Streams, corrections: bool = True) -> StreamingQuery:
     return streams.for_each_batch("build_bars", marked, handle)
 
 
-def emit_closed_bars(streams: Streams, grace_hours: int = GRACE_HOURS) -> StreamingQuery:
-    """Append each bar once, for good, to the live ``closed_bars`` folder when its grace is over.
+def four_hour_bars(warehouse: Warehouse, periods: Collection[Period] | None = None) -> DataFrame:
+    """One bar per symbol and slot, of the punctual ticks so far; of all periods or of some."""
+    return _folded(warehouse.table("bar_parts").read(periods)).drop(*END_TRADES)
 
-    This is for consumers that cannot take back a bar. Time is told by the newest trade seen: the
-    newest slots stay open in Spark's state, and a tick for a closed slot is left out, which
-    :func:`build_bars` makes good.
-    """
-    ticks = usable_ticks(streams.inputs.stream("trade_ticks"))
-    # Repeats are remembered by slot rather than by trade time, or Spark would also drop the ticks
-    # that are behind the watermark although their slot is still open.
-    distinct = (
-        ticks.withColumn("event_time", as_instant(F.col("traded_at")))
-        .withWatermark("event_time", f"{grace_hours} hours")
-        .select(*ticks.columns, F.window("event_time", f"{SLOT_HOURS} hours"))
-        .dropDuplicates(["tick_id", "window"])
+
+def corrected_bars(warehouse: Warehouse) -> DataFrame:
+    """The complete bar of every symbol and slot with a late tick, and how much came late."""
+    return _fullest(warehouse.read("bar_corrections"))
+
+
+def _slot_bars(ticks: DataFrame) -> DataFrame:
+    return as_bars(ticks).withColumn("slot_start", slot_start(F.col("traded_at")))
+
+
+def _folded(parts: DataFrame) -> DataFrame:
+    return finish_bars(combine_bars(parts, *SLOT_KEY), *SLOT_KEY, *END_TRADES)
+
+
+def _fullest(corrections: DataFrame) -> DataFrame:
+    """Merges corrections by key: each has more trades than the one that it supersedes."""
+    return last_per_key(corrections, SLOT_KEY, "trades")
+
+
+def _append_parts(log: Table, parts: Table) -> None:
+    ticks, progress = unread_rows(log, parts)
+    parts.append(_folded(_slot_bars(ticks.where("NOT is_late"))), progress)
+    parts.compact(_MOST_PARTS, _folded)
+
+
+def _set_late_ticks_aside(log: Table, late: Table) -> None:
+    ticks, progress = unread_rows(log, late)
+    late.append(ticks.where("is_late"), progress)
+    late.compact(_MOST_PARTS)
+
+
+def _correct_bars(log: Table, parts: Table, late: Table, corrected: Table) -> None:
+    """Append the complete bar of each symbol and slot that got a new tick and has a late one."""
+
+    def of_late_ticks(total: str) -> Column:
+        return F.sum(F.when(F.col("is_late"), F.col(total)))
+
+    ticks, progress = unread_rows(log, corrected)
+    touched = _slot_bars(ticks).select(*SLOT_KEY)
+    slots = touched.select("slot_start", parts.period()).distinct().collect()
+    periods = {period for _, period in slots}
+    stored = (
+        _slot_bars(late.read(periods))
+        .unionByName(parts.read(periods), allowMissingColumns=True)
+        .where(F.col("slot_start").isin([timestamp(start) for start, _ in slots]))
     )
-    bars = combine_bars(as_bars(distinct), "symbol", "window")
-    start = slot_start(F.col("first_trade.traded_at")).alias("slot_start")
-    with default_settings(ticks.sparkSession, state_settings(ticks.sparkSession)):
-        return streams.to_files("closed_bars", finish_bars(bars, "symbol", start))
+    complete = combine_bars(
+        stored.join(touched.distinct(), list(SLOT_KEY), "left_semi"),
+        *SLOT_KEY,
+        late_trades=of_late_ticks("trades"),
+        late_volume=of_late_ticks("volume_base"),
+    ).where("late_trades > 0")
+    corrected.append(finish_bars(complete, *SLOT_KEY, "late_trades", "late_volume"), progress)
+    corrected.compact(_MOST_PARTS, _fullest)

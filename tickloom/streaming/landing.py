@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import utc_now
 from tickloom.ingest.landing import raw_table
-from tickloom.ingest.loads import merge_daily_fetches
-from tickloom.runtime import cached, stack
-from tickloom.sinks.merge import append_new
-from tickloom.sinks.warehouse import Warehouse
+from tickloom.ingest.loads import merge_daily_fetches, storable_snapshots
+from tickloom.runtime import cached, side_by_side, stack
+from tickloom.sinks.merge import append_new, unread_rows
+from tickloom.sinks.table import Table
 from tickloom.sources.snapshots import BAR_COLUMNS, cap_answers, exchange_answers
 from tickloom.streaming.runner import Streams
 
@@ -48,13 +48,19 @@ def _answers(klines: DataFrame, caps: DataFrame) -> DataFrame:
     return stack([scheduled, others, values], fill_missing=True)
 
 
-def _pair_up(answers: DataFrame, warehouse: Warehouse) -> None:
-    """Store the fetches that these answers complete, and let the others wait for their partner."""
-    waiting = warehouse.table("waiting_answers")
+def _pair_up(log: Table, waiting: Table, store: Callable[[DataFrame], object]) -> None:
+    """Store the fetches that the new answers complete, and let the others wait for their partner.
+
+    Only the waiting answers within the new ones' range of fetch ids are looked at.
+    """
+    answers, progress = unread_rows(log, waiting)
     periods = set()
     if waiting.exists():
-        answered = answers.select("fetch_id").distinct()
-        periods = waiting.periods_of(waiting.read().join(answered, "fetch_id", "left_semi"))
+        lowest, highest = answers.agg(F.min("fetch_id"), F.max("fetch_id")).first()
+        if lowest is None:
+            return
+        near = waiting.read().where(F.col("fetch_id").between(lowest, highest))
+        periods = waiting.periods_of(near.join(answers, "fetch_id", "left_semi"))
         answers = answers.unionByName(waiting.read(periods))
     fetches = answers.groupBy("fetch_id").agg(
         F.min("service").alias("service"),
@@ -65,24 +71,45 @@ def _pair_up(answers: DataFrame, warehouse: Warehouse) -> None:
     )
     with cached(fetches):
         complete = fetches.where("bar IS NOT NULL AND market_cap_usd IS NOT NULL")
-        snapshots = complete.select("fetch_id", "bar.*", "market_cap_usd")
         # In this order a stop in between loses nothing: the replay finds the partners again.
-        append_new(warehouse.table("paired_snapshots"), snapshots, ["fetch_id"])
-        waiting.replace_periods(fetches.where("NOT has_both").drop("has_both"), periods)
+        store(complete.select("fetch_id", "bar.*", "market_cap_usd"))
+        waiting.replace_periods(fetches.where("NOT has_both").drop("has_both"), periods, progress)
 
 
-def ingest_snapshots(streams: Streams) -> StreamingQuery:
-    """Pair exchange and market-cap answers, however far apart they land, into ``paired_snapshots``.
+def pair_answers(streams: Streams, store: Callable[[DataFrame], object]) -> StreamingQuery:
+    """Pair exchange and market-cap answers, however far apart they land, and ``store`` the pairs.
 
-    Answers that cannot be used go to ``unusable_answers``.
+    Each answer is logged once in ``answers``, so a redelivered one never waits for a partner that
+    has gone. Those that cannot be used also go to ``unusable_answers``. After a stop, ``store``
+    gets the snapshots of the unfinished batch again.
     """
-    inputs, warehouse = streams.inputs, streams.warehouse
+    inputs, warehouse, key = streams.inputs, streams.warehouse, ["service", "fetch_id"]
 
     def handle(answers: DataFrame) -> None:
+        log = warehouse.table("answers")
         unusable = answers.where("reason IS NOT NULL").drop("bar", "market_cap_usd")
         with cached(answers):
-            append_new(warehouse.table("unusable_answers"), unusable, ["service", "fetch_id"])
-            _pair_up(answers.drop("reason", "content"), warehouse)
+            side_by_side(
+                answers.sparkSession,
+                lambda: append_new(warehouse.table("unusable_answers"), unusable, key),
+                lambda: append_new(log, answers.drop("reason", "content"), key),
+            )
+        _pair_up(log, warehouse.table("waiting_answers"), store)
 
     answers = _answers(inputs.stream("kline_fetches"), inputs.stream("cap_fetches"))
-    return streams.for_each_batch("ingest_snapshots", answers, handle)
+    return streams.for_each_batch("pair_answers", answers, handle)
+
+
+def ingest_snapshots(streams: Streams, clock: Callable[[], datetime] = utc_now) -> StreamingQuery:
+    """Append the paired answers to ``raw_intraday`` by the rules of the batch load.
+
+    ``clock`` tells each batch its load time.
+    """
+    warehouse = streams.warehouse
+    raw_table(streams.inputs, warehouse, "raw_intraday")
+
+    def store(snapshots: DataFrame) -> None:
+        rows = storable_snapshots(snapshots, warehouse, clock())
+        append_new(warehouse.table("raw_intraday"), rows, ["fetch_id"])
+
+    return pair_answers(streams, store)

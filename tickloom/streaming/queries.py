@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.moments import LOAD_TIME
+from tickloom.ingest.landing import raw_table
+from tickloom.moments import LOAD_TIME, REBUILD_TIME
+from tickloom.plans.build import materialize
 from tickloom.sinks.warehouse import Warehouse
 from tickloom.sources.inputs import Inputs
-from tickloom.sources.schemas import PRICES
-from tickloom.streaming import bars, landing, signals, snapshots
+from tickloom.sources.schemas import FORECAST_KEY, PRICES, SNAPSHOT_KEY
+from tickloom.sources.snapshots import BAR_COLUMNS
+from tickloom.streaming import bars, closing, forecast, landing, signals, snapshots
 from tickloom.streaming.runner import Streams
 
 
@@ -23,8 +27,30 @@ def stream_ingest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     and do not stop the stream.
     """
     streams = _streams(spark, folder)
-    landing.ingest_snapshots(streams).awaitTermination()
-    return streams.warehouse.read("paired_snapshots")
+    raw_table(streams.inputs, streams.warehouse, "raw_intraday", lambda stored: stored.limit(0))
+    landing.ingest_snapshots(streams, lambda: LOAD_TIME).awaitTermination()
+    columns = ("fetch_id", *SNAPSHOT_KEY, "snapshot_date", "snapshot_hour", *BAR_COLUMNS)
+    return streams.warehouse.read("raw_intraday").select(*columns, "market_cap_usd")
+
+
+def stream_snapshots_to_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored forecast, kept current while exchange answers land, without a nightly build.
+
+    Each row also names the fetch behind its actual, and counts the snapshots of its day.
+    """
+    streams = _streams(spark, folder)
+    materialize(streams.inputs, streams.warehouse, REBUILD_TIME, ["daily_fact"])
+    forecast.follow_snapshots(streams, lambda: REBUILD_TIME).awaitTermination()
+    days = (
+        streams.warehouse.read("intraday_fact")
+        .groupBy("symbol", F.col("snapshot_date").alias("prediction_date"))
+        .agg(
+            F.max_by("fetch_id", "fetched_at").alias("actual_fetch_id"),
+            F.count("*").alias("snapshots"),
+        )
+    )
+    stored = streams.warehouse.read("forecast")
+    return stored.join(days, list(FORECAST_KEY), "left").fillna(0, ["snapshots"])
 
 
 def stream_upsert_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +134,7 @@ def stream_four_hour_bars(spark: SparkSession, folder: str) -> DataFrame:
     """
     streams = _streams(spark, folder)
     bars.build_bars(streams, corrections=False).awaitTermination()
-    return streams.warehouse.read("four_hour_bars").select(
+    return bars.four_hour_bars(streams.warehouse).select(
         "symbol", "slot_start", *PRICES, "volume_base", "trades", "taker_buy_volume"
     )
 
@@ -120,17 +146,15 @@ def stream_late_tick_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """
     streams = _streams(spark, folder)
     bars.build_bars(streams).awaitTermination()
-    return streams.warehouse.read("corrected_bars").select(
+    return bars.corrected_bars(streams.warehouse).select(
         "symbol", "slot_start", "late_trades", "late_volume", *PRICES, "volume_base", "trades"
     )
 
 
 def stream_closed_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """The four-hour bars that the watermark has passed, each emitted once and never revised.
+    """The four-hour bars whose grace period is over, each emitted once and never revised.
 
-    The newest slots are still open and so are absent. Unlike the other streams, this one depends on
-    the order of arrival: it leaves out a tick whose bar has been emitted.
+    All landed files are read before any slot closes, so their order and number do not matter. The
+    newest slots are still open; :func:`tickloom.streaming.closing.open_bars` lists them.
     """
-    streams = _streams(spark, folder)
-    bars.emit_closed_bars(streams).awaitTermination()
-    return streams.read_files("closed_bars")
+    return closing.emit_closed_bars(_streams(spark, folder), LOAD_TIME)
