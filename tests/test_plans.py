@@ -15,6 +15,7 @@ from tickloom.plans.build import build, materialize
 from tickloom.plans.full_run import record_histories, run_all
 from tickloom.plans.gate import publish_sound_symbols
 from tickloom.plans.refresh import refresh_forecast
+from tickloom.plans.revisions import backfill_and_build, restate_forecasts
 from tickloom.sources.inputs import Inputs
 from tickloom.statements import statement
 
@@ -86,6 +87,26 @@ def test_a_second_night_closes_purged_snapshots_and_renews_only_unvalidated_fore
     assert closed("forecast") == values(unvalidated, "symbol", "prediction_date") != []
 
 
+def test_a_restatement_lists_the_same_changes_after_a_stop(odd_inputs, warehouse, stop_before):
+    materialize(odd_inputs, warehouse, BUILD_TIME)
+    stop_before("restated_forecasts")
+    with pytest.raises(InterruptedError):
+        restate_forecasts(odd_inputs, warehouse, LOAD_TIME, REBUILD_TIME)
+    listed = restate_forecasts(odd_inputs, warehouse, LOAD_TIME, REBUILD_TIME)
+    assert_matches_sql(listed, statement("restated_forecasts"), odd_inputs.folder)
+    assert warehouse.table("intraday_fact").version == 1
+
+
+def test_a_backfill_that_is_resumed_adds_no_day_twice(odd_inputs, warehouse, stop_before):
+    stop_before("model_tests")
+    with pytest.raises(InterruptedError):
+        backfill_and_build(odd_inputs, warehouse, LOAD_TIME, REBUILD_TIME)
+    snapshots = values(warehouse.read("raw_intraday"))
+    forecast = backfill_and_build(odd_inputs, warehouse, LOAD_TIME, REBUILD_TIME)
+    assert values(warehouse.read("raw_intraday")) == snapshots
+    assert_matches_sql(forecast, statement("forecast_after_backfills"), odd_inputs.folder)
+
+
 def test_a_run_without_any_input_builds_empty_tables(inputs, warehouse):
     summary = run_all(inputs, warehouse, LOAD_TIME, REBUILD_TIME).summary()
     assert set(values(summary, "row_count", "first_date", "failed_tests")) == {(0, None, 0)}

@@ -55,6 +55,13 @@ def register_view(raw: TableSource, name: str) -> DataFrame:
     return rows
 
 
+def require_built(warehouse: Warehouse, *models: str) -> None:
+    """Raise unless an earlier build has stored these models."""
+    for model in models:
+        if not warehouse.has(model):
+            raise MissingTableError(f"{model} does not exist yet: run a full build first")
+
+
 def _kept_in(name: str, raw: TableSource, warehouse: Warehouse) -> TableSource:
     return warehouse if name in STORED_MODELS else DerivedModels(raw)
 

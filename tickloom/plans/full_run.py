@@ -32,8 +32,10 @@ _LOADS = {
 }
 
 
-def load_all_feeds(inputs: Inputs, warehouse: Warehouse, load_time: datetime) -> None:
-    """Run the three scheduled loads. A feed that landed nothing does not hold up the others."""
+def load_feeds(
+    inputs: Inputs, warehouse: Warehouse, load_time: datetime, into: Collection[str] = tuple(_LOADS)
+) -> None:
+    """Run the scheduled loads of raw tables. A feed that landed nothing holds up no other."""
 
     def load(name: str) -> None:
         try:
@@ -42,7 +44,7 @@ def load_all_feeds(inputs: Inputs, warehouse: Warehouse, load_time: datetime) ->
             log.warning("%s stays as it is: %s", name, error)
             raw_table(inputs, warehouse, name)
 
-    side_by_side(warehouse.spark, *(partial(load, name) for name in _LOADS))
+    side_by_side(warehouse.spark, *(partial(load, name) for name in into))
 
 
 def record_histories(
@@ -72,7 +74,7 @@ def run_all(
     inputs: Inputs, warehouse: Warehouse, load_time: datetime, build_time: datetime
 ) -> Build:
     """Load, check, build and record. Failed fetches and failed tests are stored, not fatal."""
-    load_all_feeds(inputs, warehouse, load_time)
+    load_feeds(inputs, warehouse, load_time)
     models, *_ = side_by_side(
         warehouse.spark,
         lambda: materialize(warehouse, warehouse, build_time),

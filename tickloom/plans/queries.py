@@ -12,6 +12,7 @@ from tickloom.plans.build import build, materialize, register_view
 from tickloom.plans.full_run import run_all
 from tickloom.plans.gate import publish_sound_symbols
 from tickloom.plans.refresh import refresh_forecast
+from tickloom.plans.revisions import backfill_and_build, restate_forecasts
 from tickloom.sinks.warehouse import Warehouse
 from tickloom.sources.inputs import Inputs
 
@@ -96,6 +97,29 @@ def run_landing_to_forecast(
     return built.models["forecast"]
 
 
+def restate_corrected_forecasts(
+    spark: SparkSession, folder: str, load_time: datetime = LOAD_TIME, at: datetime = REBUILD_TIME
+) -> DataFrame:
+    """After a nightly build, load new and corrected bars and moods, and rebuild what reads them.
+
+    Returns each published forecast that was ``added``, ``removed``, ``rebased``, ``repriced`` or
+    given another ``sentiment``, with its old and new values, so that its readers can be told.
+    """
+    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
+    materialize(inputs, warehouse, BUILD_TIME, STORED_MODELS)
+    return restate_forecasts(inputs, warehouse, load_time, at)
+
+
+def run_backfill_to_forecast(
+    spark: SparkSession, folder: str, load_time: datetime = LOAD_TIME, at: datetime = REBUILD_TIME
+) -> DataFrame:
+    """Backfill bars, moods and finished days and rebuild, so that past forecasts get an actual.
+
+    Returns the forecast table, with where each actual came from and the row's status before.
+    """
+    return backfill_and_build(Inputs(spark, folder), Warehouse.scratch(spark), load_time, at)
+
+
 def quality_gate_by_symbol(
     spark: SparkSession, folder: str, at: datetime = BUILD_TIME
 ) -> DataFrame:

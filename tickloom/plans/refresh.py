@@ -6,10 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tickloom.errors import MissingTableError
 from tickloom.forecasting.validation import changed_actuals
 from tickloom.ingest.loads import load_snapshots
-from tickloom.plans.build import build
+from tickloom.plans.build import build, require_built
 from tickloom.sinks.warehouse import Warehouse
 from tickloom.sources.inputs import Inputs
 
@@ -21,9 +20,7 @@ def refresh_forecast(
 
     The stored daily fact is read as it is. Returns the forecasts that got a new actual.
     """
-    for needed in ("daily_fact", "forecast"):
-        if not warehouse.has(needed):
-            raise MissingTableError(f"{needed} does not exist yet: run a full build first")
+    require_built(warehouse, "daily_fact", "forecast")
     before = warehouse.read("forecast")
     load_snapshots(inputs, warehouse, load_time)
     rebuilt = build(warehouse, warehouse, build_time, select=["intraday_fact", "forecast"])
