@@ -65,6 +65,13 @@ def test_the_run_time_is_taken_as_utc(built):
         ("show daily_history", 0),
         ("show weekly_fact", 1),
         ("kpis", 0),
+        ("kpis --days 7", 0),
+        ("ranges --days 3 10", 0),
+        ("report sentiment-series --days 3", 0),
+        ("as-of forecast", 0),
+        ("as-of market", 0),
+        ("close-bars", 0),
+        ("show open_bars", 0),
         ("compact", 0),
     ],
 )
@@ -72,7 +79,9 @@ def test_exit_status(odd_folder, built, arguments, status):
     assert call(odd_folder, built.root, *arguments.split()) == status
 
 
-@pytest.mark.parametrize("arguments", ["load daily", "load snapshots", "build", "refresh", "gate"])
+@pytest.mark.parametrize(
+    "arguments", ["load daily", "load snapshots", "build", "refresh", "restate", "gate"]
+)
 def test_jobs_without_their_input_fail(inputs, warehouse, arguments):
     assert call(inputs.folder, warehouse.root, *arguments.split()) == 1
 

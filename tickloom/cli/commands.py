@@ -11,26 +11,30 @@ from pyspark.sql import functions as F
 
 from tickloom.errors import UsageError
 from tickloom.history import audits, replay
+from tickloom.history.store import History
 from tickloom.ingest import loads
 from tickloom.ingest.nightly import load_nightly
 from tickloom.ingest.purges import purge_snapshots
 from tickloom.ingest.rejects import fetch_reliability, quarantine_fetches
 from tickloom.learning import jobs
 from tickloom.models.catalog import MODELS
+from tickloom.operators.point_in_time import valid_at
 from tickloom.plans import full_run
 from tickloom.plans.build import build, check_models
 from tickloom.plans.gate import publish_sound_symbols
 from tickloom.plans.refresh import refresh_forecast
+from tickloom.plans.revisions import backfill_and_build, restate_forecasts
 from tickloom.plans.tables import AllTables
 from tickloom.quality import suites
 from tickloom.quality.freshness import symbol_freshness
-from tickloom.reports.catalog import RANGED_REPORTS, REPORTS
+from tickloom.reports.catalog import run_report
 from tickloom.reports.kpis import publish_kpis
+from tickloom.reports.ranges import publish_ranges
 from tickloom.runtime import small_table
 from tickloom.sinks.warehouse import SORTED_BY, Warehouse
 from tickloom.sources.bar_files import read_bar_files
 from tickloom.sources.inputs import Inputs
-from tickloom.streaming import bars, landing, signals, snapshots
+from tickloom.streaming import bars, closing, forecast, landing, signals, snapshots
 from tickloom.streaming.runner import Streams
 
 LOADS = {
@@ -40,12 +44,13 @@ LOADS = {
     "nightly": load_nightly,
     "daily-backfill": loads.load_daily_backfill,
     "sentiment-backfill": loads.load_sentiment_backfill,
-    "snapshot-backfill": loads.load_snapshot_backfill,
+    "snapshot-backfill": loads.load_finished_days,
 }
 
 STREAMS = {
     "daily-bars": landing.upsert_daily_bars,
     "snapshots": landing.ingest_snapshots,
+    "forecast": forecast.follow_snapshots,
     "dedupe": snapshots.dedupe_snapshots,
     "intraday-fact": snapshots.enrich_snapshots,
     "latest": snapshots.track_latest_snapshots,
@@ -53,7 +58,6 @@ STREAMS = {
     "pressure": signals.track_pressure_changes,
     "outages": signals.track_feed_outages,
     "bars": bars.build_bars,
-    "closed-bars": bars.emit_closed_bars,
 }
 
 # Histories whose runs are in the extracts, and histories whose run times must be given.
@@ -133,6 +137,16 @@ def refresh(context: Context) -> DataFrame:
     return refresh_forecast(context.inputs, context.warehouse, context.time, context.time)
 
 
+def restate(context: Context) -> DataFrame:
+    """Load new bars and moods, rebuild what reads them, and list the forecasts that changed."""
+    return restate_forecasts(context.inputs, context.warehouse, context.time, context.time)
+
+
+def backfill(context: Context) -> DataFrame:
+    """Load the backfills of all feeds, and rebuild the facts and the forecast."""
+    return backfill_and_build(context.inputs, context.warehouse, context.time, context.time)
+
+
 def run(context: Context) -> DataFrame:
     """Load all feeds, build and test all models, and record their histories."""
     return full_run.run_all(context.inputs, context.warehouse, context.time, context.time).summary()
@@ -191,22 +205,29 @@ def run_changes(context: Context) -> DataFrame:
 
 
 def as_of(context: Context) -> DataFrame:
-    """Show the daily fact as its stored history held it at the given time."""
-    return audits.facts_as_of(context.tables.read("daily_history"), context.time)
+    """Show one stored history, or forecasts beside snapshots, as they were at the given time."""
+
+    def versions(model: str) -> DataFrame:
+        return History.of(context.warehouse, model).versions()
+
+    if context.options.history == "market":
+        return audits.market_as_of(versions("forecast"), versions("intraday_fact"), context.time)
+    return valid_at(versions(context.options.history), context.time)
 
 
 def kpis(context: Context) -> DataFrame:
     """Replace the dashboard's top panel."""
-    return publish_kpis(context.tables, context.warehouse)
+    return publish_kpis(context.tables, context.warehouse, context.options.days)
+
+
+def ranges(context: Context) -> DataFrame:
+    """Replace the table behind the dashboard's time filter."""
+    return publish_ranges(context.tables, context.warehouse, context.options.days)
 
 
 def report(context: Context) -> DataFrame:
     """Run a report on the stored tables."""
-    name, days = context.options.name, context.options.days
-    if days is not None and name not in RANGED_REPORTS:
-        raise UsageError(f"only {' and '.join(RANGED_REPORTS)} take a range of days")
-    function, *tables = REPORTS[name]
-    return function(*map(context.tables.read, tables), **({} if days is None else {"days": days}))
+    return run_report(context.tables, context.options.name, context.options.days)
 
 
 def learn(context: Context) -> DataFrame:
@@ -232,6 +253,11 @@ def stream(context: Context) -> None:
     STREAMS[options.name](Streams(inputs, context.warehouse, options.every)).awaitTermination()
 
 
+def close_bars(context: Context) -> DataFrame:
+    """Take in all landed ticks, and emit the four-hour bars whose grace period is over."""
+    return closing.emit_closed_bars(Streams(context.inputs, context.warehouse), context.time)
+
+
 def show(context: Context) -> DataFrame:
     """Show or export one table or view; forecasts come in the order of their target dates."""
     name = context.options.table

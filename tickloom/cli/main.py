@@ -14,6 +14,7 @@ from tickloom.history.store import TRACKED
 from tickloom.models.catalog import MODELS
 from tickloom.quality.suites import MODEL_TESTS, SOURCE_TESTS
 from tickloom.reports.catalog import REPORTS
+from tickloom.reports.prices import TREND_DAYS
 from tickloom.runtime import session_builder
 from tickloom.sinks.table import GRAINS
 from tickloom.sources.inputs import Inputs
@@ -61,6 +62,8 @@ def _parser() -> ArgumentParser:
     option = add("build", commands.build_models)
     option("--select", nargs="+", choices=MODELS, default=tuple(MODELS))
     add("refresh", commands.refresh)
+    add("restate", commands.restate)
+    add("backfill", commands.backfill)
     add("gate", commands.gate)
 
     option = add("check", commands.check)
@@ -77,12 +80,16 @@ def _parser() -> ArgumentParser:
     option("history", choices=commands.EXTRACT_REPLAYS | commands.TIMED_REPLAYS)
     option("--runs", nargs="+", type=_moment, metavar="TIME", help="the times of the past runs")
     add("run-changes", commands.run_changes)
-    add("as-of", commands.as_of)
+    option = add("as-of", commands.as_of)
+    option("history", nargs="?", choices=(*TRACKED, "market"), default="daily_fact")
 
-    add("kpis", commands.kpis)
+    option = add("kpis", commands.kpis)
+    option("--days", type=int, help="cover only the last so many days")
+    option = add("ranges", commands.ranges)
+    option("--days", nargs="+", type=int, default=TREND_DAYS, help="the ranges to offer")
     option = add("report", commands.report)
     option("name", choices=REPORTS)
-    option("--days", type=int, help="the range of a price chart")
+    option("--days", type=int, help="cover only the last so many days")
     option = add("learn", commands.learn)
     option("name", choices=commands.PREDICTORS | commands.DESCRIBERS)
     option("--cutoff", type=date.fromisoformat, help="train before this day, score from it on")
@@ -93,6 +100,7 @@ def _parser() -> ArgumentParser:
     option("name", choices=commands.STREAMS)
     option("--every", help="keep running at this interval, such as '1 minute'")
     option("--files-per-batch", type=int, default=Inputs.files_per_batch)
+    add("close-bars", commands.close_bars)
 
     option = add("show", commands.show)
     option("table")

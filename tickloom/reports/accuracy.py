@@ -29,7 +29,7 @@ def accuracy_measures(*names: str) -> list[Column]:
     return [F.expr(f"{_MEASURES[name]} AS {name}") for name in names]
 
 
-def _scored(forecast: DataFrame) -> DataFrame:
+def scored(forecast: DataFrame) -> DataFrame:
     """The forecasts with a relative error, which only validated ones can have."""
     return forecast.where("error_pct IS NOT NULL")
 
@@ -44,16 +44,20 @@ def error_over_time(forecast: DataFrame) -> DataFrame:
         "mean_volatility_pct",
         "direction_hit_rate",
     )
-    return _scored(forecast).groupBy("prediction_date").agg(*measures)
+    return scored(forecast).groupBy("prediction_date").agg(*measures)
 
 
-def error_by_volatility(forecast: DataFrame) -> DataFrame:
-    """Error and hit rate per band of the volatility seen on the target date."""
+def volatility_band() -> Column:
+    """The band of the volatility seen on a forecast's target date, or ``unknown``."""
     volatility = F.col("realtime_volatility_pct")
     known_band = band(volatility, VOLATILITY_BOUNDS, VOLATILITY_BANDS)
-    name = F.when(volatility.isNull(), "unknown").otherwise(known_band)
+    return F.when(volatility.isNull(), "unknown").otherwise(known_band)
+
+
+def error_by_volatility(forecast: DataFrame) -> DataFrame:
+    """Error and hit rate per band of the volatility seen on the target date."""
     measures = accuracy_measures("forecasts", "symbols", "mean_abs_error_pct", "direction_hit_rate")
-    return _scored(forecast).groupBy(name.alias("volatility_band")).agg(*measures)
+    return scored(forecast).groupBy(volatility_band().alias("volatility_band")).agg(*measures)
 
 
 def error_by_sentiment_and_pressure(forecast: DataFrame) -> DataFrame:
@@ -62,7 +66,7 @@ def error_by_sentiment_and_pressure(forecast: DataFrame) -> DataFrame:
     measures = accuracy_measures(
         "forecasts", "mean_error_pct", "mean_abs_error_pct", "direction_hit_rate"
     )
-    return _scored(forecast).groupBy(label, "buy_pressure_level").agg(*measures)
+    return scored(forecast).groupBy(label, "buy_pressure_level").agg(*measures)
 
 
 def error_quantiles(forecast: DataFrame) -> DataFrame:

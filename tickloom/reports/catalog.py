@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
+from tickloom.errors import UsageError
 from tickloom.forecasting import backtests, baseline, smoothing
 from tickloom.history import audits
 from tickloom.learning import robust_line
 from tickloom.models import intraday
 from tickloom.quality import completeness, faults
 from tickloom.reports import accuracy, order_flow, prices, sentiment
+from tickloom.reports.ranges import last_days
 from tickloom.series import bars, closes, flows
+from tickloom.sources.inputs import TableSource
 
 REPORTS = {
     "price-vs-forecast": (prices.price_vs_forecast, "daily_fact", "forecast"),
@@ -53,5 +58,34 @@ REPORTS = {
     "missed-validations": (audits.missed_validations, "forecast_history", "forecast"),
 }
 
-# These also take the number of ``days`` to show.
-RANGED_REPORTS = ("price-vs-forecast", "recent-prices")
+# These take the number of ``days`` to show, and have a default for it.
+_PRICE_CHARTS = ("price-vs-forecast", "recent-prices")
+
+# These cover all history unless they are given a range, which then cuts the tables named here.
+_RANGED = {
+    "error-over-time": ("forecast",),
+    "error-by-volatility": ("forecast",),
+    "error-by-sentiment": ("forecast",),
+    "error-quantiles": ("forecast",),
+    "sentiment-series": ("daily_fact", "clean_sentiment"),
+    "sentiment-correlation": ("daily_fact",),
+    "sentiment-scatter": ("daily_fact",),
+    "returns-by-sentiment": ("daily_fact",),
+    "returns-after-sentiment": ("daily_fact",),
+    "return-quantiles": ("daily_fact",),
+}
+
+
+def run_report(tables: TableSource, name: str, days: int | None = None) -> DataFrame:
+    """One report on the given tables; with ``days``, on just the last so many days."""
+    function, *names = REPORTS[name]
+    given = {table: tables.read(table) for table in names}
+    if days is None:
+        return function(*given.values())
+    if name in _PRICE_CHARTS:
+        return function(*given.values(), days=days)
+    if name not in _RANGED:
+        raise UsageError(f"{name} takes no range of days")
+    daily = tables.read("daily_fact")
+    given |= {table: last_days(given[table], daily, days) for table in _RANGED[name]}
+    return function(*given.values())

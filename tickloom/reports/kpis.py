@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.forecasting.validation import VALIDATED
 from tickloom.models.intraday import newest_snapshots
 from tickloom.reports.accuracy import accuracy_measures
+from tickloom.reports.ranges import last_days
 from tickloom.sinks.warehouse import Warehouse
 from tickloom.sources.inputs import TableSource
 
@@ -31,7 +32,7 @@ def dashboard_kpis(
     )
     mood = sentiment.agg(F.max_by(F.struct("fear_greed_value", "fear_greed_label"), "trade_date"))
     return (
-        returns.join(errors, "symbol", "left")
+        returns.join(errors, "symbol", "full")
         .join(prices, "symbol", "full")
         .withColumn("mood", mood.scalar())
         .select(
@@ -46,7 +47,12 @@ def dashboard_kpis(
     )
 
 
-def publish_kpis(models: TableSource, warehouse: Warehouse) -> DataFrame:
-    """Replace the stored panel with that of the given models."""
-    tables = map(models.read, ("daily_fact", "clean_sentiment", "intraday_fact", "forecast"))
-    return warehouse.table("dashboard_kpis").replace(dashboard_kpis(*tables))
+def publish_kpis(models: TableSource, warehouse: Warehouse, days: int | None = None) -> DataFrame:
+    """Replace the stored panel with that of the given models.
+
+    A range of ``days`` applies to the return and the errors; price and mood are always the latest.
+    """
+    daily, moods, intraday = map(models.read, ("daily_fact", "clean_sentiment", "intraday_fact"))
+    bars, forecast = (last_days(rows, daily, days) for rows in (daily, models.read("forecast")))
+    panel = dashboard_kpis(bars, moods, intraday, forecast)
+    return warehouse.table("dashboard_kpis").replace(panel)

@@ -14,14 +14,14 @@ from tickloom.operators.keyed import last_per_key
 TREND_DAYS = (7, 30, 90)
 
 
-def _latest_date(daily: DataFrame) -> Column:
+def latest_date(daily: DataFrame) -> Column:
     """The latest date as a literal, so that filters on it reach every scan, also across joins."""
     return F.lit(daily.agg(F.max("trade_date")).first()[0]).cast("date")
 
 
 def price_vs_forecast(daily: DataFrame, forecast: DataFrame, days: int = 90) -> DataFrame:
     """Closes and forecasts side by side, over the last ``days`` days and the days still ahead."""
-    shown = F.col("chart_date") > F.date_sub(_latest_date(daily), days)
+    shown = F.col("chart_date") > F.date_sub(latest_date(daily), days)
     closes = daily.selectExpr(
         "symbol", "trade_date AS chart_date", "close_price_usd AS daily_close"
     )
@@ -38,7 +38,7 @@ def price_vs_forecast(daily: DataFrame, forecast: DataFrame, days: int = 90) ->
 
 def recent_price_trend(daily: DataFrame, days: int = 30) -> DataFrame:
     """The closes of the last ``days`` days, with their change from the previous and the first."""
-    latest, day, close = _latest_date(daily), F.col("trade_date"), F.col("close_price")
+    latest, day, close = latest_date(daily), F.col("trade_date"), F.col("close_price")
     shown = day > F.date_sub(latest, days)
     priced = daily.selectExpr("symbol", "trade_date", "close_price_usd AS close_price").where(
         close > 0
@@ -62,7 +62,7 @@ def recent_price_trend(daily: DataFrame, days: int = 30) -> DataFrame:
 
 def short_vs_long_trend(daily: DataFrame, ranges: Sequence[int] = TREND_DAYS) -> DataFrame:
     """Per symbol: the number and mean of its daily returns in each of the last ranges of days."""
-    age = F.datediff(_latest_date(daily), "trade_date")
+    age = F.datediff(latest_date(daily), "trade_date")
     columns = []
     for days in ranges:
         recent = F.when(age < days, F.col("day_return_pct"))

@@ -1,12 +1,20 @@
-"""Ready-made reports over an input folder. They derive just the model columns that they show."""
+"""Ready-made reports over an input folder. They derive just the model columns that they show.
+
+Where ``days`` is optional, a report covers all history, or else only that many days up to the date
+of the latest bar.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.models.catalog import DerivedModels
 from tickloom.models.daily import daily_prices
-from tickloom.reports import accuracy, kpis, order_flow, prices, sentiment
+from tickloom.reports import kpis, order_flow, prices, sentiment
+from tickloom.reports.catalog import run_report
+from tickloom.reports.ranges import last_days, publish_ranges
 from tickloom.sinks.warehouse import Warehouse
 from tickloom.sources.inputs import Inputs
 
@@ -15,17 +23,32 @@ def _model(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return DerivedModels(Inputs(spark, folder)).read(name)
 
 
+def _report(spark: SparkSession, folder: str, name: str, days: int | None) -> DataFrame:
+    return run_report(DerivedModels(Inputs(spark, folder)), name, days)
+
+
 def _prices(spark: SparkSession, folder: str) -> DataFrame:
     return daily_prices(Inputs(spark, folder).read("raw_daily"))
 
 
-def publish_dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
+def publish_dashboard_kpis(spark: SparkSession, folder: str, days: int | None = None) -> DataFrame:
     """Store the top panel: latest price, mood, mean return and forecast error of each symbol.
 
     The mood is market-wide, so it is the same on every row. Errors and the hit rate are taken over
     the symbol's validated forecasts.
     """
-    return kpis.publish_kpis(DerivedModels(Inputs(spark, folder)), Warehouse.scratch(spark))
+    return kpis.publish_kpis(DerivedModels(Inputs(spark, folder)), Warehouse.scratch(spark), days)
+
+
+def publish_dashboard_ranges(
+    spark: SparkSession, folder: str, ranges: Sequence[int] = prices.TREND_DAYS
+) -> DataFrame:
+    """Store what the time filter shows: return, mood and error over the last 7, 30 and 90 days.
+
+    Each range is given per symbol, date, mood label and volatility band, so that switching the
+    filter reads a few stored rows instead of the facts.
+    """
+    return publish_ranges(DerivedModels(Inputs(spark, folder)), Warehouse.scratch(spark), ranges)
 
 
 def report_price_vs_forecast(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
@@ -55,94 +78,110 @@ def report_short_vs_long_trend(spark: SparkSession, folder: str) -> DataFrame:
     return prices.short_vs_long_trend(_prices(spark, folder))
 
 
-def report_error_over_time(spark: SparkSession, folder: str) -> DataFrame:
+def report_error_over_time(spark: SparkSession, folder: str, days: int | None = None) -> DataFrame:
     """The chart of forecast error and volatility by date.
 
     Over all symbols: the signed mean error, which shows bias, the mean and largest absolute error,
     and how often the direction was right.
     """
-    return accuracy.error_over_time(_model(spark, folder, "forecast"))
+    return _report(spark, folder, "error-over-time", days)
 
 
-def report_error_by_volatility(spark: SparkSession, folder: str) -> DataFrame:
+def report_error_by_volatility(
+    spark: SparkSession, folder: str, days: int | None = None
+) -> DataFrame:
     """Whether the forecast gets worse on volatile days.
 
     Validated forecasts are grouped by the volatility of their target date: under 2%, 2 to 5%, 5 to
     10%, from 10% on, and unknown.
     """
-    return accuracy.error_by_volatility(_model(spark, folder, "forecast"))
+    return _report(spark, folder, "error-by-volatility", days)
 
 
-def report_error_by_sentiment_and_pressure(spark: SparkSession, folder: str) -> DataFrame:
+def report_error_by_sentiment_and_pressure(
+    spark: SparkSession, folder: str, days: int | None = None
+) -> DataFrame:
     """Under which mood and buy pressure the forecast can be trusted.
 
     The mood is that of the day the forecast was made, and the pressure that of the day it is for.
     """
-    return accuracy.error_by_sentiment_and_pressure(_model(spark, folder, "forecast"))
+    return _report(spark, folder, "error-by-sentiment", days)
 
 
-def approx_forecast_error_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_forecast_error_quantiles(
+    spark: SparkSession, folder: str, days: int | None = None
+) -> DataFrame:
     """Typical and worst forecast errors per horizon, which a few wild forecasts cannot distort.
 
     The median and the 90% and 99% quantiles of the absolute error, off by at most 0.01% of the
     ranks.
     """
-    return accuracy.error_quantiles(_model(spark, folder, "forecast"))
+    return _report(spark, folder, "error-quantiles", days)
 
 
-def report_sentiment_series(spark: SparkSession, folder: str) -> DataFrame:
+def report_sentiment_series(spark: SparkSession, folder: str, days: int | None = None) -> DataFrame:
     """The chart of the mood index beside the whole market's return and range.
 
     Every day of the index is shown as it is stored, also one without bars. All symbols weigh the
     same.
     """
-    moods = _model(spark, folder, "clean_sentiment")
-    return sentiment.sentiment_series(_prices(spark, folder), moods)
+    bars, moods = _prices(spark, folder), _model(spark, folder, "clean_sentiment")
+    return sentiment.sentiment_series(last_days(bars, bars, days), last_days(moods, bars, days))
 
 
-def report_sentiment_return_correlation(spark: SparkSession, folder: str) -> DataFrame:
+def report_sentiment_return_correlation(
+    spark: SparkSession, folder: str, days: int | None = None
+) -> DataFrame:
     """Whether the mood goes with, or runs ahead of, each symbol's returns and ranges.
 
     Pearson correlations with the mood of 0, 1 and 7 days before. They are null with fewer than
     three pairs or a constant side.
     """
-    moods = _model(spark, folder, "clean_sentiment")
-    return sentiment.sentiment_correlation(_prices(spark, folder), moods)
+    bars, moods = _prices(spark, folder), _model(spark, folder, "clean_sentiment")
+    return sentiment.sentiment_correlation(last_days(bars, bars, days), moods)
 
 
-def report_returns_by_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+def report_returns_by_sentiment(
+    spark: SparkSession, folder: str, days: int | None = None
+) -> DataFrame:
     """The mean and spread of returns under each mood label.
 
     Missing and unaccepted labels count as ``Unknown``. A label seen on fewer than 30 dates is
     flagged as a small sample, however many symbols traded on them.
     """
-    return sentiment.returns_by_sentiment(_model(spark, folder, "daily_fact"))
+    return _report(spark, folder, "returns-by-sentiment", days)
 
 
-def report_returns_after_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+def report_returns_after_sentiment(
+    spark: SparkSession, folder: str, days: int | None = None
+) -> DataFrame:
     """Whether extreme greed is followed by a correction, or extreme fear by a rebound.
 
     Per mood label: the mean change of the close over the next 1, 3 and 7 days, and how often it
     fell. Labels that were seen on fewer than 30 dates are flagged.
     """
-    return sentiment.returns_after_sentiment(_model(spark, folder, "daily_fact"))
+    return _report(spark, folder, "returns-after-sentiment", days)
 
 
-def approx_return_quantiles_by_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+def approx_return_quantiles_by_sentiment(
+    spark: SparkSession, folder: str, days: int | None = None
+) -> DataFrame:
     """The distribution of returns under each mood label, tails included.
 
     The 5%, 25%, 50%, 75% and 95% quantiles, off by at most 0.01% of the ranks.
     """
-    return sentiment.return_quantiles_by_sentiment(_model(spark, folder, "daily_fact"))
+    return _report(spark, folder, "return-quantiles", days)
 
 
-def sample_sentiment_return_points(spark: SparkSession, folder: str) -> DataFrame:
+def sample_sentiment_return_points(
+    spark: SparkSession, folder: str, days: int | None = None
+) -> DataFrame:
     """The points of the scatter chart of mood against return, with what each stands for.
 
     Up to 500 points are drawn per label, so rare moods stay visible. The same rows always give the
     same sample.
     """
-    return sentiment.scatter_points(_model(spark, folder, "daily_fact"))
+    return _report(spark, folder, "sentiment-scatter", days)
 
 
 def report_pressure_by_hour(spark: SparkSession, folder: str) -> DataFrame:
