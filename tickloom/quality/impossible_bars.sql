@@ -1,6 +1,9 @@
 SELECT symbol, trade_date, open_price, high_price, low_price, close_price,
-       len([p FOR p IN prices IF p <= 0]) > 0 AS non_positive,
-       len([p FOR p IN prices IF high_price < p]) > 0 AS high_too_low,
-       len([p FOR p IN prices IF low_price > p]) > 0 AS low_too_high
-FROM (SELECT *, [open_price, high_price, low_price, close_price] AS prices FROM raw_daily)
+       (open_price <= 0 OR high_price <= 0 OR low_price <= 0 OR close_price <= 0) IS TRUE
+           AS non_positive,
+       (high_price < open_price OR high_price < low_price OR high_price < close_price) IS TRUE
+           AS high_too_low,
+       (low_price > open_price OR low_price > high_price OR low_price > close_price) IS TRUE
+           AS low_too_high
+FROM raw_daily
 WHERE non_positive OR high_too_low OR low_too_high

@@ -64,7 +64,10 @@ def unique(column: str, *per: str) -> UniqueRule:
 
 
 def count_failures(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per test with its ``failures`` and ``status``. All row rules share one scan."""
+    """One row per test with its ``failures`` and ``status``.
+
+    All row rules and the first unique key share one scan.
+    """
 
     def result(rule: Rule, failures: Column) -> Column:
         return F.struct(
@@ -73,13 +76,17 @@ def count_failures(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             failures.alias("failures"),
         )
 
-    counted = [
-        (rule.failing_rows(rows), [result(rule, F.count("*"))])
-        for rule in rules
-        if isinstance(rule, UniqueRule)
-    ]
-    if row_rules := [rule for rule in rules if isinstance(rule, RowRule)]:
-        counted.append((rows, [result(rule, F.count_if(rule.fails())) for rule in row_rules]))
+    keys = [rule for rule in rules if isinstance(rule, UniqueRule)]
+    row_rules = {f"_rule_{n}": rule for n, rule in enumerate(rules) if isinstance(rule, RowRule)}
+    tallies = [F.count_if(rule.fails()).alias(name) for name, rule in row_rules.items()]
+    results = [result(rule, F.zeroifnull(F.sum(name))) for name, rule in row_rules.items()]
+    groups = rows.groupBy()
+    if keys:
+        groups = rows.groupBy(*keys[0].per, keys[0].column)
+        repeated = (F.col("_copies") > 1) & F.col(keys[0].column).isNotNull()
+        results.append(result(keys[0], F.count_if(repeated)))
+    counted = [(groups.agg(F.count("*").alias("_copies"), *tallies), results)]
+    counted += [(rule.failing_rows(rows), [result(rule, F.count("*"))]) for rule in keys[1:]]
     return (
         stack(part.agg(F.array(*results).alias("results")) for part, results in counted)
         .selectExpr("inline(results)")
