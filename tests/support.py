@@ -45,11 +45,10 @@ def values(rows: DataFrame, *columns: str) -> list:
 def run_sql(sql: str, folder: Path | str) -> pa.Table:
     """The result of DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+                database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return database.sql(sql).to_arrow_table()
 
 
