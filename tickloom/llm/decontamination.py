@@ -5,7 +5,7 @@ the mask's zeros may change without changing the seed. Seeds of documents are jo
 benchmark items, and the words around the hits are then compared one by one.
 
 The corpus is read once. A Bloom filter of the benchmark's seeds discards nearly all seeds of the
-corpus where they are made, so only documents with a likely hit are ever staged or shuffled.
+corpus where they are made, so only the excerpts around likely hits are ever staged or shuffled.
 """
 
 from __future__ import annotations
@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 from tickloom.llm.batches import list_array, map_values, offsets_of
 from tickloom.llm.bloom import BloomFilter, bloom_filter
 from tickloom.llm.frames import broadcast_if_small, column, staged, text_of
-from tickloom.llm.words import ALONE, GAP, JOINS, Alphabet, mix, plain_letter
+from tickloom.llm.words import ALONE, GAP, JOINS, Alphabet, Words, mix, plain_letter
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
+_KEY_BYTES = 40
 
-_SEEDED = """words array<bigint>, starts array<int>, ends array<int>,
-    seeds array<struct<seed: bigint, place: int>>"""
+_EXCERPTS = """excerpts array<struct<words: array<bigint>, starts: array<int>, ends: array<int>,
+    seeds: array<struct<seed: bigint, place: int>>>>"""
 _WORD_COLUMNS = ("words", "starts", "ends")
-_SEED_FIELDS = ("seed", "place")
 _STRETCHES = "stretches array<struct<first: int, end: int, substituted: int>>"
 
 
@@ -114,28 +114,27 @@ def drop_contaminated(
     A row is judged by its own text, also if its id is null or repeated.
     """
     overlaps = _overlaps(docs, benchmark, seeds, id_col, text_col)
-    leaks = broadcast_if_small(staged(overlaps.select("doc_id", "doc").distinct()), 32)
-    same_row = _row_key(docs[id_col], docs[text_col]) == leaks["doc"]
-    return docs.join(leaks, same_row & docs[id_col].eqNullSafe(leaks["doc_id"]), "left_anti")
+    leaks = broadcast_if_small(staged(overlaps.select("doc").distinct()), _KEY_BYTES)
+    return docs.join(leaks, _row_key(docs[id_col], docs[text_col]) == leaks["doc"], "left_anti")
 
 
 def _overlaps(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, id_col: str, text_col: str
 ) -> DataFrame:
-    items = staged(_seeded(_keyed(benchmark, "item_id", "text", "item"), seeds))
+    items = _excerpts(benchmark, "item_id", "text", seeds).withColumnRenamed("row", "item")
     item_seeds = items.select("item", F.inline("seeds")).withColumnRenamed("place", "item_place")
     sieve = bloom_filter(item_seeds.select("seed"))
-    suspects = staged(_seeded(_keyed(docs, id_col, text_col, "doc"), seeds, sieve))
+    suspects = _excerpts(docs, id_col, text_col, seeds, sieve).withColumnRenamed("row", "doc")
 
-    doc_seeds = suspects.select("doc", F.inline("seeds"))
-    hits = doc_seeds.join(broadcast_if_small(item_seeds, 32), "seed")
+    doc_seeds = suspects.select("doc", "excerpt", F.inline("seeds"))
+    hits = doc_seeds.join(broadcast_if_small(item_seeds, _KEY_BYTES + 16), "seed")
     shift = (F.col("place") - F.col("item_place")).alias("shift")
-    alignments = hits.groupBy("doc", "item", shift).agg(
+    alignments = hits.groupBy("doc", "excerpt", "item", shift).agg(
         (F.min("place") - seeds.window).alias("first"), (F.max("place") + seeds.window).alias("end")
     )
-    item_words = items.select("item", "item_id", F.col("words").alias("item_words"))
-    item_words = broadcast_if_small(item_words, 32 + 8 * F.size("item_words"))
-    return _verified(alignments.join(suspects.drop("seeds"), "doc"), item_words, seeds)
+    item_words = items.select("item", F.col("words").alias("item_words"))
+    item_words = broadcast_if_small(item_words, _KEY_BYTES + 8 * F.size("item_words"))
+    return _verified(alignments.join(suspects.drop("seeds"), ["doc", "excerpt"]), item_words, seeds)
 
 
 def _verified(alignments: DataFrame, item_words: DataFrame, seeds: SpacedSeeds) -> DataFrame:
@@ -150,12 +149,12 @@ def _verified(alignments: DataFrame, item_words: DataFrame, seeds: SpacedSeeds)
         return [[seeds.stretches(np.array(c["agrees"]), c["words"]) for c in compared.to_pylist()]]
 
     compared = F.struct(agrees.alias("agrees"), F.size("item_words").alias("words"))
-    keep = ("doc", "doc_id", "item_id", "starts", "ends")
+    keep = ("doc", "item", "starts", "ends")
     found = map_values(aligned, compared, verify, _STRETCHES, keep, chunk_size=None)
     return found.select(*keep, F.inline("stretches")).select(
         "doc",
-        "doc_id",
-        "item_id",
+        F.col("doc.id").alias("doc_id"),
+        F.col("item.id").alias("item_id"),
         F.get("starts", "first").alias("start"),
         F.get("ends", F.col("end") - 1).alias("end"),
         (F.col("end") - F.col("first")).alias("n_words"),
@@ -164,12 +163,8 @@ def _verified(alignments: DataFrame, item_words: DataFrame, seeds: SpacedSeeds)
 
 
 def _row_key(row_id: Column, text: Column) -> Column:
-    return F.xxhash64(row_id, text)
-
-
-def _keyed(rows: DataFrame, id_col: str, text_col: str, name: str) -> DataFrame:
-    key = _row_key(column(id_col), column(text_col))
-    return rows.select(key, column(id_col), column(text_col)).toDF(name, f"{name}_id", "text")
+    """Tells rows apart even if their ids are null or equal."""
+    return F.struct(row_id.alias("id"), F.xxhash64(text).alias("text_hash"))
 
 
 def _role(character: str) -> int:
@@ -178,32 +173,56 @@ def _role(character: str) -> int:
     return ALONE if unicodedata.east_asian_width(character) == "W" else JOINS
 
 
-def _seeded(keyed: DataFrame, seeds: SpacedSeeds, sieve: BloomFilter | None = None) -> DataFrame:
-    """The distinct rows that have a seed which passes the sieve, with their words and seeds."""
+def _excerpts(
+    rows: DataFrame,
+    id_col: str,
+    text_col: str,
+    seeds: SpacedSeeds,
+    sieve: BloomFilter | None = None,
+) -> DataFrame:
+    """Stage the words within a window of the seeds that pass a sieve; without one, whole texts."""
     alphabet = Alphabet(_role, plain_letter)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         words = alphabet.split(texts.to_pylist())
-        rows, found = words.rows(), []
-        for width, hashes in seeds.hashes(words.hashes):
-            places = sieve.survivors(hashes) if sieve else np.arange(len(hashes))
-            places = places[rows[places] == rows[places + width - 1]]
-            found.append(np.stack([places, hashes[places].view(np.int64)]))
-        found = np.concatenate(found, axis=1)
-        places, hashes = found[:, found[0].argsort(kind="stable")]
-        seed_offsets = places.searchsorted(words.offsets)
-        in_text = (places - words.offsets[rows[places]]).astype(np.int32)
-
-        has_seed = np.diff(seed_offsets) > 0
-        wanted = np.flatnonzero(has_seed[rows])
-        origins, offsets = words.origins[rows[wanted]], wanted.searchsorted(words.offsets)
-        return [
-            list_array(words.hashes[wanted].view(np.int64), offsets),
-            list_array((words.starts[wanted] - origins).astype(np.int32), offsets),
-            list_array((words.ends[wanted] - origins).astype(np.int32), offsets),
-            list_array(pa.StructArray.from_arrays([hashes, in_text], _SEED_FIELDS), seed_offsets),
-        ]
-
-    key, row_id, _ = keyed.columns
-    seeded = map_values(keyed, text_of("text"), compute, _SEEDED, [key, row_id])
-    return seeded.where(F.size("seeds") > 0).dropDuplicates([key])
+        return [_cut_around(words, *_passing_seeds(words, seeds, sieve), seeds.window)]
+
+    keyed = rows.select(_row_key(column(id_col), column(text_col)), column(text_col))
+    cut = map_values(keyed.toDF("row", "text"), text_of("text"), compute, _EXCERPTS, ["row"])
+    listed = cut.select("row", F.posexplode("excerpts").alias("excerpt", "content"))
+    return staged(listed.select("row", "excerpt", "content.*").dropDuplicates(["row", "excerpt"]))
+
+
+def _passing_seeds(words: Words, seeds: SpacedSeeds, sieve: BloomFilter | None) -> np.ndarray:
+    """The ascending places, and the hashes, of the seeds that lie within one text and pass."""
+    rows, found = words.rows(), []
+    for width, hashes in seeds.hashes(words.hashes):
+        places = sieve.survivors(hashes) if sieve else np.arange(len(hashes))
+        places = places[rows[places] == rows[places + width - 1]]
+        found.append(np.stack([places, hashes[places].view(np.int64)]))
+    found = np.concatenate(found, axis=1)
+    return found[:, found[0].argsort(kind="stable")]
+
+
+def _cut_around(words: Words, places: np.ndarray, hashes: np.ndarray, window: int) -> pa.Array:
+    """For each text its excerpts; seeds whose windows touch share one."""
+    rows = words.offsets.searchsorted(places, "right") - 1
+    lows = np.maximum(places - window, words.offsets[rows])
+    highs = np.minimum(places + window, words.offsets[rows + 1])
+    begins = (np.diff(rows, prepend=-1) > 0) | (lows > np.roll(highs, 1))
+    seed_offsets = np.append(np.flatnonzero(begins), len(places))
+    rows, lows, highs = rows[begins], lows[begins], highs[seed_offsets[1:] - 1]
+
+    offsets = offsets_of(highs - lows)
+    wanted = np.arange(offsets[-1]) + np.repeat(lows - offsets[:-1], highs - lows)
+    origins = np.repeat(words.origins[rows], highs - lows)
+    in_excerpt = (places - np.repeat(lows, np.diff(seed_offsets))).astype(np.int32)
+    seeds = pa.StructArray.from_arrays([hashes, in_excerpt], ["seed", "place"])
+    fields = [
+        list_array(words.hashes[wanted].view(np.int64), offsets),
+        list_array((words.starts[wanted] - origins).astype(np.int32), offsets),
+        list_array((words.ends[wanted] - origins).astype(np.int32), offsets),
+        list_array(seeds, seed_offsets),
+    ]
+    excerpts = pa.StructArray.from_arrays(fields, [*_WORD_COLUMNS, "seeds"])
+    return list_array(excerpts, rows.searchsorted(np.arange(len(words.offsets))))
