@@ -26,7 +26,10 @@ PLACEHOLDER = "[REDACTED]"
 _ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 _ACCESS = "AKIA[A-Z0-9]{16,}"
 _HEX = "[0-9a-f]{24,}"
-_KEY_CHARACTER = "[A-Za-z0-9+/_-]"
+_KEY_CHARACTER = "[a-zA-Z0-9+/_-]"
+
+# Access keys and hex strings can only lie in runs of at least so many key characters.
+_SHORTEST_KNOWN_KEY = 20
 
 # States are the ASCII codes from "*", which stands for the start of a string, up to "z".
 _START = "*"
@@ -81,24 +84,12 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
     Each kind is searched on its own, leftmost and without overlap, so spans of different kinds may
     overlap. An assignment spans its name and its value, and needs a value of six characters.
     """
-    assignments = F.filter(
-        located_matches(text, _ASSIGN),
-        lambda match: F.length(F.regexp_extract(match["value"], _ASSIGN, 2)) >= 6,
-    )
-    random_runs = F.filter(
-        located_matches(text, f"{_KEY_CHARACTER}{{{model.min_length},}}"),
-        lambda match: model.log_ratio(match["value"]) >= model.min_ratio,
-    )
-    found = (assignments, located_matches(text, _ACCESS), located_matches(text, _HEX), random_runs)
+    long_run = f"{_KEY_CHARACTER}{{{min(model.min_length, _SHORTEST_KNOWN_KEY)},}}+"
 
-    def sortable(matches: Column, order: int) -> Column:
-        return F.transform(matches, lambda m: _fields(start=m["start"], order=order, end=m["end"]))
+    def in_text(whole: Column) -> Column:
+        return let(located_matches(whole, long_run), lambda runs: _spans(whole, runs, model))
 
-    kinds = F.array(*map(F.lit, KINDS))
-    ordered = F.sort_array(F.concat(*map(sortable, found, range(len(KINDS)))))
-    return F.transform(
-        ordered, lambda s: _fields(kind=kinds[s["order"]], start=s["start"], end=s["end"])
-    )
+    return let(text, in_text)
 
 
 def find_secrets(
@@ -133,6 +124,33 @@ def redact_secrets(
     return docs.withColumn(text_col, F.when(column(text_col).isNotNull(), redacted))
 
 
+def _spans(text: Column, long_runs: Column, model: RandomnessModel) -> Column:
+    def matches(pattern: str, possible: Column) -> Column:
+        return F.when(possible, located_matches(text, pattern)).otherwise(F.array())
+
+    def has_long_value(match: Column) -> Column:
+        return F.length(F.regexp_extract(match["value"], _ASSIGN, 2)) >= 6
+
+    def is_random(run: Column) -> Column:
+        is_long = F.length(run["value"]) >= model.min_length
+        return is_long & (model.log_ratio(run["value"]) >= model.min_ratio)
+
+    def sortable(found: Column, order: int) -> Column:
+        return F.transform(found, lambda m: _fields(start=m["start"], order=order, end=m["end"]))
+
+    by_kind = (
+        F.filter(matches(_ASSIGN, text.contains("=") | text.contains(":")), has_long_value),
+        matches(_ACCESS, F.size(long_runs) > 0),
+        matches(_HEX, F.size(long_runs) > 0),
+        F.filter(long_runs, is_random),
+    )
+    kinds = F.array(*map(F.lit, KINDS))
+    ordered = F.sort_array(F.concat(*map(sortable, by_kind, range(len(KINDS)))))
+    return F.transform(
+        ordered, lambda s: _fields(kind=kinds[s["order"]], start=s["start"], end=s["end"])
+    )
+
+
 def _fields(**values: Column | int) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
 
