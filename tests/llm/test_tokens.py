@@ -85,6 +85,8 @@ def test_odd_rows_are_encoded_decoded_and_counted_block_by_block(spark, vocabula
     assert sorted(decoded.columns) == sorted(docs.columns)
     assert by_id(encoded, "token_ids") == expected
     assert by_id(decoded, "decoded") == texts
+    both = bpe.round_trip(docs, vocabulary)
+    assert values(both) == values(decoded, *both.columns)
     counts = count_tokens(docs, vocabulary, keep=docs.columns, batch_bytes=30)
     assert by_id(counts, "n_tokens") == list(map(len, expected))
     assert by_id(counts, "n_bytes") == [len(text.encode()) for text in texts]

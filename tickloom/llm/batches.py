@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,18 @@ from tickloom.llm.frames import carried
 # Small enough for the arrays made from one chunk to stay in the processor's cache.
 CHUNK_BYTES = 1 << 18
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand over at most 8 MB at a time, unless the session names a size of its own.
+
+    A batch is held several times outside the JVM's heap. Spark reads the setting only when a job
+    runs, so it has to stay; no result depends on it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def chunk_bounds(values: pa.Array, size: int) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``size`` bytes or list items. A value is never split."""
@@ -82,5 +94,6 @@ def map_values(
                 made = [pa.array(*typed) for typed in zip(compute(values), types, strict=True)]
                 yield pa.record_batch([*others, *made], names)
 
+    limit_batches(rows.sparkSession)
     source = rows.select(*kept, value).toDF(*(f"c{n}" for n in range(len(kept) + 1)))
     return source.mapInArrow(run, schema)

@@ -2,8 +2,8 @@
 
 Instead of merging word by word, a task indexes where each mergeable pair occurs in its partition.
 It then takes the ranks that occur in ascending order, merges all occurrences of one rank in a
-single array step, and files the pairs that this creates under their ranks. A partition of more
-than ``block_bytes`` is indexed block by block, which bounds memory and changes no id.
+single array step, and files the pairs that this creates under their ranks. A large partition
+is indexed in blocks of at most ``block_bytes``, which bounds memory and changes no id.
 """
 
 from __future__ import annotations
@@ -17,10 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import binary_array, bytes_of, list_array, map_values
+from tickloom.llm.batches import binary_array, bytes_of, chunks, list_array, map_values
 from tickloom.llm.frames import column, text_of
 from tickloom.llm.vocabulary import END, NO_RANK, Vocabulary, without_overlaps
 
+BLOCK_BYTES = 16 << 20
+
 _MERGED_AWAY = -1
 
 
@@ -83,7 +85,7 @@ def encode(
     *,
     text_col: str = "text",
     keep: Sequence[str] = ("doc_id",),
-    block_bytes: int = 8 << 20,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The ``keep`` columns and the ``token_ids`` of each whole text, without a shuffle.
 
@@ -118,6 +120,24 @@ def decode(
     return map_values(rows, ids, compute, "decoded string", keep)
 
 
+def round_trip(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    *,
+    text_col: str = "text",
+    keep: Sequence[str] = ("doc_id",),
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """:func:`encode` followed by :func:`decode`, with one Python process per task and not two."""
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        ids = encode_texts(vocabulary, texts)
+        return [ids, pa.concat_arrays(decode_ids(vocabulary, some) for some in chunks(ids))]
+
+    outputs = "token_ids array<int>, decoded string"
+    return map_values(docs, text_of(text_col), compute, outputs, keep, block_bytes)
+
+
 def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
     """The ids of one block of texts."""
     pretokens = vocabulary.pretokenizer.split(texts)

@@ -49,16 +49,12 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text that they decode to."""
-    vocabulary = load_vocabulary()
-    encoded = bpe.encode(read_table(spark, folder, "documents"), vocabulary).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("bigint"),
-            "ids_sha256": F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256),
-        }
+    return bpe.round_trip(read_table(spark, folder, "documents"), load_vocabulary()).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    columns = ("doc_id", "n_tokens", "ids_sha256")
-    decoded = bpe.decode(encoded, vocabulary, keep=columns)
-    return decoded.select(*columns, F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
