@@ -46,10 +46,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ids, and whether they decode to its text again. A null text has none."""
-    vocabulary = load_vocabulary()
     texts = docs.select("doc_id", "text", F.sha2(text_of("text"), 256).alias("text_sha256"))
-    encoded = bpe.encode(texts, vocabulary, keep=("doc_id", "text_sha256"))
-    decoded = bpe.decode(encoded, vocabulary, keep=encoded.columns)
+    decoded = bpe.round_trip(texts, load_vocabulary(), keep=("doc_id", "text_sha256"))
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).select(
         "doc_id",
         "token_ids",
