@@ -17,11 +17,11 @@ from tickloom.llm.frames import carried
 # Small enough for the arrays made from one chunk to stay in the processor's cache.
 CHUNK_BYTES = 1 << 18
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Have Spark hand over at most 8 MB at a time, unless the session names a size of its own.
+    """Have Spark hand over at most 2 MB at a time, unless the session names a size of its own.
 
     A batch is held several times outside the JVM's heap. Spark reads the setting only when a job
     runs, so it has to stay; no result depends on it.
@@ -93,6 +93,8 @@ def map_values(
                 *others, values = batch[first:end].columns
                 made = [pa.array(*typed) for typed in zip(compute(values), types, strict=True)]
                 yield pa.record_batch([*others, *made], names)
+        # Workers outlive their tasks, and would each hold on to their largest batch's memory.
+        pa.default_memory_pool().release_unused()
 
     limit_batches(rows.sparkSession)
     source = rows.select(*kept, value).toDF(*(f"c{n}" for n in range(len(kept) + 1)))

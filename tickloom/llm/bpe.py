@@ -21,7 +21,7 @@ from tickloom.llm.batches import binary_array, bytes_of, chunks, list_array, map
 from tickloom.llm.frames import column, text_of
 from tickloom.llm.vocabulary import END, NO_RANK, Vocabulary, without_overlaps
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 
 _MERGED_AWAY = -1
 

@@ -27,7 +27,7 @@ def count_tokens(
     *,
     text_col: str = "text",
     keep: Sequence[str] = ("doc_id",),
-    batch_bytes: int = 16 << 20,
+    batch_bytes: int = 4 << 20,
 ) -> DataFrame:
     """The ``keep`` columns, ``n_bytes`` (UTF-8) and ``n_tokens`` of each whole text; no shuffle.
 
