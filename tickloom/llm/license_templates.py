@@ -34,6 +34,7 @@ _MORE_PHRASES = (
     Template("cc-by-sa", "creative commons attribution sharealike"),
     Template("cc-by-nc", "creative commons attribution noncommercial"),
     Template("cc0", "cc0 1 0"),
+    Template("all-rights-reserved", "all rights reserved"),
 )
 
 _MIT = """
