@@ -1,7 +1,8 @@
 """Keeping the stored intraday fact and forecast current while exchange answers land.
 
-A batch renews only the periods that its snapshots fall in, in each of the three tables. The
-forecasts themselves depend on the daily fact alone, so they are made once per version of it.
+A batch appends its snapshots and their facts, and rewrites a period of them only if it supersedes
+a row there. Of the forecast it renews the periods that got a snapshot. The forecasts themselves
+depend on the daily fact alone, so they are made once per version of it.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from tickloom.quality.rules import run_suites, unique
 from tickloom.sinks.merge import new_rows
 from tickloom.sinks.table import Period, Table
 from tickloom.sinks.warehouse import Warehouse
+from tickloom.sources.schemas import SNAPSHOT_KEY
 from tickloom.streaming.landing import pair_answers
 from tickloom.streaming.runner import Streams
 
@@ -35,57 +37,63 @@ def follow_snapshots(streams: Streams, clock: Callable[[], datetime] = utc_now)
 
     A symbol keeps one snapshot per fetch time: a landed one beats one that the table started with,
     then the highest ``fetch_id`` wins. The stored daily fact is read as it is. Each batch tests the
-    key of the facts that it wrote, and adds the result to ``model_tests``.
+    fact's key in the periods that it touched, and adds the result to ``model_tests``.
     """
     warehouse = streams.warehouse
     raw_table(streams.inputs, warehouse, "raw_intraday", distinct_snapshots)
-    _renew_models(warehouse, set(), clock())
+    _models_by_period(warehouse, clock())
 
     def store(snapshots: DataFrame) -> None:
         raw, now = warehouse.table("raw_intraday"), clock()
         landed = storable_snapshots(snapshots, warehouse, now)
         if periods := raw.periods_of(landed):
-            added = new_rows(raw, landed, ["fetch_id"])
-            rows = raw.read(periods).unionByName(added, allowMissingColumns=True)
-            raw.replace_periods(distinct_snapshots(rows), periods)
-            _renew_models(warehouse, periods, now)
+            raw.replace_periods(*_with_best_of(landed, raw, periods))
+            stored = raw.read(periods).join(landed, "fetch_id", "left_semi")
+            _renew_models(warehouse, intraday_fact(stored), periods, now)
 
     return pair_answers(streams, store)
 
 
-def _unrounded_forecast(warehouse: Warehouse, grain: str) -> Table:
-    daily, made = warehouse.table("daily_fact"), warehouse.table("unrounded_forecast", grain)
-    source = {"daily_fact_version": daily.version}
-    if made.notes != source:
-        made.replace(standing_forecasts(daily.read()), source)
-    return made
+def _with_best_of(
+    landed: DataFrame, table: Table, periods: set[Period]
+) -> tuple[DataFrame, set[Period]]:
+    """The rows to write, and the periods to replace: those where a new fetch meets its key."""
+    added = new_rows(table, landed, ["fetch_id"])
+    contested = table.periods_of(table.read(periods).join(added, list(SNAPSHOT_KEY), "left_semi"))
+    rivals = table.read(contested).unionByName(added, allowMissingColumns=True)
+    return distinct_snapshots(rivals), contested
 
 
-def _renew_models(warehouse: Warehouse, periods: set[Period], now: datetime) -> None:
-    """Bring fact and forecast in line with some periods of the snapshots.
+def _models_by_period(warehouse: Warehouse, now: datetime) -> tuple[Table, Table, Table]:
+    """The unrounded forecasts, the fact and the forecast, all split like the snapshots.
 
-    After a batch build, which stores them unpartitioned, they are first replaced as a whole.
+    A batch build stores the last two unsplit; after one, they are first replaced as a whole.
     """
-    raw = warehouse.table("raw_intraday")
-    made = _unrounded_forecast(warehouse, raw.grain)
+    raw, daily = warehouse.table("raw_intraday"), warehouse.table("daily_fact")
+    made = warehouse.table("unrounded_forecast", raw.grain)
     fact = warehouse.table("intraday_fact", raw.grain, dated_by="fetched_at")
     forecast = warehouse.table("forecast", raw.grain, dated_by="prediction_date")
-
-    if not fact.notes == forecast.notes == made.notes:
-        written = fact.replace(intraday_fact(raw.read()), made.notes)
-        forecast.replace(with_actuals(made.read(), written, now), made.notes)
-    elif periods:
-        renewed = intraday_fact(raw.read(periods))
-        dates = fact.read(periods).select("snapshot_date").union(renewed.select("snapshot_date"))
-        # The forecast comes first: only the old facts tell which days a superseded snapshot leaves.
-        if days := forecast.periods_of(dates.dropna().toDF("prediction_date")):
-            others = fact.read(fact.periods() - periods)
-            facts = others.unionByName(renewed, allowMissingColumns=True)
-            month_end = F.last_day(F.lit(max(days)))
-            seen = facts.where(F.col("snapshot_date").between(min(days), month_end))
-            forecast.replace_periods(with_actuals(made.read(days), seen, now), days)
-        written = fact.replace_periods(renewed, periods)
-    else:
-        return
-    results = run_suites({"intraday_fact": written}, _KEY_TEST, "model")
+    source = {"daily_fact_version": daily.version}
+    if made.notes != source:
+        made.replace(standing_forecasts(daily.read()), source)
+    if None in fact.periods() or not fact.notes == forecast.notes == source:
+        facts = fact.replace(intraday_fact(raw.read()), source)
+        forecast.replace(with_actuals(made.read(), facts, now), source)
+    return made, fact, forecast
+
+
+def _renew_models(
+    warehouse: Warehouse, landed: DataFrame, periods: set[Period], now: datetime
+) -> None:
+    made, fact, forecast = _models_by_period(warehouse, now)
+    renewed, contested = _with_best_of(landed, fact, periods)
+    dates = fact.read(contested).select("snapshot_date").union(landed.select("snapshot_date"))
+    # The forecast comes first: only the old facts tell which day a superseded snapshot leaves.
+    if days := forecast.periods_of(dates.dropna().toDF("prediction_date")):
+        others = fact.read(fact.periods() - contested)
+        facts = others.unionByName(renewed, allowMissingColumns=True)
+        seen = facts.where(F.col("snapshot_date").between(min(days), F.last_day(F.lit(max(days)))))
+        forecast.replace_periods(with_actuals(made.read(days), seen, now), days)
+    fact.replace_periods(renewed, contested)
+    results = run_suites({"intraday_fact": fact.read(periods)}, _KEY_TEST, "model")
     CheckResults.of(results).store(warehouse.table("model_tests"), now)
