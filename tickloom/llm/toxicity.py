@@ -11,10 +11,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -22,7 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tickloom.llm.batches import chunk_bounds, chunks, list_array, map_values, offsets_of
+from tickloom.llm.batches import (
+    chunk_bounds,
+    chunks,
+    limit_batches,
+    list_array,
+    map_values,
+    offsets_of,
+)
 from tickloom.llm.frames import bounded_sample, column, staged, text_of
 from tickloom.llm.words import GAP, JOINS, Alphabet, code_points
 from tickloom.runtime import stack
@@ -38,6 +47,8 @@ _SIEVE_BITS = 20
 # Beyond about this many characters, a count weighs less by the root of the text's length.
 _SHORT_TEXT = 1_000
 
+_EXAMPLES_PER_TASK = 5_000
+
 
 @dataclass(frozen=True)
 class Training:
@@ -64,7 +75,7 @@ class Ngrams:
         if min(sizes) < 3:
             raise ValueError("an n-gram needs at least three characters")
         self._sizes = sizes
-        self._alphabet = Alphabet(lambda c: JOINS if c.isalnum() else GAP, lambda c: c.lower()[0])
+        self._alphabet = _alphabet()
 
     def counts(
         self, texts: pa.Array, sieve: np.ndarray | None = None
@@ -133,9 +144,10 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` marks 1 (toxic) or 0 by their id.
 
-    Only the text is an input. Null ids and labels other than 0 and 1 are ignored. Copies of a text
-    count once, as toxic if any is. If a class has no example, or no n-gram tells the two apart,
-    every text gets the smoothed share of toxic examples, but at most one half: nothing is rejected.
+    Only the text is an input. Null ids and labels other than 0 and 1 are ignored. Copies of a text,
+    and most near copies, count once per label. If a class has no example, or no n-gram tells the
+    two apart, every text gets the smoothed share of toxic examples, but at most one half: nothing
+    is rejected.
     """
     examples = _examples(docs, labels, training.max_examples, id_col, text_col, label_col)
     toxic, clean = examples.agg(*(F.count_if(F.col("label") == n) for n in (1, 0))).first()
@@ -148,7 +160,9 @@ def train_toxicity(
         regParam=training.penalty / (toxic + clean), standardization=False, maxIter=40, tol=1e-4
     )
     class_size = F.when(F.col("label") == 1, toxic).otherwise(clean)
-    vectors = _scaled_vectors(examples, features, ratios)
+    # Each iteration is a job of its own, and a few tasks finish it in a single stage.
+    tasks = math.ceil((toxic + clean) / _EXAMPLES_PER_TASK)
+    vectors = _scaled_vectors(examples, features, ratios).coalesce(tasks)
     weighted = vectors.withColumn("weight", (toxic + clean) / (2 * class_size))
     fitted = regression.setWeightCol("weight").fit(weighted)
     return ToxicityModel(features, fitted.coefficients.toArray() * ratios, fitted.intercept)
@@ -178,6 +192,7 @@ def drop_toxic(
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.scores(texts))
 
+    limit_batches(docs.sparkSession)
     return docs.where(score(text_of(text_col)) < threshold)
 
 
@@ -194,7 +209,29 @@ def _examples(
     chosen = stack(bounded_sample(rows, "id", most) for rows in of_class)
     texts = docs.select(column(id_col), text_of(text_col)).toDF("id", "text")
     labelled = texts.join(F.broadcast(chosen), "id")
-    return staged(labelled.groupBy("text").agg(F.max("label").alias("label")))
+    alphabet = _alphabet()
+
+    def sign(chunk: pa.Array) -> list[np.ndarray]:
+        return [_min_hashes(alphabet, chunk)]
+
+    signed = map_values(labelled, F.col("text"), sign, "sign bigint", ["label", "text"])
+    return staged(signed.groupBy("sign", "label").agg(F.max("text").alias("text")).drop("sign"))
+
+
+def _min_hashes(alphabet: Alphabet, texts: pa.Array) -> np.ndarray:
+    """The smallest hash of five consecutive words, which near copies mostly share.
+
+    Counted as separate examples, they would make every word of their text look significant.
+    """
+    words, smallest = alphabet.split(texts.to_pylist()), []
+    for first, end in pairwise(words.offsets):
+        shingles = sliding_window_view(words.hashes[first:end], min(5, end - first))
+        smallest.append(shingles.sum(axis=1).min())
+    return np.array(smallest, np.uint64).view(np.int64)
+
+
+def _alphabet() -> Alphabet:
+    return Alphabet(lambda c: JOINS if c.isalnum() else GAP, lambda c: c.lower()[0])
 
 
 def _log_count_ratios(
