@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
@@ -17,6 +18,11 @@ from tickloom.llm.frames import carried
 # Small enough for the arrays made from one chunk to stay in the processor's cache.
 CHUNK_BYTES = 1 << 18
 
+# A longer text is worked on in pieces of about so many characters. They are cut where white space
+# begins, which no word and no pre-token reaches across.
+PIECE_LENGTH = 1 << 19
+_CUT = re.compile(r"(?<=\S)[ \n]")
+
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 
@@ -43,6 +49,23 @@ def chunks(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     return (values[first:end] for first, end in chunk_bounds(values, size))
 
 
+def piece_bounds(text: str) -> Iterator[tuple[int, int]]:
+    """The characters of each piece of a text. A stretch without white space is never cut."""
+    start = 0
+    while cut := _CUT.search(text, start + PIECE_LENGTH):
+        yield start, cut.start()
+        start = cut.start()
+    yield start, len(text)
+
+
+def cut_up(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of texts without nulls, in order, and the row that each comes from."""
+    if pc.binary_length(texts).to_numpy().max(initial=0) <= PIECE_LENGTH:
+        return texts, np.arange(len(texts))
+    pieces = pa.array([[text[i:j] for i, j in piece_bounds(text)] for text in texts.to_pylist()])
+    return pieces.flatten(), pieces.value_parent_indices().to_numpy()
+
+
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of several pieces starts when they are laid end to end, then where all end."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

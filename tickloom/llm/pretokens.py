@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Regex, pre_tokenizers
 
-from tickloom.llm.batches import binary_array, bytes_of, chunk_bounds, offsets_of
+from tickloom.llm.batches import binary_array, bytes_of, chunk_bounds, cut_up, offsets_of
 from tickloom.llm.words import code_points
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
@@ -63,11 +63,13 @@ class PreTokenizer:
     def split(self, texts: pa.Array) -> PreTokens:
         """The pieces of texts without nulls. Equal pieces merge alike, so each is listed once."""
         data, text_offsets = bytes_of(texts)
-        cuts = []
-        for first, end in chunk_bounds(texts, 1 << 18):
-            origin = text_offsets[first]
-            leading_bytes = np.flatnonzero(data[origin : text_offsets[end]] & 0xC0 != 0x80)
-            starts = leading_bytes[self._starts(texts[first:end].to_pylist())]
+        # Cutting a long text up could tear a special token that holds white space.
+        parts = texts if re.search(r"\s", "".join(self.specials)) else cut_up(texts)[0]
+        part_offsets, cuts = bytes_of(parts)[1], []
+        for first, end in chunk_bounds(parts, 1 << 18):
+            origin = part_offsets[first]
+            leading_bytes = np.flatnonzero(data[origin : part_offsets[end]] & 0xC0 != 0x80)
+            starts = leading_bytes[self._starts(parts[first:end].to_pylist())]
             cuts.append((starts + origin).astype(np.int32))
         offsets = np.concatenate([*cuts, text_offsets[-1:]])
         pieces = binary_array(data, offsets).dictionary_encode()

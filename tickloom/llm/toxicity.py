@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 from tickloom.llm.batches import (
     chunk_bounds,
     chunks,
+    cut_up,
     limit_batches,
     list_array,
     map_values,
@@ -48,6 +49,7 @@ _SIEVE_BITS = 20
 _SHORT_TEXT = 1_000
 
 _EXAMPLES_PER_TASK = 5_000
+_BYTES_AT_ONCE = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -81,9 +83,22 @@ class Ngrams:
         self, texts: pa.Array, sieve: np.ndarray | None = None
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each n-gram's hash, row and count there, sorted; a ``sieve`` admits only some hashes."""
-        padded = [f" {text} " for text in texts.to_pylist()]
+        pieces, rows = cut_up(texts)
+        bounds = chunk_bounds(pieces, _BYTES_AT_ONCE)
+        found = [self._pair_counts(pieces[i:j], rows[i:j], sieve) for i, j in bounds]
+        pairs, counts = map(np.concatenate, zip(*found, strict=True))
+        if len(found) > 1:
+            pairs, places = np.unique(pairs, return_inverse=True)
+            counts = np.bincount(places, counts).astype(np.int64)
+        hashes, rows = np.divmod(pairs, 1 << _ROW_BITS)
+        return hashes.view(np.int64), rows.view(np.int64), counts
+
+    def _pair_counts(
+        self, pieces: pa.Array, rows: np.ndarray, sieve: np.ndarray | None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        padded = [f" {piece} " for piece in pieces.to_pylist()]
         codes = self._alphabet.fold(code_points("".join(padded))).astype(np.uint64)
-        row_at = np.repeat(np.arange(len(padded), dtype=np.uint32), list(map(len, padded)))
+        row_at = np.repeat(rows.astype(np.uint32), list(map(len, padded)))
         word_at = np.cumsum(codes == 0, dtype=np.int32)
         hashes, found = np.full(len(codes) + 1, _STEP), []
         for size in range(1, max(self._sizes) + 1):
@@ -94,9 +109,7 @@ class Ngrams:
                 places = np.arange(len(hashes)) if sieve is None else _admitted(sieve, hashes)
                 places = places[word_at[places] == word_at[places + size - 2]]
                 found.append(hashes[places] >> _ROW_BITS << _ROW_BITS | row_at[places])
-        pairs, counts = np.unique(np.concatenate(found), return_counts=True)
-        hashes, rows = np.divmod(pairs, 1 << _ROW_BITS)
-        return hashes.view(np.int64), rows.view(np.int64), counts
+        return np.unique(np.concatenate(found), return_counts=True)
 
 
 class Features:

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tickloom.llm.batches import offsets_of
+from tickloom.llm.batches import offsets_of, piece_bounds
 
 # A character lies between words, joins its neighbours in a word, or is a word by itself.
 GAP, JOINS, ALONE = range(3)
@@ -70,8 +70,8 @@ class Words:
 class Alphabet:
     """What counts as a word, and which characters count as the same.
 
-    ``role`` gives ``GAP``, ``JOINS`` or ``ALONE`` for a character, and must make a line break a
-    gap. Characters beyond the basic plane always join, and equal only themselves.
+    ``role`` gives ``GAP``, ``JOINS`` or ``ALONE`` for a character, and must make a blank and a line
+    break gaps. Characters beyond the basic plane always join, and equal only themselves.
     """
 
     def __init__(self, role: Callable[[str], int], fold: Callable[[str], str]) -> None:
@@ -88,8 +88,14 @@ class Alphabet:
 
     def split(self, texts: Sequence[str]) -> Words:
         """The words of whole texts, each with a 64-bit polynomial hash of its folded form."""
-        codes = code_points("\n".join([*texts, ""]))
-        origins = offsets_of([len(text) + 1 for text in texts])
+        joined = "\n".join([*texts, ""])
+        codes, origins = code_points(joined), offsets_of([len(text) + 1 for text in texts])
+        found = (self._words(codes[first : end + 1], first) for first, end in piece_bounds(joined))
+        starts, ends, hashes = map(np.concatenate, zip(*found, strict=True))
+        return Words(codes, origins, starts, ends, hashes, np.searchsorted(starts, origins))
+
+    def _words(self, codes: np.ndarray, origin: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The starts, ends and hashes of the words in code points that end with a gap."""
         roles = self._roles.take(codes, mode="clip")
         inside, joins = roles != GAP, roles == JOINS
         continues = joins & np.roll(joins, 1)
@@ -97,7 +103,7 @@ class Alphabet:
         ends = np.flatnonzero(inside & ~np.roll(continues, -1)) + 1
         terms = self.fold(codes) * _powers(_BASE, len(codes))
         hashes = mix(np.add.reduceat(terms, starts) * _powers(_BASE_INVERSE, len(codes))[starts])
-        return Words(codes, origins, starts, ends, hashes, np.searchsorted(starts, origins))
+        return starts + origin, ends + origin, hashes
 
 
 def _powers(base: int, count: int) -> np.ndarray:
