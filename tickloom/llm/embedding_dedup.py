@@ -6,8 +6,9 @@ radius, the wall between the cells lies between them, so by the triangle inequal
 within half the radius of that wall. Sending just those vectors across finds every pair, and the
 cells are joined independently.
 
-Exact copies are joined as one vector. A cell that is too full for one task is cut into tiles, and a
-tile returns link counts and a spanning forest, never its pairs.
+Exact copies are joined as one vector, and find its result again by a 128-bit digest. A cell that is
+too full for one task is cut into tiles, and a tile returns link counts and a spanning forest, never
+its pairs.
 """
 
 from __future__ import annotations
@@ -67,17 +68,29 @@ def embedding_groups(
     usable = column(id_col).isNotNull() & finite & F.exists(vector, lambda x: x != 0)
     space = F.concat(F.size(vector).cast("string"), F.lit(":"), label.cast("string"))
     rows = vectors.select(column(id_col).cast("bigint"), F.when(usable, space), vector)
-    rows = salted(rows.toDF("vec_id", "space", "vector"), "vec_id")
+    rows = rows.toDF("vec_id", "space", "vector")
 
-    copies = staged(group_leaders(rows.dropna(subset="space"), ["space", "vector"], "vec_id"))
-    points = copies.where("once").select(F.col("leader").alias("node"), "copies", "space", "vector")
+    equal = rows.dropna(subset="space").groupBy("space", "vector")
+    points = staged(equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     links = staged(_links(points, min_cosine, max_pivots, block_rows))
+    return _per_row(staged(rows.select("vec_id", _digest().alias("digest"))), links)
+
+
+def _digest() -> Column:
+    halves = (F.xxhash64(F.lit(half), "space", "vector").alias(half) for half in ("high", "low"))
+    return F.when(F.col("space").isNotNull(), F.struct(*halves))
+
+
+def _per_row(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Give each row what was found for the first of its copies; no vector is shuffled for that."""
+    rows = salted(rows, "vec_id")
+    copies = group_leaders(rows.dropna(subset="digest"), ["digest"], "vec_id")
     totals = links.groupBy(F.col("node").alias("leader")).agg(F.sum("links").alias("links"))
     groups = with_component(copies.join(totals, "leader", "left"), "leader", links)
 
     component = F.coalesce("component_id", "vec_id")
     n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))
-    return rows.join(groups, ["space", "vector", "salt"], "left").select(
+    return rows.join(groups, ["digest", "salt"], "left").select(
         "vec_id",
         n_links.alias("n_links"),
         component.alias("component_id"),
@@ -147,16 +160,22 @@ def _links(points: DataFrame, min_cosine: float, max_pivots: int, block_rows: in
     placed = staged(points.mapInArrow(cells.route, schema)).withColumn("cell", F.explode("cells"))
 
     def link(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        _, cell, low, high = (part.as_py() for part in key)
+        _, cell, low, high, with_itself = (part.as_py() for part in key)
         left, right = (tile.filter(pc.field("block") == block) for block in (low, high))
-        return _summary(_linked(left, right, cell, low == high, min_cosine), left, right)
+        return pa.concat_tables(
+            _summary(_linked(left, other, cell, other is left, min_cosine), left, other)
+            for other in ([right, left] if with_itself else [right])
+        )
 
-    tiles = _tiled(placed, block_rows).groupBy("space", "cell", "low", "high")
+    tiles = _tiled(placed, block_rows).groupBy("space", "cell", "low", "high", "with_itself")
     return tiles.applyInArrow(link, f"{EDGES}, links bigint")
 
 
 def _tiled(placed: DataFrame, block_rows: int) -> DataFrame:
-    """Deal a cell's residents, then its visitors, into blocks; pair each with the residents'."""
+    """Deal a cell's residents, then its visitors, into blocks; pair each with the residents'.
+
+    A block of residents meets itself in its tile with the first visitors, and needs none for that.
+    """
     resides = F.col("cell") == F.col("home")
 
     def blocks_for(counted: Column) -> Column:
@@ -172,10 +191,14 @@ def _tiled(placed: DataFrame, block_rows: int) -> DataFrame:
     block = F.when(resides, F.pmod(draw, own)).otherwise(own + F.pmod(draw, foreign))
     partners = F.sequence(F.lit(0), F.when(resides, own + foreign).otherwise(own) - 1)
     dealt = placed.join(crowded, ["space", "cell"], "left").select(
-        *placed.columns, block.alias("block"), F.explode(partners).alias("partner")
+        *placed.columns,
+        own.alias("own"),
+        block.alias("block"),
+        F.explode(F.array_remove(partners, block)).alias("partner"),
     )
-    tile = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
-    return dealt.withColumns(tile).drop("partner")
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    tile = {"low": low, "high": high, "with_itself": high == F.col("own")}
+    return dealt.withColumns(tile).drop("own", "partner")
 
 
 def _linked(
