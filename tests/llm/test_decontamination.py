@@ -7,12 +7,14 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import FILLER, by_id, documents, odd_documents, prose, with_clashes
 from tests.support import values
 from tickloom.llm import frames
 from tickloom.llm.bloom import bloom_filter
 from tickloom.llm.decontamination import SpacedSeeds, drop_contaminated, find_overlaps
+from tickloom.runtime import default_settings
 
 QUESTION = "Which of the three old bridges over the river was rebuilt first after the big café fire"
 
@@ -60,6 +62,21 @@ def test_overlaps_equal_those_of_all_alignments(spark, monkeypatch, broadcast_by
     assert values(found) == sorted(expected)
 
 
+def test_a_much_quoted_item_is_spread_over_tasks_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    hits = spark.range(9_000).selectExpr("id AS doc", "IF(id % 3 = 0, 0, id) AS item")
+    items = spark.range(3).selectExpr("id AS item")
+    as_on_large_tables = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with default_settings(spark, as_on_large_tables):
+        joined = frames.look_up(hits, items, "item", 8, spread_by="doc")
+        docs, tasks = zip(*values(joined.select("doc", F.spark_partition_id())), strict=True)
+    assert docs == (0, 1, 2, *range(3, 9_000, 3))
+    assert np.bincount(tasks).max() < 0.6 * len(docs)
+
+
 def test_case_accents_and_punctuation_hide_nothing_and_short_items_must_be_whole(spark):
     short, chinese = "name the largest moon of this small planet", "下列哪一座古桥在大火之后最先重建"
     disguised = QUESTION.upper().replace("É", "E").replace(" ", "—\n")

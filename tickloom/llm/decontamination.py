@@ -6,6 +6,7 @@ benchmark items, and the words around the hits are then compared one by one.
 
 The corpus is read once. A Bloom filter of the benchmark's seeds discards nearly all seeds of the
 corpus where they are made, so only the excerpts around likely hits are ever staged or shuffled.
+A benchmark too large to broadcast is joined with salts, so a much-quoted item fills no task.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.batches import list_array, map_values, offsets_of
 from tickloom.llm.bloom import BloomFilter, bloom_filter
-from tickloom.llm.frames import broadcast_if_small, column, staged, text_of
+from tickloom.llm.frames import broadcast_if_small, column, look_up, staged, text_of
 from tickloom.llm.words import ALONE, GAP, JOINS, Alphabet, Words, mix, plain_letter
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -127,13 +128,12 @@ def _overlaps(
     suspects = _excerpts(docs, id_col, text_col, seeds, sieve).withColumnRenamed("row", "doc")
 
     doc_seeds = suspects.select("doc", "excerpt", F.inline("seeds"))
-    hits = doc_seeds.join(broadcast_if_small(item_seeds, _KEY_BYTES + 16), "seed")
+    hits = look_up(doc_seeds, item_seeds, "seed", _KEY_BYTES + 16, spread_by="doc")
     shift = (F.col("place") - F.col("item_place")).alias("shift")
     alignments = hits.groupBy("doc", "excerpt", "item", shift).agg(
         (F.min("place") - seeds.window).alias("first"), (F.max("place") + seeds.window).alias("end")
     )
     item_words = items.select("item", F.col("words").alias("item_words"))
-    item_words = broadcast_if_small(item_words, _KEY_BYTES + 8 * F.size("item_words"))
     return _verified(alignments.join(suspects.drop("seeds"), ["doc", "excerpt"]), item_words, seeds)
 
 
@@ -141,7 +141,8 @@ def _verified(alignments: DataFrame, item_words: DataFrame, seeds: SpacedSeeds)
     """Compare the words within a window of the hits; every qualifying window holds a hit."""
     first = F.greatest("first", "shift", F.lit(0))
     around = {name: F.slice(name, first + 1, F.col("end") - first) for name in _WORD_COLUMNS}
-    aligned = alignments.withColumns(around).join(item_words, "item")
+    item_bytes = _KEY_BYTES + 8 * F.size("item_words")
+    aligned = look_up(alignments.withColumns(around), item_words, "item", item_bytes, "doc")
     opposite = F.slice("item_words", first - F.col("shift") + 1, F.size("words"))
     agrees = F.array_compact(F.zip_with("words", opposite, lambda ours, theirs: ours == theirs))
 

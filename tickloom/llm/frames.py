@@ -41,8 +41,22 @@ def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
 
     Larger ones are returned as they are, for a shuffle join.
     """
-    (size,) = rows.agg(F.sum(F.lit(row_bytes))).first()
-    return F.broadcast(rows) if (size or 0) <= BROADCAST_BYTES else rows
+    return F.broadcast(rows) if _is_small(rows, row_bytes) else rows
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, row_bytes: Column | int, spread_by: str
+) -> DataFrame:
+    """An inner join with a staged table, in which one key may hold any share of ``rows``.
+
+    A small table is broadcast. Otherwise the rows are :func:`salted`, and each row of the table is
+    repeated for just those salts with which its key occurs.
+    """
+    if _is_small(table, row_bytes):
+        return rows.join(F.broadcast(table), key)
+    rows = salted(rows, spread_by)
+    wanted = table.join(rows.select(key, "salt").distinct(), key)
+    return rows.join(wanted, [key, "salt"]).drop("salt")
 
 
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
@@ -78,3 +92,8 @@ def group_leaders(rows: DataFrame, key: Sequence[str], rank: Column | str) -> Da
         F.sum("rows").over(group).alias("copies"),
         (F.col("salt") == F.min("salt").over(group)).alias("once"),
     )
+
+
+def _is_small(rows: DataFrame, row_bytes: Column | int) -> bool:
+    (size,) = rows.agg(F.sum(F.lit(row_bytes))).first()
+    return (size or 0) <= BROADCAST_BYTES
