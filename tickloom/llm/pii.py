@@ -46,7 +46,7 @@ class PiiTagger:
         self._lexicon = hashes[counts >= min_word_count]
         sizes = [len(self._lexicon) + 2] * len(_WORD_PLACES)
         sizes += [_SHAPES ** len(places) for places in _SHAPE_PLACES]
-        self._first_numbers = np.cumsum([0, *sizes[:-1]])[:, None]
+        self._first_numbers = np.cumsum([0, *sizes[:-1]], dtype=np.int32)[:, None]
         self.field = SkipChainCrf(sum(sizes), len(self.kinds))
 
     def spans(self, texts: Sequence[str], min_confidence: float) -> list[list[Span]]:
@@ -80,7 +80,7 @@ class PiiTagger:
         rows, shapes = words.rows(), self._shapes(words)
         touches_previous = words.starts == np.roll(words.ends, 1)
         slots = np.arange(len(rows)) + _REACH * (rows + 1)
-        padded = np.full((2, len(rows) + _REACH * len(words.offsets)), _OUTSIDE)
+        padded = np.full((2, len(rows) + _REACH * len(words.offsets)), _OUTSIDE, np.int32)
         padded[0, slots] = places_in(self._lexicon, words.hashes) + 2
         padded[1, slots] = 2 * shapes + touches_previous
         shape_at = {place: padded[1].take(slots + place) for place in set().union(*_SHAPE_PLACES)}

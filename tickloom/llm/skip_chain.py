@@ -35,12 +35,20 @@ class TokenGraph:
 
 
 class _Inference(NamedTuple):
-    """Token beliefs, and for each kind of edge what its two ends believe without that edge."""
+    """The messages after the last pass.
 
-    beliefs: np.ndarray
-    chain_ends: tuple[np.ndarray, np.ndarray]
+    ``local`` is a token's own evidence times that of its skip edges, and ``skip_ends`` is what the
+    two ends of a skip edge believe without that edge.
+    """
+
+    local: np.ndarray
+    from_left: np.ndarray
+    from_right: np.ndarray
     skip_ends: tuple[np.ndarray, np.ndarray]
 
+    def beliefs(self) -> np.ndarray:
+        return _normalised(self.local * self.from_left * self.from_right)
+
 
 class SkipChainCrf:
     """Log potentials of features with labels, of neighbouring labels, and across skip edges."""
@@ -53,7 +61,7 @@ class SkipChainCrf:
 
     def beliefs(self, graph: TokenGraph) -> np.ndarray:
         """The estimated probability of each label for each token."""
-        return self._infer(graph).beliefs
+        return self._infer(graph).beliefs()
 
     def fit(
         self,
@@ -73,35 +81,38 @@ class SkipChainCrf:
                     square += slope**2
                     table += step * slope / np.sqrt(square)
 
-    def _infer(self, graph: TokenGraph) -> _Inference:
+    def _evidence(self, graph: TokenGraph) -> np.ndarray:
         scores = sum(self.emissions.take(numbers, 0) for numbers in graph.features).T.copy()
-        own = np.exp(np.maximum(scores - scores.max(axis=0), _LOWEST_SCORE))
+        return np.exp(np.maximum(scores - scores.max(axis=0), _LOWEST_SCORE))
+
+    def _infer(self, graph: TokenGraph) -> _Inference:
         chain, skip = np.exp(self.transitions), np.exp(self.skips)
-        earlier, later = graph.earlier, graph.later
-        from_left, from_right = np.ones_like(own), np.ones_like(own)
-        from_earlier = from_later = np.ones((len(own), len(later)), np.float32)
-        local = own.copy()
+        earlier, later, local = graph.earlier, graph.later, self._evidence(graph)
+        own_earlier, own_later = local.take(earlier, 1), local.take(later, 1)
+        from_left, from_right = np.ones_like(local), np.ones_like(local)
+        from_earlier = from_later = np.ones_like(own_later)
+
+        def beliefs_at(tokens: np.ndarray) -> np.ndarray:
+            return local.take(tokens, 1) * from_left.take(tokens, 1) * from_right.take(tokens, 1)
+
         for _ in range(self.passes):
-            rightward, leftward = local * from_left, local * from_right
-            from_left[:, 1:] = _normalised(chain.T @ rightward)[:, :-1]
-            from_right[:, :-1] = _normalised(chain @ leftward)[:, 1:]
+            from_left[:, 1:] = _normalised(chain.T @ (local * from_left))[:, :-1]
+            from_right[:, :-1] = _normalised(chain @ (local * from_right))[:, 1:]
             from_left[:, graph.firsts] = from_right[:, graph.firsts - 1] = 1
 
-            beliefs = local * from_left * from_right
-            onward = beliefs.take(earlier, 1) / from_later
-            backward = beliefs.take(later, 1) / from_earlier
+            onward, backward = beliefs_at(earlier) / from_later, beliefs_at(later) / from_earlier
             from_earlier, from_later = _normalised(skip.T @ onward), _normalised(skip @ backward)
             for label, row in enumerate(local):
-                row[earlier] = own[label, earlier]
-                row[later] = own[label, later] * from_earlier[label]
+                row[earlier] = own_earlier[label]
+                row[later] = own_later[label] * from_earlier[label]
                 row[earlier] *= from_later[label]
-        rightward, leftward = local * from_left, local * from_right
-        beliefs = _normalised(rightward * from_right)
-        return _Inference(beliefs, (rightward, leftward), (onward, backward))
+        return _Inference(local, from_left, from_right, (onward, backward))
 
     def _gradient(self, graph: TokenGraph, labels: np.ndarray) -> list[np.ndarray]:
         """How often each potential is met by the true labels, less how often that is expected."""
-        beliefs, (rightward, leftward), (onward, backward) = self._infer(graph)
+        found = self._infer(graph)
+        beliefs, (onward, backward) = found.beliefs(), found.skip_ends
+        rightward, leftward = found.local * found.from_left, found.local * found.from_right
         truth = np.eye(len(beliefs), dtype=np.float32)[:, labels]
         numbers, templates = graph.features.ravel(), len(graph.features)
         emissions = [
