@@ -127,3 +127,25 @@ def test_foreign_archives_are_deduplicated_across_files_and_damage_is_reported(s
 def test_no_pages_make_no_records(spark, tmp_path):
     records = warc.read_archives(spark, archive(spark, [], tmp_path / "out"))
     assert warc.resolve_revisits(records).isEmpty()
+
+
+@pytest.mark.parametrize("whole_megabytes", [128, 0])
+def test_streamed_and_whole_files_give_the_same_bytes(spark, tmp_path, whole_megabytes):
+    def record(page_id: int, payload: bytes, length: int) -> bytes:
+        head = f"WARC/1.1\r\nWARC-Type: response\r\nPage-ID: {page_id}\r\nContent-Length: {length}"
+        return gzip.compress(b"%b\r\n\r\n%b\r\n\r\n" % (head.encode(), payload))
+
+    dice = Random(3)
+    fragments = [b"WARC/", b"WARC", b"WWA", b"\r\n", b"\xff\x00", b"\xef\xbb\xbf", b"x" * 999]
+    payloads = [b"".join(dice.choices(fragments, k=n**2)) for n in range(60)]
+    members = [record(n, payload, len(payload)) for n, payload in enumerate(payloads)]
+    (tmp_path / "1.warc.gz").write_bytes(gzip.compress(b"").join(members[:30]))
+    # The last length is garbled on purpose.
+    (tmp_path / "2.warc.gz").write_bytes(b"".join(members[30:50]) + record(99, b"", 10**18))
+    (tmp_path / "3.warc").write_bytes(gzip.decompress(b"".join(members[50:])))
+
+    records = warc.read_archives(spark, str(tmp_path), whole_megabytes=whole_megabytes)
+    assert values(records, "page_id", "payload", "record_type") == [
+        (None, None, "unreadable"),
+        *((n, payload, "response") for n, payload in enumerate(payloads)),
+    ]

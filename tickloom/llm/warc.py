@@ -12,6 +12,7 @@ from __future__ import annotations
 import gzip
 from collections.abc import Iterable, Iterator
 from datetime import datetime
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructType
 from tickloom.llm.batches import chunk_bounds
 from tickloom.llm.frames import broadcast_if_small, group_leaders, salted, staged, text_of
 from tickloom.llm.spans import let
-from tickloom.llm.warc_format import read_captures, write_record
+from tickloom.llm.warc_format import RECORD_START, read_captures, write_record
 from tickloom.sinks.files import Files
 
 RECORDS = """archive string, record_type string, record_id string, page_id bigint, url string,
@@ -95,28 +96,32 @@ def write_archives(
             raise OSError(f"could not rename {name} in {folder}")
 
 
-def read_archives(spark: SparkSession, folder: str, *, payloads: bool = True) -> DataFrame:
+def read_archives(
+    spark: SparkSession, folder: str, *, payloads: bool = True, whole_megabytes: int = 128
+) -> DataFrame:
     """The responses and revisits of the ``*.warc`` and ``*.warc.gz`` files of a folder.
 
     The columns are ``RECORDS``. A response's digest is computed from its payload; a revisit has the
     digest that it states, and no payload. Without ``payloads`` they are measured, but left out. A
-    damaged file gives the records before the damage and one row of the type ``unreadable``. A task
-    holds one file in memory as it is stored, and unpacks it record by record.
+    damaged file gives the records before the damage and one row of the type ``unreadable``.
+
+    A task holds a plain file, or a gzipped one of at most ``whole_megabytes``, in memory as it is
+    stored. A larger gzipped one is streamed record by record. Spark unpacks it, and fails the job
+    if the compression itself is damaged, since it cannot tell that from a fault of the storage.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict]]:
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                for capture in read_captures(content.as_py()):
-                    payload = capture.get("payload") if payloads else None
-                    yield 512 + len(payload or b""), capture | {"archive": path, "payload": payload}
+        rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
+        for path, parts in groupby(rows, lambda row: row[0].as_py()):
+            for capture in read_captures(part.as_py() for _, part in parts):
+                payload = capture.get("payload") if payloads else None
+                yield 512 + len(payload or b""), capture | {"archive": path, "payload": payload}
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.RecordBatch.from_pylist(rows, schema) for rows in _in_blocks(records(batches)))
 
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
-    return files.select("path", "content").mapInArrow(parse, RECORDS)
+    return _archive_parts(spark, folder, whole_megabytes << 20).mapInArrow(parse, RECORDS)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -139,6 +144,16 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return joined.withColumn("payload_bytes", size).select(*names, original.alias("original"))
 
 
+def _archive_parts(spark: SparkSession, folder: str, whole_bytes: int) -> DataFrame:
+    """Paths and contents. Spark never splits a gzipped file, so its parts reach a task in order."""
+    path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+    is_streamed = path.endswith(".gz") & (size > whole_bytes)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
+    parts = spark.read.text(folder, lineSep=RECORD_START.decode(), pathGlobFilter="*.warc.gz")
+    whole = files.where(~is_streamed).select(path, "content")
+    return whole.union(parts.where(is_streamed).select(path, F.col("value").cast("binary")))
+
+
 def _precedence() -> Column:
     return F.struct(F.isnull("page_id").alias("unnamed"), "page_id", "date", "url")
 

@@ -8,7 +8,7 @@ import hashlib
 import io
 import uuid
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from string import punctuation
 from typing import BinaryIO
 from urllib.parse import quote
@@ -16,6 +16,12 @@ from urllib.parse import quote
 # The standard's name for a revisit that stands for an identical payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+# How every record begins. A payload may hold these bytes too.
+RECORD_START = b"WARC/"
+
+# Spark holds no larger value.
+_LARGEST_BLOCK = 2**31 - 1
+
 # An extension field; readers that do not know it must skip it.
 _PAGE_ID = "Page-ID"
 
@@ -54,20 +60,38 @@ def write_record(capture: Mapping, compression: int) -> bytes:
     return gzip.compress(record, compression, mtime=0)
 
 
-def read_captures(archive: bytes) -> Iterator[dict]:
-    """The responses and revisits of a plain or gzipped archive.
+def read_captures(parts: Iterable[bytes]) -> Iterator[dict]:
+    """The responses and revisits of a plain or gzipped archive, whole or split at ``RECORD_START``.
 
     Where the archive is cut off or garbled, a last record of the type ``unreadable`` says so.
     """
-    stream = io.BytesIO(archive)
+    stream = io.BufferedReader(_Rejoined(parts))
+    is_packed = stream.peek().startswith(b"\x1f\x8b")
     try:
-        for headers, block in _records(gzip.open(stream) if archive[:2] == b"\x1f\x8b" else stream):
+        for headers, block in _records(gzip.open(stream) if is_packed else stream):
             if headers.get("warc-type") in ("response", "revisit"):
                 yield _capture(headers, block)
     except (ValueError, EOFError, gzip.BadGzipFile, zlib.error):
         yield {"record_type": "unreadable"}
 
 
+class _Rejoined(io.RawIOBase):
+    """Parts with ``RECORD_START`` between them; only one is held at a time."""
+
+    def __init__(self, parts: Iterable[bytes]) -> None:
+        mended = (RECORD_START + part if n else part for n, part in enumerate(parts))
+        self._parts, self._unread = filter(None, mended), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        unread = self._unread or memoryview(next(self._parts, b""))
+        size = min(len(buffer), len(unread))
+        buffer[:size], self._unread = unread[:size], unread[size:]
+        return size
+
+
 def _target(capture: Mapping) -> str:
     """Spaces and line breaks are escaped, so that a URL cannot forge a header."""
     return quote(capture["url"] or f"urn:page:{capture['page_id']}", safe=punctuation)
@@ -81,13 +105,15 @@ def _record_id(capture: Mapping, digest: str) -> str:
 
 def _records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     for version in filter(bytes.strip, iter(stream.readline, b"")):
-        if not version.startswith(b"WARC/"):
+        if not version.startswith(RECORD_START):
             raise ValueError("a record does not start with its version")
         headers = {}
         while line := stream.readline().strip():
             name, _, value = line.decode(errors="replace").partition(":")
             headers[name.lower()] = value.strip()
         length = int(headers.get("content-length", ""))
+        if not 0 <= length <= _LARGEST_BLOCK:
+            raise ValueError("a record has an impossible length")
         if len(block := stream.read(length)) != length:
             raise ValueError("a record is cut off")
         yield headers, block
