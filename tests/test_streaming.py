@@ -217,6 +217,26 @@ def test_late_snapshots_alter_distant_signals_without_touching_the_days_between(
     assert files_between() == files
 
 
+def test_snapshots_in_order_only_append_and_a_stop_raises_no_signal_twice(streams, stop_before):
+    folder, warehouse = streams.inputs.folder, streams.warehouse
+
+    def files_after(*ratios: tuple[int, float]) -> set[str]:
+        for number, ratio in ratios:
+            row = {"symbol": "A", "fetched_at": at(f"2024-05-0{number}"), "taker_buy_ratio": ratio}
+            land(folder, "raw_intraday", [row])
+        signals.track_pressure_changes(streams).awaitTermination()
+        tables = [warehouse.table(name) for name in ("pressure_changes", "pressure_changes_links")]
+        assert_matches_sql(tables[0].read(), statement("pressure_changes"), folder)
+        return {file for table in tables for file in table.read({day("2024-05-01")}).inputFiles()}
+
+    assert files_after((1, 0.1), (2, 0.9)) < files_after((3, 0.1), (3, 0.1), (5, 0.9))
+    for ratios in ([(6, 0.1)], [(4, 0.5), (7, 0.9)]):
+        stop_before("pressure_changes")
+        with pytest.raises(StreamingQueryException, match="stopped while writing"):
+            files_after(*ratios)
+        files_after()
+
+
 def tick(tick_id: int, traded: str, received: str | None = None) -> dict:
     times = {
         "traded_at": at(f"2024-03-10 {traded}"),

@@ -2,8 +2,9 @@
 
 A links table holds every snapshot together with its predecessor, and one undated link per symbol
 whose predecessor is the newest snapshot. A new snapshot changes only the link that follows it, and
-that link names its predecessor. So an orderly batch rewrites one period, and a late snapshot its
-own period and that of its successor, however late it is.
+that link names its predecessor. So snapshots that arrive in order are only appended, with their
+signals. A late or repeated one rewrites its own period and that of its successor, however late it
+is. After a stop the whole batch counts as repeated, so no signal is lost or raised twice.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.clock import hours_between
 from tickloom.functions.market import buy_pressure
 from tickloom.models.intraday import distinct_snapshots, newest_snapshots, timed_snapshots
+from tickloom.operators.keyed import attach
 from tickloom.operators.neighbours import with_previous
 from tickloom.quality.freshness import FRESHNESS_LIMITS
 from tickloom.runtime import stack
@@ -25,6 +27,15 @@ from tickloom.sinks.table import Period, Table
 from tickloom.sources.schemas import SNAPSHOT_KEY
 from tickloom.streaming.runner import Streams
 
+# A period's files are merged once this many batches have appended to it.
+_MOST_PARTS = 100
+
+
+def _late(links: Table, batch: DataFrame) -> DataFrame:
+    """The snapshots that are not newer than the newest stored one of their symbol."""
+    newest = links.read({None}).select("symbol", F.col("previous.fetched_at").alias("newest"))
+    return attach(batch, newest, ["symbol"]).where("fetched_at <= newest").drop("newest")
+
 
 def _affected_periods(links: Table, batch: DataFrame) -> set[Period]:
     """The periods of the batch, and after each the next one in which the same symbol has links."""
@@ -44,21 +55,20 @@ def _affected_periods(links: Table, batch: DataFrame) -> set[Period]:
     return arrived | links.periods_of(successors)
 
 
-def _relink(links: Table, batch: DataFrame, periods: set[Period]) -> None:
-    """Work out the links of some periods anew, with the batch's snapshots in their places."""
+def _relink(links: Table, batch: DataFrame, periods: set[Period]) -> DataFrame:
+    """Link the batch's snapshots, and all of some periods anew; returns the links written."""
     values = [name for name in batch.columns if name not in SNAPSHOT_KEY]
-    snapshots = batch
+    parts = [batch.withColumn("arrived", F.lit(True))]
     if links.exists():
         stored = links.read(periods | {None})
-        snapshots = stack([batch, stored.drop("previous"), stored.select("symbol", "previous.*")])
+        parts += [stored.drop("previous"), stored.select("symbol", "previous.*")]
+    snapshots = stack(parts, fill_missing=True)
     linked = with_previous(distinct_snapshots(snapshots), ["symbol"], "fetched_at", values)
     open_ends = newest_snapshots(snapshots, ["symbol"]).select(
         "symbol", F.struct("fetched_at", *values).alias("previous")
     )
-    links.replace_periods(
-        linked.where(links.period().isin(periods)).unionByName(open_ends, allowMissingColumns=True),
-        periods | {None},
-    )
+    renewed = linked.where(F.col("arrived") | links.period().isin(periods)).drop("arrived")
+    return links.replace_periods(stack([renewed, open_ends], fill_missing=True), periods | {None})
 
 
 def _track_signals(
@@ -66,10 +76,11 @@ def _track_signals(
 ) -> StreamingQuery:
     def handle(batch: DataFrame) -> None:
         links, signals = streams.warehouse.aligned_tables(f"{name}_links", name)
-        periods = _affected_periods(links, batch)
-        _relink(links, batch, periods)
-        linked = links.read(periods).where("previous IS NOT NULL")
+        periods = _affected_periods(links, _late(links, batch) if links.exists() else batch)
+        linked = _relink(links, batch, periods).dropna(subset=["fetched_at", "previous"])
         signals.replace_periods(signals_of(linked), periods)
+        for table in (links, signals):
+            table.compact(_MOST_PARTS)
 
     return streams.for_each_batch(name, timed_snapshots(snapshots), handle)
 
