@@ -90,6 +90,13 @@ def test_a_range_without_points_of_its_own_links_nothing(spark):
     assert values(simhash.hamming_links(points, 2)) == [(1, 0), (3, 2)]
 
 
+def test_even_fingerprints_meet_only_the_ranges_within_two_bits_of_their_own(spark):
+    points = spark.range(50_000).selectExpr("xxhash64(id) AS fingerprint")
+    ranges = GrayIndex.of_ranges(simhash._range_starts(points, 2**6))
+    probes, _ = ranges.search(clustered_codes(200), 2)
+    assert set(np.bincount(probes)) == {1 + 6 + 15}
+
+
 def test_simhash_groups_equal_brute_force(spark, tmp_path):
     dice = Random(2)
     texts = ["", " \t\x0b", "One", "oNE", "two words"]
@@ -151,3 +158,9 @@ def test_unusable_vectors_link_with_nothing(spark):
         *((n, 0, n, True) for n in range(16)),
         *((n, 3, 20, n == 20) for n in (20, 21, 22, 22)),
     ]
+
+
+def test_vectors_that_differ_in_the_sign_of_a_zero_are_copies(spark):
+    rows = [(1, [1.0, 0.0], 1), (2, [1.0, -0.0], 1), (3, [1.0, 0.01], 1), (4, [1.0, 0.0], 2)]
+    found = embedding_groups(small_table(spark, rows, VECTORS))
+    assert values(found) == [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), (4, 0, 4, True)]

@@ -1,8 +1,8 @@
 """Near-duplicate documents by SimHash, joined exactly through a Gray-order index.
 
 Texts are read once and never shuffled. Equal fingerprints collapse into one, so a group of copies
-costs one point. The distinct points are cut into equally full ranges of Gray rank. An index of the
-ranges sends each point only to those that can hold a neighbour, and each range is searched through
+costs one point. The distinct points are cut into similarly full ranges of Gray rank. An index of
+them sends each point only to those that can hold a neighbour, and each range is searched through
 an index of its own. Links leave a task as a spanning forest, never as all pairs.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from itertools import chain, islice, repeat
+from itertools import chain, islice, pairwise, repeat, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -111,8 +111,8 @@ def drop_near_duplicates(
 def hamming_links(points: DataFrame, max_distance: int, range_points: int = 1 << 18) -> DataFrame:
     """Edges that connect all points whose fingerprints differ in at most so many bits.
 
-    ``points`` has one ``node`` per distinct ``fingerprint``. A task holds one range of about
-    ``range_points`` in memory and streams the visitors from other ranges past it.
+    ``points`` has one ``node`` per distinct ``fingerprint``. A task holds one range in memory, of
+    ``range_points`` on average and about twice that at most, and streams its visitors past it.
     """
     cores = points.sparkSession.sparkContext.defaultParallelism
     first_ranks = _range_starts(points, max(2 * cores, math.ceil(points.count() / range_points)))
@@ -146,11 +146,22 @@ def _simhash(text: bytes, shingle_words: int) -> bytes:
 
 
 def _range_starts(points: DataFrame, ranges: int) -> np.ndarray:
-    """The first Gray rank of each range. The estimate affects the balance, never a link."""
+    """The first Gray rank of each range. The estimate affects the balance, never a link.
+
+    Ranges start at the roundest rank between two quantiles. Their codes then share more leading
+    bits than if they started at the quantiles, which spares them up to half their visitors.
+    """
     rank = F.shiftrightunsigned(gray_rank_column(F.col("fingerprint")), _INEXACT_BITS)
-    shares = [n / ranges for n in range(1, ranges)]
-    cuts = points.select(rank.alias("rank")).approxQuantile("rank", shares, 0.1 / ranges)
-    return np.unique(np.array([0, *cuts], np.uint64)) << _INEXACT_BITS
+    shares = [(n + 0.5) / ranges for n in range(ranges)]
+    middles = points.select(rank.alias("rank")).approxQuantile("rank", shares, 0.1 / ranges)
+    cuts = starmap(_roundest, pairwise(sorted(set(map(int, middles)))))
+    return np.array([0, *cuts], np.uint64) << _INEXACT_BITS
+
+
+def _roundest(low: int, high: int) -> int:
+    """The number above ``low`` and up to ``high`` that ends in the most zero bits."""
+    zeros = (low ^ high).bit_length() - 1
+    return high >> zeros << zeros
 
 
 def _codes(points: pa.Table | pa.RecordBatch) -> np.ndarray:
