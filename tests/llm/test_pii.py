@@ -97,6 +97,12 @@ def test_held_out_examples_are_tagged_accurately(tagger):
     assert not any(tagger.spans(passages(3), 0.7))
 
 
+def test_a_word_repeated_in_a_row_does_not_talk_itself_into_being_a_name(tagger):
+    dice = Random(5)
+    stutters = [f"{prose(dice, 1).title()} " * dice.randint(3, 40) for _ in range(200)]
+    assert not any(tagger.spans([stutter + prose(dice, 9) for stutter in stutters], 0.7))
+
+
 def test_only_skip_edges_carry_a_name_to_its_distant_mentions_in_one_document(tagger):
     gap = prose(Random(4), 300)
     later = f"{gap} Lisbon {gap} Okafor {gap} Lisbon {gap} Ókafor {gap}"

@@ -47,7 +47,7 @@ _DECOYS = ("the city of {thing}", "the {thing} project", "{thing} Inc.", "a trip
 # How often such a word comes back without any introduction.
 _REPEATS = (0, 0, 0, 1, 1, 2, 3, 6)
 
-# Phrases that give other personal data, and numbers and headings that are not personal.
+# Phrases that give other personal data, and numbers, headings and spam that are not personal.
 _DETAILS = (
     "lives at {address}",
     "Address: {address}",
@@ -75,6 +75,7 @@ _FIGURES = (
     "{figure}",
     "{figure}",
     "{heading}",
+    "{stutter}",
 )
 
 # Forms of the invented values: # is a digit, @ a capital letter and * a capitalised word.
@@ -131,6 +132,7 @@ def _example(passage: str, dice: random.Random) -> Example:
     words["thing"] = _invent(dice.choice(["*", "*", "* *"]), dice)
     ordinary = passage.split(" ")
     words["heading"] = " ".join(dice.choices(ordinary, k=dice.randint(3, 20))).title()
+    words["stutter"] = " ".join([dice.choice(ordinary).title()] * dice.randint(2, 20))
 
     parts = [[word] for word in ordinary]
     for word in _FUNCTION_WORDS:
