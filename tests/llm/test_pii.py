@@ -118,6 +118,24 @@ def test_only_skip_edges_carry_a_name_to_its_distant_mentions_in_one_document(ta
     assert names(chain_only, introduced) == [["Okafor"]]
 
 
+@pytest.mark.parametrize("repeats", [30, 60, 2_000])
+@pytest.mark.parametrize("share_before", [0, 0.5, 1])
+def test_one_introduction_decides_on_any_number_of_mentions(tagger, repeats, share_before):
+    dice, place = Random(repeats), int(repeats * share_before)
+    bare = [f"{prose(dice, 12)} Okafor {prose(dice, 12)}" for _ in range(repeats)]
+    introduced = " ".join([*bare[:place], "we met Dr. Okafor", *bare[place:]])
+    mentions = [("name", *match.span()) for match in re.finditer("Okafor", introduced)]
+    assert tagger.spans([introduced, " ".join(bare)], 0.7) == [mentions, []]
+
+
+def test_evidence_travels_along_neighbours_until_it_settles():
+    field = SkipChainCrf(features=2, labels=2)
+    field.emissions[1, 1], field.transitions[:] = 5, 12 * np.eye(2)
+    features, no_edges = np.zeros((1, 201), int), np.array([], int)
+    features[0, 100] = 1
+    assert field.beliefs(TokenGraph(features, np.array([0]), no_edges, no_edges))[1].min() > 0.98
+
+
 def test_odd_rows_get_pattern_and_tagger_spans_in_code_points(spark, tagger):
     docs = odd_documents(spark, "😀 ask Mrs Lindqvist at ann@example.org or +1 (202) 555-0100")
     spans = [("name", 10, 19), ("email", 23, 38), ("phone", 42, 59)]

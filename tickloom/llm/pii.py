@@ -34,6 +34,9 @@ _REACH = 3
 
 _EXAMPLES_PER_STEP = 40
 
+# So high that a mention hardly passes on a kind that it does not find likely itself.
+_SHARPNESS = 16
+
 
 class PiiTagger:
     """A trained field together with the words and the kinds of data that it knows."""
@@ -47,7 +50,7 @@ class PiiTagger:
         sizes = [len(self._lexicon) + 2] * len(_WORD_PLACES)
         sizes += [_SHAPES ** len(places) for places in _SHAPE_PLACES]
         self._first_numbers = np.cumsum([0, *sizes[:-1]], dtype=np.int32)[:, None]
-        self.field = SkipChainCrf(sum(sizes), len(self.kinds))
+        self.field = SkipChainCrf(sum(sizes), len(self.kinds), _SHARPNESS)
 
     def spans(self, texts: Sequence[str], min_confidence: float) -> list[list[Span]]:
         """For each text, the runs of tokens with one likeliest kind that one of them is sure of."""

@@ -47,6 +47,9 @@ _DECOYS = ("the city of {thing}", "the {thing} project", "{thing} Inc.", "a trip
 # How often such a word comes back without any introduction.
 _REPEATS = (0, 0, 0, 1, 1, 2, 3, 6)
 
+# One example in so many is a long document of several passages, where it comes back far more often.
+_LONG_EVERY, _LONG_PASSAGES, _LONG_REPEATS = 100, 12, (50, 60, 80)
+
 # Phrases that give other personal data, and numbers, headings and spam that are not personal.
 _DETAILS = (
     "lives at {address}",
@@ -118,15 +121,20 @@ def sample_passages(
 def invented_examples(passages: Sequence[str], count: int = 2_000, seed: int = 0) -> list[Example]:
     """Examples made by writing invented people and numbers between the words of the passages."""
     dice = random.Random(seed)
-    return [_example(dice.choice(passages or [""]), dice) for _ in range(count)]
+    examples = []
+    for number in range(1, count + 1):
+        size, repeats = (1, _REPEATS) if number % _LONG_EVERY else (_LONG_PASSAGES, _LONG_REPEATS)
+        passage = " ".join(dice.choice(passages or [""]) for _ in range(size))
+        examples.append(_example(passage, repeats, dice))
+    return examples
 
 
-def _example(passage: str, dice: random.Random) -> Example:
+def _example(passage: str, repeats: Sequence[int], dice: random.Random) -> Example:
     phrases = dice.sample(_DETAILS, dice.randrange(3)) + dice.sample(_FIGURES, dice.randrange(3))
     if dice.random() < 0.6:
-        phrases += [dice.choice(_INTRODUCTIONS), *["{surname}"] * dice.choice(_REPEATS)]
+        phrases += [dice.choice(_INTRODUCTIONS), *["{surname}"] * dice.choice(repeats)]
     if dice.random() < 0.8:
-        phrases += [dice.choice([*_DECOYS, "{thing}"]), *["{thing}"] * dice.choice(_REPEATS)]
+        phrases += [dice.choice([*_DECOYS, "{thing}"]), *["{thing}"] * dice.choice(repeats)]
     surname = _invent("*", dice)
     words = {"surname": surname, "full_name": _invent("* ", dice) + surname}
     words["thing"] = _invent(dice.choice(["*", "*", "* *"]), dice)

@@ -2,8 +2,13 @@
 
 Besides the chain of neighbours, edges join distant mentions of the same word, so evidence at one
 mention reaches the others (Sutton and McCallum, 2004). That makes loops, and inference passes
-messages along all edges at once for a fixed number of passes. Many documents form one graph with
-no edge between them, so a document's result does not depend on the others.
+messages until none changes any more. Many documents form one graph with no edge between them, so a
+document's result does not depend on the others.
+
+Skip messages sweep a word's whole chain of mentions in both directions. For each label, a mention
+hears the strongest evidence at any other one instead of the product of all: repeats are no
+independent witnesses, and enough bare ones would outvote any introduction. For two mentions that is
+the usual message. Evidence is measured as the odds against label 0, which stands for no finding.
 
 Arrays of beliefs and messages have one row per label and one column per token or edge.
 """
@@ -19,13 +24,16 @@ import numpy as np
 # No label is ever quite ruled out, which keeps products of messages within single precision.
 _LOWEST_SCORE = -25
 
+# A message has settled once none of its labels changes by more than this factor.
+_SETTLED = 1.001
+
 
 @dataclass(frozen=True)
 class TokenGraph:
     """``features`` has a row of feature numbers per template, and a column per token.
 
     Documents begin at the tokens ``firsts``. Skip edge ``e`` joins ``earlier[e]`` to ``later[e]``;
-    a token occurs at most once in each.
+    a token occurs at most once in each, and the edges of one chain of mentions follow each other.
     """
 
     features: np.ndarray
@@ -35,10 +43,10 @@ class TokenGraph:
 
 
 class _Inference(NamedTuple):
-    """The messages after the last pass.
+    """The settled messages.
 
-    ``local`` is a token's own evidence times that of its skip edges, and ``skip_ends`` is what the
-    two ends of a skip edge believe without that edge.
+    ``local`` is a token's own evidence times that of its skip edges. For each token with such an
+    edge, ``skip_ends`` is the strongest evidence at the other mentions, and its own without them.
     """
 
     local: np.ndarray
@@ -51,13 +59,17 @@ class _Inference(NamedTuple):
 
 
 class SkipChainCrf:
-    """Log potentials of features with labels, of neighbouring labels, and across skip edges."""
+    """Log potentials of features with labels, of neighbouring labels, and across skip edges.
+
+    A mention sends its odds raised to the power of ``sharpness``. Above 1, a clear introduction
+    then outweighs any neutral context, and the luckiest of many bare mentions convinces no other.
+    """
 
-    def __init__(self, features: int, labels: int, passes: int = 8) -> None:
+    def __init__(self, features: int, labels: int, sharpness: int = 1) -> None:
         self.emissions = np.zeros((features, labels), np.float32)
         self.transitions = np.zeros((labels, labels), np.float32)
         self.skips = np.zeros((labels, labels), np.float32)
-        self.passes = passes
+        self.sharpness = sharpness
 
     def beliefs(self, graph: TokenGraph) -> np.ndarray:
         """The estimated probability of each label for each token."""
@@ -75,43 +87,60 @@ class SkipChainCrf:
         squares = [np.ones_like(table) for table in weights]
         for _ in range(epochs):
             for graph, labels in batches:
+                # One skip potential has to keep up with the sum of all of a token's features.
+                rates = (step, step, step * len(graph.features))
                 slopes = self._gradient(graph, labels)
-                for table, square, slope in zip(weights, squares, slopes, strict=True):
+                for table, square, slope, rate in zip(weights, squares, slopes, rates, strict=True):
                     slope = slope - penalty * table
                     square += slope**2
-                    table += step * slope / np.sqrt(square)
+                    table += rate * slope / np.sqrt(square)
 
     def _evidence(self, graph: TokenGraph) -> np.ndarray:
         scores = sum(self.emissions.take(numbers, 0) for numbers in graph.features).T.copy()
         return np.exp(np.maximum(scores - scores.max(axis=0), _LOWEST_SCORE))
 
+    def _sharpened(self, odds: np.ndarray) -> np.ndarray:
+        return (odds / odds.max(axis=0)) ** self.sharpness
+
+    def _across(self, potentials: np.ndarray, odds: np.ndarray) -> np.ndarray:
+        return _odds(potentials @ self._sharpened(odds))
+
     def _infer(self, graph: TokenGraph) -> _Inference:
-        chain, skip = np.exp(self.transitions), np.exp(self.skips)
-        earlier, later, local = graph.earlier, graph.later, self._evidence(graph)
-        own_earlier, own_later = local.take(earlier, 1), local.take(later, 1)
-        from_left, from_right = np.ones_like(local), np.ones_like(local)
-        from_earlier = from_later = np.ones_like(own_later)
-
-        def beliefs_at(tokens: np.ndarray) -> np.ndarray:
-            return local.take(tokens, 1) * from_left.take(tokens, 1) * from_right.take(tokens, 1)
-
-        for _ in range(self.passes):
-            from_left[:, 1:] = _normalised(chain.T @ (local * from_left))[:, :-1]
-            from_right[:, :-1] = _normalised(chain @ (local * from_right))[:, 1:]
-            from_left[:, graph.firsts] = from_right[:, graph.firsts - 1] = 1
-
-            onward, backward = beliefs_at(earlier) / from_later, beliefs_at(later) / from_earlier
-            from_earlier, from_later = _normalised(skip.T @ onward), _normalised(skip @ backward)
-            for label, row in enumerate(local):
-                row[earlier] = own_earlier[label]
-                row[later] = own_later[label] * from_earlier[label]
-                row[earlier] *= from_later[label]
-        return _Inference(local, from_left, from_right, (onward, backward))
+        """Skip messages only ever rise, and their potentials bound them, so they always settle."""
+        chain, skip, local = np.exp(self.transitions), np.exp(self.skips), self._evidence(graph)
+        mentions, ends = np.unique(np.append(graph.earlier, graph.later), return_inverse=True)
+        earlier, later = np.split(ends, 2)
+        words = np.cumsum(earlier != np.roll(later, 1))
+        own = local.take(mentions, 1)
+        from_left, from_right, heard = np.ones_like(local), np.ones_like(local), np.zeros_like(own)
+        changed = np.arange(local.shape[1])
+        is_first = np.isin(changed, graph.firsts)
+        is_last = np.roll(is_first, -1)
+
+        def strongest(from_earlier: np.ndarray, from_later: np.ndarray) -> np.ndarray:
+            found = np.zeros_like(own)
+            found[:, later] = from_earlier
+            found[:, earlier] = np.maximum(found.take(earlier, 1), from_later)
+            return found
+
+        while len(changed):
+            _pass_along(from_left, local, chain.T, changed, 1, is_last)
+            _pass_along(from_right, local, chain, changed, -1, is_first)
+
+            odds = _odds(own * from_left.take(mentions, 1) * from_right.take(mentions, 1))
+            onward = _running_maximum(odds.take(earlier, 1), words)
+            backward = _running_maximum(odds.take(later[::-1], 1), -words[::-1])[:, ::-1]
+            sent = strongest(self._across(skip.T, onward), self._across(skip, backward))
+            sent = np.maximum(sent, heard)
+            risen = np.flatnonzero((sent > heard * _SETTLED).any(axis=0))
+            heard[:, risen], changed = sent[:, risen], mentions[risen]
+            local[:, changed] = _normalised(own[:, risen] * sent[:, risen])
+        return _Inference(local, from_left, from_right, (strongest(onward, backward), odds))
 
     def _gradient(self, graph: TokenGraph, labels: np.ndarray) -> list[np.ndarray]:
         """How often each potential is met by the true labels, less how often that is expected."""
         found = self._infer(graph)
-        beliefs, (onward, backward) = found.beliefs(), found.skip_ends
+        beliefs, (others, own) = found.beliefs(), found.skip_ends
         rightward, leftward = found.local * found.from_left, found.local * found.from_right
         truth = np.eye(len(beliefs), dtype=np.float32)[:, labels]
         numbers, templates = graph.features.ravel(), len(graph.features)
@@ -122,11 +151,41 @@ class SkipChainCrf:
         second = np.setdiff1d(np.arange(len(labels)), graph.firsts)
         expected = _expected_pairs(self.transitions, rightward[:, second - 1], leftward[:, second])
         transitions = truth[:, second - 1] @ truth[:, second].T - expected
-        expected = _expected_pairs(self.skips, onward, backward)
-        skips = truth[:, graph.earlier] @ truth[:, graph.later].T - expected
+        sent, true = self._sharpened(others), truth[:, np.union1d(graph.earlier, graph.later)]
+        skips = _expected_pairs(self.skips, sent, true) - _expected_pairs(self.skips, sent, own)
+        # A mention without a finding is no evidence against one at another mention.
+        skips[0] = skips[:, 0] = 0
         return [np.transpose(emissions), transitions, skips + skips.T]
 
 
+def _pass_along(
+    messages: np.ndarray,
+    local: np.ndarray,
+    potentials: np.ndarray,
+    senders: np.ndarray,
+    step: int,
+    is_end: np.ndarray,
+) -> None:
+    """Update the messages to the next token in one direction, as far as they keep changing."""
+    while len(senders := senders[~is_end[senders]]):
+        sent = _normalised(potentials @ (local.take(senders, 1) * messages.take(senders, 1)))
+        receivers, moved = senders + step, np.zeros(len(senders), bool)
+        for row, new in zip(messages, sent, strict=True):
+            old, row[receivers] = row[receivers], new
+            moved |= (new > old * _SETTLED) | (old > new * _SETTLED)
+        senders = receivers[moved]
+
+
+def _running_maximum(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The largest value so far in each ascending group; positive floats sort as their bits do."""
+    keys = groups << 32 | values.view(np.uint32)
+    return np.maximum.accumulate(keys, axis=1).astype(np.uint32).view(np.float32)
+
+
+def _odds(values: np.ndarray) -> np.ndarray:
+    return values / values[0]
+
+
 def _normalised(values: np.ndarray) -> np.ndarray:
     values /= values.sum(axis=0)
     return values
