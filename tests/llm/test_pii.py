@@ -128,6 +128,20 @@ def test_one_introduction_decides_on_any_number_of_mentions(tagger, repeats, sha
     assert tagger.spans([introduced, " ".join(bare)], 0.7) == [mentions, []]
 
 
+@pytest.mark.parametrize(
+    ("name", "form"),
+    [
+        ("Okafor", "we met Dr. {name}, yes {name} {gap} {name} {gap}"),
+        ("Okafor", "we met Dr. {name} {gap} {name}, yes {name} {gap} {name} {gap}"),
+        ("Li", "we met Dr. {name} {gap} {name} {gap} {name} {gap}"),
+    ],
+)
+def test_close_mentions_and_two_letter_names_are_linked(tagger, name, form):
+    text = form.format(name=name, gap=prose(Random(4), 30))
+    mentions = [("name", *match.span()) for match in re.finditer(name, text)]
+    assert tagger.spans([text, text.replace("Dr. ", "")], 0.7) == [mentions, []]
+
+
 def test_evidence_travels_along_neighbours_until_it_settles():
     field = SkipChainCrf(features=2, labels=2)
     field.emissions[1, 1], field.transitions[:] = 5, 12 * np.eye(2)

@@ -91,14 +91,14 @@ class PiiTagger:
         for places in _SHAPE_PLACES:
             features.append(sum(shape_at[place] * _SHAPES**n for n, place in enumerate(places)))
 
-        mentions = np.flatnonzero((shapes >= _TITLE) & (words.ends - words.starts > 2))
+        # Initials and small numbers recur by chance: "Ann A. Li" says nothing about another "A".
+        long_enough = words.ends - words.starts >= np.where(shapes < _NUMBER, 2, 3)
+        mentions = np.flatnonzero((shapes >= _TITLE) & long_enough)
         mentions = mentions[words.hashes[mentions].argsort(kind="stable")]
         earlier, later = mentions[:-1], mentions[1:]
         same = (words.hashes[earlier] == words.hashes[later]) & (rows[earlier] == rows[later])
-        # Close mentions share their context already, and so short a loop would count it again.
-        skips = same & (later - earlier > _REACH)
         firsts = np.flatnonzero(np.diff(rows, prepend=-1))
-        return TokenGraph(features + self._first_numbers, firsts, earlier[skips], later[skips])
+        return TokenGraph(features + self._first_numbers, firsts, earlier[same], later[same])
 
     def _shapes(self, words: Words) -> np.ndarray:
         contents = self._contents.take(words.codes, mode="clip")
