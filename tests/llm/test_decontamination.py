@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import groupby, product
+from itertools import combinations, groupby, product
 from random import Random
 
 import numpy as np
@@ -82,9 +82,28 @@ def test_case_accents_and_punctuation_hide_nothing_and_short_items_must_be_whole
     disguised = QUESTION.upper().replace("É", "E").replace(" ", "—\n")
     texts = [disguised, f"😀 {short}", f"问{chinese}"]
     texts += [short.replace("planet", "world"), "yes", QUESTION[:45], QUESTION[45:]]
+    texts += [short.replace("small planet", "big world"), short.removesuffix(" planet")]
     items = benchmark(spark, [QUESTION, short, chinese, "yes", None, ""])
     found = find_overlaps(documents(spark, texts), items.union(items))
-    assert values(found, "doc_id", "item_id", "start") == [(0, 0, 0), (1, 1, 2), (2, 2, 1)]
+    expected = [(0, 0, 0), (1, 1, 2), (2, 2, 1), (3, 1, 0)]
+    assert values(found, "doc_id", "item_id", "start") == expected
+
+
+def test_short_items_are_found_verbatim_and_from_seven_words_on_with_one_change(spark):
+    items = [[f"w{length}x{n}" for n in range(length)] for length in range(2, 13)]
+    texts, expected = [], []
+    for (item_id, item), changes in product(enumerate(items), range(3)):
+        # Copies of the items, with changes that are made up for the test.
+        for changed in combinations(range(len(item)), changes):
+            quoted = ["changed" if n in changed else word for n, word in enumerate(item)]
+            if changes <= (len(item) >= 7):
+                expected.append((len(texts), item_id))
+            around = ["other"] * (len(texts) % 3 * 10)
+            texts.append(" ".join(around + quoted + around))
+    docs, tests = documents(spark, texts), benchmark(spark, map(" ".join, items))
+    assert values(find_overlaps(docs, tests), "doc_id", "item_id") == expected
+    kept = drop_contaminated(docs, tests, SpacedSeeds(min_words=4))
+    assert kept.count() == len(texts) - sum(len(items[item_id]) >= 4 for _, item_id in expected)
 
 
 def test_odd_rows_are_judged_by_their_own_text(spark):

@@ -12,7 +12,7 @@ A benchmark too large to broadcast is joined with salts, so a much-quoted item f
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -29,6 +29,9 @@ from tickloom.llm.words import ALONE, GAP, JOINS, Alphabet, Words, mix, plain_le
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _KEY_BYTES = 40
 
+# With fewer words than this, a text that differs in one of them is another text.
+_TOLERANT_WORDS = 7
+
 _EXCERPTS = """excerpts array<struct<words: array<bigint>, starts: array<int>, ends: array<int>,
     seeds: array<struct<seed: bigint, place: int>>>>"""
 _WORD_COLUMNS = ("words", "starts", "ends")
@@ -40,15 +43,19 @@ class SpacedSeeds:
     """An overlap is ``window`` aligned words of which at most ``max_substitutions`` differ.
 
     The masks must be lossless: however the substitutions fall, one mask fits between them. An item
-    that is shorter than the window must occur whole and unchanged, and is only found if a mask fits
-    it; with the default masks that takes seven words, as fewer would match by chance.
+    that is shorter than the window must occur whole, and gets masks of its own. From seven words on
+    one of them may differ, and below that none. Items under ``min_words`` are not looked for: a
+    single word is no passage. Raise it if the benchmark's short items are everyday phrases.
     """
 
     masks: tuple[str, ...] = ("1111111", "111010111", "111010000111")
     window: int = 13
     max_substitutions: int = 2
+    min_words: int = 2
 
     def __post_init__(self) -> None:
+        if not 1 <= self.min_words <= self.window:
+            raise ValueError(f"min_words must be from 1 to {self.window}, not {self.min_words}")
         placed = [
             {shift + n for n, flag in enumerate(mask) if flag == "1"}
             for mask in self.masks
@@ -58,20 +65,27 @@ class SpacedSeeds:
             if not any(picked.isdisjoint(changed) for picked in placed):
                 raise ValueError(f"every mask misses a window with substitutions at {changed}")
 
-    def hashes(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """For each mask, its width and the seed that starts at each of these hashed words."""
-        for number, mask in enumerate(self.masks):
-            seeds = np.full(max(len(words) - len(mask) + 1, 0), number, np.uint64)
-            for shift, flag in enumerate(mask):
-                if flag == "1":
-                    seeds *= _STEP
-                    seeds += words[shift : shift + len(seeds)]
-            yield len(mask), mix(seeds)
+    def substitutions(self, item_words: int) -> int:
+        """How many words of a window may differ from an item of this length."""
+        if item_words >= self.window:
+            return self.max_substitutions
+        return min(self.max_substitutions, 1) if item_words >= _TOLERANT_WORDS else 0
+
+    def masks_for(self, item_words: int) -> set[str]:
+        """Lossless masks for an item of this length."""
+        if item_words >= self.window:
+            return set(self.masks)
+        if item_words < self.min_words:
+            return set()
+        if not self.substitutions(item_words):
+            return {"1" * item_words}
+        solid = "1" * _TOLERANT_WORDS
+        return {f"{solid[:n]}0{solid[n + 1 :]}".strip("0") for n in range(len(solid))}
 
     def stretches(self, agrees: np.ndarray, item_words: int) -> list[tuple[int, int, int]]:
         """First word, end and substitutions of each stretch that qualifying windows cover."""
         window = min(self.window, item_words)
-        needed = window - self.max_substitutions if window == self.window else window
+        needed = window - self.substitutions(item_words)
         agreed = offsets_of(agrees)
         good = np.flatnonzero(agreed[window:] - agreed[:-window] >= needed)
         found = []
@@ -122,10 +136,14 @@ def drop_contaminated(
 def _overlaps(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, id_col: str, text_col: str
 ) -> DataFrame:
-    items = _excerpts(benchmark, "item_id", "text", seeds).withColumnRenamed("row", "item")
+    items = _excerpts(benchmark, "item_id", "text", seeds, range(seeds.window + 1))
+    items = items.withColumnRenamed("row", "item")
     item_seeds = items.select("item", F.inline("seeds")).withColumnRenamed("place", "item_place")
     sieve = bloom_filter(item_seeds.select("seed"))
-    suspects = _excerpts(docs, id_col, text_col, seeds, sieve).withColumnRenamed("row", "doc")
+    # The corpus is hashed only with the masks that some item needs.
+    (lengths,) = items.agg(F.collect_set(F.least(F.size("words"), F.lit(seeds.window)))).first()
+    suspects = _excerpts(docs, id_col, text_col, seeds, lengths, sieve)
+    suspects = suspects.withColumnRenamed("row", "doc")
 
     doc_seeds = suspects.select("doc", "excerpt", F.inline("seeds"))
     hits = look_up(doc_seeds, item_seeds, "seed", _KEY_BYTES + 16, spread_by="doc")
@@ -179,14 +197,16 @@ def _excerpts(
     id_col: str,
     text_col: str,
     seeds: SpacedSeeds,
+    item_lengths: Iterable[int],
     sieve: BloomFilter | None = None,
 ) -> DataFrame:
     """Stage the words within a window of the seeds that pass a sieve; without one, whole texts."""
     alphabet = Alphabet(_role, plain_letter)
+    masks = sorted(set().union(*map(seeds.masks_for, item_lengths)))
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         words = alphabet.split(texts.to_pylist())
-        return [_cut_around(words, *_passing_seeds(words, seeds, sieve), seeds.window)]
+        return [_cut_around(words, *_passing_seeds(words, seeds, masks, sieve), seeds.window)]
 
     keyed = rows.select(_row_key(column(id_col), column(text_col)), column(text_col))
     cut = map_values(keyed.toDF("row", "text"), text_of("text"), compute, _EXCERPTS, ["row"])
@@ -194,12 +214,33 @@ def _excerpts(
     return staged(listed.select("row", "excerpt", "content.*").dropDuplicates(["row", "excerpt"]))
 
 
-def _passing_seeds(words: Words, seeds: SpacedSeeds, sieve: BloomFilter | None) -> np.ndarray:
-    """The ascending places, and the hashes, of the seeds that lie within one text and pass."""
-    rows, found = words.rows(), []
-    for width, hashes in seeds.hashes(words.hashes):
-        places = sieve.survivors(hashes) if sieve else np.arange(len(hashes))
-        places = places[rows[places] == rows[places + width - 1]]
+def _hashes(words: np.ndarray, mask: str) -> np.ndarray:
+    """The seed that starts at each of these hashed words."""
+    seeds = np.full(max(len(words) - len(mask) + 1, 0), int(mask[-64:], 2), np.uint64)
+    for shift, flag in enumerate(mask):
+        if flag == "1":
+            seeds *= _STEP
+            seeds += words[shift : shift + len(seeds)]
+    return mix(seeds)
+
+
+def _passing_seeds(
+    words: Words, seeds: SpacedSeeds, masks: list[str], sieve: BloomFilter | None
+) -> np.ndarray:
+    """The ascending places, and the hashes, of the seeds that lie within one text and pass.
+
+    Without a sieve the texts are items, and each passes the seeds of the masks for its length.
+    """
+    rows, found = words.rows(), [np.empty((2, 0), np.int64)]
+    lengths = np.minimum(np.diff(words.offsets), seeds.window)
+    for mask in masks:
+        hashes = _hashes(words.hashes, mask)
+        if sieve:
+            places = sieve.survivors(hashes)
+        else:
+            needed = np.array([mask in seeds.masks_for(n) for n in range(seeds.window + 1)])
+            places = np.flatnonzero(needed[lengths][rows[: len(hashes)]])
+        places = places[rows[places] == rows[places + len(mask) - 1]]
         found.append(np.stack([places, hashes[places].view(np.int64)]))
     found = np.concatenate(found, axis=1)
     return found[:, found[0].argsort(kind="stable")]
