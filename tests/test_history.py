@@ -16,7 +16,7 @@ from tickloom.history.store import History
 from tickloom.moments import NIGHTLY_RUNS
 from tickloom.operators.point_in_time import look_up, valid_at
 from tickloom.operators.versions import all_changes, version_faults, versions_of
-from tickloom.runtime import small_table
+from tickloom.runtime import default_settings, small_table
 from tickloom.sinks.table import Table
 from tickloom.sources.inputs import Inputs
 
@@ -94,6 +94,27 @@ def test_the_twentieth_run_reads_no_more_history_than_the_second(spark, history,
     assert history.versions().count() == 40
 
 
+def test_no_task_writes_the_whole_state_and_few_changes_share_a_file(spark, history):
+    many = History(history.table, ["id"], "updated_at")
+    keys = spark.range(0, 8_000, numPartitions=8)
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": 8}):
+        for run in (10, 20):
+            renewed = F.when(F.col("id") % 100 == 0, timestamp(hour(run)))
+            current = keys.withColumn("updated_at", renewed.otherwise(timestamp(hour(0))))
+            many.record(current, hour(run))
+    per_file = values(many.table.read({None}).groupBy(F.input_file_name()).count(), "count")
+    assert sum(per_file) == 8_000
+    assert max(per_file) <= 8_000 / 4
+    reopened = many.changes().where("version_no = 2")
+    assert values(reopened.groupBy(F.input_file_name()).count(), "count") == [80]
+
+
+def test_a_null_key_that_vanishes_is_closed_only_once(spark, history):
+    history.record(small_table(spark, [(None, hour(5), "keyless")], LAYOUT), hour(10))
+    record(history, 50, 80)
+    assert values(history.changes().where("is_deletion"), "day", "run_at") == [(None, hour(50))]
+
+
 def changes_of_stacked(spark, *runs: int):
     rows = [(*row, hour(run)) for run in runs for row in rows_of(run)]
     stacked = small_table(spark, rows, f"{LAYOUT}, run timestamp_ntz")
