@@ -56,6 +56,22 @@ def shuffles_in(rows: DataFrame) -> int:
     return len(re.findall(r"\bExchange ", plan_of(rows)))
 
 
+def first_sorted_columns(rows: DataFrame) -> set[str]:
+    columns = re.search(r"\) Sort\nInput .*", plan_of(rows, "formatted")).group()
+    return set(re.findall(r"(\w+)#", columns))
+
+
+def ticks_of_a_day(spark, count: int, symbols: int) -> DataFrame:
+    return spark.range(count).select(
+        F.col("id").alias("tick_id"),
+        (F.col("id") % symbols).cast("string").alias("symbol"),
+        F.timestamp_add("HOUR", F.col("id") % 23, timestamp(at("2024-05-01"))).alias("traded_at"),
+        F.expr("id + 1d").alias("price"),
+        F.expr("id + 2d").alias("quantity"),
+        F.expr("id % 2 = 0").alias("taker_is_buyer"),
+    )
+
+
 @pytest.fixture
 def skewed(spark) -> DataFrame:
     """One row a second, every third of them with the key 0."""
@@ -130,6 +146,23 @@ def test_ticks_are_shuffled_once_to_about_a_row_per_bar_and_a_busy_symbol_is_spl
     assert shuffles_in(bars.partial_bars(ticks)) == 1
 
 
+@pytest.mark.parametrize("per_core", [2_000, 8_000])
+def test_more_ticks_make_more_tasks_and_not_larger_ones(spark, monkeypatch, per_core):
+    monkeypatch.setattr(bars, "TICKS_PER_TASK", 1_000)
+    count = per_core * spark.sparkContext.defaultParallelism
+    parts = bars.partial_bars(ticks_of_a_day(spark, count, symbols=count // 4))
+    per_task = parts.groupBy(F.spark_partition_id()).agg(F.sum("trades").alias("ticks"))
+    sizes = values(per_task, "ticks")
+    assert sum(sizes) == count
+    assert max(sizes) < 1_500
+
+
+def test_running_bars_sort_the_ticks_without_the_columns_of_a_bar(spark):
+    ticks = ticks_of_a_day(spark, 100, symbols=7)
+    running = bars.running_day_bars(ticks)
+    assert first_sorted_columns(running) <= {*ticks.columns, "trade_date", "slot", "salt"}
+
+
 def test_picking_a_row_per_key_reduces_before_the_shuffle(skewed):
     def before_shuffle(rows: DataFrame) -> str:
         return plan_of(rows).partition("Exchange")[2]

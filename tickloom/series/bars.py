@@ -24,6 +24,9 @@ END_TRADES = ("first_trade", "last_trade")
 # The share of the ticks from which busy symbols are told. It affects the plan, never a bar.
 _SAMPLED_SHARE = 0.01
 
+# Spark sizes tasks by compressed shuffle bytes, but a tick takes over ten times that in memory.
+TICKS_PER_TASK = 400_000
+
 
 def usable_ticks(ticks: DataFrame) -> DataFrame:
     """The ticks with a price and a quantity above zero."""
@@ -74,7 +77,7 @@ def finish_bars(bars: DataFrame, *keep: Column | str) -> DataFrame:
     return bars.withColumns(ends).select(*keep, *PRICES, *TOTALS, ratio.alias("taker_buy_ratio"))
 
 
-def _spread(ticks: DataFrame) -> DataFrame:
+def _spread(ticks: DataFrame, least_tasks: int) -> DataFrame:
     """Add a ``salt`` that deals a busy symbol's ticks to its share of the tasks, and is else zero.
 
     Copies of a tick get the same salt. A symbol that is flooded with them is first rid of them.
@@ -88,7 +91,7 @@ def _spread(ticks: DataFrame) -> DataFrame:
     if flooded := [row.symbol for row in busy if row.copies >= HOT_ROWS]:
         is_flooded = F.col("symbol").isin(flooded)
         ticks = ticks.where(~is_flooded).union(ticks.where(is_flooded).distinct())
-    tasks = int(ticks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(least_tasks, int(ticks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     per_task = max(sum(row.ticks for row in busy) / tasks, HOT_ROWS / 2)
     salts = F.when(F.lit(False), 1)
     for row in busy:
@@ -99,12 +102,19 @@ def _spread(ticks: DataFrame) -> DataFrame:
 def partial_bars(ticks: DataFrame, **periods: Column) -> DataFrame:
     """A bar per symbol and period, or a few for a busy symbol, from one shuffle of the ticks.
 
-    That shuffle brings together both the copies of a tick and the ticks of a bar.
+    That shuffle brings together both the copies of a tick and the ticks of a bar. Once every core
+    has ``TICKS_PER_TASK``, more ticks make more tasks rather than larger ones.
     """
     trades = ticks.select("tick_id", "symbol", "traded_at", "price", "quantity", "taker_is_buyer")
     group = ("symbol", *periods, "salt")
-    gathered = usable_ticks(_spread(trades)).withColumns(periods).repartition(*group)
-    return combine_bars(as_bars(gathered.distinct()), *group)
+    tasks = math.ceil(trades.count() / TICKS_PER_TASK)
+    salted = usable_ticks(_spread(trades, tasks)).withColumns(periods)
+    if tasks > ticks.sparkSession.sparkContext.defaultParallelism:
+        gathered = salted.repartition(tasks, *group)
+    else:
+        gathered = salted.repartition(*group)
+    # Combining bars needs this order. Left to itself, Spark would sort the much wider bars.
+    return combine_bars(as_bars(gathered.distinct().sortWithinPartitions(*group)), *group)
 
 
 def daily_bars(ticks: DataFrame) -> DataFrame:
