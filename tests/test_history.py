@@ -182,6 +182,21 @@ def test_a_snapshot_that_is_loaded_a_night_late_is_reported_as_missed(inputs, wa
     assert values(missed, "actual_fetched_at", "history_status") == [(hour(20), "forecast_only")]
 
 
+def test_the_state_of_the_forecast_history_is_stored_without_values(spark, inputs, warehouse):
+    flat = {"symbol": "A", "open_price": 1.0, "close_price": 1.0}
+    bars = [flat | {"trade_date": day(f"2024-05-{number}")} for number in range(24, 32)]
+    for table, rows in (("raw_daily", bars), ("raw_sentiment", []), ("raw_intraday", [])):
+        land(inputs.folder, table, rows)
+    versions = replay.replay_forecast_runs(inputs, warehouse, [hour(25), hour(49)])
+    assert values(versions, "version_no", "predicted_close") == [(1, 1.0)] * 5 + [(2, 1.0)] * 5
+    stored = History.of(warehouse, "forecast")
+    assert stored.table.periods() == {None, day("2024-06-01")}
+    state = spark.read.parquet(*stored.table.read({None}).inputFiles())
+    bookkeeping = {"version_no", "run_at", "changed_at", "is_deletion"}
+    assert set(state.columns) == {*stored.key, stored.updated_at, *bookkeeping}
+    assert values(state, "version_no") == [2] * 5
+
+
 def test_a_replay_resumes_with_the_first_run_not_applied(spark, odd_folder, warehouse, stop_before):
     inputs = Inputs(spark, odd_folder)
     is_first_run = F.col("extracted_at") == timestamp(NIGHTLY_RUNS[0])
