@@ -163,6 +163,16 @@ def test_running_bars_sort_the_ticks_without_the_columns_of_a_bar(spark):
     assert first_sorted_columns(running) <= {*ticks.columns, "trade_date", "slot", "salt"}
 
 
+def test_the_day_of_a_busy_symbol_is_split_by_its_size_and_ends_as_one_bar(spark, monkeypatch):
+    monkeypatch.setattr(bars, "TICKS_PER_TASK", 5_000)
+    ticks = ticks_of_a_day(spark, 120_000, symbols=1)
+    parts = bars.partial_bars(ticks, trade_date=F.col("traded_at").cast("date"))
+    assert max(values(parts, "trades")) < 7_500
+    daily = bars.daily_bars(ticks)
+    assert first_sorted_columns(daily) <= {*ticks.columns, "trade_date", "salt"}
+    assert values(daily, "open_price", "high_price", "trades") == [(1.0, 120_000.0, 120_000)]
+
+
 def test_picking_a_row_per_key_reduces_before_the_shuffle(skewed):
     def before_shuffle(rows: DataFrame) -> str:
         return plan_of(rows).partition("Exchange")[2]
