@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import at, day, land, values
 from tickloom.errors import DataQualityError
 from tickloom.functions.clock import timestamp
-from tickloom.history import replay
+from tickloom.history import replay, store
 from tickloom.history.audits import missed_validations
 from tickloom.history.store import History
 from tickloom.moments import NIGHTLY_RUNS
@@ -109,6 +109,23 @@ def test_no_task_writes_the_whole_state_and_few_changes_share_a_file(spark, hist
     assert values(reopened.groupBy(F.input_file_name()).count(), "count") == [80]
 
 
+@pytest.mark.parametrize("count", [8_000, 32_000])
+def test_a_longer_history_is_read_by_more_tasks_and_not_larger_ones(
+    spark, history, monkeypatch, count
+):
+    monkeypatch.setattr(store, "CHANGES_PER_TASK", 1_000)
+    many = History(history.table, ["id"], "updated_at")
+    for run in (10, 30):
+        many.record(spark.range(count).withColumn("updated_at", timestamp(hour(run))), hour(run))
+    versions = many.versions().withColumn("task", F.spark_partition_id())
+    per_task = versions.groupBy("task").agg(F.count("*"), F.count("valid_to"))
+    _, sizes, closed = zip(*values(per_task), strict=True)
+    assert (sum(sizes), sum(closed)) == (2 * count, count)
+    assert max(sizes) < 1_500
+    spans = versions.groupBy("version_no", "valid_from", "valid_to").count()
+    assert values(spans) == [(1, hour(10), hour(30), count), (2, hour(30), None, count)]
+
+
 def test_a_null_key_that_vanishes_is_closed_only_once(spark, history):
     history.record(small_table(spark, [(None, hour(5), "keyless")], LAYOUT), hour(10))
     record(history, 50, 80)
